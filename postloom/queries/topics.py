@@ -81,7 +81,8 @@ def top_term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coherence of each category's ten most used terms, which any topic model should beat."""
-    return coherence.coherence(*_documents_and_leading_terms(Dataset(spark, data_dir)))
+    documents, term_lists = _documents_and_leading_terms(Dataset(spark, data_dir))
+    return coherence.coherence(documents, term_lists.where("size(top_terms) >= 2"))
 
 
 def strongest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
