@@ -1,6 +1,5 @@
 """The text-cleaning steps that work on a string alone."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -23,8 +22,8 @@ _DIGITS = (
     r"\x{10A40}-\x{10A43}\x{10E60}-\x{10E68}\x{11052}-\x{1105A}\x{1F100}-\x{1F10A}"
 )
 
-# Java tests a class range by range, so letters and spaces are turned away before it.
-_DIGIT = rf"(?![:-~])(?! )[{_DIGITS}]"
+# Java tests a class range by range, so most of ASCII is turned away before it.
+_DIGIT = rf"(?![:-~ ,.])[{_DIGITS}]"
 _WORD = rf"[^{WHITE_SPACE}]+"
 _NON_ASCII = r"\P{ASCII}"
 
@@ -52,45 +51,54 @@ def tokenize(text: Column) -> Column:
 def replace_in_order(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
     """Apply literal ``(symbol, name)`` replacements in turn, each to the result of the last.
 
-    A single regular expression would not do, because a name can complete a later symbol. To keep
-    the cost independent of the number of emoji, a symbol with a non-ASCII character that no name
-    can bring in is tried only on texts that hold this character.
+    A single regular expression would not do, because a name can complete a later symbol. But a
+    text need not try them all: most symbols have a *marker*, a character that no name can bring
+    in, and cannot match unless the text holds it from the start.
     """
     if not replacements:
         return text
     in_names = {char for _, name in replacements for char in name}
-    by_marker: dict[str, list[int]] = defaultdict(list)
+    by_marker: dict[str, list[int]] = {}
     unmarked: list[int] = []
     for position, (symbol, _) in enumerate(replacements):
-        markers = [char for char in symbol if not char.isascii() and char not in in_names]
-        (by_marker[markers[0]] if markers else unmarked).append(position)
+        markers = sorted(set(symbol) - in_names)
+        if markers:
+            least_used = min(markers, key=lambda char: len(by_marker.get(char, ())))
+            by_marker.setdefault(least_used, []).append(position)
+        else:
+            unmarked.append(position)
 
     pairs = constant(replacements, "array<array<string>>")
-    positions_marked_by = lookup(by_marker, "array<int>")
-    may_change = _non_ascii_or_any_of(replacements[position][0] for position in unmarked)
+    possible_marker = F.lit(_non_ascii_or_one_of(by_marker))
 
     def replace_all(start: Column) -> Column:
-        marked = F.transform(F.regexp_extract_all(start, F.lit(_NON_ASCII), 0), positions_marked_by)
-        positions = F.array_union(
-            constant(unmarked, "array<int>"), F.flatten(F.array_compact(marked))
+        marked = F.transform(
+            F.array_distinct(F.regexp_extract_all(start, possible_marker, 0)),
+            lookup(by_marker, "array<int>"),
         )
+        positions = F.concat(constant(unmarked, "array<int>"), F.flatten(F.array_compact(marked)))
         return F.aggregate(
             F.sort_array(positions),
             start,
             lambda current, at: F.replace(current, pairs[at][0], pairs[at][1]),
         )
 
+    may_change = _non_ascii_or_any_of(symbol for symbol, _ in replacements)
     return let(text, lambda t: F.when(t.rlike(may_change), replace_all(t)).otherwise(t))
 
 
+def _non_ascii_or_one_of(chars: Iterable[str]) -> str:
+    return f"[{_NON_ASCII}{_escape(filter(str.isascii, chars))}]"
+
+
 def _non_ascii_or_any_of(symbols: Iterable[str]) -> str:
     """A pattern that tests one character class per position before it tries any alternative."""
-    rests: dict[str, list[str]] = defaultdict(list)
+    rests: dict[str, list[str]] = {}
     for symbol in filter(str.isascii, symbols):
-        rests[_escape(symbol[0])].append(_escape(symbol[1:]))
-    branches = [f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items()]
-    return f"(?=[{_NON_ASCII}{''.join(rests)}])(?:{'|'.join([_NON_ASCII, *branches])})"
+        rests.setdefault(symbol[0], []).append(_escape(symbol[1:]))
+    branches = [f"{_escape(first)}(?:{'|'.join(rest)})" for first, rest in rests.items()]
+    return f"(?={_non_ascii_or_one_of(rests)})(?:{'|'.join([_NON_ASCII, *branches])})"
 
 
-def _escape(literal: str) -> str:
-    return "".join(f"\\x{ord(char):02x}" for char in literal)
+def _escape(chars: Iterable[str]) -> str:
+    return "".join(f"\\x{ord(char):02x}" for char in chars)

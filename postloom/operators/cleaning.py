@@ -1,8 +1,7 @@
 """The six cleaning steps that turn a text into the terms that every model uses."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ from postloom.operators.execution import evaluate_once, spread
 from postloom.operators.joins import look_up
 from postloom.operators.validation import collect_at_most
 from postloom.sources import dictionaries
+from postloom.sources.dataset import Dataset
+from postloom.sources.dictionaries import Dictionaries
 
 # Word dictionaries up to this size travel inside the plan; larger ones are joined.
 MAX_INLINE_ENTRIES = 200_000
@@ -23,32 +24,15 @@ MAX_INLINE_ENTRIES = 200_000
 MAX_SYMBOLS = 100_000
 
 
-class DictionarySource(Protocol):
-    """Anything that offers the four raw dictionaries, such as a ``Dataset``."""
-
-    abbreviation_lines: DataFrame
-    symbol_names: DataFrame
-    verb_forms: DataFrame
-    stop_words: DataFrame
-
-
-@dataclass
-class Dictionaries:
-    """The four raw dictionaries, for callers who keep them in places of their own."""
-
-    abbreviation_lines: DataFrame
-    symbol_names: DataFrame
-    verb_forms: DataFrame
-    stop_words: DataFrame
-
-
 class TextCleaner:
     """Cleans text in one pass over the rows, without a shuffle, in batch or in a stream.
 
     Each dictionary is read when it is first needed and then kept.
     """
 
-    def __init__(self, source: DictionarySource, max_inline_entries: int = MAX_INLINE_ENTRIES):
+    def __init__(
+        self, source: Dataset | Dictionaries, max_inline_entries: int = MAX_INLINE_ENTRIES
+    ):
         self._source = source
         self._max_inline_entries = max_inline_entries
 
@@ -77,10 +61,13 @@ class TextCleaner:
 
         If ``count`` is given, a column of that name says how many words were replaced.
         """
-        added = {output: F.array_join(_found_or_word(), " ")}
+        with_words, find = self._expansions.prepare(rows, split_words(text))
+        expanded = F.transform("_words", lambda word: F.coalesce(find(word), word))
+        added = {output: F.array_join(expanded, " ")}
         if count:
-            added[count] = F.expr("coalesce(array_size(array_compact(_found)), 0)")
-        return self._expansions.apply(rows, split_words(text), added)
+            matches = F.filter("_words", lambda word: find(word).isNotNull())
+            added[count] = F.coalesce(F.array_size(matches), F.lit(0))
+        return _finish(with_words, added)
 
     def name_symbols(self, text: Column) -> Column:
         """The text with emoticons, then emoji, replaced by their names in dictionary order."""
@@ -88,12 +75,14 @@ class TextCleaner:
 
     def lemmatize(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Reduce the verb forms among ``tokens`` to their base forms."""
-        return self._lemmas.apply(rows, tokens, {output: _found_or_word()})
+        with_words, find = self._lemmas.prepare(rows, tokens)
+        lemmas = F.transform("_words", lambda word: F.coalesce(find(word), word))
+        return _finish(with_words, {output: lemmas})
 
     def remove_stop_words(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Drop the stop words from ``tokens``, keeping order and repeats."""
-        kept = F.expr("array_compact(zip_with(_words, _found, (w, f) -> if(f IS NULL, w, NULL)))")
-        return self._stop_words.apply(rows, tokens, {output: kept})
+        with_words, find = self._stop_words.prepare(rows, tokens)
+        return _finish(with_words, {output: F.filter("_words", lambda word: find(word).isNull())})
 
     @cached_property
     def _expansions(self) -> "_WordDictionary":
@@ -126,16 +115,11 @@ class _WordDictionary:
         head = self._entries.limit(max_inline_entries + 1).collect()
         self._find = lookup(dict(head)) if len(head) <= max_inline_entries else None
 
-    def apply(self, rows: DataFrame, words: Column, added: dict[str, Column]) -> DataFrame:
-        """Add columns computed from ``_words`` and ``_found``, the words' values or nulls."""
+    def prepare(self, rows: DataFrame, words: Column) -> tuple[DataFrame, Callable[[Column], Column]]:
+        """``rows`` with the array as ``_words``, and a function from one of them to its value."""
         rows = rows.withColumn("_words", words)
-        if self._find:
-            rows = rows.withColumn("_found", F.transform("_words", self._find))
-        else:
-            rows = self._join(rows)
-        return rows.withColumns(added).drop("_words", "_found")
-
-    def _join(self, rows: DataFrame) -> DataFrame:
+        if self._find is not None:
+            return rows, self._find
         keyed = rows.withColumn("_digest", F.sha2(F.array_join("_words", " "), 256))
         uses = keyed.select("_digest", F.explode_outer("_words").alias("word")).distinct()
         hits = (
@@ -143,12 +127,11 @@ class _WordDictionary:
             .groupBy("_digest")
             .agg(F.map_from_entries(F.collect_list(F.struct("word", "value"))).alias("_hits"))
         )
-        found = F.transform("_words", lambda word: F.try_element_at("_hits", word))
-        return look_up(keyed, hits, ["_digest"], "left").select(*rows.columns, found.alias("_found"))
+        return look_up(keyed, hits, ["_digest"], "left"), lambda word: F.try_element_at("_hits", word)
 
 
-def _found_or_word() -> Column:
-    return F.expr("zip_with(_words, _found, (word, found) -> coalesce(found, word))")
+def _finish(prepared: DataFrame, added: dict[str, Column]) -> DataFrame:
+    return prepared.withColumns(added).drop("_words", "_digest", "_hits")
 
 
 def abbreviation_usage(texts: DataFrame, abbreviations: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postloom.sources.files import Location
 
 _MIN_BYTES_PER_TASK = 128 * 1024
-_WELL_SPLIT_BYTES_PER_CORE = 16 * 1024 * 1024
+_WELL_SPLIT_BYTES_PER_CORE = 4 * 1024 * 1024
 _MAX_FILES_TO_MEASURE = 4
 
 

@@ -26,6 +26,9 @@ DRAW_SEED = 7
 # The category whose topic model serves the classes that have none of their own.
 FALLBACK_CATEGORY = "World"
 
+CLASSIFIER_FOLDER = "classifier"
+TOPICS_FOLDER = "topics"
+
 _SERVED = {
     "profiles": "user_name string, n_posts bigint, category string, n_category bigint, "
     "topic_counts array<bigint>, topic int",
@@ -82,7 +85,7 @@ class ModelSet:
         topic_counts: Mapping[str, int] = SERVED_TOPIC_COUNTS,
     ):
         self.posts = posts
-        self.topics = TopicTraining(posts, cleaner, folder / "topics", topic_counts)
+        self.topics = TopicTraining(posts, cleaner, folder / TOPICS_FOLDER, topic_counts)
         self._labelled_texts = labelled_texts
         self._cleaner = cleaner
         self._folder = folder
@@ -90,8 +93,9 @@ class ModelSet:
 
     @cached_property
     def profiler(self) -> Profiler:
+        folder = self._folder / CLASSIFIER_FOLDER
         classifier, topic_models = run_together(
-            lambda: train_classifier(self._labelled_texts, self._cleaner, self._folder / "classifier"),
+            lambda: train_classifier(self._labelled_texts, self._cleaner, folder),
             lambda: self.topics.models,
         )
         return Profiler(self._cleaner, classifier, topic_models, self._categories)

@@ -1,9 +1,16 @@
 """Turn the four raw dictionaries into the lookup tables that text cleaning uses."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postloom.functions.constants import constant_rows
 from postloom.functions.text import split_words
+from postloom.sources import schemas
+from postloom.sources.files import Location
+from postloom.sources.line_files import read_lines, with_line_order
 
 # Regular verb endings, each with what stands in its place in the base form.
 ENDING_SWAPS = (
@@ -21,6 +28,29 @@ ENDING_SWAPS = (
 SYMBOL_KINDS = ("emoticon", "emoji")
 
 
+@dataclass(frozen=True)
+class Dictionaries:
+    """The four raw dictionaries, for callers who do not keep them in a ``Dataset``."""
+
+    abbreviation_lines: DataFrame
+    symbol_names: DataFrame
+    verb_forms: DataFrame
+    stop_words: DataFrame
+
+
+def read_abbreviation_file(file: Location) -> DataFrame:
+    """An acronym text file as ``(line_no, line)``."""
+    lines = with_line_order(read_lines(file, line_end=None))
+    line_no = F.row_number().over(Window.partitionBy("file_name").orderBy("place"))
+    return lines.select(line_no.cast("bigint").alias("line_no"), "line")
+
+
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """The English stop words that come with MLlib."""
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return constant_rows(spark, [(word,) for word in words], schemas.STOP_WORDS)
+
+
 def abbreviations(lines: DataFrame) -> DataFrame:
     """Parse ``(line_no, line)`` of the acronym file into ``(acronym, expansion, line_no)``.
 

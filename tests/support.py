@@ -1,14 +1,16 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +40,21 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(record.values()) for record in records(table)]
 
 
+def apply(function: Callable[[Column], Column], values: Iterable, data_type="string") -> list:
+    """A column expression's result for each of the values."""
+    rows = frame(enumerate(values), f"n int, value {data_type}")
+    results = rows.select("n", function(rows["value"]).alias("result"))
+    return [result for _, result in sorted(tuples(results))]
+
+
+def grouped(rows: Iterable[dict], *key: str) -> dict:
+    """The rows by the value of one column, or by the tuple of several."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*key)(row)].append(row)
+    return groups
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB's SQL over the folder's tables."""
     with duckdb.connect() as database:
