@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct, VectorSlicer
@@ -26,8 +27,7 @@ MAX_CLASSES = 1_000
 _MIN_ROWS_PER_TASK = 8_000
 
 
-@dataclass(frozen=True, order=True)
-class Penalty:
+class Penalty(NamedTuple):
     """An elastic-net penalty of strength ``reg``, of which ``l1_share`` is L1 and the rest L2."""
 
     reg: float
@@ -111,7 +111,7 @@ class CategoryClassifier:
                 "class_sizes": list(self.class_sizes.items()),
                 "weights": asdict(self.weights),
                 "min_doc_freq": self.min_doc_freq,
-                "penalty": asdict(self.penalty),
+                "penalty": self.penalty._asdict(),
                 "has_regression": self.regression is not None,
             }
             (target / "classifier.json").write_json(description)

@@ -140,8 +140,9 @@ def abbreviation_usage(texts: DataFrame, abbreviations: DataFrame) -> DataFrame:
         spread(texts)
         .select(F.inline_outer(tally(split_words(strip_digits(F.col("descriptions"))))))
         .withColumnRenamed("item", "acronym")
-        .join(abbreviations, "acronym", "left_semi")
         .groupBy("acronym")
         .agg(F.sum("n").alias("n_hits"), F.count("*").alias("n_rows"))
+        # Spark moves this filter ahead of the aggregation if the dictionary can be broadcast.
+        .join(abbreviations, "acronym", "left_semi")
     )
     return abbreviations.select("acronym", "expansion").join(usage, "acronym", "left").fillna(0)

@@ -1,4 +1,4 @@
-"""How well the terms of a topic belong together, judged by the documents that they share.
+"""How well the terms of a topic belong together, going by the documents that they share.
 
 ``documents`` is ``(category, terms)``. ``term_lists`` has a ``category``, a short array of distinct
 ``top_terms``, and any further columns that tell its rows apart. All lists are scored in one pass.

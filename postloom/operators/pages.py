@@ -7,6 +7,7 @@ from postloom.functions.html import first_image_link
 from postloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_text
 from postloom.operators.execution import spread
 from postloom.operators.joins import look_up, next_event
+from postloom.sources.scratch import materialize
 
 
 def page_images(pages: DataFrame) -> DataFrame:
@@ -14,14 +15,23 @@ def page_images(pages: DataFrame) -> DataFrame:
     return spread(pages).withColumn("image_url", first_image_link(F.col("html"))).drop("html")
 
 
-def post_cards(posts: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each post as it is shown, with the image of its article's latest successful fetch."""
-    images = (
+def latest_images(pages: DataFrame) -> DataFrame:
+    """``(source_url, image_url)`` for the articles whose latest successful fetch has an image.
+
+    The result is written down, because it is joined to posts of which many can share one link.
+    """
+    return materialize(
         page_images(pages.where("html IS NOT NULL"))
         .groupBy(F.col("url").alias("source_url"))
         .agg(F.expr("max_by(image_url, (fetched_at, fetch_id)) AS image_url"))
+        .where("image_url IS NOT NULL")
     )
-    return look_up(posts, images.dropna(), ["source_url"], "left").select(
+
+
+def post_cards(posts: DataFrame, images: DataFrame, *also: str) -> DataFrame:
+    """The columns ``also``, then each post as it is shown, with its one of ``latest_images``."""
+    return posts.join(images, "source_url", "left").select(
+        *also,
         "id",
         "descriptions",
         utc_text(F.col("created_utc")).alias("created_text"),

@@ -22,9 +22,18 @@ def with_fresh_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, highest + 1 + F.monotonically_increasing_id())
 
 
-def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in ``stored``. Repeated stored keys collapse before the shuffle."""
-    return rows.join(stored.select(key).distinct(), key, "left_anti")
+def without_stored(
+    rows: DataFrame, stored: DataFrame, key: str, candidates: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key is not in ``stored``. Repeated stored keys collapse before any shuffle.
+
+    ``candidates`` is a stored table that holds at least the keys of ``rows``. If it is small, as
+    in a micro-batch, Spark broadcasts it, and the store is scanned but not shuffled.
+    """
+    keys = stored.select(key).distinct()
+    if candidates is not None:
+        keys = keys.join(candidates.select(key).distinct(), key, "left_semi")
+    return rows.join(keys, key, "left_anti")
 
 
 def first_copies(posts: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from postloom.sources.scratch import materialize
 
 MAX_VOCABULARY_SIZE = 2**18
 
+# About ten full vocabularies. Broadcasting them spares shuffling every term of every document.
+_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
 
 def term_usage(documents: DataFrame) -> DataFrame:
     """``(category, term, n_uses, n_docs)``."""
@@ -42,6 +45,9 @@ def count_vectors(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``(id, category, vocabulary_size, indices, counts)``; terms outside the vocabulary go."""
     vocabulary = materialize(vocabulary.select("category", "term", "term_index"))
     sizes = vocabulary.groupBy("category").agg(F.count("*").alias("size"))
+    (n_bytes,) = vocabulary.selectExpr("sum(octet_length(category || term) + 32)").head()
+    if (n_bytes or 0) <= _MAX_BROADCAST_BYTES:
+        vocabulary = F.broadcast(vocabulary)
     entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "tf"))
     vectors = (
         term_counts(documents, "id", "category", keep_empty=True)

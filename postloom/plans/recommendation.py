@@ -11,7 +11,7 @@ from postloom.concurrency import run_together
 from postloom.models.classifier import CategoryClassifier
 from postloom.models.topics import TopicModels
 from postloom.operators.cleaning import TextCleaner
-from postloom.operators.pages import post_cards
+from postloom.operators.pages import latest_images, post_cards
 from postloom.operators.profiles import latest_submissions, main_interests, stored_submissions
 from postloom.operators.sampling import Pools
 from postloom.plans.classification import classify_posts, train_classifier
@@ -29,6 +29,7 @@ FALLBACK_CATEGORY = "World"
 CLASSIFIER_FOLDER = "classifier"
 TOPICS_FOLDER = "topics"
 
+_DRAW_COLUMNS = ("user_name", "slot", "n_posts", "category", "topic", "topic_words")
 _SERVED = {
     "profiles": "user_name string, n_posts bigint, category string, n_category bigint, "
     "topic_counts array<bigint>, topic int",
@@ -113,34 +114,24 @@ def served_tables(folder: Location) -> TableSet:
 
 
 def recommend(
-    user_posts: DataFrame,
-    pages: DataFrame,
-    models: ModelSet,
-    user_name: str | None = None,
-    seed: int = DRAW_SEED,
+    user_posts: DataFrame, pages: DataFrame, models: ModelSet, seed: int = DRAW_SEED
 ) -> dict[str, DataFrame]:
-    """The rows for ``served_tables``, for all users or for the one named.
-
-    A user gets the same posts either way. Another ``seed`` gives everyone a fresh draw.
-    """
-    if user_name is not None:
-        user_posts = user_posts.where(F.col("user_name") == user_name)
-    profiler = models.profiler
-    profiles, pools, cards = run_together(
-        lambda: materialize(profiler.profiles(latest_submissions(user_posts))),
-        lambda: models.pools,
-        lambda: post_cards(models.posts, pages),
-    )
-    wishes = profiles.select(
-        "user_name", "n_posts", profiler.model_category(F.col("category")).alias("model_category"), "topic"
-    )
-    recommendations = (
-        pools.draw(wishes, ["user_name"], POSTS_PER_USER, seed)
-        .withColumnRenamed("model_category", "category")
-        .join(F.broadcast(profiler.topic_models.topic_words()), ["category", "topic"])
-        .join(cards, "id")
+    """The rows for ``served_tables``, for all users. Another ``seed`` gives a fresh draw."""
+    (profiles, drawn), images = run_together(
+        lambda: _profile_and_draw(user_posts, models, seed), lambda: latest_images(pages)
     )
-    return {"profiles": profiles, "recommendations": recommendations}
+    return {"profiles": profiles, "recommendations": post_cards(drawn, images, *_DRAW_COLUMNS)}
+
+
+def recommend_for_user(
+    user_name: str, user_posts: DataFrame, pages: DataFrame, models: ModelSet, seed: int = DRAW_SEED
+) -> dict[str, DataFrame]:
+    """One user's share of ``recommend``. Only the pages of the few drawn posts are read."""
+    profiles, drawn = _profile_and_draw(user_posts.where(F.col("user_name") == user_name), models, seed)
+    drawn = materialize(drawn)
+    links = [link for (link,) in drawn.select("source_url").take(POSTS_PER_USER)]
+    images = latest_images(pages.where(F.col("url").isin(links)))
+    return {"profiles": profiles, "recommendations": post_cards(drawn, images, *_DRAW_COLUMNS)}
 
 
 def profiles_from_known_topics(user_posts: DataFrame, posts: DataFrame) -> DataFrame:
@@ -160,3 +151,21 @@ def recommend_from_known_topics(
     drawn = pools.draw(profiles.select("user_name", *pool), ["user_name"], POSTS_PER_USER, seed)
     content = posts.drop(*pool)
     return drawn.join(content, "id").select("user_name", "slot", *pool, "n_pool", *content.columns)
+
+
+def _profile_and_draw(user_posts: DataFrame, models: ModelSet, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The users' profiles, and the stored posts drawn for them with the ``_DRAW_COLUMNS``."""
+    profiler = models.profiler
+    profiles, pools = run_together(
+        lambda: materialize(profiler.profiles(latest_submissions(user_posts))), lambda: models.pools
+    )
+    model_category = profiler.model_category(F.col("category")).alias("model_category")
+    wishes = profiles.select("user_name", "n_posts", model_category, "topic")
+    drawn = (
+        pools.draw(wishes, ["user_name"], POSTS_PER_USER, seed)
+        .withColumnRenamed("model_category", "category")
+        .join(models.posts.drop("category"), "id")
+        # One row per topic of the loaded models.
+        .join(F.broadcast(profiler.topic_models.topic_words()), ["category", "topic"])
+    )
+    return profiles, drawn

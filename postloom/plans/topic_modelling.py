@@ -89,7 +89,7 @@ def assign_new_posts(
     posts: DataFrame, cleaner: TextCleaner, models: TopicModels, post_topics: Table
 ) -> DataFrame:
     """Add those of ``posts`` that have no topic yet to ``post_topics``, and return them."""
-    new = without_stored(posts, post_topics.read(), "id")
+    new = without_stored(posts, post_topics.read(), "id", candidates=posts)
     documents = post_documents(new, cleaner, list(models.by_category))
     return post_topics.read([post_topics.append(_with_topics(documents, models))])
 

@@ -91,7 +91,7 @@ def first_image_link(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored post with its title, time, links and background image."""
     data = Dataset(spark, data_dir)
-    return pages.post_cards(data.posts, data.linked_pages)
+    return pages.post_cards(data.posts, pages.latest_images(data.linked_pages))
 
 
 def model_set(data: Dataset) -> ModelSet:

@@ -12,7 +12,7 @@ WITH screened AS (
         END AS rejection
     FROM mapped_sightings
 ),
-judged AS (
+checked AS (
     SELECT
         board,
         CASE
@@ -24,4 +24,4 @@ judged AS (
         END AS outcome
     FROM screened
 )
-SELECT board, outcome, count(*) AS n FROM judged GROUP BY ALL
+SELECT board, outcome, count(*) AS n FROM checked GROUP BY ALL

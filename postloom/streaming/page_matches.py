@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postloom.functions.times import utc_day
+from postloom.operators.joins import within_span
 from postloom.operators.pages import first_fetches, page_images
 from postloom.sources.files import Location
 from postloom.sources.scratch import materialize
@@ -49,7 +50,7 @@ class PageMatches:
             .groupBy("url", F.expr("date_add(arrival_day, shift) AS day"))
             .agg(F.expr("bool_or(shift < 1) AS posts_affected"))
         )
-        nearby = self._arrivals.read().join(touched, ["url", "day"])
+        nearby = within_span(self._arrivals.read(), touched, "day").join(touched, ["url", "day"])
         posts = nearby.where("id IS NOT NULL AND posts_affected").selectExpr(
             "id", "url AS source_url", "time AS created_utc"
         )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postloom.models.classifier import CategoryClassifier
 from postloom.operators.cleaning import TextCleaner
-from postloom.operators.joins import look_up
+from postloom.operators.joins import look_up, within_span
 from postloom.operators.profiles import main_interests
 from postloom.operators.sampling import Pools
 from postloom.plans.classification import classify_posts
@@ -65,9 +65,10 @@ class RequestAnswers:
 
     def _answer(self, batch: DataFrame, label: str) -> None:
         arrived = self._scored.read([self._scored.append(batch, label)])
+        logged = within_span(self._scored.read(), arrived, "fetched_at")
         version = F.max(F.struct("descriptions", "label_name", "topic")).alias("version")
         posts = (
-            look_up(self._scored.read(), arrived.select(*_REQUEST).distinct(), _REQUEST)
+            look_up(logged, arrived.select(*_REQUEST).distinct(), _REQUEST)
             .groupBy(*_REQUEST, "post_id")
             .agg(version)
             .selectExpr(*_REQUEST, "version.label_name AS category", "version.topic")

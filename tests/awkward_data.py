@@ -19,7 +19,7 @@ THEMES = {
     "Business": ["bank loan rate", "oil barrel cargo", "shop brand sale"],
     "Sci/Tech": ["chip phone screen", "orbit rocket moon", "gene cell virus"],
     "Sports": ["goal keeper derby", "lap tyre rally", "serve racket set"],
-    "World": ["vote ballot party", "flood quake storm", "court jury judge"],
+    "World": ["vote ballot party", "flood quake storm", "court jury trial"],
 }
 ODD_WORDS = [
     *("The", "of", "don't", "e-mail", "Café", "İSTANBUL", "\N{KELVIN SIGN}elvin", "试验", "mp3s"),

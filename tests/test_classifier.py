@@ -171,11 +171,15 @@ def test_cross_validation_reports_every_fold_and_saves_the_best_model(supplied,
     assert CategoryClassifier.load(folder / "best_model").penalty == Penalty(*best)
 
 
-def test_a_fold_never_sees_its_own_rows():
+def test_a_fold_never_sees_its_own_rows_and_equal_features_are_fitted_once(monkeypatch):
     rows = [(label, [f"{label}{fold}"], fold) for fold in range(5) for label in "aab" for _ in range(4)]
-    scores = cv.CrossValidation(frame(rows, f"{DOCUMENTS}, fold int")).scores(1, [Penalty(0.01, 0.0)])
+    validation = cv.CrossValidation(frame(rows, f"{DOCUMENTS}, fold int"), [Penalty(0.01, 0.0)])
+    scores = validation.scores(min_doc_freq=1)
     assert list(scores.values()) == [[cv.Score(n_rows=12, n_correct=8)] * 5]
 
+    monkeypatch.delattr(TrainingSet, "fit_each")
+    assert validation.scores(min_doc_freq=4) == scores
+
 
 def test_the_sweep_chooses_per_threshold_and_overall(supplied):
     rows = supplied.query("tune_classifier")
@@ -192,11 +196,11 @@ def test_the_sweep_chooses_per_threshold_and_overall(supplied):
 def test_a_restarted_sweep_skips_finished_thresholds(awkward, folder, monkeypatch):
     tried, scores = [], cv.CrossValidation.scores
 
-    def stop_once(self, threshold, penalties):
+    def stop_once(self, threshold):
         tried.append(threshold)
         if tried == [900, 100]:
             raise InterruptedError
-        return scores(self, threshold, penalties)
+        return scores(self, threshold)
 
     def sweep():
         texts, cleaner = awkward.labelled_texts, awkward.cleaner()

@@ -110,7 +110,7 @@ def test_one_user_gets_the_same_posts_alone_and_missing_models_give_null(awkward
         assert profile["topic_counts"] is None and profile["topic"] is None
         assert profile["user_name"] not in recommended
     name = max(recommended)
-    alone = recommendation.recommend(awkward.user_posts, awkward.linked_pages, models, name)
+    alone = recommendation.recommend_for_user(name, awkward.user_posts, awkward.linked_pages, models)
     assert_same_rows(alone["recommendations"], [row.values() for row in recommended[name]])
 
 
