@@ -85,7 +85,7 @@ class CategoryClassifier:
         return list(self.class_sizes)
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Add ``label_name``, the likeliest class for the row's ``terms``, and its ``probability``."""
+        """Add ``label_name``, the likeliest class for the ``terms``, and its ``probability``."""
         return self.label(self.weights.transform(documents)).drop("features")
 
     def label(self, featured: DataFrame) -> DataFrame:

@@ -91,7 +91,9 @@ class TopicCorpus:
         for group in _bounded_groups(starts):
             yield self._train(group, [1 / model.k for model in group], iterations)
 
-    def update(self, models: Sequence[TopicModel], iterations: int = ITERATIONS) -> list[TopicModel]:
+    def update(
+        self, models: Sequence[TopicModel], iterations: int = ITERATIONS
+    ) -> list[TopicModel]:
         """Go on training ``models`` with these documents, which they have not seen yet.
 
         The old weights serve as the prior (Broderick et al., 2013), so every topic keeps its
@@ -227,15 +229,18 @@ def _merge_shards(
     def add_up(group: pa.Table) -> pa.Table:
         topics = group.sort_by("shard")["weights"].to_pylist()
         total = sum(np.frombuffer(topic, np.float32) for topic in topics)
-        first = group.slice(0, 1).select(["model", "topic", "parent"])
-        return first.rename_columns({"parent": "shard"}).append_column("weights", [[total.tobytes()]])
+        key = group.slice(0, 1).select(["model", "topic", "parent"])
+        return key.rename_columns({"parent": "shard"}).append_column("weights", [[total.tobytes()]])
 
-    left = np.array([n_shards[model.category] for model in models])
-    sizes = np.array([model.weights.size for model in models])
-    while left.max() > _SHARDS_PER_MERGE or (left.max() > 1 and left @ sizes > MAX_WEIGHTS_PER_GROUP):
+    def collectable(n_parts: np.ndarray) -> bool:
+        n_weights = n_parts @ [model.weights.size for model in models]
+        return n_parts.max() <= _SHARDS_PER_MERGE and n_weights <= MAX_WEIGHTS_PER_GROUP
+
+    n_parts = np.array([n_shards[model.category] for model in models])
+    while n_parts.max() > 1 and not collectable(n_parts):
         parent = F.expr(f"CAST(shard DIV {_SHARDS_PER_MERGE} AS int)")
         groups = parts.withColumn("parent", parent).groupBy("model", "topic", "parent")
-        parts, left = groups.applyInArrow(add_up, _PARTS), -(-left // _SHARDS_PER_MERGE)
+        parts, n_parts = groups.applyInArrow(add_up, _PARTS), np.ceil(n_parts / _SHARDS_PER_MERGE)
 
     totals = [np.zeros_like(model.weights) for model in models]
     for part in parts.toArrow().sort_by("shard").to_pylist():

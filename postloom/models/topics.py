@@ -126,7 +126,8 @@ class TopicModels:
                 tokens, lengths = variational.encode(terms.take(rows), vocabulary)
                 result_row[rows.to_numpy()] = sum(map(len, counts)) + np.arange(len(rows))
                 counts.append(pa.array(lengths, pa.int32()))
-                shares.append(variational.as_lists(variational.topic_shares(weights, tokens, lengths)))
+                matrix = variational.topic_shares(weights, tokens, lengths)
+                shares.append(variational.as_lists(matrix))
             in_order = pa.array(result_row, mask=result_row < 0)
             columns = [pa.concat_arrays(parts).take(in_order) for parts in (counts, shares)]
             return pa.StructArray.from_arrays(columns, names=["n_known", "weights"])

@@ -55,7 +55,7 @@ class OnlineLearner:
         self._n_observed = 0
 
     def observe(self, tokens: np.ndarray, lengths: np.ndarray) -> None:
-        """Count, for some documents of the mini-batch, how much of each term each topic explains."""
+        """Count, for a part of the mini-batch, how much of each term each topic explains."""
         self._n_observed += len(lengths)
         if len(tokens):
             lengths = lengths[lengths > 0]

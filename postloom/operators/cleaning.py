@@ -115,7 +115,9 @@ class _WordDictionary:
         head = self._entries.limit(max_inline_entries + 1).collect()
         self._find = lookup(dict(head)) if len(head) <= max_inline_entries else None
 
-    def prepare(self, rows: DataFrame, words: Column) -> tuple[DataFrame, Callable[[Column], Column]]:
+    def prepare(
+        self, rows: DataFrame, words: Column
+    ) -> tuple[DataFrame, Callable[[Column], Column]]:
         """``rows`` with the array as ``_words``, and a function from one of them to its value."""
         rows = rows.withColumn("_words", words)
         if self._find is not None:
@@ -127,7 +129,8 @@ class _WordDictionary:
             .groupBy("_digest")
             .agg(F.map_from_entries(F.collect_list(F.struct("word", "value"))).alias("_hits"))
         )
-        return look_up(keyed, hits, ["_digest"], "left"), lambda word: F.try_element_at("_hits", word)
+        with_hits = look_up(keyed, hits, ["_digest"], "left")
+        return with_hits, lambda word: F.try_element_at("_hits", word)
 
 
 def _finish(prepared: DataFrame, added: dict[str, Column]) -> DataFrame:

@@ -28,7 +28,7 @@ def term_pairs(documents: DataFrame, term_lists: DataFrame) -> DataFrame:
     held = documents.select("category", "terms", F.explode(F.array_distinct("terms")).alias("term"))
     meetings = (
         look_up(held, wanted, ["category", "term"])
-        .select("category", "term", F.explode(F.array_intersect("partners", "terms")).alias("partner"))
+        .withColumn("partner", F.explode(F.array_intersect("partners", "terms")))
         .groupBy("category", "term", "partner")
         .agg(F.count("*").alias("n_both"))
     )
@@ -40,7 +40,8 @@ def term_pairs(documents: DataFrame, term_lists: DataFrame) -> DataFrame:
         .fillna({"n_both": 0})
         .join(sizes, "category")
         .repartition(*term_lists.columns)
-        .withColumns({"n_a": n_a, "n_b": n_b, "q": F.col("n_both") / F.col("n_documents") + EPSILON})
+        .withColumns({"n_a": n_a, "n_b": n_b})
+        .withColumn("q", F.col("n_both") / F.col("n_documents") + EPSILON)
         .withColumn(
             "npmi", F.expr("ln(try_divide(q, (n_a / n_documents) * (n_b / n_documents))) / -ln(q)")
         )
@@ -51,6 +52,7 @@ def term_pairs(documents: DataFrame, term_lists: DataFrame) -> DataFrame:
 def coherence(documents: DataFrame, term_lists: DataFrame) -> DataFrame:
     """``term_lists`` with ``c_v``, ``c_npmi`` and ``u_mass``; the last two need two terms."""
     key = term_lists.columns
+    # Ordered, so that a rerun adds the floats in the same sequence.
     column_sum = F.sum("npmi").over(
         Window.partitionBy(*key, "b")
         .orderBy("term_a")
@@ -61,16 +63,15 @@ def coherence(documents: DataFrame, term_lists: DataFrame) -> DataFrame:
         .withColumn("total", column_sum)
         .groupBy(*key, "a")
         .agg(
-            F.expr(
-                "try_divide(sum(npmi * total), sqrt(sum(npmi * npmi) * sum(total * total))) AS cosine"
-            ),
+            F.expr("sum(npmi * total) AS product"),
+            F.expr("sqrt(sum(npmi * npmi) * sum(total * total)) AS norms"),
             F.expr("sum(npmi) FILTER (WHERE a < b) AS npmi"),
             F.expr("sum(ln(try_divide(q, n_a / n_documents))) FILTER (WHERE a < b) AS log_ratio"),
             F.expr("count_if(a < b) AS n_pairs"),
         )
     )
     return per_term.groupBy(*key).agg(
-        F.avg("cosine").alias("c_v"),
+        F.expr("avg(try_divide(product, norms)) AS c_v"),
         F.expr("try_divide(sum(npmi), sum(n_pairs)) AS c_npmi"),
         F.expr("try_divide(sum(log_ratio), sum(n_pairs)) AS u_mass"),
     )

@@ -32,9 +32,10 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
     A usable pull has ``children`` and a null ``problem``; an unusable one keeps its ``body``.
     Pulls delivered twice stay twice: most uses do not mind, and the others call ``once_each``.
     """
-    parsed = evaluate_once(spread(pulls), "typed", _parse_body(f"struct<{_CHILD}>"))
+    parsed = evaluate_once(spread(pulls), "typed", _parse_body(_listing_of(f"struct<{_CHILD}>")))
     # A single child of the wrong type spoils the typed parse. Such bodies are read child by child.
-    parsed = evaluate_once(parsed, "loose", F.when(~_is_whole("typed"), _parse_body("string")))
+    loose = F.when(~_is_whole("typed"), _parse_body(_listing_of("string")))
+    parsed = evaluate_once(parsed, "loose", loose)
     children = F.when(_is_whole("typed"), F.col("typed.body.data.children")).when(
         _is_whole("loose"),
         F.transform("loose.body.data.children", lambda c: F.from_json(c, _CHILD, _STRICT_JSON)),
@@ -43,8 +44,9 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
         F.when(F.col("status_code").isNull(), "no_answer")
         .when(F.col("status_code") != 200, "bad_status")
         .when(F.col("body").isNull(), "no_body")
-        .when(~_is_whole("typed") & ~_is_whole("loose"), "malformed_body")
-        .when(F.col("children").isNull(), "no_children")
+        .when(F.col("children").isNotNull(), None)
+        .when(_parse_body("string")["ended"], "no_children")
+        .otherwise("malformed_body")
     )
     return (
         parsed.withColumn("children", children)
@@ -134,11 +136,14 @@ def rejects(parsed_pulls: DataFrame, posts: DataFrame | None = None) -> DataFram
     return rows.dropDuplicates(["pull_id", "position"])
 
 
-def _parse_body(child_type: str) -> Column:
+def _listing_of(child_type: str) -> str:
+    return f"struct<data struct<children array<{child_type}>>>"
+
+
+def _parse_body(body_type: str) -> Column:
     # from_json ignores what follows the first value. Wrapping the body exposes such leftovers.
     wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"ended":true}'))
-    listing = f"struct<data struct<children array<{child_type}>>>"
-    return F.from_json(wrapped, f"body {listing}, ended boolean, unparsed string", _STRICT_JSON)
+    return F.from_json(wrapped, f"body {body_type}, ended boolean, unparsed string", _STRICT_JSON)
 
 
 def _is_whole(parse: str) -> Column:

@@ -49,7 +49,9 @@ def first_fetches(
     ``images`` is a result of ``page_images``. Posts without a fetch in time give no row.
     """
     asked = posts.selectExpr("id", "source_url AS key", "created_utc AS time")
-    fetches = images.selectExpr("url AS key", "fetched_at AS time", "(fetch_id, image_url) AS event")
+    fetches = images.selectExpr(
+        "url AS key", "fetched_at AS time", "(fetch_id, image_url) AS event"
+    )
     wait = F.unix_micros("event_time") - F.unix_micros("time")
     found = next_event(asked, fetches).where(wait <= within_seconds * MICROS_PER_SECOND)
     return look_up(asked, found, ["key", "time"]).selectExpr(

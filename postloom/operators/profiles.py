@@ -1,4 +1,4 @@
-"""What each user posts about most. Posts are counted before any user's rows are brought together."""
+"""What each user posts about most. Posts are counted before a user's rows are brought together."""
 
 from collections.abc import Sequence
 

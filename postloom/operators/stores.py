@@ -64,9 +64,9 @@ def merge_posts(target: DataFrame, changes: DataFrame) -> DataFrame:
         .when(new.isNotNull() & (old_text != new_text), "updated")
         .otherwise("kept")
     )
+    latest, earliest = F.coalesce(new, old), F.coalesce(old, new)
     merged = [
-        (F.coalesce(new, old) if name in EDITABLE_COLUMNS else F.coalesce(old, new))[name].alias(name)
-        for name in columns
+        (latest if name in EDITABLE_COLUMNS else earliest)[name].alias(name) for name in columns
     ]
     return both.select("post_id", *merged, action.alias("action"))
 
@@ -75,12 +75,12 @@ def row_counts(stores: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, missing texts, distinct texts and share of each category in each named store."""
     # Shuffling a 32-byte digest is much cheaper than shuffling the text.
     digest = F.unhex(F.sha2(F.nullif("descriptions", F.lit("")), 256)).alias("text")
-    rows = reduce(
-        DataFrame.unionByName,
-        (rows.select(F.lit(name).alias("store"), "category", digest) for name, rows in stores.items()),
-    )
+    texts = [
+        rows.select(F.lit(name).alias("store"), "category", digest) for name, rows in stores.items()
+    ]
     return (
-        rows.groupBy("store", "category")
+        reduce(lambda first, second: first.union(second), texts)
+        .groupBy("store", "category")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("text").isNull()).alias("n_without_text"),

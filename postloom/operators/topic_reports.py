@@ -16,7 +16,10 @@ def daily_volume(post_topics: DataFrame, topic_words: DataFrame) -> DataFrame:
         .groupBy("category", utc_day(F.col("created_utc")).alias("day"), "topic")
         .agg(F.count("*").alias("n"))
         .groupBy("category", "day")
-        .agg(F.expr("map_from_entries(collect_list((topic, n))) AS counts"), F.sum("n").alias("n_day"))
+        .agg(
+            F.expr("map_from_entries(collect_list((topic, n))) AS counts"),
+            F.sum("n").alias("n_day"),
+        )
     )
     n_posts = "coalesce(try_element_at(counts, topic), 0)"
     return days.join(F.broadcast(topic_words), "category").selectExpr(

@@ -33,7 +33,7 @@ def ranked_vocabulary(documents: DataFrame, max_size: int = MAX_VOCABULARY_SIZE)
 
 
 def leading_terms(documents: DataFrame, n: int) -> DataFrame:
-    """``(category, top_terms)``: the first ``n`` terms of each vocabulary, without ranking it all."""
+    """``(category, top_terms)``: each vocabulary's first ``n`` terms, without ranking it all."""
     uses = documents.select("category", F.explode("terms").alias("term"))
     counts = uses.groupBy("category", "term").count()
     ranked = top_per_key(counts, ["category"], [F.desc("count"), "term"], n, "rank")

@@ -32,14 +32,19 @@ def train_classifier(
 
 
 def classify_texts(
-    rows: DataFrame, cleaner: TextCleaner, classifier: CategoryClassifier, text: str = "descriptions"
+    rows: DataFrame,
+    cleaner: TextCleaner,
+    classifier: CategoryClassifier,
+    text: str = "descriptions",
 ) -> DataFrame:
     """Add the cleaning results, ``n_terms``, ``label_name`` and ``probability`` to any table."""
     require_columns(rows, **{text: "string"})
     return classifier.predict(cleaner.clean(rows, text).withColumn("n_terms", F.size("terms")))
 
 
-def classify_posts(posts: DataFrame, cleaner: TextCleaner, classifier: CategoryClassifier) -> DataFrame:
+def classify_posts(
+    posts: DataFrame, cleaner: TextCleaner, classifier: CategoryClassifier
+) -> DataFrame:
     """``classify_texts`` for posts, which must be identifiable afterwards."""
     require_columns(posts, post_id="string", descriptions="string")
     return classify_texts(posts, cleaner, classifier)
@@ -53,7 +58,9 @@ def classify_sentence(
     return classify_texts(row, cleaner, classifier).head()["label_name"]
 
 
-def evaluate_holdout(labelled_texts: DataFrame, cleaner: TextCleaner, folder: Location) -> DataFrame:
+def evaluate_holdout(
+    labelled_texts: DataFrame, cleaner: TextCleaner, folder: Location
+) -> DataFrame:
     """Train on 80% of the texts and report, per class, the quality on the others.
 
     The test rows' predictions, the confusion matrix and the rounded report go to ``folder``.

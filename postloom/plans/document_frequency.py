@@ -14,7 +14,10 @@ class DocumentFrequencies:
     def __init__(self, folder: Location):
         self._tables = TableSet(
             folder,
-            {"counts": "term string, old_freq bigint, doc_freq bigint", "files": "file_name string"},
+            {
+                "counts": "term string, old_freq bigint, doc_freq bigint",
+                "files": "file_name string",
+            },
         )
 
     def start_from(self, documents: DataFrame) -> None:

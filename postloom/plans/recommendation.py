@@ -50,7 +50,8 @@ class Profiler:
 
     def model_category(self, category: Column) -> Column:
         """The category whose topic model serves ``category``."""
-        return F.when(category.isin(*self.modelled_categories), category).otherwise(FALLBACK_CATEGORY)
+        has_own_model = category.isin(*self.modelled_categories)
+        return F.when(has_own_model, category).otherwise(FALLBACK_CATEGORY)
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Add each post's ``label_name``, its ``model_category``, and that model's topics."""
@@ -66,8 +67,10 @@ class Profiler:
             F.sequence(F.lit(0), n_topics - 1),
             lambda topic: F.coalesce(F.try_element_at("posts_per_topic", topic), F.lit(0)),
         )
-        return main_interests(scored, ["user_name"]).select(
-            "user_name", "n_posts", "category", "n_category", topic_counts.alias("topic_counts"), "topic"
+        return (
+            main_interests(scored, ["user_name"])
+            .withColumn("topic_counts", topic_counts)
+            .select("user_name", "n_posts", "category", "n_category", "topic_counts", "topic")
         )
 
 
@@ -127,7 +130,8 @@ def recommend_for_user(
     user_name: str, user_posts: DataFrame, pages: DataFrame, models: ModelSet, seed: int = DRAW_SEED
 ) -> dict[str, DataFrame]:
     """One user's share of ``recommend``. Only the pages of the few drawn posts are read."""
-    profiles, drawn = _profile_and_draw(user_posts.where(F.col("user_name") == user_name), models, seed)
+    own_posts = user_posts.where(F.col("user_name") == user_name)
+    profiles, drawn = _profile_and_draw(own_posts, models, seed)
     drawn = materialize(drawn)
     links = [link for (link,) in drawn.select("source_url").take(POSTS_PER_USER)]
     images = latest_images(pages.where(F.col("url").isin(links)))
@@ -153,7 +157,9 @@ def recommend_from_known_topics(
     return drawn.join(content, "id").select("user_name", "slot", *pool, "n_pool", *content.columns)
 
 
-def _profile_and_draw(user_posts: DataFrame, models: ModelSet, seed: int) -> tuple[DataFrame, DataFrame]:
+def _profile_and_draw(
+    user_posts: DataFrame, models: ModelSet, seed: int
+) -> tuple[DataFrame, DataFrame]:
     """The users' profiles, and the stored posts drawn for them with the ``_DRAW_COLUMNS``."""
     profiler = models.profiler
     profiles, pools = run_together(

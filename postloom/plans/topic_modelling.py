@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.concurrency import run_together
 from postloom.functions.constants import constant_rows
 from postloom.models.topic_fitting import SEED, TopicCorpus, TopicSpec
 from postloom.models.topic_matching import pair_topics
@@ -73,13 +72,14 @@ class TopicTraining:
         """The posts with their topics. The topics' heaviest terms are written next to them."""
         models, table = self.models, Table(self._folder / "post_topics", POST_TOPICS)
         if not table.has("training"):
-            rows, _ = run_together(
-                lambda: _with_topics(self._documents, models),
-                lambda: write_table(models.top_terms(), self._folder / "top_terms"),
-            )
-            table.append(rows, label="training")
+            write_table(models.top_terms(), self._folder / "top_terms")
+            table.append(_with_topics(self._documents, models), label="training")
         return table
 
+    def coherence(self) -> DataFrame:
+        """The three coherence measures of every topic."""
+        return _topic_coherence(list(self.models.by_category.values()), self._documents)
+
     @cached_property
     def _documents(self) -> DataFrame:
         return materialize(post_documents(self._posts, self._cleaner, list(self._topic_counts)))
@@ -103,8 +103,9 @@ def update_models(
     """
     if not folder.exists():
         categories = list(models.by_category)
-        corpus = TopicCorpus(materialize(post_documents(new_posts, cleaner, categories)), categories)
-        TopicModels(folder.spark, corpus.update(list(models.by_category.values()))).save(folder)
+        documents = materialize(post_documents(new_posts, cleaner, categories))
+        updated = TopicCorpus(documents, categories).update(list(models.by_category.values()))
+        TopicModels(folder.spark, updated).save(folder)
     rows = []
     for category, new in TopicModels.load(folder).by_category.items():
         old = models.by_category[category]
@@ -132,7 +133,9 @@ def compare_seeds(
     """Fit each category with two seeds and pair the topics. Stable topics share many terms."""
     categories = list(topic_counts)
     corpus = TopicCorpus(materialize(post_documents(posts, cleaner, categories)), categories)
-    fitted = corpus.fit([TopicSpec(name, k, seed) for name, k in topic_counts.items() for seed in seeds])
+    fitted = corpus.fit(
+        [TopicSpec(name, k, seed) for name, k in topic_counts.items() for seed in seeds]
+    )
     rows = [
         (first.category, *pair)
         for first, second in zip(fitted[::2], fitted[1::2])
@@ -168,7 +171,7 @@ def tune_topic_counts(
     return curves.read().where(asked_for).withColumn("is_best", place == 1)
 
 
-def topic_coherence(models: Sequence[TopicModel], documents: DataFrame) -> DataFrame:
+def _topic_coherence(models: Sequence[TopicModel], documents: DataFrame) -> DataFrame:
     """The three coherence measures for every topic of every model."""
     rows = [
         (model.category, model.k, model.n_documents, topic, list(terms))
@@ -181,7 +184,7 @@ def topic_coherence(models: Sequence[TopicModel], documents: DataFrame) -> DataF
 
 def _mean_coherence(models: Sequence[TopicModel], documents: DataFrame) -> DataFrame:
     return (
-        topic_coherence(models, documents)
+        _topic_coherence(models, documents)
         .groupBy("category", "k", "n_docs")
         .agg(F.expr("sort_array(collect_list((topic, top_terms, c_v))) AS topics"))
         .selectExpr(

@@ -18,9 +18,11 @@ from postloom.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_AREAS = (ingest, text, features, classification, topics, recommendations, monitoring, streams)
+
 QUERIES: dict[str, Query] = {
     name: function
-    for area in (ingest, text, features, classification, topics, recommendations, monitoring, streams)
+    for area in _AREAS
     for name, function in inspect.getmembers(area, inspect.isfunction)
     if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }

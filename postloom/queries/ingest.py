@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.concurrency import run_together
-from postloom.operators import listings, marks, profiles, stores
+from postloom.operators import corpus, listings, marks, profiles, stores
 from postloom.plans import ingest_posts, restart_drill, store_upkeep
 from postloom.plans.ingest_corpus import CorpusStore, load_corpus_files
 from postloom.plans.ingest_posts import PostStore
@@ -43,9 +43,10 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     restart_drill.load_with_stops(data.listing_pulls, data.boards, work)
 
     start, *loads = store.posts.batches()
+    added = store.posts.read(loads).withColumn("added", F.lit(True))
     counts = (
         store.posts.read([start])
-        .unionByName(store.posts.read(loads).withColumn("added", F.lit(1)), allowMissingColumns=True)
+        .unionByName(added, allowMissingColumns=True)
         .groupBy("category")
         .agg(
             F.count("*").alias("n_rows"),
@@ -75,7 +76,9 @@ def advance_ingest_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board's mark before and after the waiting listings; the new ones join the history."""
     data = Dataset(spark, data_dir)
     history = Table(scratch_folder(spark) / "marks", schemas.INGEST_MARKS)
-    boards, _ = run_together(lambda: _marked_boards(data), lambda: history.append(data.ingest_marks))
+    boards, _ = run_together(
+        lambda: _marked_boards(data), lambda: history.append(data.ingest_marks)
+    )
     accepted = marks.accepted_posts(_parsed_pulls(data), boards)
     advanced = materialize(marks.advance_marks(boards, accepted))
     ingest_posts.save_marks(advanced, history)
@@ -105,6 +108,23 @@ def listing_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.coverage_gaps(_parsed_pulls(Dataset(spark, data_dir)))
 
 
+def rejected_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the two loads would set aside, by board or file and reason, to show a broken feed."""
+    data = Dataset(spark, data_dir)
+    pulls, boards, lines = run_together(
+        lambda: materialize(_parsed_pulls(data)),
+        lambda: _marked_boards(data),
+        lambda: corpus.parse_lines(data.corpus_lines, "line_no"),
+    )
+    bad_listings = listings.rejects(pulls, marks.accepted_posts(pulls, boards))
+    return (
+        bad_listings.selectExpr("'listings' AS feed", "board AS origin", "reason")
+        .union(corpus.bad_records(lines).selectExpr("'corpus'", "file_name", "reason"))
+        .groupBy("feed", "origin", "reason")
+        .agg(F.count("*").alias("n"))
+    )
+
+
 def merge_listed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted store after upserting the latest listed version of every link post."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark)

@@ -38,8 +38,10 @@ def predict_user_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submitted post with its predicted category and its topic within that."""
     data = Dataset(spark, data_dir)
     scored = model_set(data).profiler.score(profiles.latest_submissions(data.user_posts))
-    columns = ["user_name", "post_id", "n_terms", "label_name", "model_category", "weights", "topic"]
-    return write_table(scored.select(*columns), scratch_folder(spark) / "scored_submissions")
+    scored = scored.select(
+        "user_name", "post_id", "n_terms", "label_name", "model_category", "weights", "topic"
+    )
+    return write_table(scored, scratch_folder(spark) / "scored_submissions")
 
 
 def profile_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ WITH cosines AS (
         index_a,
         term_a,
         list_cosine_similarity(list(npmi ORDER BY index_b), list(total ORDER BY index_b)) AS cosine
-    FROM (SELECT *, sum(npmi) OVER (PARTITION BY category, index_b) AS total FROM leading_term_pairs)
+    FROM (
+        SELECT *, sum(npmi) OVER (PARTITION BY category, index_b) AS total FROM leading_term_pairs
+    )
     GROUP BY ALL
 ),
 pair_means AS (

@@ -39,7 +39,9 @@ def stream_board_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), scratch_folder(spark)
     feed = Feed.in_order_of(data.listing_pulls, "pull_id")
     progress = ingest.board_progress_table(work / "progress")
-    writer = ingest.follow_marks(feed.stream, data.boards, data.ingest_marks, progress, work / "checkpoint")
+    writer = ingest.follow_marks(
+        feed.stream, data.boards, data.ingest_marks, progress, work / "checkpoint"
+    )
     play(writer, feed)
     return progress.current().drop("last_pull_id")
 
@@ -56,7 +58,8 @@ def stream_daily_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's ten most used terms per day."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark)
     feed, counts = Feed.in_any_order(data.posts), activity.daily_terms_table(work / "counts")
-    play(activity.count_terms_daily(feed.stream, TextCleaner(data), counts, work / "checkpoint"), feed)
+    writer = activity.count_terms_daily(feed.stream, TextCleaner(data), counts, work / "checkpoint")
+    play(writer, feed)
     return activity.top_terms_per_day(counts)
 
 
@@ -92,7 +95,9 @@ def stream_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFr
     """A category, a topic and five posts for each arriving page of a user's submissions."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark)
     models = model_set(data)
-    feed, profiler = run_together(lambda: Feed.in_any_order(data.user_posts), lambda: models.profiler)
+    feed, profiler = run_together(
+        lambda: Feed.in_any_order(data.user_posts), lambda: models.profiler
+    )
     requests = scoring.RequestAnswers(work / "requests", profiler, models.pools)
     play(requests.follow(feed.stream, work / "checkpoint"), feed)
     return requests.answers.current()

@@ -76,7 +76,9 @@ def update_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each category's ten most used terms occur together, pair by pair."""
     pairs = coherence.term_pairs(*_documents_and_leading_terms(Dataset(spark, data_dir)))
-    return pairs.where("a < b").select("category", "term_a", "term_b", "n_a", "n_b", "n_both", "npmi")
+    return pairs.where("a < b").select(
+        "category", "term_a", "term_b", "n_a", "n_b", "n_both", "npmi"
+    )
 
 
 def baseline_topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +87,13 @@ def baseline_topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     return coherence.coherence(documents, term_lists.where("size(top_terms) >= 2"))
 
 
+def learned_topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coherence of each served topic, to single out weak ones against the baseline."""
+    data = Dataset(spark, data_dir)
+    scores = TopicTraining(data.posts, TextCleaner(data), scratch_folder(spark)).coherence()
+    return scores.select("category", "topic", "top_terms", "c_v", "c_npmi", "u_mass")
+
+
 def strongest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position and weight of the greatest entry in each stored vector."""
     weights = F.col("embedding")

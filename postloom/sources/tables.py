@@ -103,7 +103,7 @@ class KeyedTable(Table):
         self.max_batches = max_batches
 
     def upsert(self, rows: DataFrame, label: str = "") -> Location:
-        """Insert or overwrite ``rows``, which hold each key at most once, and return their batch."""
+        """Insert or overwrite ``rows``, which have distinct keys, and return their batch."""
         batch = self.append(rows, label)
         if len(self.batches()) > self.max_batches:
             self.replace(self.current())

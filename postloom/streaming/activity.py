@@ -23,7 +23,9 @@ def hourly_counts_table(folder: Location) -> KeyedTable:
     return KeyedTable(folder, schema, ["category", "hour_start"])
 
 
-def count_posts_hourly(posts: DataFrame, counts: KeyedTable, checkpoint: Location) -> DataStreamWriter:
+def count_posts_hourly(
+    posts: DataFrame, counts: KeyedTable, checkpoint: Location
+) -> DataStreamWriter:
     """Count the distinct posts per category and UTC hour of creation."""
     hourly = (
         posts.select("category", utc_hour(F.col("created_utc")).alias("hour_start"), "post_id")
@@ -46,8 +48,8 @@ def count_terms_daily(
     """Count each term's uses per category and UTC day of creation."""
     daily = (
         cleaner.clean(posts.where("category IS NOT NULL AND created_utc IS NOT NULL"))
-        .select("category", utc_day(F.col("created_utc")).alias("day"), F.explode("terms").alias("term"))
-        .groupBy("category", "day", "term")
+        .withColumn("term", F.explode("terms"))
+        .groupBy("category", utc_day(F.col("created_utc")).alias("day"), "term")
         .agg(F.count("*").alias("n_uses"))
     )
     return upsert_changes(daily, counts, checkpoint)
@@ -55,7 +57,8 @@ def count_terms_daily(
 
 def top_terms_per_day(counts: KeyedTable, n: int = 10) -> DataFrame:
     """The ``n`` most used terms per category and day, as the counts stand now."""
-    ranked = top_per_key(counts.current(), ["category", "day"], [F.desc("n_uses"), "term"], n, "rank")
+    most_used = [F.desc("n_uses"), "term"]
+    ranked = top_per_key(counts.current(), ["category", "day"], most_used, n, "rank")
     return ranked.select("category", "day", "rank", "term", "n_uses")
 
 
@@ -75,7 +78,9 @@ class UserCategories:
             ["user_name"],
         )
 
-    def follow(self, user_posts: DataFrame, posts: DataFrame, checkpoint: Location) -> DataStreamWriter:
+    def follow(
+        self, user_posts: DataFrame, posts: DataFrame, checkpoint: Location
+    ) -> DataStreamWriter:
         """``posts`` is static and gives each submission its category."""
         arrivals = user_posts.select("user_name", "post_id", "fetched_at").dropna()
         # Only the first arrival of a pair counts, but every one moves the time of the last fetch.

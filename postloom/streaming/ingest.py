@@ -29,7 +29,9 @@ def ingest_posts(
     return each_batch(pulls, checkpoint, load)
 
 
-def ingest_corpus_files(lines: DataFrame, store: CorpusStore, checkpoint: Location) -> DataStreamWriter:
+def ingest_corpus_files(
+    lines: DataFrame, store: CorpusStore, checkpoint: Location
+) -> DataStreamWriter:
     """Load each labelled CSV file once. ``lines`` is a streaming ``read_lines`` of whole files."""
     return each_batch(lines, checkpoint, lambda batch, _label: load_lines(batch, store))
 
@@ -46,7 +48,7 @@ def follow_marks(
     progress: KeyedTable,
     checkpoint: Location,
 ) -> DataStreamWriter:
-    """Keep each board's mark and counters current, from pulls that arrive in the order of their ids.
+    """Keep each board's mark and counters current, from pulls that arrive in id order.
 
     The state is one row per board. Its last pull id tells a second delivery from a new pull.
     """

@@ -27,13 +27,16 @@ class PageMatches:
             "url string, day date, time timestamp, id bigint, fetch_id bigint, image_url string",
         )
         self.matches = KeyedTable(
-            folder / "matches", "id bigint, fetch_id bigint, fetched_at timestamp, image_url string", ["id"]
+            folder / "matches",
+            "id bigint, fetch_id bigint, fetched_at timestamp, image_url string",
+            ["id"],
         )
 
     def follow(self, posts: DataFrame, pages: DataFrame, checkpoint: Location) -> DataStreamWriter:
         """Either side may come first, and by any margin."""
         created = posts.selectExpr("source_url AS url", "created_utc AS time", "id")
-        fetched = page_images(pages.where("html IS NOT NULL")).withColumnRenamed("fetched_at", "time")
+        images = page_images(pages.where("html IS NOT NULL"))
+        fetched = images.withColumnRenamed("fetched_at", "time")
         arrivals = (
             created.unionByName(fetched, allowMissingColumns=True)
             .where("url IS NOT NULL AND time IS NOT NULL")

@@ -20,7 +20,8 @@ _REQUEST = ["user_name", "fetched_at"]
 
 def labelled_posts_table(folder: Location) -> Table:
     return Table(
-        folder, "user_name string, post_id string, fetched_at timestamp, n_terms int, label_name string"
+        folder,
+        "user_name string, post_id string, fetched_at timestamp, n_terms int, label_name string",
     )
 
 
@@ -77,4 +78,5 @@ class RequestAnswers:
         wishes = main_interests(posts, _REQUEST).select(
             *_REQUEST, "n_posts", "category", "topic", model_category
         )
-        self.answers.upsert(self._pools.draw_lists(wishes, _REQUEST, POSTS_PER_USER, DRAW_SEED), label)
+        answers = self._pools.draw_lists(wishes, _REQUEST, POSTS_PER_USER, DRAW_SEED)
+        self.answers.upsert(answers, label)

@@ -27,7 +27,8 @@ def each_batch(
         with scratch_scope():
             handle(rows, f"{query_id}.{batch_id}")
 
-    return stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint.path)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
+    return writer.foreachBatch(handle_batch)
 
 
 def upsert_changes(

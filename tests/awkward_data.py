@@ -53,7 +53,9 @@ class _Maker:
         return self.sometimes(text, None, "", " \t", "?!", "the of", share=0.08)
 
     def time(self):
-        usual = at(self.random.randrange(-6, 6) * DAY / 2 + self.random.choice([0, 0.5, 3599, 3600]))
+        usual = at(
+            self.random.randrange(-6, 6) * DAY / 2 + self.random.choice([0, 0.5, 3599, 3600])
+        )
         return self.sometimes(usual, at(0), at(-START.timestamp() - 0.25), share=0.2)
 
     def labelled_texts(self):
@@ -103,7 +105,9 @@ class _Maker:
             "id": self.sometimes(self.key("p", 900), None, "", "elevenchars", "😀" * 10),
             "title": self.sometimes(self.text("World"), "é" * 1000, "e" * 1001, share=0.03),
             "selftext": self.sometimes("", None, " ", "words"),
-            "created_utc": self.sometimes(created, None, str(created), True, [1], 1e30, -0.5, "NaN"),
+            "created_utc": self.sometimes(
+                created, None, str(created), True, [1], 1e30, -0.5, "NaN"
+            ),
             "url": self.sometimes(self.key("https://news.example/", 60), None),
             "score": {"id": "nested", "list": [1, {"data": 2}]},
         }
@@ -128,7 +132,15 @@ class _Maker:
             yield from [row] * self.sometimes(1, 2, 3)
 
     def corpus_lines(self):
-        names = ["train.csv", "Train.csv", "a b+c%20.csv", "sub/dir=1.csv", "_hidden", "é:*.csv", ""]
+        names = [
+            "train.csv",
+            "Train.csv",
+            "a b+c%20.csv",
+            "sub/dir=1.csv",
+            "_hidden",
+            "é:*.csv",
+            "",
+        ]
         odd_lines = [
             *("", " \t", "\xa0", ",", "World", 'World,""', '"",x', "category,description"),
             *('World,"cut off', 'World,"cut off\\"', 'World,a"b', 'World,"a"b', 'World, "a"'),
@@ -157,7 +169,13 @@ class _Maker:
 _FIXED = {
     "abbreviation_lines": list(
         enumerate(
-            ["govt\tgovern", "govt\t\t\tgovernment, state", "b4\tbefore", "nil\t", "y r\t\t\t\tper year"]
+            [
+                "govt\tgovern",
+                "govt\t\t\tgovernment, state",
+                "b4\tbefore",
+                "nil\t",
+                "y r\t\t\t\tper year",
+            ]
             + ["", "no tab", "\torphan", "GOVT\tgovt\tnote", "of\t\t\t\t\tlost", "x\t,y"]
         )
     ),
@@ -178,7 +196,10 @@ _FIXED = {
         (14, "emoji", "grin1", "twice"),
     ],
     "verb_forms": [
-        *((verb, verb) for verb in ("run", "lie", "fly", "hop", "hope", "be", "ax", "axe", "y", "e")),
+        *(
+            (verb, verb)
+            for verb in ("run", "lie", "fly", "hop", "hope", "be", "ax", "axe", "y", "e")
+        ),
         *[("ran", "run"), ("ran", "run"), ("was", "be"), ("hopes", "wish"), ("set", "sit")],
         *[("set", "sat"), ("set", "seat")],
     ],

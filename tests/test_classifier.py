@@ -101,7 +101,9 @@ def test_one_sentence_gets_a_label_and_posts_need_string_ids(spark, awkward, cla
 
 
 def test_every_training_text_is_scored_by_its_terms_alone(data):
-    texts = {row["tag_id"]: row for row in data.table("labelled_texts") if row["category"] is not None}
+    texts = {
+        row["tag_id"]: row for row in data.table("labelled_texts") if row["category"] is not None
+    }
     rows, classes, by_terms = data.query("train_category_classifier"), _classes(data), {}
     assert sorted(row["tag_id"] for row in rows) == sorted(texts)
     for row in rows:
@@ -117,31 +119,41 @@ def test_submissions_mostly_get_the_category_of_their_board(supplied):
     stored = {row["post_id"]: row["category"] for row in supplied.sql("compact_post_store")}
     rows = supplied.query("classify_user_posts")
     assert len(rows) == len(supplied.sql("latest_user_posts"))
-    hits = [row["label_name"] == stored[row["post_id"]] for row in rows if stored.get(row["post_id"])]
+    hits = [
+        row["label_name"] == stored[row["post_id"]] for row in rows if stored.get(row["post_id"])
+    ]
     assert mean(hits) > 0.55
 
 
 def test_unseen_sentences_mostly_get_their_own_label(supplied):
     labels = {row["sentence"]: row["label_name"] for row in supplied.query("classify_sentences")}
-    good = [r for r in supplied.sql("corpus_records") if r["status"] == "good" and r["descriptions"]]
+    good = [
+        r for r in supplied.sql("corpus_records") if r["status"] == "good" and r["descriptions"]
+    ]
     assert labels.keys() == {record["descriptions"] for record in good}
     assert mean(labels[r["descriptions"]] == r["category"] for r in good if r["category"]) > 0.65
 
 
 def test_board_agreement_has_every_pair_and_adds_up(data):
-    sizes = Counter(post["category"] for post in data.table("posts") if post["category"] is not None)
+    sizes = Counter(
+        post["category"] for post in data.table("posts") if post["category"] is not None
+    )
     rows = data.query("board_label_agreement")
     assert grouped(rows, "category").keys() == sizes.keys()
     for category, cells in grouped(rows, "category").items():
         assert sorted(cell["predicted"] for cell in cells) == sorted(_classes(data))
         assert sum(cell["n"] for cell in cells) == cells[0]["n_category"] == sizes[category]
         assert sum(cell["share"] for cell in cells) == pytest.approx(1)
-    assert sum(row["n"] for row in rows if row["category"] == row["predicted"]) > 0.55 * sizes.total()
+    assert sum(
+        row["n"] for row in rows if row["category"] == row["predicted"]
+    ) > 0.55 * sizes.total()
 
 
 def test_the_holdout_report_covers_the_test_rows_of_every_class(spark, data, folder):
     report = records(classification.evaluate_holdout(data.labelled_texts, data.cleaner(), folder))
-    tested = Counter(r["category"] for r in data.query("train_test_split") if r["final_split"] == "test")
+    tested = Counter(
+        r["category"] for r in data.query("train_test_split") if r["final_split"] == "test"
+    )
     assert {row["category"]: row["n_rows"] for row in report} == _classes(data)
     for row in report:
         assert row["tp"] + row["fn"] == tested[row["category"]]
@@ -149,20 +161,26 @@ def test_the_holdout_report_covers_the_test_rows_of_every_class(spark, data, fol
         assert row["accuracy"] == sum(other["tp"] for other in report) / tested.total() > 0.65
 
     written = {name: records(spark.read.parquet((folder / name).path)) for name in folder.names()}
-    assert len(written["predictions"]) == sum(c["n"] for c in written["confusion_matrix"]) == tested.total()
+    assert len(written["predictions"]) == sum(
+        c["n"] for c in written["confusion_matrix"]
+    ) == tested.total()
     shown = [row[name] for row in written["report"] for name in RATIOS if row[name] is not None]
     assert shown == [round(value, 2) for value in shown]
 
 
 def test_cross_validation_reports_every_fold_and_saves_the_best_model(supplied, folder):
     rows = records(
-        classifier_tuning.cross_validate_penalties(supplied.labelled_texts, supplied.cleaner(), folder)
+        classifier_tuning.cross_validate_penalties(
+            supplied.labelled_texts, supplied.cleaner(), folder
+        )
     )
     settings = grouped(rows, "reg", "l1_share")
     assert len(settings) == 9
     for folds in settings.values():
         assert [row["fold"] for row in folds] == [0, 1, 2, 3, 4]
-        assert sum(row["n_rows"] for row in folds) == folds[0]["n_total"] == _classes(supplied).total()
+        assert sum(
+            row["n_rows"] for row in folds
+        ) == folds[0]["n_total"] == _classes(supplied).total()
         accuracy = mean(row["n_correct"] / row["n_rows"] for row in folds)
         assert folds[0]["mean_accuracy"] == pytest.approx(accuracy)
     best = max(sorted(settings), key=lambda setting: settings[setting][0]["mean_accuracy"])
@@ -172,7 +190,9 @@ def test_cross_validation_reports_every_fold_and_saves_the_best_model(supplied,
 
 
 def test_a_fold_never_sees_its_own_rows_and_equal_features_are_fitted_once(monkeypatch):
-    rows = [(label, [f"{label}{fold}"], fold) for fold in range(5) for label in "aab" for _ in range(4)]
+    rows = [
+        (label, [f"{label}{fold}"], fold) for fold in range(5) for label in "aab" for _ in range(4)
+    ]
     validation = cv.CrossValidation(frame(rows, f"{DOCUMENTS}, fold int"), [Penalty(0.01, 0.0)])
     scores = validation.scores(min_doc_freq=1)
     assert list(scores.values()) == [[cv.Score(n_rows=12, n_correct=8)] * 5]
@@ -187,7 +207,9 @@ def test_the_sweep_chooses_per_threshold_and_overall(supplied):
     winners = []
     for tried in grouped(rows, "min_doc_freq").values():
         winner = min(tried, key=lambda row: (-row["cv_accuracy"], row["reg"], row["l1_share"]))
-        assert [row for row in tried if row["chosen"] or row["test_accuracy"] is not None] == [winner]
+        assert [
+            row for row in tried if row["chosen"] or row["test_accuracy"] is not None
+        ] == [winner]
         winners.append(winner)
     best = min(winners, key=lambda row: (-row["test_accuracy"], row["min_doc_freq"]))
     assert [row for row in rows if row["is_best"]] == [best] and best["test_accuracy"] > 0.65
@@ -204,7 +226,9 @@ def test_a_restarted_sweep_skips_finished_thresholds(awkward, folder, monkeypatc
 
     def sweep():
         texts, cleaner = awkward.labelled_texts, awkward.cleaner()
-        return classifier_tuning.ThresholdSweep(texts, cleaner, folder, [TUNED_PENALTY]).run([900, 100])
+        return classifier_tuning.ThresholdSweep(
+            texts, cleaner, folder, [TUNED_PENALTY]
+        ).run([900, 100])
 
     monkeypatch.setattr(cv.CrossValidation, "scores", stop_once)
     with pytest.raises(InterruptedError):
@@ -215,12 +239,20 @@ def test_a_restarted_sweep_skips_finished_thresholds(awkward, folder, monkeypatc
 
 
 class DenseProblem:
-    """The term regression written out as dense matrices, from the SQL definition of its features."""
+    """The term regression as dense matrices, from the SQL definition of its features."""
 
     def __init__(self, data):
-        labels = {r["tag_id"]: r["category"] for r in data.table("labelled_texts") if r["category"] is not None}
-        weights = {(r["tag_id"], r["term"]): r["weight"] for r in data.sql("corpus_tfidf") if r["weight"]}
-        self.terms, self.classes = sorted({term for _, term in weights}), sorted(set(labels.values()))
+        labels = {
+            r["tag_id"]: r["category"]
+            for r in data.table("labelled_texts")
+            if r["category"] is not None
+        }
+        weights = {
+            (r["tag_id"], r["term"]): r["weight"] for r in data.sql("corpus_tfidf") if r["weight"]
+        }
+        self.terms, self.classes = sorted({term for _, term in weights}), sorted(
+            set(labels.values())
+        )
         x = np.array([[weights.get((tag, term), 0.0) for term in self.terms] for tag in labels])
         self.deviations = x.std(axis=0, ddof=1)
         self.x = np.column_stack([np.ones(len(x)), x / self.deviations])
@@ -252,7 +284,9 @@ def test_losses_and_coefficients_reach_the_true_minimum(data):
     assert len(losses) == 9
     for row in losses:
         assert row["n_features"] == len(problem.terms)
-        assert row["loss"] == pytest.approx(problem.least_loss(row["reg"], row["l1_share"]), rel=1e-5)
+        assert row["loss"] == pytest.approx(
+            problem.least_loss(row["reg"], row["l1_share"]), rel=1e-5
+        )
 
     found = {(r["term"], r["category"]): r for r in data.query("classifier_term_coefficients")}
     terms = [INTERCEPT, *problem.terms]

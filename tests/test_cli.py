@@ -16,9 +16,18 @@ def run(capsys):
 def test_loading(run, awkward, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "news.csv").write_text("category,description\nWorld,vote\n")
-    assert "news.csv" in run("load-corpus", "--files", tmp_path / "files", "--store", tmp_path / "texts")
-
-    load = ("load-posts", "--tables", awkward.folder, "--store", tmp_path / "posts", "--with-history")
+    assert "news.csv" in run(
+        "load-corpus", "--files", tmp_path / "files", "--store", tmp_path / "texts"
+    )
+
+    load = (
+        "load-posts",
+        "--tables",
+        awkward.folder,
+        "--store",
+        tmp_path / "posts",
+        "--with-history",
+    )
     assert f"appended {len(awkward.sql('ingest_new_posts'))} posts" in run(*load)
     assert "appended 0 posts" in run(*load)
 

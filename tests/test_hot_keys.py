@@ -32,9 +32,13 @@ def rows():
 
 def test_running_extremes_equal_a_window_over_the_whole_key(rows):
     order = BlockedOrder(["key"], F.shiftright("place", 4), ["place"])
-    blocked = order.min_before(order.max_before(rows, F.col("value"), "high"), F.col("value"), "low")
+    blocked = order.min_before(
+        order.max_before(rows, F.col("value"), "high"), F.col("value"), "low"
+    )
     before = whole_key().rowsBetween(Window.unboundedPreceding, -1)
-    plain = rows.withColumns({"high": F.max("value").over(before), "low": F.min("value").over(before)})
+    plain = rows.withColumns(
+        {"high": F.max("value").over(before), "low": F.min("value").over(before)}
+    )
     assert_same_rows(blocked, plain.toArrow())
 
 
@@ -56,7 +60,9 @@ def test_top_rows_are_picked_before_the_shuffle(rows):
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_partition_split(spark):
-    facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    facts = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id))"
+    )
     table = spark.range(60_000).groupBy(F.expr("id DIV 2 AS key")).count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -73,14 +79,18 @@ def test_next_event_equals_comparing_every_pair():
     rng = random.Random(0)
 
     def key_and_time():
-        return rng.choice([*"aaab", None]), rng.choice([None, *(at(s * 900) for s in range(-40, 40))])
+        return rng.choice([*"aaab", None]), rng.choice(
+            [None, *(at(s * 900) for s in range(-40, 40))]
+        )
 
     instants = [key_and_time() for _ in range(200)]
     events = [(*key_and_time(), number) for number in range(60)]
     expected = [
         (key, time, *min(later))
         for key, time in set(instants)
-        if key and time and (later := [(t, n) for k, t, n in events if k == key and t and t >= time])
+        if key and time and (
+            later := [(t, n) for k, t, n in events if k == key and t and t >= time]
+        )
     ]
     found = next_event(
         frame(instants, "key string, time timestamp"),
@@ -113,10 +123,22 @@ def test_unseen_posts_are_found_behind_any_number_of_a_users_own():
     unseen = {"most": [7, 150, 151, 290, 297], "nearly_all": [299], "all": []}
     unseen["most"].append(298)
     submitted = [
-        (user, f"p{n}", None, None, at(0)) for user in unseen for n in range(300) if n not in unseen[user]
+        (
+            user,
+            f"p{n}",
+            None,
+            None,
+            at(0),
+        ) for user in unseen for n in range(300) if n not in unseen[user]
     ]
-    found = newest_unseen_posts(frame(submitted, schemas.USER_POSTS), frame(posts, schemas.POSTS), 5)
+    found = newest_unseen_posts(
+        frame(submitted, schemas.USER_POSTS), frame(posts, schemas.POSTS), 5
+    )
     assert_same_rows(
         found.select("user_name", "slot", "post_id"),
-        [(user, slot, f"p{n}") for user in unseen for slot, n in enumerate(unseen[user][:5], start=1)],
+        [
+            (user, slot, f"p{n}")
+            for user in unseen
+            for slot, n in enumerate(unseen[user][:5], start=1)
+        ],
     )

@@ -46,7 +46,10 @@ def test_plain_csv_files_are_loaded_once_and_bad_records_set_aside(spark, folder
     assert store.read("texts").select("tag_id").distinct().count() == 201
     assert_same_rows(
         store.read("quarantine"),
-        [("train/a+b.csv", "bad_quoting", 'World,"cut'), ("test/a+b.csv", "too_wide", "ElevenChars,x")],
+        [
+            ("train/a+b.csv", "bad_quoting", 'World,"cut'),
+            ("test/a+b.csv", "too_wide", "ElevenChars,x"),
+        ],
     )
     assert_same_rows(
         file_tallies(store), [("train/a+b.csv", 201, 1, 0, 200, 0), ("test/a+b.csv", 2, 0, 1, 1, 0)]
@@ -73,7 +76,9 @@ def test_every_unusable_pull_gets_its_reason():
 
 
 def test_filters_on_sightings_do_not_parse_the_listing_again(awkward):
-    plan = executed_plan(listings.link_posts(listings.parse_pulls(awkward.listing_pulls), awkward.boards))
+    plan = executed_plan(
+        listings.link_posts(listings.parse_pulls(awkward.listing_pulls), awkward.boards)
+    )
     assert not any("from_json" in line for line in plan.splitlines() if " Filter " in line)
 
 
@@ -108,12 +113,18 @@ def test_stops_and_reruns_end_in_the_state_of_one_undisturbed_load(awkward, fold
 
 
 def test_merging_the_same_listings_again_changes_nothing(awkward, folder):
-    target, rejects = Table(folder / "posts", schemas.POST_CONTENT), Table(folder / "bad", listings.REJECTS)
+    target, rejects = Table(folder / "posts", schemas.POST_CONTENT), Table(
+        folder / "bad", listings.REJECTS
+    )
     target.replace(stores.first_copies(awkward.posts))
     first = store_upkeep.merge_listed_posts(awkward.listing_pulls, awkward.boards, target, rejects)
     second = store_upkeep.merge_listed_posts(awkward.listing_pulls, awkward.boards, target, rejects)
 
-    assert {action for (action,) in tuples(first.select("action"))} == {"inserted", "updated", "kept"}
+    assert {action for (action,) in tuples(first.select("action"))} == {
+        "inserted",
+        "updated",
+        "kept",
+    }
     assert second.where("action != 'kept'").isEmpty()
     assert_same_rows(target.read(), first.drop("action").toArrow())
 

@@ -47,8 +47,27 @@ def test_numbered_escapes_outside_unicode_become_the_replacement_character():
 
 def test_random_markup_is_read_as_the_slow_scanner_reads_it():
     rng = random.Random(0)
-    pieces = [*"<<>>>/=\"'  \n-!?x", "<a ", "<a ", "</a ", "<!--", "-->", "--!>", " src=", " Class="]
-    pieces += ["<script>", "</script>", "<SCRIPT ", "<style>", "</style ", "<textarea/>", "&amp;", "&lt"]
+    pieces = [
+        *"<<>>>/=\"'  \n-!?x",
+        "<a ",
+        "<a ",
+        "</a ",
+        "<!--",
+        "-->",
+        "--!>",
+        " src=",
+        " Class=",
+    ]
+    pieces += [
+        "<script>",
+        "</script>",
+        "<SCRIPT ",
+        "<style>",
+        "</style ",
+        "<textarea/>",
+        "&amp;",
+        "&lt",
+    ]
 
     def piece() -> str:
         link = f"http://x/{rng.randrange(100)}.gif"

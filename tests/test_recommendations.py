@@ -34,10 +34,15 @@ def test_each_submission_goes_to_the_model_of_its_label(data):
         (row["user_name"], row["post_id"]): data.terms()[row["descriptions"]]
         for row in data.sql("latest_user_posts")
     }
-    labels = {(r["user_name"], r["post_id"]): r["label_name"] for r in data.query("classify_user_posts")}
+    labels = {
+        (r["user_name"], r["post_id"]): r["label_name"] for r in data.query("classify_user_posts")
+    }
     known = {(row["category"], row["term"]) for row in data.sql("category_vocabulary")}
 
-    rows = [row | {"key": (row["user_name"], row["post_id"])} for row in data.query("predict_user_post_topics")]
+    rows = [
+        row | {"key": (row["user_name"], row["post_id"])}
+        for row in data.query("predict_user_post_topics")
+    ]
     assert sorted(row["key"] for row in rows) == sorted(terms)
     for row in rows:
         model = model_of(labels[row["key"]])
@@ -61,7 +66,9 @@ def test_a_profile_counts_topics_only_within_the_main_category(data):
 
 def test_every_user_gets_five_cards_of_their_main_topic(data):
     pools, cards = pools_of(data), {card["id"]: card for card in data.query("post_cards")}
-    words = {(r["category"], r["topic"]): r["topic_words"] for r in data.query("daily_topic_volume")}
+    words = {
+        (r["category"], r["topic"]): r["topic_words"] for r in data.query("daily_topic_volume")
+    }
     recommended = grouped(data.query("recommend_for_users"), "user_name")
     for profile in data.query("profile_users"):
         wish = model_of(profile["category"]), profile["topic"]
@@ -75,7 +82,9 @@ def test_every_user_gets_five_cards_of_their_main_topic(data):
 
 
 def test_audience_and_supply_count_profiles_and_assigned_posts(data):
-    audience = Counter((model_of(row["category"]), row["topic"]) for row in data.query("profile_users"))
+    audience = Counter(
+        (model_of(row["category"]), row["topic"]) for row in data.query("profile_users")
+    )
     sizes = Counter(post["category"] for post in data.table("posts"))
     expected = [
         (*pool, len(ids), sizes[pool[0]], audience[pool], len(ids) >= 5)
@@ -91,10 +100,17 @@ def test_a_request_is_answered_from_its_own_posts_across_batches(data):
     assert sorted((row["user_name"], row["fetched_at"]) for row in answers) == sorted(requests)
     for answer in answers:
         versions = grouped(requests[answer["user_name"], answer["fetched_at"]], "post_id").values()
-        posts = [max(v, key=lambda p: (p["descriptions"] is not None, p["descriptions"] or "")) for v in versions]
+        posts = [
+            max(v, key=lambda p: (p["descriptions"] is not None, p["descriptions"] or ""))
+            for v in versions
+        ]
         category = most_frequent(post["label_name"] for post in posts)
         topic = most_frequent(post["topic"] for post in posts if post["label_name"] == category)
-        assert (answer["n_posts"], answer["category"], answer["topic"]) == (len(posts), category, topic)
+        assert (answer["n_posts"], answer["category"], answer["topic"]) == (
+            len(posts),
+            category,
+            topic,
+        )
         assert len(set(answer["ids"]) & pools[model_of(category), topic]) == len(answer["ids"]) == 5
 
 
@@ -110,7 +126,9 @@ def test_one_user_gets_the_same_posts_alone_and_missing_models_give_null(awkward
         assert profile["topic_counts"] is None and profile["topic"] is None
         assert profile["user_name"] not in recommended
     name = max(recommended)
-    alone = recommendation.recommend_for_user(name, awkward.user_posts, awkward.linked_pages, models)
+    alone = recommendation.recommend_for_user(
+        name, awkward.user_posts, awkward.linked_pages, models
+    )
     assert_same_rows(alone["recommendations"], [row.values() for row in recommended[name]])
 
 

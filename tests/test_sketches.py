@@ -62,7 +62,9 @@ def test_listing_delay_quantiles(data):
         delays[first["category"]].append(wait // timedelta(seconds=1))
 
     rows = data.query("approx_listing_delay_quantiles")
-    assert {row["category"]: row["n_posts"] for row in rows} == {c: len(d) for c, d in delays.items()}
+    assert {row["category"]: row["n_posts"] for row in rows} == {
+        c: len(d) for c, d in delays.items()
+    }
     for row in rows:
         ordered, n = sorted(delays[row["category"]]), row["n_posts"]
         for share, value in [(0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])]:
@@ -81,4 +83,6 @@ def test_active_users(data):
         week = {name for back in range(7) for name in names.get(day - timedelta(back), [])}
         expected[day] = (len(own), close_to(len(set(own))), close_to(len(week)))
     rows = data.query("approx_active_users")
-    assert {row["day"]: (row["n_rows"], row["day_users"], row["week_users"]) for row in rows} == expected
+    assert {
+        row["day"]: (row["n_rows"], row["day_users"], row["week_users"]) for row in rows
+    } == expected

@@ -59,8 +59,12 @@ def test_a_pull_delivered_again_in_a_later_batch_counts_once(awkward, folder):
     pulls = awkward.listing_pulls
     turn = (F.col("pull_id") > 400_000).cast("int")
     twice = pulls.withColumn("turn", turn).union(pulls.withColumn("turn", turn + 1))
-    feed, progress = Feed.of_rows(twice, F.col("turn")), ingest.board_progress_table(folder / "progress")
-    writer = ingest.follow_marks(feed.stream, awkward.boards, awkward.ingest_marks, progress, folder / "checkpoint")
+    feed, progress = Feed.of_rows(twice, F.col("turn")), ingest.board_progress_table(
+        folder / "progress"
+    )
+    writer = ingest.follow_marks(
+        feed.stream, awkward.boards, awkward.ingest_marks, progress, folder / "checkpoint"
+    )
     play(writer, feed)
     assert_same_rows(progress.current().drop("last_pull_id"), awkward.result("stream_board_marks"))
 

@@ -68,7 +68,10 @@ def test_the_steps_apply_in_order(awkward):
 
 def test_a_very_long_text_is_cleaned_to_its_end(awkward):
     long_text = frame([("ran :) " * 50_000 + "last",)], "descriptions string")
-    assert awkward.cleaner().clean(long_text).head().terms == ["run", "happy_face"] * 50_000 + ["last"]
+    assert awkward.cleaner().clean(long_text).head().terms == [
+        "run",
+        "happy_face",
+    ] * 50_000 + ["last"]
 
 
 def test_dictionaries_too_large_for_the_plan_are_joined_with_the_same_result(awkward):
@@ -109,4 +112,7 @@ def test_dictionaries_can_come_from_a_text_file_and_from_mllib(spark, awkward, f
         dictionaries.english_stop_words(spark),
     )
     cleaned = TextCleaner(source).clean(frame([("We'll do FX",)], "descriptions string")).head()
-    assert (cleaned.clean_text, cleaned.terms) == ("We'll do foreignexchange", ["ll", "foreignexchange"])
+    assert (cleaned.clean_text, cleaned.terms) == (
+        "We'll do foreignexchange",
+        ["ll", "foreignexchange"],
+    )

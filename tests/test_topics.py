@@ -42,7 +42,9 @@ def documents(spark):
 
 @pytest.fixture(scope="module")
 def model(documents) -> TopicModel:
-    return TopicCorpus(documents, ["x", "absent"]).fit([TopicSpec("x", 3), TopicSpec("absent", 2)])[-1]
+    return TopicCorpus(documents, ["x", "absent"]).fit(
+        [TopicSpec("x", 3), TopicSpec("absent", 2)]
+    )[-1]
 
 
 def test_exp_digamma():
@@ -65,10 +67,14 @@ def test_a_fit_depends_on_neither_layout_nor_company(spark, documents, model):
     assert not np.array_equal(other_seed.weights, model.weights)
 
 
-def test_merging_shards_in_a_tree_and_fitting_in_groups_change_nothing(documents, model, monkeypatch):
+def test_merging_shards_in_a_tree_and_fitting_in_groups_change_nothing(
+    documents, model, monkeypatch
+):
     monkeypatch.setattr(topic_fitting, "_SHARDS_PER_MERGE", 2)
     monkeypatch.setattr(topic_fitting, "MAX_WEIGHTS_PER_GROUP", 100)
-    groups = list(TopicCorpus(documents, ["x"]).fit_in_groups([TopicSpec("x", 3), TopicSpec("x", 2)]))
+    groups = list(
+        TopicCorpus(documents, ["x"]).fit_in_groups([TopicSpec("x", 3), TopicSpec("x", 2)])
+    )
     assert [[fitted.k for fitted in group] for group in groups] == [[3], [2]]
     assert groups[0][0].weights == pytest.approx(model.weights, rel=1e-3)
 
@@ -77,7 +83,9 @@ def test_fits_and_inference_hold_up_against_mllib(spark, supplied):
     posts = topic_modelling.post_documents(supplied.posts, supplied.cleaner(), ["Sci/Tech"])
     train, held_out = (materialize(posts.where(f"id % 5 {test} 0")) for test in ("!=", "="))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features").fit(train)
-    lda = LDA(k=4, maxIter=100, seed=2, optimizeDocConcentration=False).fit(vectorizer.transform(train))
+    lda = LDA(k=4, maxIter=100, seed=2, optimizeDocConcentration=False).fit(
+        vectorizer.transform(train)
+    )
     weights = lda.topicsMatrix().toArray().T.astype(np.float32)
     theirs = TopicModel("Sci/Tech", pa.array(vectorizer.vocabulary), weights, 0)
     (ours,) = TopicCorpus(train, ["Sci/Tech"]).fit([TopicSpec("Sci/Tech", 4)])
@@ -89,7 +97,9 @@ def test_fits_and_inference_hold_up_against_mllib(spark, supplied):
     def log_likelihood(fitted: TopicModel) -> float:
         terms = held_out.toArrow()["terms"].combine_chunks()
         tokens, lengths = variational.encode(terms, fitted.vocabulary)
-        mixtures = np.repeat(variational.topic_shares(fitted.weights, tokens, lengths), lengths, axis=0)
+        mixtures = np.repeat(
+            variational.topic_shares(fitted.weights, tokens, lengths), lengths, axis=0
+        )
         topics = fitted.weights / fitted.weights.sum(axis=1, keepdims=True)
         return np.log((mixtures.T * topics[:, tokens]).sum(axis=0)).mean()
 
@@ -162,17 +172,30 @@ def test_topics_are_described_by_their_heaviest_terms(data):
         assert len(listed) >= 15 and len(listed & most_used) >= 3
 
 
-def test_the_coherence_curves_can_be_recomputed_from_their_terms(data):
-    def c_v(terms: list[str], texts: list[set]) -> float:
-        held = np.array([[term in text for term in terms] for text in texts], float)
-        p, q = held.mean(axis=0), held.T @ held / len(held) + 1e-12
-        npmi = np.log(q / np.outer(p, p)) / -np.log(q)
-        total = npmi.sum(axis=0)
-        return float((npmi @ total / np.linalg.norm(npmi, axis=1) / np.linalg.norm(total)).mean())
+def c_v(terms: list[str], texts: list) -> float:
+    held = np.array([[term in text for term in terms] for text in texts], float)
+    p, q = held.mean(axis=0), held.T @ held / len(held) + 1e-12
+    npmi = np.log(q / np.outer(p, p)) / -np.log(q)
+    total = npmi.sum(axis=0)
+    return float((npmi @ total / np.linalg.norm(npmi, axis=1) / np.linalg.norm(total)).mean())
+
+
+def test_learned_topics_are_more_coherent_than_the_most_used_terms(supplied):
+    texts = _documents_by_category(supplied)
+    learned = grouped(supplied.query("learned_topic_coherence"), "category")
+    for baseline in supplied.sql("baseline_topic_coherence"):
+        rows, own = learned[baseline["category"]], list(texts[baseline["category"]].values())
+        assert len(rows) == SERVED_TOPIC_COUNTS[baseline["category"]]
+        assert all(row["c_v"] == pytest.approx(c_v(row["top_terms"], own)) for row in rows)
+        assert mean(row["c_v"] for row in rows) > baseline["c_v"]
+
 
+def test_the_coherence_curves_can_be_recomputed_from_their_terms(data):
     curves = grouped(data.query("tune_topic_counts"), "category")
     for category, terms in _documents_by_category(data).items():
-        rows, texts = sorted(curves[category], key=lambda row: row["k"]), list(map(set, terms.values()))
+        rows, texts = sorted(curves[category], key=lambda row: row["k"]), list(
+            map(set, terms.values())
+        )
         assert [len(row["top_terms"]) for row in rows] == list(range(2, 21))
         assert [row for row in rows if row["is_best"]] == [max(rows, key=lambda r: r["coherence"])]
         for row in rows:
@@ -189,15 +212,22 @@ def test_a_restarted_search_fits_only_what_is_missing(awkward, folder, monkeypat
 
     monkeypatch.setattr(TopicCorpus, "fit_in_groups", noting)
     for counts in ([2], [2, 3], [2, 3]):
-        curve = topic_modelling.tune_topic_counts(awkward.posts, awkward.cleaner(), folder, ["World"], counts)
+        curve = topic_modelling.tune_topic_counts(
+            awkward.posts, awkward.cleaner(), folder, ["World"], counts
+        )
     assert fitted == [2, 3] and curve.count() == 2
 
 
 def test_topics_of_two_seeds_are_paired_in_the_best_way(supplied):
     for category, rows in grouped(supplied.query("match_topics_across_fits"), "category").items():
-        assert sorted(row["other_topic"] for row in rows) == list(range(SERVED_TOPIC_COUNTS[category]))
+        assert sorted(row["other_topic"] for row in rows) == list(
+            range(SERVED_TOPIC_COUNTS[category])
+        )
         totals = [
-            sum(len(set(row["terms"]) & set(other["other_terms"])) for row, other in zip(rows, others))
+            sum(
+                len(set(row["terms"]) & set(other["other_terms"]))
+                for row, other in zip(rows, others)
+            )
             for others in permutations(rows)
         ]
         assert sum(row["n_shared"] for row in rows) == totals[0] == max(totals)
@@ -215,7 +245,14 @@ def test_daily_volume_counts_the_assigned_topics(data):
         "day",
     )
     expected = [
-        (category, day, topic, n := sum(row["topic"] == topic for row in rows), len(rows), n / len(rows))
+        (
+            category,
+            day,
+            topic,
+            n := sum(row["topic"] == topic for row in rows),
+            len(rows),
+            n / len(rows),
+        )
         for (category, day), rows in days.items()
         for topic in range(SERVED_TOPIC_COUNTS[category])
     ]
@@ -223,8 +260,13 @@ def test_daily_volume_counts_the_assigned_topics(data):
 
 
 def test_new_posts_get_topics_from_the_old_vocabulary(supplied):
-    new_posts = [(row["post_id"], row["category"], row["descriptions"]) for row in supplied.sql("ingest_new_posts")]
-    cleaned = supplied.cleaner().clean(frame(new_posts, "post_id string, category string, descriptions string"))
+    new_posts = [
+        (row["post_id"], row["category"], row["descriptions"])
+        for row in supplied.sql("ingest_new_posts")
+    ]
+    cleaned = supplied.cleaner().clean(
+        frame(new_posts, "post_id string, category string, descriptions string")
+    )
     terms = {row["post_id"]: row["terms"] for row in records(cleaned)}
     known = {(row["category"], row["term"]) for row in supplied.sql("category_vocabulary")}
 
@@ -239,10 +281,14 @@ def test_new_posts_get_topics_from_the_old_vocabulary(supplied):
 
 
 def test_assigning_new_posts_twice_adds_them_once(awkward, folder):
-    training = topic_modelling.TopicTraining(awkward.posts.where("id > 0"), awkward.cleaner(), folder, {"World": 2})
+    training = topic_modelling.TopicTraining(
+        awkward.posts.where("id > 0"), awkward.cleaner(), folder, {"World": 2}
+    )
     old = training.post_topics.read().toArrow()
     added = [
-        topic_modelling.assign_new_posts(awkward.posts, awkward.cleaner(), training.models, training.post_topics).count()
+        topic_modelling.assign_new_posts(
+            awkward.posts, awkward.cleaner(), training.models, training.post_topics
+        ).count()
         for _ in range(2)
     ]
     assert added == [awkward.posts.where("id < 0 AND category = 'World'").count(), 0]
