@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.concurrency import map_together, run_together
@@ -17,14 +18,15 @@ from postloom.functions.constants import constant, lookup
 from postloom.operators import features
 from postloom.operators.validation import collect_at_most
 from postloom.sources.files import Location
-from postloom.sources.scratch import cached
+from postloom.sources.scratch import materialize, scratch_scope
 
 MAX_ITERATIONS = 100
 
 # Every task holds one coefficient per class and feature.
 MAX_CLASSES = 1_000
 
-_MIN_ROWS_PER_TASK = 8_000
+# An iteration over fewer rows takes less time than scheduling its task.
+_MIN_ROWS_PER_TASK = 20_000
 
 
 class Penalty(NamedTuple):
@@ -160,15 +162,17 @@ class TrainingSet:
         weights = self.feature_weights(min_doc_freq)
         return self._fit(self._examples(weights), weights, min_doc_freq, penalty)
 
-    def fit_each(self, min_doc_freq: int, penalties: Sequence[Penalty]) -> list[CategoryClassifier]:
-        """Fit one classifier per penalty, side by side and from the same feature vectors."""
+    def fit_each(
+        self, min_doc_freq: int, penalties: Sequence[Penalty], at_once: int
+    ) -> list[CategoryClassifier]:
+        """Fit one classifier per penalty from the same feature vectors, ``at_once`` at a time."""
         weights = self.feature_weights(min_doc_freq)
-        with cached(self._examples(weights)) as examples:
-            return map_together(
-                lambda penalty: self._fit(examples, weights, min_doc_freq, penalty),
-                penalties,
-                at_most=3,
-            )
+        with scratch_scope():
+            examples = self._examples(weights)
+            if weights.buckets:
+                examples = materialize(examples)
+            fit = partial(self._fit, examples, weights, min_doc_freq)
+            return map_together(fit, penalties, at_most=at_once)
 
     def _examples(self, weights: FeatureWeights) -> DataFrame:
         return training_examples(weights.transform(self._documents), self.class_sizes)
@@ -192,7 +196,15 @@ def training_examples(featured: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Replace ``category`` and ``terms`` by a numeric ``label``, in tasks worth scheduling."""
     label = lookup({name: number for number, name in enumerate(sizes)}, "double")(F.col("category"))
     examples = featured.withColumn("label", label).drop("category", "terms")
-    return examples.coalesce(sum(sizes.values()) // _MIN_ROWS_PER_TASK + 1)
+    return examples.coalesce(_n_tasks(sizes))
+
+
+def fits_at_once(spark: SparkSession, sizes: dict[str, int]) -> int:
+    """How many fits on classes of these sizes it takes to keep the cluster busy.
+
+    Each fit caches its own copy of the features, so a large corpus gets one fit at a time.
+    """
+    return max(2 * spark.sparkContext.defaultParallelism // _n_tasks(sizes), 1)
 
 
 def logistic_regression(penalty: Penalty) -> LogisticRegression:
@@ -206,3 +218,7 @@ def logistic_regression(penalty: Penalty) -> LogisticRegression:
         probabilityCol="_probabilities",
         predictionCol="_label",
     )
+
+
+def _n_tasks(sizes: dict[str, int]) -> int:
+    return sum(sizes.values()) // _MIN_ROWS_PER_TASK + 1

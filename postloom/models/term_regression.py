@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from postloom.concurrency import map_together, run_together
 from postloom.functions.constants import constant_rows
-from postloom.models.classifier import Penalty, class_sizes, logistic_regression, training_examples
+from postloom.models.classifier import (
+    Penalty,
+    class_sizes,
+    fits_at_once,
+    logistic_regression,
+    training_examples,
+)
 from postloom.operators import features
 from postloom.operators.validation import collect_at_most
 from postloom.sources.scratch import cached
@@ -61,10 +67,10 @@ class TermRegression:
     def losses(self, penalties: Sequence[Penalty]) -> DataFrame:
         """``(reg, l1_share, n_features, loss)``: the least mean log loss plus penalty."""
         with cached(self._examples):
-            fits = map_together(self._fit, penalties)
+            fits = map_together(self._fit, penalties, fits_at_once(self._spark, self.class_sizes))
         return constant_rows(
             self._spark,
-            [(p.reg, p.l1_share, len(self.terms), fit.loss) for p, fit in zip(penalties, fits)],
+            [(*penalty, len(self.terms), fit.loss) for penalty, fit in zip(penalties, fits)],
             "reg double, l1_share double, n_features int, loss double",
         )
 
@@ -88,14 +94,17 @@ class TermRegression:
         return self._examples.select(Summarizer.std(F.col("features"))).head()[0].toArray()
 
     def _fit(self, penalty: Penalty) -> _Fit:
-        if not self.terms or len(self.class_sizes) < 2 or penalty.zeroes_everything:
-            shares = [n / sum(self.class_sizes.values()) for n in self.class_sizes.values()]
-            entropy = math.fsum(-share * math.log(share) for share in shares)
-            return _Fit(entropy, np.log(shares), np.zeros((len(shares), len(self.terms))))
+        shares = [n / sum(self.class_sizes.values()) for n in self.class_sizes.values()]
+        entropy = math.fsum(-share * math.log(share) for share in shares)
+        intercepts_only = _Fit(entropy, np.log(shares), np.zeros((len(shares), len(self.terms))))
+        if not self.terms or len(shares) < 2 or penalty.zeroes_everything:
+            return intercepts_only
         estimator = logistic_regression(penalty).setMaxIter(_MAX_ITERATIONS).setTol(_TOLERANCE)
         model = estimator.fit(self._examples)
-        return _Fit(
+        fitted = _Fit(
             model.summary.objectiveHistory[-1],
             model.interceptVector.toArray(),
             model.coefficientMatrix.toArray(),
         )
+        # Where the penalty leaves no coefficient, the optimizer only approaches the exact answer.
+        return fitted if fitted.loss < entropy else intercepts_only

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.concurrency import run_together
-from postloom.functions.arrays import tally
 from postloom.functions.constants import lookup
 from postloom.functions.text import replace_in_order, split_words, strip_digits, tokenize
 from postloom.operators.execution import evaluate_once, spread
 from postloom.operators.joins import look_up
 from postloom.operators.validation import collect_at_most
+from postloom.operators.vocabulary import term_usage
 from postloom.sources import dictionaries
 from postloom.sources.dataset import Dataset
 from postloom.sources.dictionaries import Dictionaries
@@ -139,13 +139,8 @@ def _finish(prepared: DataFrame, added: dict[str, Column]) -> DataFrame:
 
 def abbreviation_usage(texts: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """How often, and in how many rows, each acronym fires on the ``descriptions`` of ``texts``."""
-    usage = (
-        spread(texts)
-        .select(F.inline_outer(tally(split_words(strip_digits(F.col("descriptions"))))))
-        .withColumnRenamed("item", "acronym")
-        .groupBy("acronym")
-        .agg(F.sum("n").alias("n_hits"), F.count("*").alias("n_rows"))
-        # Spark moves this filter ahead of the aggregation if the dictionary can be broadcast.
-        .join(abbreviations, "acronym", "left_semi")
-    )
-    return abbreviations.select("acronym", "expansion").join(usage, "acronym", "left").fillna(0)
+    words = spread(texts).select(split_words(strip_digits(F.col("descriptions"))).alias("terms"))
+    usage = term_usage(words).toDF("acronym", "n_hits", "n_rows")
+    # Spark moves this filter ahead of the counting if the dictionary can be broadcast.
+    hits = usage.join(abbreviations, "acronym", "left_semi")
+    return abbreviations.select("acronym", "expansion").join(hits, "acronym", "left").fillna(0)

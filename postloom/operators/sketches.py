@@ -1,9 +1,10 @@
 """Estimates for sizing and scheduling. Tasks exchange fixed-size sketches instead of values."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postloom.functions.times import seconds_between, utc_day
+from postloom.sources.scratch import materialize
 
 # 2^14 registers: a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -17,9 +18,8 @@ _QUANTILE_ACCURACY = 10_000
 
 def vocabulary_sizes(documents: DataFrame) -> DataFrame:
     """``(category, n_uses, n_terms)``, and a row with a null category for all of them together."""
-    per_category = _term_uses(documents).agg(
-        F.count("term").alias("n_uses"), F.hll_sketch_agg("term", _LOG_REGISTERS).alias("sketch")
-    )
+    sketch = F.hll_sketch_agg("term", _LOG_REGISTERS).alias("sketch")
+    per_category = materialize(_term_uses(documents).agg(F.count("term").alias("n_uses"), sketch))
     overall = per_category.agg(
         F.sum("n_uses").alias("n_uses"), F.hll_union_agg("sketch").alias("sketch")
     )
@@ -76,7 +76,7 @@ def active_users(user_posts: DataFrame, window_days: int = 7) -> DataFrame:
     )
 
 
-def _term_uses(documents: DataFrame):
+def _term_uses(documents: DataFrame) -> GroupedData:
     return documents.select("category", F.explode_outer("terms").alias("term")).groupBy("category")
 
 

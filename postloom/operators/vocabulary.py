@@ -14,12 +14,18 @@ MAX_VOCABULARY_SIZE = 2**18
 _MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
-def term_usage(documents: DataFrame) -> DataFrame:
-    """``(category, term, n_uses, n_docs)``."""
+def term_usage(documents: DataFrame, *by: str) -> DataFrame:
+    """``(*by, term, n_uses, n_docs)``."""
+    # Each document lists its terms twice: first with repeats, then without.
+    listed = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
     return (
-        term_counts(documents, "category")
-        .groupBy("category", "term")
-        .agg(F.sum("tf").alias("n_uses"), F.count("*").alias("n_docs"))
+        documents.withColumn("n_terms", F.array_size("terms"))
+        .select(*by, "n_terms", listed)
+        .groupBy(*by, "term")
+        .agg(
+            F.expr("count_if(place < n_terms) AS n_uses"),
+            F.expr("count_if(place >= n_terms) AS n_docs"),
+        )
     )
 
 
@@ -28,7 +34,8 @@ def ranked_vocabulary(documents: DataFrame, max_size: int = MAX_VOCABULARY_SIZE)
     # Most terms are used once or twice, so the count alone would make blocks that are too large.
     block = F.struct((-F.col("n_uses")).alias("rarity"), F.left("term", F.lit(2)).alias("initials"))
     by_use = BlockedOrder(["category"], block, ["term"])
-    numbered = by_use.number(materialize(term_usage(documents)), "term_index", below=max_size)
+    usage = materialize(term_usage(documents, "category"))
+    numbered = by_use.number(usage, "term_index", below=max_size)
     return numbered.selectExpr("category", "term", "CAST(term_index AS int)", "n_uses", "n_docs")
 
 

@@ -1,5 +1,7 @@
 """Train, apply and evaluate the category classifier."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,30 @@ def labelled_documents(labelled_texts: DataFrame, cleaner: TextCleaner) -> DataF
     )
 
 
-def train_classifier(
-    labelled_texts: DataFrame, cleaner: TextCleaner, folder: Location
-) -> CategoryClassifier:
-    """Train the classifier and save it as ``folder``, unless it is there; then load it."""
-    if not folder.exists():
-        documents = materialize(labelled_documents(labelled_texts, cleaner))
-        TrainingSet(documents).fit().save(folder)
-    return CategoryClassifier.load(folder)
+class ClassifierTraining:
+    """The classifier of a store of labelled texts, kept as ``folder``."""
+
+    def __init__(self, labelled_texts: DataFrame, cleaner: TextCleaner, folder: Location):
+        self._labelled_texts = labelled_texts
+        self._cleaner = cleaner
+        self._folder = folder
+
+    @cached_property
+    def classifier(self) -> CategoryClassifier:
+        """The classifier as loaded from the folder. It is trained first unless it is there."""
+        if not self._folder.exists():
+            TrainingSet(self._documents).fit().save(self._folder)
+        return CategoryClassifier.load(self._folder)
+
+    def scored_training_texts(self) -> DataFrame:
+        """``(tag_id, category, n_terms, predicted, probability)``, by the saved classifier."""
+        return self.classifier.predict(self._documents).selectExpr(
+            "tag_id", "category", "size(terms) AS n_terms", "label_name AS predicted", "probability"
+        )
+
+    @cached_property
+    def _documents(self) -> DataFrame:
+        return materialize(labelled_documents(self._labelled_texts, self._cleaner))
 
 
 def classify_texts(

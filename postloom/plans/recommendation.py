@@ -14,7 +14,7 @@ from postloom.operators.cleaning import TextCleaner
 from postloom.operators.pages import latest_images, post_cards
 from postloom.operators.profiles import latest_submissions, main_interests, stored_submissions
 from postloom.operators.sampling import Pools
-from postloom.plans.classification import classify_posts, train_classifier
+from postloom.plans.classification import ClassifierTraining, classify_posts
 from postloom.plans.topic_modelling import SERVED_TOPIC_COUNTS, TopicTraining
 from postloom.sources.files import Location
 from postloom.sources.scratch import materialize
@@ -89,20 +89,18 @@ class ModelSet:
         topic_counts: Mapping[str, int] = SERVED_TOPIC_COUNTS,
     ):
         self.posts = posts
+        self.categories = ClassifierTraining(labelled_texts, cleaner, folder / CLASSIFIER_FOLDER)
         self.topics = TopicTraining(posts, cleaner, folder / TOPICS_FOLDER, topic_counts)
-        self._labelled_texts = labelled_texts
         self._cleaner = cleaner
-        self._folder = folder
-        self._categories = tuple(topic_counts)
+        self._modelled_categories = tuple(topic_counts)
 
     @cached_property
     def profiler(self) -> Profiler:
-        folder = self._folder / CLASSIFIER_FOLDER
+        """Both kinds of model, ready to be applied."""
         classifier, topic_models = run_together(
-            lambda: train_classifier(self._labelled_texts, self._cleaner, folder),
-            lambda: self.topics.models,
+            lambda: self.categories.classifier, lambda: self.topics.models
         )
-        return Profiler(self._cleaner, classifier, topic_models, self._categories)
+        return Profiler(self._cleaner, classifier, topic_models, self._modelled_categories)
 
     @cached_property
     def pools(self) -> Pools:

@@ -11,28 +11,39 @@ from postloom.sources.dataset import Dataset
 from postloom.sources.files import Location
 
 
+def corpus_store(home: Location) -> CorpusStore:
+    """The labelled texts of the installation in ``home``."""
+    return CorpusStore(home / "corpus")
+
+
+def post_store(home: Location) -> PostStore:
+    """The posts and marks of the installation in ``home``."""
+    return PostStore.at(home / "forum")
+
+
 def refresh(data: Dataset, corpus_files: Location, home: Location, run: str) -> DataFrame:
     """Do the run named ``run``, such as a date, and return the recommendations then served.
 
-    ``home`` holds the stores, one folder per run, and the served tables. Calling this again with
-    the same name goes on after the last finished step. Until the very last step, readers keep
-    seeing the profiles and recommendations of the run before.
+    ``home`` holds the stores, one folder per run, and the served tables. The first run starts the
+    stores from the dataset's. Calling this again with the same name goes on after the last
+    finished step. Until the very last step, readers keep seeing the results of the run before.
     """
     served = served_tables(home / "served")
     if not served.has(run):
-        corpus, store = CorpusStore(home / "corpus"), PostStore.at(home / "forum")
-        run_folder = home / "runs" / run
-        # Loading again after a model is trained would leave that model behind its store.
-        if not (run_folder / "loaded").exists():
+        corpus, store, run_folder = corpus_store(home), post_store(home), home / "runs" / run
+
+        def load(receipt: Location) -> None:
             _, report = run_together(
                 lambda: load_corpus_files(corpus_files, corpus.start_from(data.labelled_texts)),
                 lambda: load_new_posts(
                     data.listing_pulls, data.boards, store.start_from(data.posts, data.ingest_marks)
                 ),
             )
-            (run_folder / "loaded").publish(
-                lambda note: (note / "report.json").write_json({"n_posts": report.n_stored})
-            )
+            (receipt / "report.json").write_json({"n_posts": report.n_stored})
+
+        # Loading again after a model is trained would leave that model behind its store.
+        if not (run_folder / "loaded").exists():
+            (run_folder / "loaded").publish(load)
         models = ModelSet(corpus.read("texts"), store.posts.read(), TextCleaner(data), run_folder)
         served.replace(recommend(data.user_posts, data.linked_pages, models), label=run)
     return served.read("recommendations")

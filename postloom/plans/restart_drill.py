@@ -15,13 +15,13 @@ class DrillStop(Exception):
 
 
 class _StopsWhileWriting(Table):
-    def write_files(self, rows: DataFrame, batch: Location, folders_by=()) -> None:
-        super().write_files(rows.sample(0.5, seed=0), batch, folders_by)
+    def write_files(self, rows: DataFrame, batch: Location) -> None:
+        super().write_files(rows.sample(0.5, seed=0), batch)
         raise DrillStop(f"stopped halfway through writing to {self.folder}")
 
 
 class _StopsBeforeWriting(Table):
-    def write_files(self, rows: DataFrame, batch: Location, folders_by=()) -> None:
+    def write_files(self, rows: DataFrame, batch: Location) -> None:
         raise DrillStop(f"stopped before writing to {self.folder}")
 
 

@@ -37,14 +37,14 @@ class _Batches:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
+        _check_label(label)
         return any(batch["label"] == label for batch in self._listing())
 
     def _listing(self) -> list[re.Match]:
         return [batch for batch in map(_BATCH.fullmatch, self.folder.names()) if batch]
 
     def _add(self, mode: str, label: str, write: Callable[[Location], object]) -> Location:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
+        _check_label(label)
         listing = self._listing()
         for batch in listing:
             if label and batch["label"] == label:
@@ -80,14 +80,14 @@ class Table(_Batches):
         """Add ``rows`` and return their batch."""
         return self._add("append", label, lambda batch: self.write_files(rows, batch))
 
-    def replace(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from this table, its content, and read them back."""
-        batch = self._add("replace", "", lambda batch: self.write_files(rows, batch, folders_by))
+        batch = self._add("replace", "", lambda batch: self.write_files(rows, batch))
         return self._read([batch], self.schema)
 
-    def write_files(self, rows: DataFrame, batch: Location, folders_by: Sequence[str] = ()) -> None:
+    def write_files(self, rows: DataFrame, batch: Location) -> None:
         """Fill a batch that is not yet visible."""
-        _conform(rows, self.schema).write.partitionBy(*folders_by).parquet(batch.path)
+        _conform(rows, self.schema).write.parquet(batch.path)
 
 
 class KeyedTable(Table):
@@ -160,6 +160,11 @@ def write_table(rows: DataFrame, folder: Location) -> DataFrame:
     return Table(folder, schema).replace(rows)
 
 
+def _check_label(label: str) -> None:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
+
+
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema).fields
     declared = [(field.name, field.dataType.simpleString()) for field in fields]

@@ -1,7 +1,11 @@
+import json
+
 import pytest
 
 from postloom.cli import main
 from postloom.queries.catalog import QUERIES
+from postloom.sources.database import embedded_database
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -13,23 +17,26 @@ def run(capsys):
     return output_of
 
 
-def test_loading(run, awkward, tmp_path):
+def test_loading_and_training_on_the_loaded_store(run, awkward, tmp_path):
     (tmp_path / "files").mkdir()
-    (tmp_path / "files" / "news.csv").write_text("category,description\nWorld,vote\n")
-    assert "news.csv" in run(
-        "load-corpus", "--files", tmp_path / "files", "--store", tmp_path / "texts"
-    )
-
-    load = (
-        "load-posts",
-        "--tables",
-        awkward.folder,
-        "--store",
-        tmp_path / "posts",
-        "--with-history",
-    )
-    assert f"appended {len(awkward.sql('ingest_new_posts'))} posts" in run(*load)
-    assert "appended 0 posts" in run(*load)
+    (tmp_path / "files" / "news.csv").write_text("category,description\nFresh,vote\n")
+    tables, home = ("--tables", awkward.folder), ("--home", tmp_path / "home")
+    run("start-stores", *tables, *home)
+
+    assert "news.csv" in run("load-corpus", "--files", tmp_path / "files", *home)
+    n_new = len(awkward.sql("ingest_new_posts"))
+    assert f"appended {n_new} posts" in run("load-posts", *tables, *home)
+    assert "appended 0 posts" in run("load-posts", *tables, *home)
+    assert "'Fresh': 1" in run("train-classifier", *tables, *home, "--models", tmp_path / "models")
+
+
+def test_copying_a_store_to_a_database_and_back(spark, run, awkward, tmp_path):
+    with embedded_database(spark) as connection:
+        (tmp_path / "database.json").write_text(json.dumps({"url": connection.url}))
+        common = ("labelled_texts", "--connection", tmp_path / "database.json", "--table", "texts")
+        run("to-database", *common, "--tables", awkward.folder)
+        run("from-database", *common, "--output", tmp_path / "back")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "back")), awkward.labelled_texts.toArrow())
 
 
 def test_training_then_classifying_and_recommending(spark, run, awkward, tmp_path):

@@ -6,8 +6,6 @@ import pytest
 from postloom.models.classifier import TrainingSet
 from postloom.models.topic_fitting import TopicCorpus
 from postloom.plans import recommendation, refresh
-from postloom.plans.ingest_corpus import CorpusStore
-from postloom.plans.ingest_posts import PostStore
 from postloom.plans.topic_modelling import SERVED_TOPIC_COUNTS
 from postloom.queries.recommendations import model_set
 from postloom.sources.line_files import write_line_files
@@ -153,8 +151,8 @@ def test_a_stopped_refresh_keeps_serving_the_old_run_and_then_resumes(tiny, fold
     assert [batch.path.rsplit("-")[-1] for batch in served.batches()] == ["tuesday"]
 
     n_records = sum(record["status"] == "good" for record in tiny.sql("corpus_records"))
-    texts = CorpusStore(folder / "home" / "corpus").read("texts")
-    posts = PostStore.at(folder / "home" / "forum").posts.read()
+    texts = refresh.corpus_store(folder / "home").read("texts")
+    posts = refresh.post_store(folder / "home").posts.read()
     assert texts.count() == len(tiny.table("labelled_texts")) + n_records
     assert posts.count() == len(tiny.table("posts")) + len(tiny.sql("ingest_new_posts"))
 

@@ -67,6 +67,21 @@ def test_a_fit_depends_on_neither_layout_nor_company(spark, documents, model):
     assert not np.array_equal(other_seed.weights, model.weights)
 
 
+def test_losing_the_cached_shards_between_passes_changes_nothing(
+    spark, documents, model, monkeypatch
+):
+    merge_shards = topic_fitting._merge_shards
+
+    def after_losing_all_blocks(*arguments):
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        return merge_shards(*arguments)
+
+    monkeypatch.setattr(topic_fitting, "_merge_shards", after_losing_all_blocks)
+    (again,) = TopicCorpus(documents, ["x"]).fit([TopicSpec("x", 3)])
+    assert np.array_equal(again.weights, model.weights)
+
+
 def test_merging_shards_in_a_tree_and_fitting_in_groups_change_nothing(
     documents, model, monkeypatch
 ):
