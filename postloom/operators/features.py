@@ -22,6 +22,7 @@ MIN_DOC_FREQ = 100
 def label_index(labelled: DataFrame) -> DataFrame:
     """``(category, n_rows, label)``: the classes numbered from 0 by size, ties by name."""
     sizes = labelled.dropna(subset="category").groupBy("category").agg(F.count("*").alias("n_rows"))
+    # The window sees one row per class.
     place = F.row_number().over(Window.orderBy(F.desc("n_rows"), "category"))
     return sizes.withColumn("label", (place - 1).cast("double"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.constants import constant
+from postloom.sources.scratch import materialize
 
 _RECALL = "try_divide(tp, tp + fn)"
 _SPECIFICITY = "try_divide(tn, tn + fp)"
@@ -62,17 +63,12 @@ def classification_report(counts: DataFrame, categories: DataFrame | None = None
     )
     if categories is not None:
         sides = sides.unionByName(categories.select("category"), allowMissingColumns=True).fillna(0)
+    sums = (F.sum(name).alias(name) for name in ("tp", "n_actual", "n_predicted"))
+    per_class = materialize(sides.groupBy("category").agg(*sums))
+    totals = per_class.agg(F.expr("(sum(n_actual) AS n_total, sum(tp) AS n_correct)")).scalar()
     return (
-        sides.groupBy("category")
-        .agg(*(F.sum(name).alias(name) for name in ("tp", "n_actual", "n_predicted")))
-        .selectExpr(
-            "category",
-            "tp",
-            "n_predicted - tp AS fp",
-            "n_actual - tp AS fn",
-            "sum(n_actual) OVER () AS n_total",
-            "sum(tp) OVER () AS n_correct",
-        )
+        per_class.withColumn("totals", totals)
+        .selectExpr("category", "tp", "n_predicted - tp AS fp", "n_actual - tp AS fn", "totals.*")
         .withColumn("tn", F.expr("n_total - tp - fp - fn"))
         .withColumns({name: F.expr(formula) for name, formula in RATIOS.items()})
         .drop("n_total", "n_correct")

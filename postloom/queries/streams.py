@@ -66,8 +66,11 @@ def stream_daily_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category of board that each user posts to most."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark)
-    feed, users = Feed.in_any_order(data.user_posts), activity.UserCategories(work / "users")
-    play(users.follow(feed.stream, data.posts, work / "checkpoint"), feed)
+    feed, users = run_together(
+        lambda: Feed.in_any_order(data.user_posts),
+        lambda: activity.UserCategories(work / "users", data.posts),
+    )
+    play(users.follow(feed.stream, work / "checkpoint"), feed)
     return users.profiles.current()
 
 

@@ -26,15 +26,15 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table.
+def materialize(rows: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table that their own or another session reads.
 
     This cuts the lineage, lets later steps read single columns, and tells the optimizer the true
     size, by which it decides for or against a broadcast.
     """
     table = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+    return (read_by or rows.sparkSession).read.schema(rows.schema).parquet(table.path)
 
 
 @contextmanager

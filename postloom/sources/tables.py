@@ -7,9 +7,10 @@ A table has one writer at a time.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,39 +91,68 @@ class Table(_Batches):
         _conform(rows, self.schema).write.parquet(batch.path)
 
 
-class KeyedTable(Table):
-    """A table with one current row per key.
+class _MergedTable(Table, ABC):
+    """A table that is changed by appending, and whose rows of one key are merged when it is read.
 
-    An upsert writes only the changed rows; reading takes each key's row from its newest batch.
-    After ``max_batches`` writes the table is compacted, so that reading stays cheap.
+    A write costs only as much as its rows. Once the batches pile up, the table is compacted.
     """
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], max_batches: int = 64):
+    max_batches = 64
+
+    def __init__(self, folder: Location, schema: str, key: Sequence[str]):
         super().__init__(folder, schema)
         self.key = list(key)
-        self.max_batches = max_batches
-
-    def upsert(self, rows: DataFrame, label: str = "") -> Location:
-        """Insert or overwrite ``rows``, which have distinct keys, and return their batch."""
-        batch = self.append(rows, label)
-        if len(self.batches()) > self.max_batches:
-            self.replace(self.current())
-        return batch
 
     def current(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of those that match ``only`` in its key columns."""
         batches = self.batches()
         rows = self.read(batches)
-        values = [name for name in rows.columns if name not in self.key]
         if len(batches) > 1:
             rows = rows.withColumn("_file", F.col("_metadata.file_path"))
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if len(batches) > 1:
-            newest = F.max_by(F.struct(*values), "_file").alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+            rows = self._merge(rows.groupBy(*self.key))
         return _conform(rows, self.schema)
 
+    def _change(self, rows: DataFrame, label: str) -> Location:
+        batch = self.append(rows, label)
+        if len(self.batches()) > self.max_batches:
+            self.replace(self.current())
+        return batch
+
+    @abstractmethod
+    def _merge(self, versions: GroupedData) -> DataFrame:
+        """One row per key. ``_file`` sorts a key's rows from oldest to newest."""
+
+
+class KeyedTable(_MergedTable):
+    """A table in which a key's newest row counts."""
+
+    def upsert(self, rows: DataFrame, label: str = "") -> Location:
+        """Insert or overwrite ``rows``, which have distinct keys, and return their batch."""
+        return self._change(rows, label)
+
+    def _merge(self, versions: GroupedData) -> DataFrame:
+        values = F.struct(*(name for name in self.columns if name not in self.key))
+        return versions.agg(F.max_by(values, "_file").alias("newest")).select(*self.key, "newest.*")
+
+
+class TotalsTable(_MergedTable):
+    """Running totals. ``totals`` says how some columns add up; the other columns are the key."""
+
+    def __init__(self, folder: Location, schema: str, totals: Mapping[str, Callable]):
+        key = [name for name in StructType.fromDDL(schema).names if name not in totals]
+        super().__init__(folder, schema, key)
+        self._totals = totals
+
+    def add(self, rows: DataFrame, label: str = "") -> Location:
+        """Add ``rows``, which have distinct keys, to the totals and return their batch."""
+        return self._change(rows, label)
+
+    def _merge(self, versions: GroupedData) -> DataFrame:
+        return versions.agg(*(total(name).alias(name) for name, total in self._totals.items()))
+
 
 class TableSet(_Batches):
     """Several tables that only ever change together. Every write names rows for each of them."""

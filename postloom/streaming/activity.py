@@ -1,61 +1,73 @@
 """Running counts over arriving posts and submissions.
 
-None of them has a watermark, because a row counts however late it comes. Their state therefore
-grows with the distinct keys; give large deployments the RocksDB state store.
+None of them has a watermark, because a row counts however late it comes. Each micro-batch adds its
+own counts to a table of totals; Spark keeps state only to recognise repeats.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postloom.functions.times import utc_day, utc_hour
 from postloom.operators.cleaning import TextCleaner
-from postloom.operators.joins import look_up
 from postloom.operators.profiles import categorised_posts, main_category
 from postloom.operators.ranking import top_per_key
 from postloom.sources.files import Location
-from postloom.sources.tables import KeyedTable
-from postloom.streaming.sinks import upsert_changes
+from postloom.sources.scratch import materialize
+from postloom.sources.tables import KeyedTable, TotalsTable
+from postloom.streaming.sinks import each_batch, each_update
+
+
+def arriving_keys(stream: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
+    """A streaming aggregation by ``key`` in which ``is_new`` holds only in a key's first batch.
+
+    ``dropDuplicates`` would send every copy of a row to the same task. An aggregation merges the
+    copies before the shuffle. A batch keeps its timestamp when Spark repeats it.
+    """
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(is_new, *also)
 
 
-def hourly_counts_table(folder: Location) -> KeyedTable:
+def hourly_counts_table(folder: Location) -> TotalsTable:
     schema = "category string, hour_start timestamp, n_posts bigint"
-    return KeyedTable(folder, schema, ["category", "hour_start"])
+    return TotalsTable(folder, schema, {"n_posts": F.sum})
 
 
 def count_posts_hourly(
-    posts: DataFrame, counts: KeyedTable, checkpoint: Location
+    posts: DataFrame, counts: TotalsTable, checkpoint: Location
 ) -> DataStreamWriter:
     """Count the distinct posts per category and UTC hour of creation."""
-    hourly = (
-        posts.select("category", utc_hour(F.col("created_utc")).alias("hour_start"), "post_id")
-        .dropna()
-        .dropDuplicates()
-        .groupBy("category", "hour_start")
-        .agg(F.count("*").alias("n_posts"))
-    )
-    return upsert_changes(hourly, counts, checkpoint)
 
+    def add(arrived: DataFrame, label: str) -> None:
+        new = arrived.where("is_new").groupBy("category", "hour_start")
+        counts.add(new.agg(F.count("*").alias("n_posts")), label)
 
-def daily_terms_table(folder: Location) -> KeyedTable:
+    keys = posts.select("category", utc_hour(F.col("created_utc")).alias("hour_start"), "post_id")
+    return each_update(arriving_keys(keys.dropna(), keys.columns), checkpoint, add)
+
+
+def daily_terms_table(folder: Location) -> TotalsTable:
     schema = "category string, day date, term string, n_uses bigint"
-    return KeyedTable(folder, schema, ["category", "day", "term"])
+    return TotalsTable(folder, schema, {"n_uses": F.sum})
 
 
 def count_terms_daily(
-    posts: DataFrame, cleaner: TextCleaner, counts: KeyedTable, checkpoint: Location
+    posts: DataFrame, cleaner: TextCleaner, counts: TotalsTable, checkpoint: Location
 ) -> DataStreamWriter:
     """Count each term's uses per category and UTC day of creation."""
-    daily = (
-        cleaner.clean(posts.where("category IS NOT NULL AND created_utc IS NOT NULL"))
-        .withColumn("term", F.explode("terms"))
-        .groupBy("category", utc_day(F.col("created_utc")).alias("day"), "term")
-        .agg(F.count("*").alias("n_uses"))
-    )
-    return upsert_changes(daily, counts, checkpoint)
 
+    def add(arrived: DataFrame, label: str) -> None:
+        uses = arrived.withColumn("term", F.explode("terms")).groupBy("category", "day", "term")
+        counts.add(uses.agg(F.count("*").alias("n_uses")), label)
+
+    cleaned = cleaner.clean(posts.where("category IS NOT NULL AND created_utc IS NOT NULL"))
+    documents = cleaned.select("category", utc_day(F.col("created_utc")).alias("day"), "terms")
+    return each_batch(documents, checkpoint, add)
 
-def top_terms_per_day(counts: KeyedTable, n: int = 10) -> DataFrame:
+
+def top_terms_per_day(counts: TotalsTable, n: int = 10) -> DataFrame:
     """The ``n`` most used terms per category and day, as the counts stand now."""
     most_used = [F.desc("n_uses"), "term"]
     ranked = top_per_key(counts.current(), ["category", "day"], most_used, n, "rank")
@@ -65,11 +77,13 @@ def top_terms_per_day(counts: KeyedTable, n: int = 10) -> DataFrame:
 class UserCategories:
     """Every user's main category, kept current in ``profiles`` as their submissions arrive."""
 
-    def __init__(self, folder: Location):
-        self._tallies = KeyedTable(
+    def __init__(self, folder: Location, posts: DataFrame):
+        """``posts`` is static and gives each submission its category."""
+        self._categories = materialize(categorised_posts(posts))
+        self._tallies = TotalsTable(
             folder / "tallies",
             "user_name string, category string, n bigint, last_fetched_at timestamp",
-            ["user_name", "category"],
+            {"n": F.sum, "last_fetched_at": F.max},
         )
         self.profiles = KeyedTable(
             folder / "profiles",
@@ -78,22 +92,20 @@ class UserCategories:
             ["user_name"],
         )
 
-    def follow(
-        self, user_posts: DataFrame, posts: DataFrame, checkpoint: Location
-    ) -> DataStreamWriter:
-        """``posts`` is static and gives each submission its category."""
-        arrivals = user_posts.select("user_name", "post_id", "fetched_at").dropna()
-        # Only the first arrival of a pair counts, but every one moves the time of the last fetch.
-        firsts = arrivals.dropDuplicates(["user_name", "post_id"]).withColumn("n", F.lit(1))
-        counted = firsts.unionByName(arrivals.withColumn("n", F.lit(0)))
-        tallies = (
-            look_up(counted, categorised_posts(posts), ["post_id"])
-            .groupBy("user_name", "category")
-            .agg(F.sum("n").alias("n"), F.max("fetched_at").alias("last_fetched_at"))
-        )
-        return upsert_changes(tallies, self._tallies, checkpoint, then=self._update_profiles)
+    def follow(self, user_posts: DataFrame, checkpoint: Location) -> DataStreamWriter:
+        """A pair of user and post counts once, but each repeat moves ``last_fetched_at``."""
+        pair = ["user_name", "post_id"]
+        last_fetch = F.max("fetched_at").alias("last_fetched_at")
+        pairs = arriving_keys(user_posts.dropna(subset=pair), pair, last_fetch)
+        return each_update(pairs, checkpoint, self._update)
 
-    def _update_profiles(self, changed: DataFrame, label: str) -> None:
-        tallies = self._tallies.current(only=changed.select("user_name"))
+    def _update(self, pairs: DataFrame, label: str) -> None:
         last_fetch = F.max("last_fetched_at").alias("last_fetched_at")
+        added = (
+            pairs.join(self._categories, "post_id")
+            .groupBy("user_name", "category")
+            .agg(F.count_if("is_new").alias("n"), last_fetch)
+        )
+        changed_users = self._tallies.read([self._tallies.add(added, label)]).select("user_name")
+        tallies = self._tallies.current(only=changed_users)
         self.profiles.upsert(main_category(tallies, ["user_name"], last_fetch), label)

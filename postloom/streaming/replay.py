@@ -13,6 +13,7 @@ from postloom.operators.joins import look_up
 from postloom.sources.files import Location
 from postloom.sources.line_files import read_lines, write_line_files
 from postloom.sources.scratch import scratch_folder
+from postloom.streaming.sinks import start
 
 N_DELIVERIES = 3
 
@@ -51,6 +52,7 @@ class Feed:
         """``(file_name, line_no, line)`` arrives as whole text files, dealt out in turn."""
         spark = lines.sparkSession
         waiting, inbox = scratch_folder(spark) / "waiting", scratch_folder(spark)
+        # The window sees one row per file.
         turn = F.row_number().over(Window.orderBy("file_name")) % N_DELIVERIES
         turns = lines.select("file_name").distinct().withColumn("delivery", turn)
         write_line_files(look_up(lines, turns, ["file_name"]), waiting, folders_by=["delivery"])
@@ -74,4 +76,4 @@ def play(writer: DataStreamWriter, *feeds: Feed) -> None:
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume the stream from its checkpoint, process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(writer.trigger(availableNow=True)).awaitTermination()

@@ -1,22 +1,28 @@
 """Write micro-batches to tables exactly once.
 
 The streams of this package return a ``DataStreamWriter`` that has its sink and checkpoint. The
-caller picks the trigger and starts it.
+caller picks the trigger and hands it to ``start``.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postloom.sources.files import Location
-from postloom.sources.scratch import scratch_scope
-from postloom.sources.tables import KeyedTable
+from postloom.sources.scratch import materialize, scratch_scope
 
+Handler = Callable[[DataFrame, str], object]
 
-def each_batch(
-    stream: DataFrame, checkpoint: Location, handle: Callable[[DataFrame, str], object]
-) -> DataStreamWriter:
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def each_batch(stream: DataFrame, checkpoint: Location, handle: Handler) -> DataStreamWriter:
     """Call ``handle(rows, label)`` for every micro-batch.
 
     A batch that Spark repeats after a stop has the same label, so writes that carry it happen once.
@@ -31,23 +37,32 @@ def each_batch(
     return writer.foreachBatch(handle_batch)
 
 
-def upsert_changes(
-    aggregates: DataFrame,
-    table: KeyedTable,
-    checkpoint: Location,
-    then: Callable[[DataFrame, str], object] | None = None,
-) -> DataStreamWriter:
-    """Keep ``table`` equal to a streaming aggregation by writing only the rows that change.
+def each_update(aggregates: DataFrame, checkpoint: Location, handle: Handler) -> DataStreamWriter:
+    """Like ``each_batch``, with the rows of a streaming aggregation that the batch has changed.
 
-    ``then(changed_rows, label)`` can bring tables that derive from it up to date.
+    They are written down first. That updates the state even if ``handle`` has nothing left to do,
+    and gives its joins the adaptive execution that Spark turns off inside a stateful stream.
     """
 
-    def upsert(changes: DataFrame, label: str) -> None:
-        if table.has(label):
-            # The rows are stored, but the aggregation's state still has to be rebuilt.
-            changes.write.format("noop").mode("append").save()
-        batch = table.upsert(changes, label)
-        if then is not None:
-            then(table.read([batch]), label)
+    def handle_changes(changes: DataFrame, label: str) -> None:
+        handle(materialize(changes, read_by=aggregates.sparkSession), label)
+
+    return each_batch(aggregates, checkpoint, handle_changes).outputMode("update")
 
-    return each_batch(aggregates, checkpoint, upsert).outputMode("update")
+
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state on disk and one partition of it per core.
+
+    A stream's first start fixes both for good. What the session sets itself takes precedence.
+    """
+    spark = SparkSession.active()
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        return writer.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

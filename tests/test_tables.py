@@ -1,11 +1,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from postloom.concurrency import run_together
 from postloom.operators.validation import collect_at_most
 from postloom.sources.scratch import materialize, scratch_folder, scratch_scope
-from postloom.sources.tables import KeyedTable, Table, TableSet
+from postloom.sources.tables import KeyedTable, Table, TableSet, TotalsTable
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "key string, value int"
@@ -67,7 +68,8 @@ def test_tables_of_a_set_change_together_or_not_at_all(spark, folder):
 
 
 def test_upserts_keep_the_newest_row_across_compactions(folder):
-    table, expected = KeyedTable(folder, SCHEMA, ["key"], max_batches=3), {}
+    table, expected = KeyedTable(folder, SCHEMA, ["key"]), {}
+    table.max_batches = 3
     for number in range(7):
         changes = {"hot": number, f"k{number % 3}": None if number == 5 else -number}
         table.upsert(rows(*changes.items()), label=str(number))
@@ -79,6 +81,14 @@ def test_upserts_keep_the_newest_row_across_compactions(folder):
     assert_same_rows(table.current(only=rows(("hot", 0)).select("key")), [("hot", 6)])
 
 
+def test_totals_add_up_across_compactions(folder):
+    table = TotalsTable(folder, SCHEMA, {"value": F.sum})
+    table.max_batches = 2
+    for label in "abcbda":
+        table.add(rows(("all", 1), (label, 10)), label)
+    assert_same_rows(table.current(), [("all", 4), *((label, 10) for label in "abcd")])
+
+
 def test_publishing_never_replaces_an_existing_folder(folder):
     (folder / "model").publish(lambda target: (target / "a.json").write_json({"é": 1}))
     with pytest.raises(FileExistsError):
