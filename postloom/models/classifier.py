@@ -144,9 +144,9 @@ class TrainingSet:
     def __init__(self, documents: DataFrame):
         self._documents = documents.select("category", "terms")
         frequencies = features.bucket_frequency_table(self._documents).dropna()
+        # There are at most N_BUCKETS frequencies.
         self.class_sizes, counted = run_together(
-            lambda: class_sizes(self._documents),
-            lambda: collect_at_most(frequencies, features.N_BUCKETS, "buckets").sort_by("bucket"),
+            lambda: class_sizes(self._documents), lambda: frequencies.toArrow().sort_by("bucket")
         )
         self._doc_freq = dict(zip(counted["bucket"].to_pylist(), counted["doc_freq"].to_pylist()))
 

@@ -27,7 +27,6 @@ from postloom.functions.constants import lookup
 from postloom.functions.randomness import random_below
 from postloom.models import variational
 from postloom.models.topics import TopicModel
-from postloom.operators.validation import collect_at_most
 from postloom.operators.vocabulary import MAX_VOCABULARY_SIZE, ranked_vocabulary
 from postloom.sources.scratch import cached
 
@@ -64,10 +63,10 @@ class TopicCorpus:
 
     def __init__(self, documents: DataFrame, categories: Sequence[str]):
         self._documents = documents.where(F.col("category").isin(*categories))
-        most_terms = len(categories) * MAX_VOCABULARY_SIZE
+        # Per named category, this collects one count and at most MAX_VOCABULARY_SIZE terms.
         sizes, terms = run_together(
             lambda: self._documents.groupBy("category").count().collect(),
-            lambda: collect_at_most(ranked_vocabulary(self._documents), most_terms, "terms"),
+            lambda: ranked_vocabulary(self._documents).toArrow(),
         )
         self.n_documents: dict[str, int] = dict(sizes)
         self.vocabularies: dict[str, pa.Array] = {}

@@ -4,6 +4,8 @@ One answer is a *pull*; one post listed in it is a *sighting*. Successive pulls
 is usually sighted several times.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from postloom.operators.execution import evaluate_once, spread
 from postloom.operators.ranking import first_per_key
 from postloom.operators.validation import too_wide
 from postloom.sources.schemas import POST_WIDTHS
+from postloom.sources.scratch import materialize
 
 # The most posts that the forum lists in one answer.
 LISTING_LIMIT = 100
@@ -80,14 +83,8 @@ def sighting_of(child: Column) -> Column:
 
 
 def sightings(parsed_pulls: DataFrame) -> DataFrame:
-    """One row per listed post, with its ``position`` and all other columns of its pull."""
-    kept = [name for name in parsed_pulls.columns if name not in ("children", "problem", "body")]
-    return (
-        parsed_pulls.select(*kept, F.posexplode_outer("children").alias("position", "child"))
-        .where("position IS NOT NULL")
-        .withColumn("post", sighting_of(F.col("child")))
-        .select(*kept, "position", "post.*")
-    )
+    """One row per listed post, with its pull and its ``position`` in it."""
+    return _children(parsed_pulls).where("position IS NOT NULL").drop("problem", "body")
 
 
 def is_link_post(post_id: Column, selftext: Column, created_utc: Column) -> Column:
@@ -106,10 +103,34 @@ def as_posts(listed: DataFrame) -> DataFrame:
 
 def link_posts(parsed_pulls: DataFrame, boards: DataFrame) -> DataFrame:
     """The sightings of link posts on the followed boards, as ``as_posts`` shapes them."""
-    links = sightings(parsed_pulls).where(
-        is_link_post(F.col("post_id"), F.col("selftext"), F.col("created_utc"))
+    return as_posts(sightings(parsed_pulls).where(_is_link_row()).join(boards, "board"))
+
+
+class Intake(NamedTuple):
+    """What a load gets out of some pulls: ``link_posts``, and rows for the quarantine."""
+
+    posts: DataFrame
+    rejects: DataFrame
+
+
+def take_in(pulls: DataFrame, boards: DataFrame, wanted: Column | bool = True) -> Intake:
+    """Parse ``pulls`` once, and write down only the ``wanted`` link posts and the unusable pulls.
+
+    Those pulls and the posts that are too wide for the store make up the rejects.
+    """
+    listed = _children(parse_pulls(pulls)).join(boards, "board", "left")
+    is_kept = F.col("url_prefix").isNotNull() & _is_link_row() & wanted
+    kept = materialize(as_posts(listed.where(is_kept | F.col("problem").isNotNull())))
+    record = F.when(F.col("problem").isNull(), F.to_json(F.struct(*POST_WIDTHS, "created_utc")))
+    rejects = kept.where("problem IS NOT NULL OR too_wide").select(
+        "pull_id",
+        "position",
+        "board",
+        F.expr("coalesce(problem, 'too_wide') AS reason"),
+        record.otherwise(F.col("body")).alias("record"),
     )
-    return as_posts(links.join(boards, "board"))
+    posts = kept.where("problem IS NULL").drop("problem", "body")
+    return Intake(posts, rejects.dropDuplicates(["pull_id", "position"]))
 
 
 def first_sightings(listed: DataFrame) -> DataFrame:
@@ -122,18 +143,24 @@ def last_sightings(listed: DataFrame) -> DataFrame:
     return first_per_key(listed, ["post_id"], [F.desc("pull_id"), F.desc("position")])
 
 
-def rejects(parsed_pulls: DataFrame, posts: DataFrame | None = None) -> DataFrame:
-    """Quarantine rows for the unusable pulls and for those of ``posts`` that are too wide."""
-    rows = parsed_pulls.where("problem IS NOT NULL").selectExpr(
-        "pull_id", "CAST(NULL AS int) AS position", "board", "problem AS reason", "body AS record"
+def unusable_pulls(parsed_pulls: DataFrame) -> DataFrame:
+    """``(pull_id, board, reason, record)`` for the pulls that give no sightings."""
+    return parsed_pulls.where("problem IS NOT NULL").selectExpr(
+        "pull_id", "board", "problem AS reason", "body AS record"
     )
-    if posts is not None:
-        record = F.to_json(F.struct(*POST_WIDTHS, "created_utc")).alias("record")
-        reason = F.lit("too_wide").alias("reason")
-        rows = rows.unionByName(
-            posts.where("too_wide").select("pull_id", "position", "board", reason, record)
-        )
-    return rows.dropDuplicates(["pull_id", "position"])
+
+
+def _children(parsed_pulls: DataFrame) -> DataFrame:
+    """One row per listed post, and one with a null ``position`` for a pull that lists none."""
+    return (
+        parsed_pulls.select("*", F.posexplode_outer("children").alias("position", "child"))
+        .withColumn("post", sighting_of(F.col("child")))
+        .select("pull_id", "board", "fetched_at", "problem", "body", "position", "post.*")
+    )
+
+
+def _is_link_row() -> Column:
+    return is_link_post(F.col("post_id"), F.col("selftext"), F.col("created_utc"))
 
 
 def _listing_of(child_type: str) -> str:

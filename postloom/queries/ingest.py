@@ -66,7 +66,7 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post in each usable listing. Unusable pulls go to a quarantine."""
     parsed = materialize(listings.once_each(_parsed_pulls(Dataset(spark, data_dir))))
-    write_table(listings.rejects(parsed), scratch_folder(spark) / "quarantine")
+    write_table(listings.unusable_pulls(parsed), scratch_folder(spark) / "quarantine")
     return listings.sightings(parsed).select(
         "pull_id", "position", "board", "post_id", "title", "selftext", "created_utc", "url"
     )
@@ -79,7 +79,7 @@ def advance_ingest_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     boards, _ = run_together(
         lambda: _marked_boards(data), lambda: history.append(data.ingest_marks)
     )
-    accepted = marks.accepted_posts(_parsed_pulls(data), boards)
+    accepted = listings.take_in(data.listing_pulls, boards, marks.is_after_mark()).posts
     advanced = materialize(marks.advance_marks(boards, accepted))
     ingest_posts.save_marks(advanced, history)
     return advanced
@@ -111,14 +111,12 @@ def listing_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two loads would set aside, by board or file and reason, to show a broken feed."""
     data = Dataset(spark, data_dir)
-    pulls, boards, lines = run_together(
-        lambda: materialize(_parsed_pulls(data)),
-        lambda: _marked_boards(data),
+    intake, lines = run_together(
+        lambda: listings.take_in(data.listing_pulls, _marked_boards(data), marks.is_after_mark()),
         lambda: corpus.parse_lines(data.corpus_lines, "line_no"),
     )
-    bad_listings = listings.rejects(pulls, marks.accepted_posts(pulls, boards))
     return (
-        bad_listings.selectExpr("'listings' AS feed", "board AS origin", "reason")
+        intake.rejects.selectExpr("'listings' AS feed", "board AS origin", "reason")
         .union(corpus.bad_records(lines).selectExpr("'corpus'", "file_name", "reason"))
         .groupBy("feed", "origin", "reason")
         .agg(F.count("*").alias("n"))

@@ -23,8 +23,7 @@ def ingest_posts(
     """
 
     def load(batch: DataFrame, _label: str) -> None:
-        parsed = materialize(listings.parse_pulls(batch))
-        store_posts(parsed, listings.link_posts(parsed, boards), store)
+        store_posts(listings.take_in(batch, boards), store)
 
     return each_batch(pulls, checkpoint, load)
 

@@ -68,9 +68,9 @@ def test_every_unusable_pull_gets_its_reason():
         (200, '{"data": {}}', "no_children"),
     ]
     pulls = [(n, "b", at(0), status, body) for n, (status, body, _) in enumerate(cases)]
-    parsed = listings.parse_pulls(frame(pulls * 2, schemas.LISTING_PULLS))
+    intake = listings.take_in(frame(pulls * 2, schemas.LISTING_PULLS), frame([], schemas.BOARDS))
     assert_same_rows(
-        listings.rejects(parsed),
+        intake.rejects,
         [(n, None, "b", reason, body) for n, (_, body, reason) in enumerate(cases) if reason],
     )
 
