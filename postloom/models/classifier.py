@@ -25,8 +25,9 @@ MAX_ITERATIONS = 100
 # Every task holds one coefficient per class and feature.
 MAX_CLASSES = 1_000
 
-# An iteration over fewer rows takes less time than scheduling its task.
-_MIN_ROWS_PER_TASK = 20_000
+# Smaller tasks cost more to schedule than to run. Fits side by side keep the cores busy anyway.
+_ROWS_PER_TASK_ALONE = 8_000
+_ROWS_PER_TASK_SIDE_BY_SIDE = 40_000
 
 
 class Penalty(NamedTuple):
@@ -160,7 +161,7 @@ class TrainingSet:
     ) -> CategoryClassifier:
         """Fit one classifier."""
         weights = self.feature_weights(min_doc_freq)
-        return self._fit(self._examples(weights), weights, min_doc_freq, penalty)
+        return self._fit(self._examples(weights, alone=True), weights, min_doc_freq, penalty)
 
     def fit_each(
         self, min_doc_freq: int, penalties: Sequence[Penalty], at_once: int
@@ -168,14 +169,14 @@ class TrainingSet:
         """Fit one classifier per penalty from the same feature vectors, ``at_once`` at a time."""
         weights = self.feature_weights(min_doc_freq)
         with scratch_scope():
-            examples = self._examples(weights)
+            examples = self._examples(weights, alone=False)
             if weights.buckets:
                 examples = materialize(examples)
             fit = partial(self._fit, examples, weights, min_doc_freq)
             return map_together(fit, penalties, at_most=at_once)
 
-    def _examples(self, weights: FeatureWeights) -> DataFrame:
-        return training_examples(weights.transform(self._documents), self.class_sizes)
+    def _examples(self, weights: FeatureWeights, alone: bool) -> DataFrame:
+        return training_examples(weights.transform(self._documents), self.class_sizes, alone)
 
     def _fit(
         self, examples: DataFrame, weights: FeatureWeights, min_doc_freq: int, penalty: Penalty
@@ -192,11 +193,11 @@ def class_sizes(labelled: DataFrame) -> dict[str, int]:
     return dict(zip(index["category"].to_pylist(), index["n_rows"].to_pylist()))
 
 
-def training_examples(featured: DataFrame, sizes: dict[str, int]) -> DataFrame:
+def training_examples(featured: DataFrame, sizes: dict[str, int], alone: bool = False) -> DataFrame:
     """Replace ``category`` and ``terms`` by a numeric ``label``, in tasks worth scheduling."""
     label = lookup({name: number for number, name in enumerate(sizes)}, "double")(F.col("category"))
     examples = featured.withColumn("label", label).drop("category", "terms")
-    return examples.coalesce(_n_tasks(sizes))
+    return examples.coalesce(_n_tasks(sizes, alone))
 
 
 def fits_at_once(spark: SparkSession, sizes: dict[str, int]) -> int:
@@ -204,7 +205,7 @@ def fits_at_once(spark: SparkSession, sizes: dict[str, int]) -> int:
 
     Each fit caches its own copy of the features, so a large corpus gets one fit at a time.
     """
-    return max(2 * spark.sparkContext.defaultParallelism // _n_tasks(sizes), 1)
+    return max(2 * spark.sparkContext.defaultParallelism // _n_tasks(sizes, alone=False), 1)
 
 
 def logistic_regression(penalty: Penalty) -> LogisticRegression:
@@ -220,5 +221,6 @@ def logistic_regression(penalty: Penalty) -> LogisticRegression:
     )
 
 
-def _n_tasks(sizes: dict[str, int]) -> int:
-    return sum(sizes.values()) // _MIN_ROWS_PER_TASK + 1
+def _n_tasks(sizes: dict[str, int], alone: bool) -> int:
+    rows_per_task = _ROWS_PER_TASK_ALONE if alone else _ROWS_PER_TASK_SIDE_BY_SIDE
+    return sum(sizes.values()) // rows_per_task + 1

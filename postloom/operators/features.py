@@ -6,7 +6,7 @@ A *document* is any row with a ``terms`` array.
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.arrays import sparse_indices, sparse_values, tally
@@ -22,9 +22,10 @@ MIN_DOC_FREQ = 100
 def label_index(labelled: DataFrame) -> DataFrame:
     """``(category, n_rows, label)``: the classes numbered from 0 by size, ties by name."""
     sizes = labelled.dropna(subset="category").groupBy("category").agg(F.count("*").alias("n_rows"))
-    # The window sees one row per class.
-    place = F.row_number().over(Window.orderBy(F.desc("n_rows"), "category"))
-    return sizes.withColumn("label", (place - 1).cast("double"))
+    by_size = sizes.agg(F.expr("sort_array(collect_list((-n_rows, category, n_rows))) AS classes"))
+    return by_size.select(F.posexplode("classes").alias("place", "class")).selectExpr(
+        "class.category", "class.n_rows", "CAST(place AS double) AS label"
+    )
 
 
 def hash_terms(documents: DataFrame, output: str) -> DataFrame:

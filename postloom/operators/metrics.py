@@ -30,8 +30,8 @@ RATIOS = {
 
 
 def outcome_counts(predictions: DataFrame) -> DataFrame:
-    """``(actual, predicted, n)`` for the pairs that occur."""
-    return predictions.groupBy("actual", "predicted").agg(F.count("*").alias("n"))
+    """``(actual, predicted, n)`` for the pairs that occur, written down."""
+    return materialize(predictions.groupBy("actual", "predicted").agg(F.count("*").alias("n")))
 
 
 def confusion_matrix(counts: DataFrame) -> DataFrame:
@@ -63,11 +63,11 @@ def classification_report(counts: DataFrame, categories: DataFrame | None = None
     )
     if categories is not None:
         sides = sides.unionByName(categories.select("category"), allowMissingColumns=True).fillna(0)
-    sums = (F.sum(name).alias(name) for name in ("tp", "n_actual", "n_predicted"))
-    per_class = materialize(sides.groupBy("category").agg(*sums))
-    totals = per_class.agg(F.expr("(sum(n_actual) AS n_total, sum(tp) AS n_correct)")).scalar()
+    totals = F.expr("(sum(n) AS n_total, sum(if(actual = predicted, n, 0)) AS n_correct)")
     return (
-        per_class.withColumn("totals", totals)
+        sides.groupBy("category")
+        .agg(*(F.sum(name).alias(name) for name in ("tp", "n_actual", "n_predicted")))
+        .withColumn("totals", counts.agg(totals).scalar())
         .selectExpr("category", "tp", "n_predicted - tp AS fp", "n_actual - tp AS fn", "totals.*")
         .withColumn("tn", F.expr("n_total - tp - fp - fn"))
         .withColumns({name: F.expr(formula) for name, formula in RATIOS.items()})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators import features
+from postloom.operators.cleaning import TextCleaner
 from postloom.sources.files import Location
 from postloom.sources.tables import TableSet
 
@@ -25,10 +26,10 @@ class DocumentFrequencies:
         counts = features.term_frequency_table(documents).withColumn("old_freq", F.lit(0))
         self._tables.replace({"counts": counts, "files": None}, label="start")
 
-    def add_files(self, documents: DataFrame) -> None:
-        """Merge in ``(file_name, terms)`` of whole files. A file counts only the first time."""
+    def add_files(self, records: DataFrame, cleaner: TextCleaner) -> None:
+        """Merge in ``(file_name, descriptions)`` of whole files. A file counts only once."""
         counted_files = self._tables.read("files")
-        new = documents.join(counted_files, "file_name", "left_anti")
+        new = cleaner.clean(records.join(counted_files, "file_name", "left_anti"))
         counts = (
             self._tables.read("counts")
             .withColumn("old_freq", F.col("doc_freq"))
@@ -36,7 +37,7 @@ class DocumentFrequencies:
             .groupBy("term")
             .agg(F.sum("old_freq").alias("old_freq"), F.sum("doc_freq").alias("doc_freq"))
         )
-        files = counted_files.union(documents.select("file_name")).distinct()
+        files = counted_files.union(records.select("file_name")).distinct()
         self._tables.replace({"counts": counts, "files": files})
 
     def weights(self, min_doc_freq: int = features.MIN_DOC_FREQ) -> DataFrame:

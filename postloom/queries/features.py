@@ -1,7 +1,6 @@
 """The features that the models learn from, and what they leave out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postloom.concurrency import run_together
 from postloom.models.cross_validation import MIN_DOC_FREQS
@@ -83,7 +82,7 @@ def update_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: saved.start_from(labelled_documents(data.labelled_texts, cleaner)),
         lambda: corpus.parse_lines(data.corpus_lines, "line_no"),
     )
-    saved.add_files(cleaner.clean(corpus.good_records(lines).where(F.col("category").isNotNull())))
+    saved.add_files(corpus.good_records(lines).where("category IS NOT NULL"), cleaner)
     return saved.weights()
 
 

@@ -162,12 +162,12 @@ def test_a_database_append_completes_an_earlier_one_and_keeps_every_value(spark,
         assert table.read(category="it's").isEmpty()
 
 
-def test_a_file_counts_once_in_the_document_frequencies(folder):
+def test_a_file_counts_once_in_the_document_frequencies(awkward, folder):
     saved = DocumentFrequencies(folder)
     saved.start_from(frame([(["a", "a"],), ([],)], "terms array<string>"))
-    files = [("one", ["a", "b"]), ("two", ["b"])]
+    files = [("one", "a b"), ("two", "b")]
     for batch in (files[:1], files, files):
-        saved.add_files(frame(batch, "file_name string, terms array<string>"))
+        saved.add_files(frame(batch, "file_name string, descriptions string"), awkward.cleaner())
 
     weights = saved.weights(min_doc_freq=2).select("term", "doc_freq", F.exp("idf"))
     assert_same_rows(weights, [("a", 2, 5 / 3), ("b", 2, 5 / 3)])
