@@ -5,12 +5,12 @@ mini-batches of 5%. In one *pass*, a task streams through its shard and takes an
 variational Bayes step per mini-batch; Spark then averages the shards' weights (iterative parameter
 mixing, McDonald et al., 2010). So 100 iterations are five passes, and each reads every document.
 
-MLlib's estimator runs the same algorithm, but it scans the corpus once per iteration and model,
-its result depends on the file layout, and it cannot go on from a saved model.
+MLlib's estimator takes the same kind of step, but it scans the corpus once per iteration and
+model, its result depends on the file layout, and it cannot go on from a saved model.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -38,8 +38,12 @@ MAX_TOPICS = 128
 MAX_WEIGHTS_PER_GROUP = MAX_TOPICS * MAX_VOCABULARY_SIZE
 
 _STEPS_PER_PASS = 20
+
+# Step t has the weight (offset + t) ** -decay. With only 100 steps, a small offset explains the
+# documents better than MLlib's default of 1024.
 _LEARNING_OFFSET = 4
 _LEARNING_DECAY = 0.51
+
 _SINGLE_SHARD_DOCUMENTS = 2_000
 _SHARDS_PER_MERGE = 32
 _PARTS = "model int, topic int, shard int, weights binary"
@@ -151,9 +155,11 @@ class TopicCorpus:
             self._documents.where(F.col("category").isin(*n_shards))
             .withColumn("shard", random_below(span[1], "shard", "id").cast("int"))
             .withColumn("step", random_below(_STEPS_PER_PASS, "step", "id").cast("int"))
-            .repartitionById(sum(n_shards.values()), span[0] + F.col("shard"))
-            .sortWithinPartitions("step", "id")
-            .select("category", "shard", "step", "terms")
+            .withColumn("partition", span[0] + F.col("shard"))
+            .withColumn("mini_batch", F.col("partition") * _STEPS_PER_PASS + F.col("step"))
+            .repartitionById(sum(n_shards.values()), "partition")
+            .sortWithinPartitions("mini_batch", "id")
+            .select("category", "shard", "mini_batch", "terms")
         )
 
 
@@ -173,7 +179,7 @@ def _bounded_groups(models: Iterator[TopicModel]) -> Iterator[list[TopicModel]]:
         yield group
 
 
-def _shard_task(corpora: Broadcast, starts: Broadcast, rates: list[float]):
+def _shard_task(corpora: Broadcast, starts: Broadcast, rates: list[float]) -> Callable:
     """The task of one pass. It holds the models and one Arrow batch, however large its shard is.
 
     It gives each topic's weights, scaled by the shard's share of the category's documents.
@@ -181,10 +187,10 @@ def _shard_task(corpora: Broadcast, starts: Broadcast, rates: list[float]):
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int, pa.Array]]:
         for batch in batches:
-            steps, firsts, sizes = np.unique(batch["step"], return_index=True, return_counts=True)
-            for step, first, size in zip(steps, firsts, sizes):
-                shard = batch["category"][0].as_py(), batch["shard"][0].as_py()
-                yield shard, step, batch["terms"].slice(first, size)
+            runs = np.unique(batch["mini_batch"], return_index=True, return_counts=True)
+            for mini_batch, first, size in zip(*runs):
+                shard = batch["category"][first].as_py(), batch["shard"][first].as_py()
+                yield shard, mini_batch % _STEPS_PER_PASS, batch["terms"].slice(first, size)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (category, shard), shard_pieces in groupby(pieces(batches), key=itemgetter(0)):

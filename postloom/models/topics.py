@@ -1,6 +1,6 @@
 """Fitted topic models, one per category: describing, saving and applying them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -112,7 +112,8 @@ class TopicModels:
         return cls(folder.spark, (_from_rows(terms, name, n) for name, n in sizes.items()))
 
     @cached_property
-    def _infer(self):
+    def _infer(self) -> Callable[..., Column]:
+        """The function behind ``assign``. It scores a batch one category at a time."""
         shared = self.spark.sparkContext.broadcast(
             {name: (model.vocabulary, model.weights) for name, model in self.by_category.items()}
         )

@@ -88,7 +88,10 @@ def _affinities(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return (affinities / affinities.max(axis=0)).astype(np.float32)
 
 
-def _responsibilities(affinities: np.ndarray, mixtures: np.ndarray, lengths: np.ndarray):
+def _responsibilities(
+    affinities: np.ndarray, mixtures: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Topics by tokens: the part of each token that each topic explains."""
     parts = np.repeat(exp_digamma(mixtures), lengths, axis=1)
     parts *= affinities
     parts /= parts.sum(axis=0) + np.finfo(np.float32).tiny

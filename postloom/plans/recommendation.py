@@ -92,6 +92,7 @@ class ModelSet:
         self.categories = ClassifierTraining(labelled_texts, cleaner, folder / CLASSIFIER_FOLDER)
         self.topics = TopicTraining(posts, cleaner, folder / TOPICS_FOLDER, topic_counts)
         self._cleaner = cleaner
+        self._pools_folder = folder / "pools"
         self._modelled_categories = tuple(topic_counts)
 
     @cached_property
@@ -104,9 +105,11 @@ class ModelSet:
 
     @cached_property
     def pools(self) -> Pools:
-        """The stored posts by ``(model_category, topic)``."""
-        members = self.topics.post_topics.read().withColumnRenamed("category", "model_category")
-        return Pools(members, ["model_category", "topic"])
+        """The stored posts by ``(model_category, topic)``, numbered anew once posts are added."""
+        table = self.topics.post_topics
+        batches = table.batches()
+        members = table.read(batches).withColumnRenamed("category", "model_category")
+        return Pools(members, ["model_category", "topic"], self._pools_folder / batches[-1].name)
 
 
 def served_tables(folder: Location) -> TableSet:
