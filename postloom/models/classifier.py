@@ -25,6 +25,10 @@ MAX_ITERATIONS = 100
 # Every task holds one coefficient per class and feature.
 MAX_CLASSES = 1_000
 
+# Picking out buckets costs every row one step per bucket. With more than these it no longer pays.
+# Saved regressions depend on this number.
+_MAX_BUCKETS_TO_PICK = features.N_BUCKETS // 8
+
 # Smaller tasks cost more to schedule than to run. Fits side by side keep the cores busy anyway.
 _ROWS_PER_TASK_ALONE = 8_000
 _ROWS_PER_TASK_SIDE_BY_SIDE = 40_000
@@ -53,8 +57,8 @@ TUNED_PENALTY = Penalty(reg=0.1, l1_share=0.0)
 class FeatureWeights:
     """The hash buckets that have a weight, ascending, and their inverse document frequencies.
 
-    Buckets of weight 0 cannot affect the model. Leaving them out often shrinks the coefficients
-    that each iteration ships to and from every task a hundredfold.
+    Buckets of weight 0 cannot affect the model. Where they are the great majority they are left
+    out, which shrinks the coefficients that each iteration ships to and from every task.
     """
 
     buckets: list[int]
@@ -64,12 +68,17 @@ class FeatureWeights:
         """Add the vector ``features``, unless no bucket has a weight."""
         if not self.buckets:
             return documents
-        keep = VectorSlicer(inputCol="_hashed", outputCol="_kept", indices=self.buckets)
+        hashed = features.hash_terms(documents, "_hashed")
+        if len(self.buckets) <= _MAX_BUCKETS_TO_PICK:
+            pick = VectorSlicer(inputCol="_hashed", outputCol="_counts", indices=self.buckets)
+            counted, scale = pick.transform(hashed), self.idf
+        else:
+            counted = hashed.withColumnRenamed("_hashed", "_counts")
+            scale = Vectors.sparse(features.N_BUCKETS, self.buckets, self.idf).toArray()
         weigh = ElementwiseProduct(
-            inputCol="_kept", outputCol="features", scalingVec=Vectors.dense(self.idf)
+            inputCol="_counts", outputCol="features", scalingVec=Vectors.dense(scale)
         )
-        hashed = features.hash_terms(documents, "_hashed")
-        return weigh.transform(keep.transform(hashed)).drop("_hashed", "_kept")
+        return weigh.transform(counted).drop("_hashed", "_counts")
 
 
 @dataclass(frozen=True)

@@ -129,9 +129,10 @@ class TopicCorpus:
 
     def _train(self, models: list[TopicModel], priors: list, iterations: int) -> list[TopicModel]:
         context = self._documents.sparkSession.sparkContext
-        n_shards = {m.category: _n_shards(self.n_documents[m.category]) for m in models}
+        one_each = {model.category: model for model in models}
+        n_shards = {category: _n_shards(self.n_documents[category]) for category in one_each}
         corpora = context.broadcast(
-            {m.category: (m.vocabulary, self.n_documents[m.category]) for m in models}
+            {name: (m.term_positions(), self.n_documents[name]) for name, m in one_each.items()}
         )
         with cached(self._shards(n_shards)) as shards:
             for done in range(0, iterations, _STEPS_PER_PASS):

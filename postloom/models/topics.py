@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,10 @@ class TopicModel:
         """The number of topics."""
         return len(self.weights)
 
+    def term_positions(self) -> dict[str, int]:
+        """Each term's position in the vocabulary."""
+        return dict(zip(self.vocabulary.to_numpy(zero_copy_only=False), count()))
+
     def top_terms(self, n: int = N_TOP_TERMS) -> list[dict[str, float]]:
         """Per topic, its ``n`` heaviest terms with their probabilities, heaviest first."""
         lists = []
@@ -115,7 +120,7 @@ class TopicModels:
     def _infer(self) -> Callable[..., Column]:
         """The function behind ``assign``. It scores a batch one category at a time."""
         shared = self.spark.sparkContext.broadcast(
-            {name: (model.vocabulary, model.weights) for name, model in self.by_category.items()}
+            {m.category: (m.term_positions(), m.weights) for m in self.by_category.values()}
         )
 
         @F.arrow_udf("n_known int, weights array<float>")

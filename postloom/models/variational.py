@@ -6,10 +6,10 @@ vocabulary terms that holds pseudo-counts. Both Dirichlet priors are one over th
 """
 
 import sys
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks carry this module with them, so the package need not be installed on the executors.
@@ -21,9 +21,12 @@ _SWEEPS_PER_CHECK = 5
 _SETTLED = 1e-3
 
 
-def encode(terms: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def encode(terms: pa.Array, vocabulary: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """The vocabulary positions of all known terms, in order, and their number per document."""
-    positions = pc.index_in(terms.flatten(), value_set=vocabulary).fill_null(-1).to_numpy()
+    coded = terms.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    looked_up = np.array([vocabulary.get(term, -1) for term in distinct], np.int32)
+    positions = looked_up[coded.indices.to_numpy()]
     owners = np.repeat(np.arange(len(terms)), terms.value_lengths().fill_null(0).to_numpy())
     known = positions >= 0
     return positions[known], np.bincount(owners[known], minlength=len(terms))

@@ -27,7 +27,8 @@ def spread(rows: DataFrame) -> DataFrame:
     Spark splits scans by size, which leaves a few megabytes of compressed text to a single task.
     Larger inputs split well by themselves and are returned as they are, without a shuffle.
     """
-    files = [] if rows.isStreaming else rows.inputFiles()
+    # The list stays in the JVM. Copying a large table's file names to Python would take minutes.
+    files = [] if rows.isStreaming else rows._jdf.inputFiles()
     if len(files) > _MAX_FILES_TO_MEASURE:
         return rows
     spark = rows.sparkSession

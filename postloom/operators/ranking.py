@@ -9,6 +9,8 @@ from postloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_ROWS_FOR_ONE_TASK = 50_000
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
     """Each key's first ``n`` rows, numbered from 1 in the column ``rank``.
@@ -24,13 +26,19 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFram
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def with_range_blocks(rows: DataFrame, key: Sequence[str], order: Order, block: str) -> DataFrame:
-    """Cut the ordered rows into blocks of similar size, for orders without a natural block.
+def number_first(
+    rows: DataFrame, key: Sequence[str], order: Order, n: int, output: str
+) -> DataFrame:
+    """Each key's first ``n`` rows, numbered from 0, for an ``n`` too large for ``top_per_key``.
 
-    The cuts come from a sample, so the result is written down: a recomputation could move them.
+    ``rows`` should be a stored table. Unless it is small, it is cut into ranges of similar size.
+    The cuts come from a sample, so they are written down: a recomputation could move them.
     """
-    ranged = rows.repartitionByRange(*key, *order)
-    return materialize(ranged.withColumn(block, F.spark_partition_id()))
+    if rows.count() <= _ROWS_FOR_ONE_TASK:
+        return top_per_key(rows, key, order, n, output).withColumn(output, F.col(output) - 1)
+    ranged = rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
+    by_range = BlockedOrder(key, F.col("_range"), order)
+    return by_range.number(materialize(ranged), output, below=n).drop("_range")
 
 
 class BlockedOrder:

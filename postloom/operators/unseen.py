@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators.profiles import categorised_posts, dominant_categories
-from postloom.operators.ranking import BlockedOrder, top_per_key, with_range_blocks
+from postloom.operators.ranking import number_first, top_per_key
 from postloom.sources.scratch import materialize
 
 
@@ -19,10 +19,11 @@ def newest_unseen_posts(user_posts: DataFrame, posts: DataFrame, n: int) -> Data
     pairs = user_posts.select("user_name", "post_id").dropna().distinct()
     submitted = materialize(pairs.join(stored.select("post_id", "category"), "post_id"))
     users = materialize(dominant_categories(submitted).select("user_name", "category", "n_top"))
-    deepest_place = (users.agg(F.max("n_top")).head()[0] or 0) + n
-    ranked = _rank_by_age(stored.where("created_utc IS NOT NULL"), deepest_place)
 
     # A user with n_top posts in the category finds n free places among the first n_top + n.
+    depth = (users.agg(F.max("n_top")).head()[0] or 0) + n
+    dated, order = stored.where("created_utc IS NOT NULL"), [F.desc("created_utc"), "post_id"]
+    ranked = materialize(number_first(dated, ["category"], order, depth, "place"))
     taken = (
         submitted.join(ranked.select("post_id", "place"), "post_id")
         .join(users, ["user_name", "category"])
@@ -41,10 +42,3 @@ def newest_unseen_posts(user_posts: DataFrame, posts: DataFrame, n: int) -> Data
         .join(ranked, ["category", "place"])
         .select("user_name", "slot", "category", "post_id", "descriptions", "created_utc")
     )
-
-
-def _rank_by_age(posts: DataFrame, depth: int) -> DataFrame:
-    newest_first = [F.desc("created_utc"), F.asc("post_id")]
-    blocked = with_range_blocks(posts, ["category"], newest_first, "block")
-    order = BlockedOrder(["category"], F.col("block"), newest_first)
-    return materialize(order.number(blocked, "place", below=depth).drop("block"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.operators.features import term_counts
 from postloom.operators.joins import look_up
-from postloom.operators.ranking import BlockedOrder, top_per_key
+from postloom.operators.ranking import number_first, top_per_key
 from postloom.sources.scratch import materialize
 
 MAX_VOCABULARY_SIZE = 2**18
@@ -31,11 +31,8 @@ def term_usage(documents: DataFrame, *by: str) -> DataFrame:
 
 def ranked_vocabulary(documents: DataFrame, max_size: int = MAX_VOCABULARY_SIZE) -> DataFrame:
     """The ``max_size`` most used terms per category, numbered in ``term_index``, ties by term."""
-    # Most terms are used once or twice, so the count alone would make blocks that are too large.
-    block = F.struct((-F.col("n_uses")).alias("rarity"), F.left("term", F.lit(2)).alias("initials"))
-    by_use = BlockedOrder(["category"], block, ["term"])
     usage = materialize(term_usage(documents, "category"))
-    numbered = by_use.number(usage, "term_index", below=max_size)
+    numbered = number_first(usage, ["category"], [F.desc("n_uses"), "term"], max_size, "term_index")
     return numbered.selectExpr("category", "term", "CAST(term_index AS int)", "n_uses", "n_docs")
 
 

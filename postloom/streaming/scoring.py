@@ -6,12 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postloom.models.classifier import CategoryClassifier
 from postloom.operators.cleaning import TextCleaner
-from postloom.operators.joins import look_up, within_span
+from postloom.operators.joins import within_span
 from postloom.operators.profiles import main_interests
 from postloom.operators.sampling import Pools
 from postloom.plans.classification import classify_posts
 from postloom.plans.recommendation import DRAW_SEED, POSTS_PER_USER, Profiler
 from postloom.sources.files import Location
+from postloom.sources.scratch import materialize
 from postloom.sources.tables import KeyedTable, Table
 from postloom.streaming.sinks import each_batch
 
@@ -66,12 +67,14 @@ class RequestAnswers:
 
     def _answer(self, batch: DataFrame, label: str) -> None:
         arrived = self._scored.read([self._scored.append(batch, label)])
-        logged = within_span(self._scored.read(), arrived, "fetched_at")
+        grown = materialize(arrived.select(*_REQUEST).distinct())
         version = F.max(F.struct("descriptions", "label_name", "topic")).alias("version")
-        posts = (
-            look_up(logged, arrived.select(*_REQUEST).distinct(), _REQUEST)
+        posts = materialize(
+            within_span(self._scored.read(), grown, "fetched_at")
             .groupBy(*_REQUEST, "post_id")
             .agg(version)
+            # Spark moves this filter ahead of the grouping if the batch can be broadcast.
+            .join(grown, _REQUEST, "left_semi")
             .selectExpr(*_REQUEST, "version.label_name AS category", "version.topic")
         )
         model_category = self._profiler.model_category(F.col("category")).alias("model_category")

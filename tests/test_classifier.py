@@ -18,6 +18,7 @@ from postloom.models.classifier import (
     training_examples,
 )
 from postloom.models.term_regression import INTERCEPT
+from postloom.operators.features import N_BUCKETS
 from postloom.operators.metrics import RATIOS
 from postloom.plans import classification, classifier_tuning
 from postloom.sources.scratch import materialize
@@ -61,6 +62,14 @@ def test_leaving_out_unweighted_buckets_does_not_change_the_model(documents):
         assert (chosen, row["probability"]) == pytest.approx([max(probabilities)] * 2, abs=1e-4)
 
 
+def test_a_corpus_that_weights_most_buckets_is_fitted_at_full_width(spark):
+    terms = "transform(sequence(1, 2000), n -> concat(id % 20, '_', n)) AS terms"
+    rows = spark.range(40, numPartitions=1).selectExpr("string(id % 2) AS category", terms)
+    wide = TrainingSet(rows).fit(min_doc_freq=2)
+    assert wide.regression.numFeatures == N_BUCKETS > len(wide.weights.buckets)
+    assert wide.predict(rows).where("label_name = category").count() == 40
+
+
 def test_a_saved_classifier_predicts_the_same(classifier, documents, folder):
     classifier.save(folder / "model")
     loaded = CategoryClassifier.load(folder / "model")
@@ -144,9 +153,8 @@ def test_board_agreement_has_every_pair_and_adds_up(data):
         assert sorted(cell["predicted"] for cell in cells) == sorted(_classes(data))
         assert sum(cell["n"] for cell in cells) == cells[0]["n_category"] == sizes[category]
         assert sum(cell["share"] for cell in cells) == pytest.approx(1)
-    assert sum(
-        row["n"] for row in rows if row["category"] == row["predicted"]
-    ) > 0.55 * sizes.total()
+    n_agreeing = sum(row["n"] for row in rows if row["category"] == row["predicted"])
+    assert n_agreeing > 0.55 * sizes.total()
 
 
 def test_the_holdout_report_covers_the_test_rows_of_every_class(spark, data, folder):
@@ -161,9 +169,8 @@ def test_the_holdout_report_covers_the_test_rows_of_every_class(spark, data, fol
         assert row["accuracy"] == sum(other["tp"] for other in report) / tested.total() > 0.65
 
     written = {name: records(spark.read.parquet((folder / name).path)) for name in folder.names()}
-    assert len(written["predictions"]) == sum(
-        c["n"] for c in written["confusion_matrix"]
-    ) == tested.total()
+    assert len(written["predictions"]) == tested.total()
+    assert sum(cell["n"] for cell in written["confusion_matrix"]) == tested.total()
     shown = [row[name] for row in written["report"] for name in RATIOS if row[name] is not None]
     assert shown == [round(value, 2) for value in shown]
 
@@ -178,9 +185,8 @@ def test_cross_validation_reports_every_fold_and_saves_the_best_model(supplied,
     assert len(settings) == 9
     for folds in settings.values():
         assert [row["fold"] for row in folds] == [0, 1, 2, 3, 4]
-        assert sum(
-            row["n_rows"] for row in folds
-        ) == folds[0]["n_total"] == _classes(supplied).total()
+        assert sum(row["n_rows"] for row in folds) == folds[0]["n_total"]
+        assert folds[0]["n_total"] == _classes(supplied).total()
         accuracy = mean(row["n_correct"] / row["n_rows"] for row in folds)
         assert folds[0]["mean_accuracy"] == pytest.approx(accuracy)
     best = max(sorted(settings), key=lambda setting: settings[setting][0]["mean_accuracy"])

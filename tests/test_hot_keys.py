@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postloom.operators import vocabulary
+from postloom.operators import ranking, vocabulary
+from postloom.operators.execution import spread
 from postloom.operators.joins import look_up, next_event
-from postloom.operators.ranking import BlockedOrder, top_per_key, with_range_blocks
+from postloom.operators.ranking import BlockedOrder, number_first, top_per_key
+from postloom.operators.stores import without_stored
 from postloom.operators.unseen import newest_unseen_posts
 from postloom.sources import schemas
+from postloom.sources.scratch import materialize
 from tests.support import assert_same_rows, at, executed_plan, frame, settings
 
 
@@ -42,16 +45,18 @@ def test_running_extremes_equal_a_window_over_the_whole_key(rows):
     assert_same_rows(blocked, plain.toArrow())
 
 
-@pytest.mark.parametrize("below", [None, 0, 90])
-def test_numbering_equals_a_window_over_the_whole_key(spark, rows, below):
+@pytest.fixture(params=["in one task", "in ranges"])
+def either_numbering(request, spark, monkeypatch):
+    if request.param == "in ranges":
+        monkeypatch.setattr(ranking, "_ROWS_FOR_ONE_TASK", 0)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        blocked = with_range_blocks(rows, ["key"], ["place"], "block")
-    numbered = BlockedOrder(["key"], F.col("block"), ["place"]).number(blocked, "n", below)
-    plain = rows.withColumn("n", F.row_number().over(whole_key()) - 1)
+        yield
 
-    assert blocked.where("key = 'a'").select("block").distinct().count() > 2
-    kept = plain if below is None else plain.where(F.col("n") < below)
-    assert_same_rows(numbered.drop("block"), kept.toArrow())
+
+@pytest.mark.parametrize("n", [0, 90, 1000])
+def test_numbering_equals_a_window_over_the_whole_key(rows, n, either_numbering):
+    plain = rows.withColumn("n", F.row_number().over(whole_key()) - 1).where(F.col("n") < n)
+    assert_same_rows(number_first(rows, ["key"], ["place"], n, "n"), plain.toArrow())
 
 
 def test_top_rows_are_picked_before_the_shuffle(rows):
@@ -75,6 +80,24 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_partition_split(spark):
         assert "skew=true" not in executed_plan(facts.join(table, "key", "left"))
 
 
+def test_a_small_batch_filters_the_store_before_any_of_it_is_shuffled(spark):
+    store, batch = spark.range(999).selectExpr("id % 9 AS key"), frame([(8,), (9,)], "key bigint")
+    new = without_stored(batch, store, "key", candidates=materialize(batch))
+    below_the_filter = executed_plan(new).split("LeftSemi")[1]
+    assert "Exchange" not in below_the_filter[: below_the_filter.index("Range")]
+    assert_same_rows(new, [(9,)])
+
+
+def test_only_small_files_are_spread_over_the_cores(spark, folder):
+    def is_shuffled(n_files: int) -> bool:
+        path = (folder / str(n_files)).path
+        spark.range(60_000, numPartitions=n_files).selectExpr("md5(string(id))").write.parquet(path)
+        return "Exchange" in executed_plan(spread(spark.read.parquet(path)))
+
+    assert is_shuffled(1) == (spark.sparkContext.defaultParallelism > 1)
+    assert not is_shuffled(8)
+
+
 def test_next_event_equals_comparing_every_pair():
     rng = random.Random(0)
 
@@ -99,7 +122,7 @@ def test_next_event_equals_comparing_every_pair():
     assert_same_rows(found, expected)
 
 
-def test_a_capped_vocabulary_cuts_through_ties_by_term():
+def test_a_capped_vocabulary_cuts_through_ties_by_term(either_numbering):
     rng = random.Random(0)
     texts = [["".join(rng.choices("abc", k=4)) for _ in range(size % 5)] for size in range(80)]
     documents = frame(
@@ -118,18 +141,14 @@ def test_a_capped_vocabulary_cuts_through_ties_by_term():
     assert_same_rows(vocabulary.count_vectors(documents, ranked), expected)
 
 
-def test_unseen_posts_are_found_behind_any_number_of_a_users_own():
+def test_unseen_posts_are_found_behind_any_number_of_a_users_own(either_numbering):
     posts = [(n, f"p{n}", None, at(-n), None, None, "World") for n in range(300)]
-    unseen = {"most": [7, 150, 151, 290, 297], "nearly_all": [299], "all": []}
-    unseen["most"].append(298)
+    unseen = {"most": [7, 150, 151, 290, 297, 298], "nearly_all": [299], "all": []}
     submitted = [
-        (
-            user,
-            f"p{n}",
-            None,
-            None,
-            at(0),
-        ) for user in unseen for n in range(300) if n not in unseen[user]
+        (user, f"p{n}", None, None, at(0))
+        for user in unseen
+        for n in range(300)
+        if n not in unseen[user]
     ]
     found = newest_unseen_posts(
         frame(submitted, schemas.USER_POSTS), frame(posts, schemas.POSTS), 5

@@ -111,7 +111,7 @@ def test_fits_and_inference_hold_up_against_mllib(spark, supplied):
 
     def log_likelihood(fitted: TopicModel) -> float:
         terms = held_out.toArrow()["terms"].combine_chunks()
-        tokens, lengths = variational.encode(terms, fitted.vocabulary)
+        tokens, lengths = variational.encode(terms, fitted.term_positions())
         mixtures = np.repeat(
             variational.topic_shares(fitted.weights, tokens, lengths), lengths, axis=0
         )
