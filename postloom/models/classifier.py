@@ -26,12 +26,11 @@ MAX_ITERATIONS = 100
 MAX_CLASSES = 1_000
 
 # Picking out buckets costs every row one step per bucket. With more than these it no longer pays.
-# Saved regressions depend on this number.
 _MAX_BUCKETS_TO_PICK = features.N_BUCKETS // 8
 
 # Smaller tasks cost more to schedule than to run. Fits side by side keep the cores busy anyway.
 _ROWS_PER_TASK_ALONE = 8_000
-_ROWS_PER_TASK_SIDE_BY_SIDE = 40_000
+_ROWS_PER_TASK_SIDE_BY_SIDE = 200_000
 
 
 class Penalty(NamedTuple):
@@ -57,19 +56,20 @@ TUNED_PENALTY = Penalty(reg=0.1, l1_share=0.0)
 class FeatureWeights:
     """The hash buckets that have a weight, ascending, and their inverse document frequencies.
 
-    Buckets of weight 0 cannot affect the model. Where they are the great majority they are left
-    out, which shrinks the coefficients that each iteration ships to and from every task.
+    Buckets of weight 0 cannot affect the model. ``compact`` vectors leave them out, which shrinks
+    the coefficients that each iteration ships to and from every task.
     """
 
     buckets: list[int]
     idf: list[float]
+    compact: bool
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Add the vector ``features``, unless no bucket has a weight."""
         if not self.buckets:
             return documents
         hashed = features.hash_terms(documents, "_hashed")
-        if len(self.buckets) <= _MAX_BUCKETS_TO_PICK:
+        if self.compact:
             pick = VectorSlicer(inputCol="_hashed", outputCol="_counts", indices=self.buckets)
             counted, scale = pick.transform(hashed), self.idf
         else:
@@ -161,16 +161,19 @@ class TrainingSet:
         self._doc_freq = dict(zip(counted["bucket"].to_pylist(), counted["doc_freq"].to_pylist()))
 
     def feature_weights(self, min_doc_freq: int) -> FeatureWeights:
+        """The weights of the buckets that at least ``min_doc_freq`` documents use, but not all."""
         n_rows = sum(self.class_sizes.values())
         kept = {bucket: n for bucket, n in self._doc_freq.items() if min_doc_freq <= n < n_rows}
-        return FeatureWeights(list(kept), [math.log((n_rows + 1) / (n + 1)) for n in kept.values()])
+        idf = [math.log((n_rows + 1) / (n + 1)) for n in kept.values()]
+        return FeatureWeights(list(kept), idf, compact=len(kept) <= _MAX_BUCKETS_TO_PICK)
 
     def fit(
         self, min_doc_freq: int = features.MIN_DOC_FREQ, penalty: Penalty = TUNED_PENALTY
     ) -> CategoryClassifier:
         """Fit one classifier."""
         weights = self.feature_weights(min_doc_freq)
-        return self._fit(self._examples(weights, alone=True), weights, min_doc_freq, penalty)
+        examples = self._examples(weights).coalesce(tasks_per_fit(self.class_sizes, alone=True))
+        return self._fit(examples, weights, min_doc_freq, penalty)
 
     def fit_each(
         self, min_doc_freq: int, penalties: Sequence[Penalty], at_once: int
@@ -178,14 +181,14 @@ class TrainingSet:
         """Fit one classifier per penalty from the same feature vectors, ``at_once`` at a time."""
         weights = self.feature_weights(min_doc_freq)
         with scratch_scope():
-            examples = self._examples(weights, alone=False)
+            examples = self._examples(weights)
             if weights.buckets:
-                examples = materialize(examples)
+                examples = materialize(examples).coalesce(tasks_per_fit(self.class_sizes))
             fit = partial(self._fit, examples, weights, min_doc_freq)
             return map_together(fit, penalties, at_most=at_once)
 
-    def _examples(self, weights: FeatureWeights, alone: bool) -> DataFrame:
-        return training_examples(weights.transform(self._documents), self.class_sizes, alone)
+    def _examples(self, weights: FeatureWeights) -> DataFrame:
+        return training_examples(weights.transform(self._documents), self.class_sizes)
 
     def _fit(
         self, examples: DataFrame, weights: FeatureWeights, min_doc_freq: int, penalty: Penalty
@@ -202,11 +205,16 @@ def class_sizes(labelled: DataFrame) -> dict[str, int]:
     return dict(zip(index["category"].to_pylist(), index["n_rows"].to_pylist()))
 
 
-def training_examples(featured: DataFrame, sizes: dict[str, int], alone: bool = False) -> DataFrame:
-    """Replace ``category`` and ``terms`` by a numeric ``label``, in tasks worth scheduling."""
+def training_examples(featured: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Replace ``category`` and ``terms`` by a numeric ``label``."""
     label = lookup({name: number for number, name in enumerate(sizes)}, "double")(F.col("category"))
-    examples = featured.withColumn("label", label).drop("category", "terms")
-    return examples.coalesce(_n_tasks(sizes, alone))
+    return featured.withColumn("label", label).drop("category", "terms")
+
+
+def tasks_per_fit(sizes: dict[str, int], alone: bool = False) -> int:
+    """The most tasks worth scheduling for each iteration over classes of these sizes."""
+    rows_per_task = _ROWS_PER_TASK_ALONE if alone else _ROWS_PER_TASK_SIDE_BY_SIDE
+    return sum(sizes.values()) // rows_per_task + 1
 
 
 def fits_at_once(spark: SparkSession, sizes: dict[str, int]) -> int:
@@ -214,7 +222,7 @@ def fits_at_once(spark: SparkSession, sizes: dict[str, int]) -> int:
 
     Each fit caches its own copy of the features, so a large corpus gets one fit at a time.
     """
-    return max(2 * spark.sparkContext.defaultParallelism // _n_tasks(sizes, alone=False), 1)
+    return max(2 * spark.sparkContext.defaultParallelism // tasks_per_fit(sizes), 1)
 
 
 def logistic_regression(penalty: Penalty) -> LogisticRegression:
@@ -228,8 +236,3 @@ def logistic_regression(penalty: Penalty) -> LogisticRegression:
         probabilityCol="_probabilities",
         predictionCol="_label",
     )
-
-
-def _n_tasks(sizes: dict[str, int], alone: bool) -> int:
-    rows_per_task = _ROWS_PER_TASK_ALONE if alone else _ROWS_PER_TASK_SIDE_BY_SIDE
-    return sum(sizes.values()) // rows_per_task + 1

@@ -6,6 +6,7 @@ It is for looking inside the model: what a penalty costs, and what each term sta
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,12 @@ from postloom.models.classifier import (
     class_sizes,
     fits_at_once,
     logistic_regression,
+    tasks_per_fit,
     training_examples,
 )
 from postloom.operators import features
 from postloom.operators.validation import collect_at_most
-from postloom.sources.scratch import cached
+from postloom.sources.scratch import materialize
 
 INTERCEPT = "(intercept)"
 
@@ -66,8 +68,9 @@ class TermRegression:
 
     def losses(self, penalties: Sequence[Penalty]) -> DataFrame:
         """``(reg, l1_share, n_features, loss)``: the least mean log loss plus penalty."""
-        with cached(self._examples):
-            fits = map_together(self._fit, penalties, fits_at_once(self._spark, self.class_sizes))
+        examples = materialize(self._examples).coalesce(tasks_per_fit(self.class_sizes))
+        at_once = fits_at_once(self._spark, self.class_sizes)
+        fits = map_together(partial(self._fit, examples), penalties, at_once)
         return constant_rows(
             self._spark,
             [(*penalty, len(self.terms), fit.loss) for penalty, fit in zip(penalties, fits)],
@@ -76,7 +79,8 @@ class TermRegression:
 
     def coefficients(self, penalty: Penalty) -> DataFrame:
         """``(category, term, feature_sd, coefficient)``, per standard deviation of the feature."""
-        fit, deviations = run_together(lambda: self._fit(penalty), self._standard_deviations)
+        examples = self._examples.coalesce(tasks_per_fit(self.class_sizes, alone=True))
+        fit, deviations = run_together(lambda: self._fit(examples, penalty), self._deviations)
         n_classes = len(self.class_sizes)
         terms = [INTERCEPT, *self.terms]
         values = np.column_stack([fit.intercepts, fit.coefficients * deviations])
@@ -88,19 +92,19 @@ class TermRegression:
         }
         return self._spark.createDataFrame(pa.table(columns))
 
-    def _standard_deviations(self) -> np.ndarray:
+    def _deviations(self) -> np.ndarray:
         if not self.terms:
             return np.zeros(0)
         return self._examples.select(Summarizer.std(F.col("features"))).head()[0].toArray()
 
-    def _fit(self, penalty: Penalty) -> _Fit:
+    def _fit(self, examples: DataFrame, penalty: Penalty) -> _Fit:
         shares = [n / sum(self.class_sizes.values()) for n in self.class_sizes.values()]
         entropy = math.fsum(-share * math.log(share) for share in shares)
         intercepts_only = _Fit(entropy, np.log(shares), np.zeros((len(shares), len(self.terms))))
         if not self.terms or len(shares) < 2 or penalty.zeroes_everything:
             return intercepts_only
         estimator = logistic_regression(penalty).setMaxIter(_MAX_ITERATIONS).setTol(_TOLERANCE)
-        model = estimator.fit(self._examples)
+        model = estimator.fit(examples)
         fitted = _Fit(
             model.summary.objectiveHistory[-1],
             model.interceptVector.toArray(),
