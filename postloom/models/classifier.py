@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct, VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -96,6 +97,13 @@ class CategoryClassifier:
         """The class names in the order of their labels, largest class first."""
         return list(self.class_sizes)
 
+    def used_buckets(self) -> list[int]:
+        """The hash buckets with a coefficient other than 0."""
+        if self.regression is None:
+            return []
+        used = np.flatnonzero(self.regression.coefficientMatrix.toArray().any(axis=0)).tolist()
+        return [self.weights.buckets[i] for i in used] if self.weights.compact else used
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``label_name``, the likeliest class for the ``terms``, and its ``probability``."""
         return self.label(self.weights.transform(documents)).drop("features")
@@ -167,6 +175,14 @@ class TrainingSet:
         idf = [math.log((n_rows + 1) / (n + 1)) for n in kept.values()]
         return FeatureWeights(list(kept), idf, compact=len(kept) <= _MAX_BUCKETS_TO_PICK)
 
+    def holds_up_to(self, classifier: CategoryClassifier) -> float:
+        """The highest minimum document frequency under which a fit of these documents is optimal.
+
+        Taking away buckets that it does not use anyway cannot change it.
+        """
+        frequencies = (self._doc_freq[bucket] for bucket in classifier.used_buckets())
+        return min(frequencies, default=math.inf)
+
     def fit(
         self, min_doc_freq: int = features.MIN_DOC_FREQ, penalty: Penalty = TUNED_PENALTY
     ) -> CategoryClassifier:

@@ -207,6 +207,27 @@ def test_a_fold_never_sees_its_own_rows_and_equal_features_are_fitted_once(monke
     assert validation.scores(min_doc_freq=4) == scores
 
 
+def test_a_fit_serves_higher_thresholds_only_while_they_keep_the_buckets_it_uses(monkeypatch):
+    rows = [
+        (label, [label, "noise"][: 1 + (n == 0)], fold)
+        for fold in range(5)
+        for label in "ab"
+        for n in range(5)
+    ]
+    lasso, ridge = Penalty(0.1, 1.0), Penalty(0.1, 0.0)
+    validation = cv.CrossValidation(frame(rows[1:], f"{DOCUMENTS}, fold int"), [lasso, ridge])
+    fitted, fit_each = set(), TrainingSet.fit_each
+
+    def noting(self, threshold, penalties, at_once):
+        fitted.update((threshold, penalty) for penalty in penalties)
+        return fit_each(self, threshold, penalties, at_once)
+
+    monkeypatch.setattr(TrainingSet, "fit_each", noting)
+    accuracies = [cv.mean_accuracy(validation.scores(n)[lasso]) for n in (1, 10, 30)]
+    assert accuracies[:2] == [1, 1] and accuracies[2] < 0.6
+    assert fitted == {(1, lasso), (1, ridge), (10, ridge), (30, lasso), (30, ridge)}
+
+
 def test_the_sweep_chooses_per_threshold_and_overall(supplied):
     rows = supplied.query("tune_classifier")
     assert len(grouped(rows, "min_doc_freq", "reg", "l1_share")) == len(rows) == 81

@@ -17,6 +17,7 @@ from postloom.models.topic_matching import best_assignment
 from postloom.models.topics import TopicModel, TopicModels
 from postloom.plans import topic_modelling
 from postloom.plans.topic_modelling import SERVED_TOPIC_COUNTS, TUNED_TOPIC_COUNTS
+from postloom.sources import schemas
 from postloom.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, grouped, records, settings
 from tests.topic_checks import assert_valid_shares, cohesion
@@ -218,6 +219,16 @@ def test_the_coherence_curves_can_be_recomputed_from_their_terms(data):
             assert row["coherence"] == pytest.approx(mean(c_v(t, texts) for t in row["top_terms"]))
 
 
+def test_a_single_term_gives_a_model_and_no_term_gives_none(awkward, folder):
+    texts = [("solo solo", "Business"), ("", "Business"), (None, "Sports"), ("the of", "Sports")]
+    posts = [(n, None, text, None, None, None, name) for n, (text, name) in enumerate(texts)]
+    training = topic_modelling.TopicTraining(frame(posts, schemas.POSTS), awkward.cleaner(), folder)
+
+    expected = [("Business", topic, 1, "solo", 1.0) for topic in range(3)]
+    assert_same_rows(training.models.top_terms(), expected)
+    assert_same_rows(training.post_topics.read().select("id", "n_known"), [(0, 2), (1, 0)])
+
+
 def test_a_restarted_search_fits_only_what_is_missing(awkward, folder, monkeypatch):
     fitted, fit_in_groups = [], TopicCorpus.fit_in_groups
 
