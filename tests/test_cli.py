@@ -3,6 +3,7 @@ import json
 import pytest
 
 from postloom.cli import main
+from postloom.plans.topic_modelling import CATEGORIES
 from postloom.queries.catalog import QUERIES
 from postloom.sources.database import embedded_database
 from tests.support import assert_same_rows
@@ -21,13 +22,17 @@ def test_loading_and_training_on_the_loaded_store(run, awkward, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "news.csv").write_text("category,description\nFresh,vote\n")
     tables, home = ("--tables", awkward.folder), ("--home", tmp_path / "home")
+    models = ("--models", tmp_path / "models")
     run("start-stores", *tables, *home)
+    run("train-topics", *tables, *home, *models)
 
     assert "news.csv" in run("load-corpus", "--files", tmp_path / "files", *home)
     n_new = len(awkward.sql("ingest_new_posts"))
     assert f"appended {n_new} posts" in run("load-posts", *tables, *home)
     assert "appended 0 posts" in run("load-posts", *tables, *home)
-    assert "'Fresh': 1" in run("train-classifier", *tables, *home, "--models", tmp_path / "models")
+    assert "'Fresh': 1" in run("train-classifier", *tables, *home, *models)
+    n_modelled = sum(post["category"] in CATEGORIES for post in awkward.sql("ingest_new_posts"))
+    assert f"assigned {n_modelled} new" in run("assign-topics", *tables, *home, *models)
 
 
 def test_copying_a_store_to_a_database_and_back(spark, run, awkward, tmp_path):
