@@ -9,6 +9,11 @@ from postloom.functions.times import SECONDS_PER_HOUR
 from postloom.operators.ranking import BlockedOrder
 from postloom.sources.scratch import materialize
 
+MAX_BROADCAST_ROWS = 2_000_000
+
+_MAX_FREQUENT_KEYS = 100_000
+_FREQUENT_FROM = 1_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a derived ``table`` that has one row per key.
@@ -20,6 +25,29 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     return rows.join(materialize(table), list(key), how)
 
 
+def look_up_skewed(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], frequency: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, inner or left, to a stored ``table`` that has one row per key.
+
+    The table's column ``frequency`` says how many of the rows have the key. The 100,000 most
+    frequent keys with over a thousand rows are broadcast, and their rows are never shuffled. So no
+    key in the shuffle has more than a thousand rows, or else a 100,000th of all.
+    """
+    frequent = F.broadcast(
+        table.where(F.col(frequency) > _FREQUENT_FROM)
+        .orderBy(F.desc(frequency), *key)
+        .limit(_MAX_FREQUENT_KEYS)
+    )
+    rare = rows.join(frequent, list(key), "left_anti")
+    return rows.join(frequent, list(key)).unionByName(rare.join(table, list(key), how))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a narrow ``table`` and mark it for a broadcast unless it has too many rows."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def within_span(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` lies between its least and greatest value in ``other``.
 

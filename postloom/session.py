@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def build_session(
     """Get or create the session. Without ``master``, the one of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("postloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block, those of the settings that the session has not made itself."""
+    missing = [name for name in values if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

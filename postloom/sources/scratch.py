@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,9 +32,14 @@ def materialize(rows: DataFrame, read_by: SparkSession | None = None) -> DataFra
     This cuts the lineage, lets later steps read single columns, and tells the optimizer the true
     size, by which it decides for or against a broadcast.
     """
-    table = scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(table.path)
-    return (read_by or rows.sparkSession).read.schema(rows.schema).parquet(table.path)
+    return _store(rows, scratch_folder(rows.sparkSession), read_by or rows.sparkSession)
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute`` as a scratch table, with the tables that led to it removed."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _store(compute(), folder, spark)
 
 
 @contextmanager
@@ -61,6 +66,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, folder: Location, read_by: SparkSession) -> DataFrame:
+    table = folder / "rows"
+    rows.write.parquet(table.path)
+    return read_by.read.schema(rows.schema).parquet(table.path)
+
+
 def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
