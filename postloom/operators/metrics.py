@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.constants import constant
-from postloom.sources.scratch import materialize
+from postloom.sources.scratch import keep_in_plan
 
 _RECALL = "try_divide(tp, tp + fn)"
 _SPECIFICITY = "try_divide(tn, tn + fp)"
@@ -30,8 +30,8 @@ RATIOS = {
 
 
 def outcome_counts(predictions: DataFrame) -> DataFrame:
-    """``(actual, predicted, n)`` for the pairs that occur, written down."""
-    return materialize(predictions.groupBy("actual", "predicted").agg(F.count("*").alias("n")))
+    """``(actual, predicted, n)`` for the pairs of classes that occur, computed once."""
+    return keep_in_plan(predictions.groupBy("actual", "predicted").agg(F.count("*").alias("n")))
 
 
 def confusion_matrix(counts: DataFrame) -> DataFrame:

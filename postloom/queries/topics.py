@@ -13,7 +13,7 @@ from postloom.plans import topic_modelling
 from postloom.plans.topic_modelling import CATEGORIES, TUNED_TOPIC_COUNTS, TopicTraining
 from postloom.queries.ingest import newly_loaded_posts
 from postloom.sources.dataset import Dataset
-from postloom.sources.scratch import materialize, scratch_folder
+from postloom.sources.scratch import keep_in_plan, materialize, scratch_folder
 
 
 def train_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +105,4 @@ def strongest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def _documents_and_leading_terms(data: Dataset) -> tuple[DataFrame, DataFrame]:
     documents = topic_modelling.post_documents(data.posts, TextCleaner(data), CATEGORIES)
     documents = materialize(documents.select("category", "terms"))
-    return documents, materialize(leading_terms(documents, N_TOP_TERMS))
+    return documents, keep_in_plan(leading_terms(documents, N_TOP_TERMS))

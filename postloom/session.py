@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for. Any other session works too."""
 
+import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,23 +17,36 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# This halves the time of a short Python task. A cluster's folders may be too deep for a socket.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix")}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create the session. Without ``master``, the one of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("postloom").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (_LOCAL_SETTINGS if (master or "").startswith("local") else {})
+    builder = SparkSession.builder.appName("postloom").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
-def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the block, those of the settings that the session has not made itself."""
-    missing = [name for name in values if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, values[name])
+def changed_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply the settings for the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager:
+    """Apply, for a block, those of the settings that the session has not made itself."""
+    unset = {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+    return changed_settings(spark, unset)

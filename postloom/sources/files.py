@@ -35,9 +35,9 @@ class Location:
         return system.exists(path)
 
     def size(self) -> int:
-        """The file's length in bytes."""
+        """The bytes in this file, or in all files below this folder."""
         system, path = self.hadoop()
-        return system.getFileStatus(path).getLen()
+        return system.getContentSummary(path).getLength()
 
     def depth(self) -> int:
         """The number of names in the absolute path."""

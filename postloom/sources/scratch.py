@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postloom.sources.files import Location
 
+_MAX_ROWS_IN_PLAN = 10_000
+
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -35,6 +37,14 @@ def materialize(rows: DataFrame, read_by: SparkSession | None = None) -> DataFra
     return _store(rows, scratch_folder(rows.sparkSession), read_by or rows.sparkSession)
 
 
+def keep_in_plan(summary: DataFrame) -> DataFrame:
+    """Like ``materialize`` for a result of usually few rows, which then needs no table."""
+    head = summary.limit(_MAX_ROWS_IN_PLAN + 1).toArrow()
+    if head.num_rows > _MAX_ROWS_IN_PLAN:
+        return materialize(summary)
+    return summary.sparkSession.createDataFrame(head)
+
+
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """The result of ``compute`` as a scratch table, with the tables that led to it removed."""
     folder = scratch_folder(spark)

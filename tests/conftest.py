@@ -69,13 +69,20 @@ def folder(spark, tmp_path) -> Location:
 
 
 @pytest.fixture(scope="session")
-def tiny(spark) -> Sample:
-    return Sample(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_folders() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def supplied(spark) -> Sample:
-    return Sample(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny(spark, sample_folders) -> Sample:
+    return Sample(spark, sample_folders / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def supplied(spark, sample_folders) -> Sample:
+    return Sample(spark, sample_folders / "sf0.01")
 
 
 @pytest.fixture(scope="session")
