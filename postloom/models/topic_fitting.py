@@ -1,19 +1,18 @@
-"""Fit any number of topic models, for any number of categories, in the same few passes.
+"""Fit any number of topic models, for any number of categories, in the same Spark jobs.
 
-Spark deals each category's documents at random into *shards*, and each shard into twenty
-mini-batches of 5%. In one *pass*, a task streams through its shard and takes an online
-variational Bayes step per mini-batch; Spark then averages the shards' weights (iterative parameter
-mixing, McDonald et al., 2010). So 100 iterations are five passes, and each reads every document.
+The method is online variational Bayes (Hoffman, Blei and Bach, 2010). The documents are encoded
+once and stored in twenty random *mini-batches* of 5%. In each *step*, all tasks work out their
+share of one mini-batch's statistics from the same weights. Those are added up, as whole numbers,
+and the weights move once. So the model is the same for any number of tasks and any file layout.
 
-MLlib's estimator takes the same kind of step, but it scans the corpus once per iteration and
-model, its result depends on the file layout, and it cannot go on from a saved model.
+MLlib's estimator takes the same kind of step, but it scans the corpus once per step and model, its
+result depends on the file layout, and it cannot go on from a saved model.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, groupby
-from operator import itemgetter
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.concurrency import run_together
-from postloom.functions.constants import lookup
 from postloom.functions.randomness import random_below
 from postloom.models import variational
 from postloom.models.topics import TopicModel
-from postloom.operators.vocabulary import MAX_VOCABULARY_SIZE, ranked_vocabulary
-from postloom.sources.scratch import cached
+from postloom.operators.vocabulary import MAX_VOCABULARY_SIZE, rank_terms, term_usage
+from postloom.sources.scratch import materialize, scratch_folder, scratch_scope
 
 ITERATIONS = 100
 SEED = 2
@@ -37,16 +34,23 @@ MAX_TOPICS = 128
 # Models are fitted in groups of at most this many weights (128 MB), which bounds the broadcast.
 MAX_WEIGHTS_PER_GROUP = MAX_TOPICS * MAX_VOCABULARY_SIZE
 
-_STEPS_PER_PASS = 20
+_N_MINI_BATCHES = 20
 
 # Step t has the weight (offset + t) ** -decay. With only 100 steps, a small offset explains the
 # documents better than MLlib's default of 1024.
 _LEARNING_OFFSET = 4
 _LEARNING_DECAY = 0.51
 
-_SINGLE_SHARD_DOCUMENTS = 2_000
-_SHARDS_PER_MERGE = 32
-_PARTS = "model int, topic int, shard int, weights binary"
+# While the topics are still noise, a document that settles on one of them only locks that noise
+# in. So a fresh fit starts with a prior that keeps documents mixed, and tightens it this long.
+_WARM_UP_STEPS = 20
+
+# Work is counted in pairs of a token and a topic. A task is worth starting for the first amount,
+# and takes some seconds for the second.
+_LEAST_WORK_PER_TASK = 50_000
+_MOST_WORK_PER_TASK = 8_000_000
+
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @dataclass(frozen=True)
@@ -63,21 +67,20 @@ class TopicSpec:
 
 
 class TopicCorpus:
-    """The stored ``(id, category, terms)`` of some categories, with their vocabularies."""
+    """The stored ``(id, category, terms)`` of some categories.
+
+    Per named category, two counts and at most ``max_terms`` terms are collected.
+    """
 
-    def __init__(self, documents: DataFrame, categories: Sequence[str]):
+    def __init__(
+        self, documents: DataFrame, categories: Sequence[str], max_terms: int = MAX_VOCABULARY_SIZE
+    ):
         self._documents = documents.where(F.col("category").isin(*categories))
-        # Per named category, this collects one count and at most MAX_VOCABULARY_SIZE terms.
-        sizes, terms = run_together(
-            lambda: self._documents.groupBy("category").count().collect(),
-            lambda: ranked_vocabulary(self._documents).toArrow(),
-        )
-        self.n_documents: dict[str, int] = dict(sizes)
-        self.vocabularies: dict[str, pa.Array] = {}
-        for category in categories:
-            own = terms.filter(pc.field("category") == category).sort_by("term_index")
-            if own.num_rows:
-                self.vocabularies[category] = own["term"].combine_chunks()
+        self._max_terms = max_terms
+        totals = F.count("*"), F.coalesce(F.sum(F.array_size("terms")), F.lit(0))
+        sizes = self._documents.groupBy("category").agg(*totals).collect()
+        self.n_documents: dict[str, int] = {category: n for category, n, _ in sizes}
+        self._n_tokens: dict[str, int] = {category: n for category, _, n in sizes if n}
 
     def fit(self, specs: Sequence[TopicSpec], iterations: int = ITERATIONS) -> list[TopicModel]:
         """The models in order, leaving out those whose category has no terms.
@@ -90,9 +93,9 @@ class TopicCorpus:
         self, specs: Sequence[TopicSpec], iterations: int = ITERATIONS
     ) -> Iterator[list[TopicModel]]:
         """Like ``fit``, handing over each group of models as soon as it is finished."""
-        starts = (self._random_start(spec) for spec in specs if spec.category in self.vocabularies)
+        starts = (self._random_start(spec) for spec in specs if spec.category in self._n_tokens)
         for group in _bounded_groups(starts):
-            yield self._train(group, [1 / model.k for model in group], iterations)
+            yield self._train(group, [1 / model.k for model in group], iterations, _WARM_UP_STEPS)
 
     def update(
         self, models: Sequence[TopicModel], iterations: int = ITERATIONS
@@ -100,9 +103,12 @@ class TopicCorpus:
         """Go on training ``models`` with these documents, which they have not seen yet.
 
         The old weights serve as the prior (Broderick et al., 2013), so every topic keeps its
-        number and all that it has learned. New terms join the vocabulary while there is room.
+        number and what it has learned. Old and new terms are ranked together by their uses so far,
+        and the least used of either kind leave a vocabulary that is full.
         """
-        starts = (self._extended(model) for model in models if model.category in self.vocabularies)
+        affected = [model for model in models if model.category in self._n_tokens]
+        blanks = self._blank_models(affected)
+        starts = (_carried_over(model, blanks[model.category]) for model in affected)
         updated = {
             model.category: model
             for group in _bounded_groups(starts)
@@ -110,63 +116,63 @@ class TopicCorpus:
         }
         return [updated.get(model.category, model) for model in models]
 
+    @cached_property
+    def _own_blank_models(self) -> dict[str, TopicModel]:
+        return self._blank_models([])
+
+    @scratch_scope()
+    def _blank_models(self, earlier: Sequence[TopicModel]) -> dict[str, TopicModel]:
+        """Per category with terms, a model that has its vocabulary but no topics yet."""
+        spark = self._documents.sparkSession
+        usage = term_usage(self._documents, "category").drop("n_docs")
+        if earlier:
+            before = spark.createDataFrame(pa.concat_tables(model.usage() for model in earlier))
+            both = usage.unionByName(before).groupBy("category", "term")
+            usage = both.agg(F.sum("n_uses").alias("n_uses"))
+        usage = materialize(usage)
+        kept = rank_terms(usage, self._max_terms).toArrow().sort_by("term_index")
+        blanks = {}
+        for category, n_terms in usage.groupBy("category").count().collect():
+            own = kept.filter(pc.field("category") == category)
+            blanks[category] = TopicModel(
+                category,
+                own["term"].combine_chunks(),
+                np.zeros((0, len(own)), np.float32),
+                self.n_documents[category],
+                own["n_uses"].to_numpy(),
+                n_terms - len(own),
+            )
+        return blanks
+
     def _random_start(self, spec: TopicSpec) -> TopicModel:
-        vocabulary = self.vocabularies[spec.category]
-        weights = np.random.default_rng(spec.seed).gamma(100, 0.01, (spec.k, len(vocabulary)))
-        n_documents = self.n_documents[spec.category]
-        return TopicModel(spec.category, vocabulary, weights.astype(np.float32), n_documents)
-
-    def _extended(self, model: TopicModel) -> TopicModel:
-        seen_now = self.vocabularies[model.category]
-        unknown = seen_now.filter(pc.invert(pc.is_in(seen_now, value_set=model.vocabulary)))
-        added = unknown[: MAX_VOCABULARY_SIZE - len(model.vocabulary)]
-        return TopicModel(
-            model.category,
-            pa.concat_arrays([model.vocabulary, added]),
-            np.pad(model.weights, ((0, 0), (0, len(added))), constant_values=1 / model.k),
-            model.n_documents + self.n_documents[model.category],
-        )
-
-    def _train(self, models: list[TopicModel], priors: list, iterations: int) -> list[TopicModel]:
-        context = self._documents.sparkSession.sparkContext
-        one_each = {model.category: model for model in models}
-        n_shards = {category: _n_shards(self.n_documents[category]) for category in one_each}
-        corpora = context.broadcast(
-            {name: (m.term_positions(), self.n_documents[name]) for name, m in one_each.items()}
-        )
-        with cached(self._shards(n_shards)) as shards:
-            for done in range(0, iterations, _STEPS_PER_PASS):
-                steps = range(done + 1, min(done + _STEPS_PER_PASS, iterations) + 1)
-                rates = [(_LEARNING_OFFSET + step) ** -_LEARNING_DECAY for step in steps]
-                starts = context.broadcast(
-                    [(m.category, m.weights, prior) for m, prior in zip(models, priors)]
-                )
-                parts = shards.mapInArrow(_shard_task(corpora, starts, rates), _PARTS)
-                models = _merge_shards(parts, models, n_shards)
-                starts.destroy()
-        corpora.destroy()
-        return models
-
-    def _shards(self, n_shards: dict[str, int]) -> DataFrame:
-        """The documents with one shard per partition, in the order of its mini-batches."""
-        first_partitions = accumulate(n_shards.values(), initial=0)
-        spans = dict(zip(n_shards, zip(first_partitions, n_shards.values())))
-        span = lookup(spans, "array<int>")(F.col("category"))
-        return (
-            self._documents.where(F.col("category").isin(*n_shards))
-            .withColumn("shard", random_below(span[1], "shard", "id").cast("int"))
-            .withColumn("step", random_below(_STEPS_PER_PASS, "step", "id").cast("int"))
-            .withColumn("partition", span[0] + F.col("shard"))
-            .withColumn("mini_batch", F.col("partition") * _STEPS_PER_PASS + F.col("step"))
-            .repartitionById(sum(n_shards.values()), "partition")
-            .sortWithinPartitions("mini_batch", "id")
-            .select("category", "shard", "mini_batch", "terms")
-        )
-
-
-def _n_shards(n_documents: int) -> int:
-    """Shards grow in number and in size alike: 23 for a million documents, 22,361 for 10^12."""
-    return math.ceil(math.sqrt(n_documents / _SINGLE_SHARD_DOCUMENTS))
+        blank = self._own_blank_models[spec.category]
+        weights = np.random.default_rng(spec.seed).gamma(100, 0.01, (spec.k, len(blank.vocabulary)))
+        return replace(blank, weights=weights.astype(np.float32))
+
+    @scratch_scope()
+    def _train(
+        self, models: list[TopicModel], priors: list, iterations: int, warm_up: int = 0
+    ) -> list[TopicModel]:
+        work = sum(model.k * self._n_tokens[model.category] for model in models) / _N_MINI_BATCHES
+        cores = self._documents.sparkSession.sparkContext.defaultParallelism
+        mini_batches = _store_mini_batches(self._documents, models, _tasks_per_step(work, cores))
+        learners = [
+            variational.OnlineLearner(model.weights, prior, self.n_documents[model.category])
+            for model, prior in zip(models, priors)
+        ]
+        for step in range(iterations):
+            current = [(model.category, own.weights) for model, own in zip(models, learners)]
+            focus = step / warm_up if step < warm_up else 1.0
+            statistics = _sum_statistics(mini_batches[step % _N_MINI_BATCHES], current, focus, work)
+            for learner, totals in zip(learners, statistics):
+                learner.step(totals, (_LEARNING_OFFSET + step + 1) ** -_LEARNING_DECAY)
+        return [replace(model, weights=own.weights) for model, own in zip(models, learners)]
+
+
+def _tasks_per_step(work: float, cores: int) -> int:
+    """Enough to use the cores, and beyond that in proportion to the documents."""
+    worthwhile = min(cores, math.ceil(work / _LEAST_WORK_PER_TASK))
+    return max(worthwhile, math.ceil(work / _MOST_WORK_PER_TASK))
 
 
 def _bounded_groups(models: Iterator[TopicModel]) -> Iterator[list[TopicModel]]:
@@ -180,75 +186,80 @@ def _bounded_groups(models: Iterator[TopicModel]) -> Iterator[list[TopicModel]]:
         yield group
 
 
-def _shard_task(corpora: Broadcast, starts: Broadcast, rates: list[float]) -> Callable:
-    """The task of one pass. It holds the models and one Arrow batch, however large its shard is.
+def _carried_over(old: TopicModel, blank: TopicModel) -> TopicModel:
+    """``old`` over the vocabulary of ``blank``. A new term starts with the prior alone."""
+    positions = pc.index_in(blank.vocabulary, old.vocabulary).fill_null(-1).to_numpy()
+    weights = np.where(positions >= 0, old.weights.take(positions, axis=1), np.float32(1 / old.k))
+    return replace(blank, weights=weights, n_documents=old.n_documents + blank.n_documents)
 
-    It gives each topic's weights, scaled by the shard's share of the category's documents.
-    """
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int, pa.Array]]:
+def _store_mini_batches(
+    documents: DataFrame, models: list[TopicModel], n_tasks: int
+) -> list[DataFrame]:
+    """Each mini-batch as ``(category, tokens)``, in a folder of its own with a file per task."""
+    spark = documents.sparkSession
+    one_each = {model.category: model for model in models}
+    shared = spark.sparkContext.broadcast({c: m.term_positions() for c, m in one_each.items()})
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = np.unique(batch["mini_batch"], return_index=True, return_counts=True)
-            for mini_batch, first, size in zip(*runs):
-                shard = batch["category"][first].as_py(), batch["shard"][first].as_py()
-                yield shard, mini_batch % _STEPS_PER_PASS, batch["terms"].slice(first, size)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (category, shard), shard_pieces in groupby(pieces(batches), key=itemgetter(0)):
-            vocabulary, n_documents = corpora.value[category]
-            learners = {
-                number: variational.OnlineLearner(weights, prior, n_documents)
-                for number, (model_category, weights, prior) in enumerate(starts.value)
-                if model_category == category
-            }
-            n_read = 0
-            for step, mini_batch in groupby(shard_pieces, key=itemgetter(1)):
-                for _, _, terms in mini_batch:
-                    n_read += len(terms)
-                    tokens, lengths = variational.encode(terms, vocabulary)
-                    for learner in learners.values():
-                        learner.observe(tokens, lengths)
-                for learner in learners.values():
-                    learner.step(rates[step] if step < len(rates) else 0.0)
-            for number, learner in learners.items():
-                part = learner.weights * np.float32(n_read / n_documents)
-                yield pa.record_batch(
-                    {
-                        "model": np.full(len(part), number, np.int32),
-                        "topic": np.arange(len(part), dtype=np.int32),
-                        "shard": np.full(len(part), shard, np.int32),
-                        "weights": [topic.tobytes() for topic in part],
-                    }
-                )
-
-    return train
-
-
-def _merge_shards(
-    parts: DataFrame, models: list[TopicModel], n_shards: dict[str, int]
-) -> list[TopicModel]:
-    """Add up the shards' parts in a tree, until so few are left that they can be collected.
-
-    Parts are always added in the order of their shards, so a rerun gives the very same floats.
+            for category, vocabulary in shared.value.items():
+                own = batch.filter(pc.equal(batch["category"], category))
+                tokens, lengths = variational.encode(own["terms"], vocabulary)
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), tokens)
+                yield own.drop_columns("terms").append_column("tokens", lists)
+
+    folder = scratch_folder(spark) / "mini_batches"
+    step = random_below(_N_MINI_BATCHES, "step", "id").cast("int")
+    file = (step * n_tasks + random_below(n_tasks, "task", "id")).cast("int")
+    (
+        documents.where(F.col("category").isin(*one_each))
+        .select(step.alias("step"), file.alias("file"), "category", "terms")
+        .mapInArrow(encode, "step int, file int, category string, tokens array<int>")
+        .repartitionById(_N_MINI_BATCHES * n_tasks, "file")
+        .drop("file")
+        .write.partitionBy("step")
+        .parquet(folder.path)
+    )
+    shared.destroy()
+
+    # Small files are heavy work here. A reader of its own keeps Spark from packing them together.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.openCostInBytes", spark.conf.get(_SPLIT_BYTES))
+    reader.conf.set(_SPLIT_BYTES, spark.conf.get(_SPLIT_BYTES))
+    stored = reader.read.schema("category string, tokens array<int>, step int").parquet(folder.path)
+    return [stored.where(F.col("step") == number) for number in range(_N_MINI_BATCHES)]
+
+
+def _sum_statistics(
+    mini_batch: DataFrame, models: list[tuple[str, np.ndarray]], focus: float, work: float
+) -> list[np.ndarray]:
+    """Per ``(category, weights)``, the mini-batch's statistics as ``variational.observe`` has them.
+
+    Tasks give the entries that they touched, at most one per unit of ``work``. Unless that is
+    little, Spark adds them up first, so that no more than the models' size is collected.
     """
-
-    def add_up(group: pa.Table) -> pa.Table:
-        topics = group.sort_by("shard")["weights"].to_pylist()
-        total = sum(np.frombuffer(topic, np.float32) for topic in topics)
-        key = group.slice(0, 1).select(["model", "topic", "parent"])
-        return key.rename_columns({"parent": "shard"}).append_column("weights", [[total.tobytes()]])
-
-    def collectable(n_parts: np.ndarray) -> bool:
-        n_weights = n_parts @ [model.weights.size for model in models]
-        return n_parts.max() <= _SHARDS_PER_MERGE and n_weights <= MAX_WEIGHTS_PER_GROUP
-
-    n_parts = np.array([n_shards[model.category] for model in models])
-    while n_parts.max() > 1 and not collectable(n_parts):
-        parent = F.expr(f"CAST(shard DIV {_SHARDS_PER_MERGE} AS int)")
-        groups = parts.withColumn("parent", parent).groupBy("model", "topic", "parent")
-        parts, n_parts = groups.applyInArrow(add_up, _PARTS), np.ceil(n_parts / _SHARDS_PER_MERGE)
-
-    totals = [np.zeros_like(model.weights) for model in models]
-    for part in parts.toArrow().sort_by("shard").to_pylist():
-        totals[part["model"]][part["topic"]] += np.frombuffer(part["weights"], np.float32)
-    return [replace(model, weights=total) for model, total in zip(models, totals)]
+    ends = np.cumsum([weights.size + 1 for _, weights in models])
+    shared = mini_batch.sparkSession.sparkContext.broadcast(models)
+    task = _statistics_task(shared, ends, focus)
+    entries = mini_batch.mapInArrow(task, "entry long, amount long")
+    if work > _MOST_WORK_PER_TASK:
+        entries = entries.groupBy("entry").agg(F.sum("amount").alias("amount"))
+    collected, totals = entries.toArrow(), np.zeros(ends[-1], np.int64)
+    shared.destroy()
+    np.add.at(totals, collected["entry"].to_numpy(), collected["amount"].to_numpy())
+    return np.split(totals, ends[:-1])
+
+
+def _statistics_task(models: Broadcast, ends: np.ndarray, focus: float) -> Callable:
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(ends[-1], np.int64)
+        for batch in batches:
+            for (category, weights), own in zip(models.value, np.split(totals, ends[:-1])):
+                lists = batch["tokens"].filter(pc.equal(batch["category"], category))
+                tokens, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+                variational.observe(weights, tokens, lengths, focus, own)
+        touched = np.flatnonzero(totals)
+        yield pa.record_batch({"entry": touched, "amount": totals[touched]})
+
+    return observe

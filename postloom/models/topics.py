@@ -19,7 +19,7 @@ from postloom.sources.files import Location
 
 N_TOP_TERMS = 10
 
-_SAVED_TERMS = "category string, term_index int, term string, weights array<float>"
+_SAVED_TERMS = "category string, term_index int, term string, n_uses bigint, weights array<float>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,12 +27,16 @@ class TopicModel:
     """A latent Dirichlet allocation. ``weights`` holds pseudo-counts, topics by vocabulary terms.
 
     Its size depends on the number of topics and the capped vocabulary, not on the documents.
+    ``n_uses`` counts each term in those documents, and ``n_terms_left_out`` the terms that the last
+    training found no room for.
     """
 
     category: str
     vocabulary: pa.Array
     weights: np.ndarray
     n_documents: int
+    n_uses: np.ndarray
+    n_terms_left_out: int = 0
 
     @property
     def k(self) -> int:
@@ -43,6 +47,11 @@ class TopicModel:
         """Each term's position in the vocabulary."""
         return dict(zip(self.vocabulary.to_numpy(zero_copy_only=False), count()))
 
+    def usage(self) -> pa.Table:
+        """``(category, term, n_uses)`` in the order of the vocabulary."""
+        categories = pa.repeat(self.category, len(self.vocabulary))
+        return pa.table({"category": categories, "term": self.vocabulary, "n_uses": self.n_uses})
+
     def top_terms(self, n: int = N_TOP_TERMS) -> list[dict[str, float]]:
         """Per topic, its ``n`` heaviest terms with their probabilities, heaviest first."""
         lists = []
@@ -101,7 +110,8 @@ class TopicModels:
 
         def write(target: Location) -> None:
             sizes = {name: model.n_documents for name, model in self.by_category.items()}
-            (target / "models.json").write_json({"n_documents": sizes})
+            left_out = {name: model.n_terms_left_out for name, model in self.by_category.items()}
+            (target / "models.json").write_json({"n_documents": sizes, "left_out": left_out})
             if self.by_category:
                 terms = pa.concat_tables(map(_as_rows, self.by_category.values()))
                 self.spark.createDataFrame(terms).write.parquet((target / "terms").path)
@@ -110,11 +120,13 @@ class TopicModels:
 
     @classmethod
     def load(cls, folder: Location) -> "TopicModels":
-        sizes = (folder / "models.json").read_json()["n_documents"]
+        saved = (folder / "models.json").read_json()
+        sizes, left_out = saved["n_documents"], saved.get("left_out", {})
         if not sizes:
             return cls(folder.spark, [])
         terms = folder.spark.read.schema(_SAVED_TERMS).parquet((folder / "terms").path).toArrow()
-        return cls(folder.spark, (_from_rows(terms, name, n) for name, n in sizes.items()))
+        models = (_from_rows(terms, name, n, left_out.get(name, 0)) for name, n in sizes.items())
+        return cls(folder.spark, models)
 
     @cached_property
     def _infer(self) -> Callable[..., Column]:
@@ -142,18 +154,16 @@ class TopicModels:
 
 
 def _as_rows(model: TopicModel) -> pa.Table:
-    size = len(model.vocabulary)
-    return pa.table(
-        {
-            "category": pa.repeat(model.category, size),
-            "term_index": np.arange(size, dtype=np.int32),
-            "term": model.vocabulary,
-            "weights": variational.as_lists(model.weights.T),
-        }
-    )
-
-
-def _from_rows(terms: pa.Table, category: str, n_documents: int) -> TopicModel:
+    positions = pa.array(np.arange(len(model.vocabulary), dtype=np.int32))
+    rows = model.usage().append_column("term_index", positions)
+    return rows.append_column("weights", variational.as_lists(model.weights.T))
+
+
+def _from_rows(terms: pa.Table, category: str, n_documents: int, n_left_out: int) -> TopicModel:
     rows = terms.filter(pc.field("category") == category).sort_by("term_index")
     weights = rows["weights"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    return TopicModel(category, rows["term"].combine_chunks(), weights.T.copy(), n_documents)
+    # For a model that was saved without the counts, the weights less their prior estimate them.
+    estimated = pa.array(np.rint(weights.sum(axis=1) - 1).astype(np.int64))
+    n_uses = pc.coalesce(rows["n_uses"], estimated).to_numpy()
+    vocabulary = rows["term"].combine_chunks()
+    return TopicModel(category, vocabulary, weights.T.copy(), n_documents, n_uses, n_left_out)

@@ -15,10 +15,15 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TRAINING_SWEEPS = 20
-_SCORING_SWEEPS = 100
 _SWEEPS_PER_CHECK = 5
+
+# A document has settled once a sweep moves its topic counts by no more than this on average, or,
+# if it is very long, by no more than single precision can resolve.
 _SETTLED = 1e-3
+_RESOLUTION = 1e-6
+
+# Statistics are whole multiples of this part of a token, so the order of adding plays no role.
+_UNIT = 2.0**-24
 
 
 def encode(terms: pa.Array, vocabulary: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,40 +47,44 @@ def topic_shares(weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -
     """Documents by topics. Rows sum to 1, or are all zero for documents without tokens."""
     shares = np.zeros((len(lengths), len(weights)), np.float32)
     if len(tokens):
-        mixtures = _mixtures(_affinities(weights, tokens), lengths[lengths > 0], _SCORING_SWEEPS)
+        mixtures = _mixtures(_affinities(weights, tokens), lengths[lengths > 0])
         shares[lengths > 0] = (mixtures / mixtures.sum(axis=0)).T
     return shares
 
 
+def observe(
+    weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, focus: float, totals: np.ndarray
+) -> None:
+    """Add the statistics of some documents to ``totals``.
+
+    They are, per weight, how much of the term the topic explains, and then the documents' number.
+    As ``focus`` goes from 0 to 1, the documents' prior goes from 1 to its proper value.
+    """
+    totals[-1] += len(lengths)
+    if len(tokens):
+        affinities, lengths = _affinities(weights, tokens), lengths[lengths > 0]
+        parts = _responsibilities(affinities, _mixtures(affinities, lengths, focus), lengths)
+        amounts = np.rint(parts / _UNIT).astype(np.int64)
+        for topic_totals, topic_amounts in zip(totals[:-1].reshape(weights.shape), amounts):
+            np.add.at(topic_totals, tokens, topic_amounts)
+
+
 class OnlineLearner:
-    """A model's weights while one task moves them, mini-batch by mini-batch."""
+    """A model's weights while they are moved, mini-batch by mini-batch."""
 
     def __init__(self, weights: np.ndarray, prior: float | np.ndarray, corpus_size: int):
         self.weights = weights.copy()
         self._prior = prior
         self._corpus_size = corpus_size
-        self._counts = np.zeros(weights.shape)
-        self._n_observed = 0
-
-    def observe(self, tokens: np.ndarray, lengths: np.ndarray) -> None:
-        """Count, for a part of the mini-batch, how much of each term each topic explains."""
-        self._n_observed += len(lengths)
-        if len(tokens):
-            lengths = lengths[lengths > 0]
-            affinities = _affinities(self.weights, tokens)
-            mixtures = _mixtures(affinities, lengths, _TRAINING_SWEEPS)
-            parts = _responsibilities(affinities, mixtures, lengths).astype(np.float64)
-            for topic_counts, topic_parts in zip(self._counts, parts):
-                np.add.at(topic_counts, tokens, topic_parts)
-
-    def step(self, rate: float) -> None:
-        """Move towards the weights of a corpus that is all like the mini-batch, and end it."""
-        self._counts *= rate * self._corpus_size / self._n_observed
-        self.weights *= 1 - rate
-        self.weights += rate * self._prior
-        self.weights += self._counts.astype(np.float32)
-        self._counts.fill(0)
-        self._n_observed = 0
+
+    def step(self, statistics: np.ndarray, rate: float) -> None:
+        """Move towards the weights of a corpus that is all like the observed documents, if any."""
+        if n_observed := statistics[-1]:
+            counts = statistics[:-1].astype(np.float32).reshape(self.weights.shape)
+            counts *= _UNIT * rate * self._corpus_size / n_observed
+            self.weights *= 1 - rate
+            self.weights += rate * self._prior
+            self.weights += counts
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -101,21 +110,20 @@ def _responsibilities(
     return parts
 
 
-def _mixtures(affinities: np.ndarray, lengths: np.ndarray, max_sweeps: int) -> np.ndarray:
+def _mixtures(affinities: np.ndarray, lengths: np.ndarray, focus: float = 1.0) -> np.ndarray:
     """Topics by documents. A document stops once it settles, whatever else is in the batch."""
     n_topics = len(affinities)
-    prior = np.float32(1 / n_topics)
-    result = np.tile((prior * (lengths + 1)).astype(np.float32), (n_topics, 1))
+    prior = np.float32(n_topics**-focus)
+    result = np.tile((prior + lengths / n_topics).astype(np.float32), (n_topics, 1))
     moving, mixtures = np.arange(len(lengths)), result
-    for _ in range(max_sweeps // _SWEEPS_PER_CHECK):
+    while len(moving):
         starts = np.cumsum(lengths) - lengths
         for _ in range(_SWEEPS_PER_CHECK):
             previous, parts = mixtures, _responsibilities(affinities, mixtures, lengths)
             mixtures = prior + np.add.reduceat(parts, starts, axis=1)
         result[:, moving] = mixtures
-        unsettled = np.abs(mixtures - previous).mean(axis=0) > _SETTLED
-        if not unsettled.any():
-            break
+        moved = np.abs(mixtures - previous).mean(axis=0)
+        unsettled = moved > np.maximum(_SETTLED, _RESOLUTION * lengths)
         affinities = affinities.compress(np.repeat(unsettled, lengths), axis=1)
         mixtures = mixtures.compress(unsettled, axis=1)
         moving, lengths = moving[unsettled], lengths[unsettled]

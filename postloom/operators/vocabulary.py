@@ -31,11 +31,15 @@ def term_usage(documents: DataFrame, *by: str) -> DataFrame:
 
 def ranked_vocabulary(documents: DataFrame, max_size: int = MAX_VOCABULARY_SIZE) -> DataFrame:
     """The ``max_size`` most used terms per category, numbered in ``term_index``, ties by term."""
-    usage = materialize(term_usage(documents, "category"))
-    numbered = number_first(usage, ["category"], [F.desc("n_uses"), "term"], max_size, "term_index")
+    numbered = rank_terms(materialize(term_usage(documents, "category")), max_size)
     return numbered.selectExpr("category", "term", "CAST(term_index AS int)", "n_uses", "n_docs")
 
 
+def rank_terms(usage: DataFrame, max_size: int) -> DataFrame:
+    """The same for a stored table of ``(category, term, n_uses)``."""
+    return number_first(usage, ["category"], [F.desc("n_uses"), "term"], max_size, "term_index")
+
+
 def leading_terms(documents: DataFrame, n: int) -> DataFrame:
     """``(category, top_terms)``: each vocabulary's first ``n`` terms, without ranking it all."""
     uses = documents.select("category", F.explode("terms").alias("term"))

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,7 +100,9 @@ def update_models(
 ) -> DataFrame:
     """Train ``models`` further on posts that they have not seen, and save the result as ``folder``.
 
-    Returns one row per topic that shows how far it moved. A rerun does not train again.
+    Returns one row per topic that shows how far it moved, and how its category's vocabulary
+    changed: ``n_new_terms`` entered, ``n_dropped_terms`` old ones gave way to them, and
+    ``n_rejected_terms`` new ones were too rare to enter. A rerun does not train again.
     """
     if not folder.exists():
         categories = list(models.by_category)
@@ -109,17 +112,22 @@ def update_models(
     rows = []
     for category, new in TopicModels.load(folder).by_category.items():
         old = models.by_category[category]
+        n_kept = pc.is_in(old.vocabulary, new.vocabulary).true_count
+        n_dropped = len(old.vocabulary) - n_kept
         growth = (
             old.n_documents,
             new.n_documents - old.n_documents,
-            len(new.vocabulary) - len(old.vocabulary),
+            len(new.vocabulary) - n_kept,
+            n_dropped,
+            new.n_terms_left_out - n_dropped if new.n_documents > old.n_documents else 0,
         )
         for topic, (before, after) in enumerate(zip(old.top_terms(), new.top_terms())):
             n_shared = len(before.keys() & after.keys())
             rows.append((category, topic, *growth, list(before), list(after), n_shared))
     schema = (
         "category string, topic int, n_old_posts bigint, n_new_posts bigint, n_new_terms int, "
-        "terms_before array<string>, terms_after array<string>, n_shared int"
+        "n_dropped_terms int, n_rejected_terms bigint, terms_before array<string>, "
+        "terms_after array<string>, n_shared int"
     )
     return constant_rows(folder.spark, rows, schema)
 

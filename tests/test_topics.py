@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from datetime import timezone
+from functools import partial
 from itertools import permutations
 from statistics import mean
 
@@ -54,7 +55,7 @@ def test_exp_digamma():
     assert variational.exp_digamma(x) == pytest.approx(np.exp(digamma), rel=1e-3, abs=0)
 
 
-def test_planted_themes_are_recovered_from_several_shards(model):
+def test_planted_themes_are_recovered(model):
     assert sorted(themes_of(model)) == ["a", "b", "c"]
     assert model.weights.sum() == pytest.approx(6 * 9_000, rel=0.01)
 
@@ -68,31 +69,41 @@ def test_a_fit_depends_on_neither_layout_nor_company(spark, documents, model):
     assert not np.array_equal(other_seed.weights, model.weights)
 
 
-def test_losing_the_cached_shards_between_passes_changes_nothing(
-    spark, documents, model, monkeypatch
-):
-    merge_shards = topic_fitting._merge_shards
+def test_any_number_of_tasks_gives_the_very_same_model(documents, monkeypatch):
+    corpus, sum_statistics = TopicCorpus(documents, ["x"]), topic_fitting._sum_statistics
+    fitted, tasks_used = [], set()
 
-    def after_losing_all_blocks(*arguments):
-        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
-            blocks.unpersist(True)
-        return merge_shards(*arguments)
+    def noting(mini_batch, *arguments):
+        tasks_used.add(mini_batch.rdd.getNumPartitions())
+        return sum_statistics(mini_batch, *arguments)
 
-    monkeypatch.setattr(topic_fitting, "_merge_shards", after_losing_all_blocks)
-    (again,) = TopicCorpus(documents, ["x"]).fit([TopicSpec("x", 3)])
-    assert np.array_equal(again.weights, model.weights)
+    monkeypatch.setattr(topic_fitting, "_sum_statistics", noting)
+    step_work = 3 * 6 * 9_000 / 20
+    for n_tasks in (1, 3, 23):
+        monkeypatch.setattr(topic_fitting, "_MOST_WORK_PER_TASK", math.ceil(step_work / n_tasks))
+        fitted += corpus.fit([TopicSpec("x", 3)], iterations=6)
+    assert tasks_used == {1, 3, 23}
+    assert all(np.array_equal(again.weights, fitted[0].weights) for again in fitted)
 
 
-def test_merging_shards_in_a_tree_and_fitting_in_groups_change_nothing(
-    documents, model, monkeypatch
-):
-    monkeypatch.setattr(topic_fitting, "_SHARDS_PER_MERGE", 2)
+def test_fitting_in_groups_changes_nothing(documents, monkeypatch):
+    corpus, specs = TopicCorpus(documents, ["x"]), [TopicSpec("x", 3), TopicSpec("x", 2)]
+    together = corpus.fit(specs, iterations=5)
     monkeypatch.setattr(topic_fitting, "MAX_WEIGHTS_PER_GROUP", 100)
-    groups = list(
-        TopicCorpus(documents, ["x"]).fit_in_groups([TopicSpec("x", 3), TopicSpec("x", 2)])
-    )
-    assert [[fitted.k for fitted in group] for group in groups] == [[3], [2]]
-    assert groups[0][0].weights == pytest.approx(model.weights, rel=1e-3)
+    for (alone,), expected in zip(corpus.fit_in_groups(specs, iterations=5), together, strict=True):
+        assert np.array_equal(alone.weights, expected.weights)
+
+
+def test_every_document_is_swept_until_it_settles():
+    rng = np.random.default_rng(0)
+    lengths = np.array([*rng.integers(1, 300, 50), 200_000])
+    nearly_equal_topics = rng.gamma(100, 0.01, (4, 50)).astype(np.float32)
+    affinities = variational._affinities(nearly_equal_topics, rng.integers(0, 50, lengths.sum()))
+    mixtures = variational._mixtures(affinities, lengths)
+
+    parts = variational._responsibilities(affinities, mixtures, lengths)
+    once_more = 1 / 4 + np.add.reduceat(parts, np.cumsum(lengths) - lengths, axis=1)
+    assert (np.abs(once_more - mixtures).mean(axis=0) < np.maximum(1.1e-3, lengths * 2e-6)).all()
 
 
 def test_fits_and_inference_hold_up_against_mllib(spark, supplied):
@@ -103,7 +114,7 @@ def test_fits_and_inference_hold_up_against_mllib(spark, supplied):
         vectorizer.transform(train)
     )
     weights = lda.topicsMatrix().toArray().T.astype(np.float32)
-    theirs = TopicModel("Sci/Tech", pa.array(vectorizer.vocabulary), weights, 0)
+    theirs = TopicModel("Sci/Tech", pa.array(vectorizer.vocabulary), weights, 0, weights.sum(0))
     (ours,) = TopicCorpus(train, ["Sci/Tech"]).fit([TopicSpec("Sci/Tech", 4)])
 
     inferred = lda.transform(vectorizer.transform(TopicModels(spark, [theirs]).assign(held_out)))
@@ -146,6 +157,22 @@ def test_an_update_learns_new_terms_and_keeps_topic_numbers(model):
     assert updated.weights.sum() - model.weights.sum() == pytest.approx(6 * 1_500, rel=0.01)
 
 
+def test_an_update_of_a_full_vocabulary_swaps_rare_terms_for_frequent_ones(
+    spark, awkward, folder, monkeypatch
+):
+    old = frame([(n, "x", ["kept"] * 3 + ["fair"] * 2 + ["rare"]) for n in range(20)], DOCUMENTS)
+    monkeypatch.setattr(topic_modelling, "TopicCorpus", partial(TopicCorpus, max_terms=3))
+    models = TopicModels(spark, TopicCorpus(old, ["x"], 3).fit([TopicSpec("x", 1)], iterations=20))
+    titles = ["fresh fresh"] * 25 + ["stray", "rare"]
+    posts = [(n, None, title, None, None, None, "x") for n, title in enumerate(titles)]
+
+    arguments = frame(posts, schemas.POSTS), awkward.cleaner(), models, folder / "updated"
+    (row,) = records(topic_modelling.update_models(*arguments))
+    assert set(row["terms_after"]) == {"kept", "fresh", "fair"}
+    assert (row["n_new_terms"], row["n_dropped_terms"], row["n_rejected_terms"]) == (1, 1, 1)
+    assert list(TopicModels.load(folder / "updated").by_category["x"].n_uses) == [60, 50, 40]
+
+
 @pytest.mark.parametrize("size", range(1, 7))
 def test_the_best_assignment_equals_trying_all(size):
     for gains in np.random.default_rng(size).integers(0, 6, (40, size, size)):
