@@ -1,6 +1,8 @@
 """The classifier over readable terms instead of hash buckets, fitted to convergence.
 
-It is for looking inside the model: what a penalty costs, and what each term stands for.
+It is for looking inside the model: what a penalty costs, and what each term stands for. The terms
+are numbered, and joined to the documents and the coefficients, as tables. Only the numbers that
+MLlib's optimizer needs, one per class and term, are ever held in one place.
 """
 
 import math
@@ -10,14 +12,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postloom.concurrency import map_together, run_together
-from postloom.functions.constants import constant_rows
+from postloom.functions.constants import constant, constant_rows
 from postloom.models.classifier import (
     Penalty,
     class_sizes,
@@ -26,15 +27,14 @@ from postloom.models.classifier import (
     tasks_per_fit,
     training_examples,
 )
+from postloom.models.variational import as_lists
 from postloom.operators import features
-from postloom.operators.validation import collect_at_most
-from postloom.sources.scratch import materialize
+from postloom.operators.joins import look_up_skewed
+from postloom.operators.ranking import number_first
+from postloom.sources.scratch import materialize, scratch_folder
 
 INTERCEPT = "(intercept)"
 
-# Every task holds one coefficient per class and term. Beyond this, raise the minimum frequency.
-MAX_TERMS = 2**22
-
 _MAX_ITERATIONS = 1_000
 _TOLERANCE = 1e-8
 
@@ -47,61 +47,71 @@ class _Fit:
 
 
 class TermRegression:
-    """Stored, labelled ``(category, terms)`` with one TF-IDF feature per weighted term."""
+    """Stored, labelled ``(tag_id, category, terms)`` with one TF-IDF feature per weighted term."""
 
     def __init__(self, documents: DataFrame, min_doc_freq: int = features.MIN_DOC_FREQ):
-        def weighted_terms() -> pa.Table:
-            # A term that every document holds weighs 0, so no remaining feature is constant.
-            weights = features.term_idf(documents, min_doc_freq).where("idf > 0")
-            return collect_at_most(weights, MAX_TERMS, "weighted terms").sort_by("term")
-
         self._spark = documents.sparkSession
-        self.class_sizes, weights = run_together(lambda: class_sizes(documents), weighted_terms)
-        self.terms = weights["term"].to_pylist()
-        featured = documents.select("category", "terms")
-        if self.terms:
-            count = CountVectorizerModel.from_vocabulary(self.terms, "terms", "counts")
-            idf = Vectors.dense(weights["idf"].to_numpy())
-            weigh = ElementwiseProduct(inputCol="counts", outputCol="features", scalingVec=idf)
-            featured = weigh.transform(count.transform(featured)).drop("counts")
-        self._examples = training_examples(featured, self.class_sizes)
+        self.class_sizes, weights = run_together(
+            lambda: class_sizes(documents), lambda: features.term_idf(documents, min_doc_freq)
+        )
+        # A term that every document holds weighs 0, so no remaining feature is constant.
+        weighted = weights.where("idf > 0")
+        self.n_terms = weighted.count()
+        numbered = number_first(weighted, [], ["term"], self.n_terms, "index")
+        self._terms = materialize(numbered.withColumn("index", F.col("index").cast("int")))
+        counts = features.term_counts(documents, "tag_id")
+        self._entries = look_up_skewed(counts, self._terms, ["term"], "doc_freq").selectExpr(
+            "tag_id", "index", "tf * idf AS value"
+        )
+        self._examples = self._store_vectors(training_examples(documents, self.class_sizes))
 
     def losses(self, penalties: Sequence[Penalty]) -> DataFrame:
         """``(reg, l1_share, n_features, loss)``: the least mean log loss plus penalty."""
-        examples = materialize(self._examples).coalesce(tasks_per_fit(self.class_sizes))
+        examples = self._examples.coalesce(tasks_per_fit(self.class_sizes))
         at_once = fits_at_once(self._spark, self.class_sizes)
         fits = map_together(partial(self._fit, examples), penalties, at_once)
         return constant_rows(
             self._spark,
-            [(*penalty, len(self.terms), fit.loss) for penalty, fit in zip(penalties, fits)],
+            [(*penalty, self.n_terms, fit.loss) for penalty, fit in zip(penalties, fits)],
             "reg double, l1_share double, n_features int, loss double",
         )
 
     def coefficients(self, penalty: Penalty) -> DataFrame:
         """``(category, term, feature_sd, coefficient)``, per standard deviation of the feature."""
         examples = self._examples.coalesce(tasks_per_fit(self.class_sizes, alone=True))
-        fit, deviations = run_together(lambda: self._fit(examples, penalty), self._deviations)
-        n_classes = len(self.class_sizes)
-        terms = [INTERCEPT, *self.terms]
-        values = np.column_stack([fit.intercepts, fit.coefficients * deviations])
-        columns = {
-            "category": pa.array([name for name in self.class_sizes for _ in terms], pa.string()),
-            "term": pa.array(terms * n_classes, pa.string()),
-            "feature_sd": pa.array([None, *deviations] * n_classes, pa.float64()),
-            "coefficient": pa.array(values.ravel(), pa.float64()),
-        }
-        return self._spark.createDataFrame(pa.table(columns))
-
-    def _deviations(self) -> np.ndarray:
-        if not self.terms:
-            return np.zeros(0)
-        return self._examples.select(Summarizer.std(F.col("features"))).head()[0].toArray()
+        fit, n_documents = self._fit(examples, penalty), sum(self.class_sizes.values())
+        by_term = {"index": np.arange(self.n_terms), "by_class": as_lists(fit.coefficients.T)}
+        squares = F.expr(f"sum(value * value) - pow(sum(value), 2) / {n_documents}")
+        deviation = F.sqrt(squares / (n_documents - 1)).alias("feature_sd")
+        category = F.get(constant(list(self.class_sizes), "array<string>"), "label")
+        terms = (
+            self._terms.join(self._entries.groupBy("index").agg(deviation), "index")
+            .join(self._spark.createDataFrame(pa.table(by_term)), "index")
+            .select("term", "feature_sd", F.posexplode("by_class").alias("label", "raw"))
+            .select(category, "term", "feature_sd", F.expr("raw * feature_sd"))
+        )
+        intercepts = [(c, INTERCEPT, None, b) for c, b in zip(self.class_sizes, fit.intercepts)]
+        schema = "category string, term string, feature_sd double, coefficient double"
+        return constant_rows(self._spark, intercepts, schema).union(terms)
+
+    def _store_vectors(self, labels: DataFrame) -> DataFrame:
+        """``(label, features)``, stored in the layout of sparse ML vectors and read as such."""
+        in_order = F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries")
+        vector = f"""named_struct(
+            'type', 0Y, 'size', {self.n_terms},
+            'indices', coalesce(entries.index, array()), 'values', coalesce(entries.value, array())
+        ) AS features"""
+        path = (scratch_folder(self._spark) / "examples").path
+        vectors = labels.join(self._entries.groupBy("tag_id").agg(in_order), "tag_id", "left")
+        vectors.selectExpr("label", vector).write.parquet(path)
+        schema = StructType().add("label", "double").add("features", VectorUDT())
+        return self._spark.read.schema(schema).parquet(path)
 
     def _fit(self, examples: DataFrame, penalty: Penalty) -> _Fit:
         shares = [n / sum(self.class_sizes.values()) for n in self.class_sizes.values()]
         entropy = math.fsum(-share * math.log(share) for share in shares)
-        intercepts_only = _Fit(entropy, np.log(shares), np.zeros((len(shares), len(self.terms))))
-        if not self.terms or len(shares) < 2 or penalty.zeroes_everything:
+        intercepts_only = _Fit(entropy, np.log(shares), np.zeros((len(shares), self.n_terms)))
+        if not self.n_terms or len(shares) < 2 or penalty.zeroes_everything:
             return intercepts_only
         estimator = logistic_regression(penalty).setMaxIter(_MAX_ITERATIONS).setTol(_TOLERANCE)
         model = estimator.fit(examples)
