@@ -9,8 +9,6 @@ the window.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.operators.joins import look_up
-
 # Keeps the logarithm finite for terms that never meet.
 EPSILON = 1e-12
 
@@ -23,11 +21,12 @@ def term_pairs(documents: DataFrame, term_lists: DataFrame) -> DataFrame:
     pairs = pairs.withColumns(
         {"term": F.least("term_a", "term_b"), "partner": F.greatest("term_a", "term_b")}
     )
-    # A document yields only the pairs that some list asks for, not all pairs of its terms.
+    # A document yields only the pairs that some list asks for, not all pairs of its terms. There
+    # is one short list per topic, so they are broadcast and no document is ever shuffled.
     wanted = pairs.groupBy("category", "term").agg(F.collect_set("partner").alias("partners"))
     held = documents.select("category", "terms", F.explode(F.array_distinct("terms")).alias("term"))
     meetings = (
-        look_up(held, wanted, ["category", "term"])
+        held.join(F.broadcast(wanted), ["category", "term"])
         .withColumn("partner", F.explode(F.array_intersect("partners", "terms")))
         .groupBy("category", "term", "partner")
         .agg(F.count("*").alias("n_both"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions.arrays import sparse_indices, sparse_values, tally
 from postloom.operators.execution import evaluate_once
+from postloom.operators.joins import look_up_skewed
 from postloom.sources.scratch import materialize
 
 N_BUCKETS = 2**18
@@ -91,14 +92,15 @@ def bucket_idf(documents: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFr
 
 
 def weigh_terms(counts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add ``weight`` to ``term_counts``. The long tail of terms weighs 0 and is never joined."""
-    weighted = materialize(weights.where("idf > 0").select("term", "idf"))
-    return _weigh(counts, weighted, "term")
+    """Add ``weight`` to ``term_counts``. Frequent terms get theirs without a shuffle."""
+    weighted = materialize(weights.where(f"idf > 0 OR doc_freq >= {MIN_DOC_FREQ}"))
+    return _with_weight(look_up_skewed(counts, weighted, ["term"], "doc_freq", "left"), counts)
 
 
 def weigh_buckets(counts: DataFrame, weights: DataFrame) -> DataFrame:
     """Add ``weight`` to ``bucket_counts``. There are at most ``N_BUCKETS`` weights to broadcast."""
-    return _weigh(counts, F.broadcast(weights.where("idf > 0").select("bucket", "idf")), "bucket")
+    weighted = F.broadcast(weights.where("idf > 0").select("bucket", "idf"))
+    return _with_weight(counts.join(weighted, "bucket", "left"), counts)
 
 
 def threshold_coverage(documents: DataFrame, key: str, thresholds: Sequence[int]) -> DataFrame:
@@ -150,25 +152,30 @@ def unknown_term_rates(
 ) -> DataFrame:
     """Per category of ``(id, category, terms)``, the wording that a training corpus lacks."""
     known = materialize(frequencies.where("term IS NOT NULL").select("term", "doc_freq"))
-    per_post = (
-        posts.select("id", "category", F.explode_outer("terms").alias("term"))
+    posts = materialize(posts.select("id", "category", "terms"))
+    uses = posts.select("id", "category", F.explode("terms").alias("term"))
+    by_term = (
+        uses.groupBy("category", "term")
+        .agg(F.count("*").alias("n_uses"))
         .join(known, "term", "left")
-        .groupBy("id", "category")
-        .agg(
-            F.count("term").alias("n_uses"),
-            F.count("doc_freq").alias("n_seen"),
-            F.count_if(F.col("doc_freq") >= min_doc_freq).alias("n_weighted"),
+        .selectExpr(
+            "category",
+            "n_uses",
+            "if(doc_freq IS NULL, n_uses, 0) AS n_unseen",
+            f"if(doc_freq < {min_doc_freq:d}, n_uses, 0) AS n_rare",
         )
     )
+    # Every post counts as blind, and those with a weighted term are taken off again.
+    weighted = known.where(F.col("doc_freq") >= min_doc_freq)
+    seeing = look_up_skewed(uses, weighted, ["term"], "doc_freq").select("id", "category")
+    by_post = posts.selectExpr("category", "1 AS n_posts", "1 AS n_blind_posts").union(
+        seeing.distinct().selectExpr("category", "0", "-1")
+    )
+    counts = "n_posts", "n_uses", "n_unseen", "n_rare", "n_blind_posts"
     return (
-        per_post.groupBy("category")
-        .agg(
-            F.count("*").alias("n_posts"),
-            F.sum("n_uses").alias("n_uses"),
-            F.expr("sum(n_uses - n_seen) AS n_unseen"),
-            F.expr("sum(n_seen - n_weighted) AS n_rare"),
-            F.expr("count_if(n_weighted = 0) AS n_blind_posts"),
-        )
+        by_post.unionByName(by_term, allowMissingColumns=True)
+        .groupBy("category")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
         .withColumn("unknown_share", F.expr("try_divide(n_unseen + n_rare, n_uses)"))
     )
 
@@ -178,6 +185,6 @@ def _frequency_table(documents: DataFrame, distinct_items: Column, name: str) ->
     return documents.select(items).groupBy(name).agg(F.count("*").alias("doc_freq"))
 
 
-def _weigh(counts: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+def _with_weight(joined: DataFrame, counts: DataFrame) -> DataFrame:
     weight = F.col("tf") * F.coalesce("idf", F.lit(0.0))
-    return counts.join(weights, key, "left").select(*counts.columns, weight.alias("weight"))
+    return joined.select(*counts.columns, weight.alias("weight"))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postloom.operators import ranking, vocabulary
+from postloom.operators import features, ranking, vocabulary
+from postloom.operators.coherence import coherence
 from postloom.operators.execution import spread
 from postloom.operators.joins import look_up, next_event
 from postloom.operators.ranking import BlockedOrder, number_first, top_per_key
@@ -80,6 +81,35 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_partition_split(spark):
         assert "skew=true" not in executed_plan(facts.join(table, "key", "left"))
 
 
+def shuffled_rows(spark, result) -> int:
+    """The rows that the plan's shuffles move when Spark broadcasts nothing on its own."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def test_the_uses_of_frequent_terms_are_never_shuffled(spark):
+    terms = "array('the', if(id < 150, 'scarce', 'common')) AS terms"
+    documents = materialize(spark.range(5_000).selectExpr("id", "'x' AS category", terms))
+
+    counts = features.term_counts(documents, "id")
+    assert shuffled_rows(spark, features.weigh_terms(counts, features.term_idf(documents))) < 160
+    rates = features.unknown_term_rates(documents, features.term_frequency_table(documents))
+    assert shuffled_rows(spark, rates) < 5_000 + 400
+    lists = frame([("x", ["the", "common"])], "category string, top_terms array<string>")
+    assert shuffled_rows(spark, coherence(documents, lists)) < 100
+
+
 def test_a_small_batch_filters_the_store_before_any_of_it_is_shuffled(spark):
     store, batch = spark.range(999).selectExpr("id % 9 AS key"), frame([(8,), (9,)], "key bigint")
     new = without_stored(batch, store, "key", candidates=materialize(batch))
