@@ -265,6 +265,15 @@ def test_a_restarted_sweep_skips_finished_thresholds(awkward, folder, monkeypatc
     assert CategoryClassifier.load(folder / "best_model").min_doc_freq == 100
 
 
+def test_the_saved_best_model_follows_the_best_row(awkward, folder):
+    texts, cleaner = awkward.labelled_texts, awkward.cleaner()
+    sweep = classifier_tuning.ThresholdSweep(texts, cleaner, folder, [TUNED_PENALTY])
+    for thresholds, best in [([900], 900), ([100, 900], 100), ([100], 100), ([900], 900)]:
+        assert_same_rows(sweep.run(thresholds).where("is_best").select("min_doc_freq"), [(best,)])
+        assert CategoryClassifier.load(folder / "best_model").min_doc_freq == best
+    assert (folder / "former_best").names() == ["0", "1"]
+
+
 class DenseProblem:
     """The term regression as dense matrices, from the SQL definition of its features."""
 
