@@ -25,9 +25,10 @@ MAX_SYMBOLS = 100_000
 
 
 class TextCleaner:
-    """Cleans text in one pass over the rows, without a shuffle, in batch or in a stream.
+    """Cleans text in one pass over the rows, without a shuffle unless a dictionary is huge.
 
-    Each dictionary is read when it is first needed and then kept.
+    Each dictionary is read when it is first needed and then kept. Streams clean each micro-batch,
+    which works at any size of dictionary.
     """
 
     def __init__(

@@ -48,15 +48,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def within_span(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` lies between its least and greatest value in ``other``.
-
-    Ahead of a join on that column, this lets the scan of a long log skip most of its files.
-    """
-    (span,) = other.agg(F.min(column), F.max(column)).toArrow().to_pylist()
-    return rows.where(F.col(column).between(*span.values()))
-
-
 def next_event(instants: DataFrame, events: DataFrame) -> DataFrame:
     """For each distinct ``(key, time)`` of ``instants``, the key's first event at or after it.
 

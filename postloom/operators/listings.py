@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.times import from_epoch_seconds
-from postloom.operators.execution import evaluate_once, spread
+from postloom.operators.answers import parse_pulls
 from postloom.operators.ranking import first_per_key
 from postloom.operators.validation import too_wide
 from postloom.sources.schemas import POST_WIDTHS
@@ -19,57 +19,9 @@ from postloom.sources.scratch import materialize
 # The most posts that the forum lists in one answer.
 LISTING_LIMIT = 100
 
-_CHILD = "data struct<id string, title string, selftext string, created_utc double, url string>"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-
 REJECTS = "pull_id bigint, position int, board string, reason string, record string"
 
 
-def parse_pulls(pulls: DataFrame) -> DataFrame:
-    """One row per delivery of a pull, with the posts that it lists or the reason why it is no use.
-
-    A usable pull has ``children`` and a null ``problem``; an unusable one keeps its ``body``.
-    Pulls delivered twice stay twice: most uses do not mind, and the others call ``once_each``.
-    """
-    parsed = evaluate_once(spread(pulls), "typed", _parse_body(_listing_of(f"struct<{_CHILD}>")))
-    # A single child of the wrong type spoils the typed parse. Such bodies are read child by child.
-    loose = F.when(~_is_whole("typed"), _parse_body(_listing_of("string")))
-    parsed = evaluate_once(parsed, "loose", loose)
-    children = F.when(_is_whole("typed"), F.col("typed.body.data.children")).when(
-        _is_whole("loose"),
-        F.transform("loose.body.data.children", lambda c: F.from_json(c, _CHILD, _STRICT_JSON)),
-    )
-    problem = (
-        F.when(F.col("status_code").isNull(), "no_answer")
-        .when(F.col("status_code") != 200, "bad_status")
-        .when(F.col("body").isNull(), "no_body")
-        .when(F.col("children").isNotNull(), None)
-        .when(_parse_body("string")["ended"], "no_children")
-        .otherwise("malformed_body")
-    )
-    return (
-        parsed.withColumn("children", children)
-        .withColumn("problem", problem)
-        .selectExpr(
-            "pull_id",
-            "board",
-            "fetched_at",
-            "problem",
-            "if(problem IS NULL, children, NULL) AS children",
-            "if(problem IS NULL, NULL, body) AS body",
-        )
-    )
-
-
-def once_each(pulls: DataFrame) -> DataFrame:
-    """One row per pull, however often it was delivered."""
-    return pulls.dropDuplicates(["pull_id"])
-
-
 def sighting_of(child: Column) -> Column:
     """The fields of one element of ``children``, under the names and types used from here on."""
     post = child["data"]
@@ -143,13 +95,6 @@ def last_sightings(listed: DataFrame) -> DataFrame:
     return first_per_key(listed, ["post_id"], [F.desc("pull_id"), F.desc("position")])
 
 
-def unusable_pulls(parsed_pulls: DataFrame) -> DataFrame:
-    """``(pull_id, board, reason, record)`` for the pulls that give no sightings."""
-    return parsed_pulls.where("problem IS NOT NULL").selectExpr(
-        "pull_id", "board", "problem AS reason", "body AS record"
-    )
-
-
 def _children(parsed_pulls: DataFrame) -> DataFrame:
     """One row per listed post, and one with a null ``position`` for a pull that lists none."""
     return (
@@ -161,17 +106,3 @@ def _children(parsed_pulls: DataFrame) -> DataFrame:
 
 def _is_link_row() -> Column:
     return is_link_post(F.col("post_id"), F.col("selftext"), F.col("created_utc"))
-
-
-def _listing_of(child_type: str) -> str:
-    return f"struct<data struct<children array<{child_type}>>>"
-
-
-def _parse_body(body_type: str) -> Column:
-    # from_json ignores what follows the first value. Wrapping the body exposes such leftovers.
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"ended":true}'))
-    return F.from_json(wrapped, f"body {body_type}, ended boolean, unparsed string", _STRICT_JSON)
-
-
-def _is_whole(parse: str) -> Column:
-    return F.expr(f"{parse}.ended IS TRUE AND {parse}.unparsed IS NULL")

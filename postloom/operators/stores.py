@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.sources.schemas import POST_CONTENT, column_names
@@ -12,14 +12,13 @@ from postloom.sources.schemas import POST_CONTENT, column_names
 EDITABLE_COLUMNS = ("descriptions", "source_url")
 
 
-def with_fresh_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Give ``rows`` distinct keys above all those of ``stored``.
+def with_fresh_keys(rows: DataFrame, key: str, highest: Column | int) -> DataFrame:
+    """Give ``rows`` distinct keys above ``highest``.
 
     Each task numbers its own range, which needs no shuffle and leaves gaps. The keys are fixed
     only once written, so write the result straight away.
     """
-    highest = stored.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    return rows.withColumn(key, highest + 1 + F.monotonically_increasing_id())
+    return rows.withColumn(key, F.monotonically_increasing_id() + highest + 1)
 
 
 def without_stored(

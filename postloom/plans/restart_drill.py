@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from postloom.plans.ingest_posts import LoadReport, PostStore, load_new_posts
+from postloom.plans.ingest_posts import LoadReport, PostStore, PostTable, load_new_posts
 from postloom.sources.files import Location
 from postloom.sources.tables import Table
 
@@ -14,20 +14,20 @@ class DrillStop(Exception):
     """Ends a load the way a crash would."""
 
 
-class _StopsWhileWriting(Table):
-    def write_files(self, rows: DataFrame, batch: Location) -> None:
-        super().write_files(rows.sample(0.5, seed=0), batch)
+class _StopsWhileWriting(PostTable):
+    def write_files(self, rows: DataFrame, batch: Location, partitioned: bool) -> None:
+        super().write_files(rows.sample(0.5, seed=0), batch, partitioned)
         raise DrillStop(f"stopped halfway through writing to {self.folder}")
 
 
 class _StopsBeforeWriting(Table):
-    def write_files(self, rows: DataFrame, batch: Location) -> None:
+    def write_files(self, rows: DataFrame, batch: Location, partitioned: bool) -> None:
         raise DrillStop(f"stopped before writing to {self.folder}")
 
 
 def stopping_during_posts(store: PostStore) -> PostStore:
     """The store, rigged so that a load stops with only some of its post files written."""
-    return replace(store, posts=_StopsWhileWriting(store.posts.folder, store.posts.schema))
+    return replace(store, posts=_StopsWhileWriting(store.posts.folder))
 
 
 def stopping_before_marks(store: PostStore) -> PostStore:

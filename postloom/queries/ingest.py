@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.concurrency import run_together
-from postloom.operators import corpus, listings, marks, profiles, stores
+from postloom.operators import answers, corpus, listings, marks, profiles, stores
 from postloom.plans import ingest_posts, restart_drill, store_upkeep
+from postloom.plans.database_loads import DatabaseStores
 from postloom.plans.ingest_corpus import CorpusStore, load_corpus_files
 from postloom.plans.ingest_posts import PostStore
+from postloom.plans.ingest_submissions import SubmissionStore, load_user_pulls
 from postloom.sources import schemas
 from postloom.sources.database import DatabaseTable, embedded_database
 from postloom.sources.dataset import Dataset
@@ -65,13 +67,19 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post in each usable listing. Unusable pulls go to a quarantine."""
-    parsed = materialize(listings.once_each(_parsed_pulls(Dataset(spark, data_dir))))
-    write_table(listings.unusable_pulls(parsed), scratch_folder(spark) / "quarantine")
+    parsed = materialize(answers.once_each(_parsed_pulls(Dataset(spark, data_dir))))
+    write_table(answers.unusable_pulls(parsed, "board"), scratch_folder(spark) / "quarantine")
     return listings.sightings(parsed).select(
         "pull_id", "position", "board", "post_id", "title", "selftext", "created_utc", "url"
     )
 
 
+def explode_user_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post on each usable page of a user's submissions. Other pulls are quarantined."""
+    store = SubmissionStore(scratch_folder(spark) / "submissions")
+    return load_user_pulls(Dataset(spark, data_dir).user_pulls, store)
+
+
 def advance_ingest_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board's mark before and after the waiting listings; the new ones join the history."""
     data = Dataset(spark, data_dir)
@@ -128,7 +136,7 @@ def merge_listed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), scratch_folder(spark)
     target = Table(work / "posts", schemas.POST_CONTENT)
     target.replace(stores.first_copies(data.posts))
-    rejects = Table(work / "quarantine", listings.REJECTS)
+    rejects = ingest_posts.quarantine_table(work / "quarantine")
     return store_upkeep.merge_listed_posts(data.listing_pulls, data.boards, target, rejects)
 
 
@@ -153,6 +161,30 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(table.read(category="Business"))
 
 
+def append_loads_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both loads, run twice, add to an in-process database that holds the two stores."""
+    data, work = Dataset(spark, data_dir), scratch_folder(spark)
+    write_line_files(data.corpus_lines, work / "files")
+    with embedded_database(spark) as connection:
+        database = DatabaseStores(connection, work / "home")
+        database.start_from(data.labelled_texts, data.posts, data.ingest_marks)
+        old_keys = {table: table.highest_key() for table in (database.texts, database.posts)}
+        for _ in range(2):
+            run_together(
+                lambda: database.load_texts(work / "files"),
+                lambda: database.load_posts(data.listing_pulls, data.boards),
+            )
+        texts, posts = (
+            table.read()
+            .where(F.col(table.key) > highest)
+            .withColumns({"store": F.lit(table.name), "n": F.lit(table.count()).cast("bigint")})
+            for table, highest in old_keys.items()
+        )
+        added = texts.unionByName(posts, allowMissingColumns=True)
+        content = "category", "descriptions", "post_id", "created_utc", "source_url", "post_url"
+        return materialize(added.selectExpr("store", *content, "n AS store_rows"))
+
+
 def newly_loaded_posts(data: Dataset, folder: Location) -> DataFrame:
     """Load the waiting listings into a copy of the store in ``folder``; return the added posts."""
     store = PostStore.at(folder).start_from(data.posts, data.ingest_marks)
@@ -160,7 +192,7 @@ def newly_loaded_posts(data: Dataset, folder: Location) -> DataFrame:
 
 
 def _parsed_pulls(data: Dataset) -> DataFrame:
-    return listings.parse_pulls(data.listing_pulls)
+    return answers.parse_pulls(data.listing_pulls)
 
 
 def _marked_boards(data: Dataset) -> DataFrame:

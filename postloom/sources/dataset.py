@@ -28,6 +28,7 @@ class Dataset:
     ingest_marks = _InputTable(schemas.INGEST_MARKS)
     posts = _InputTable(schemas.POSTS)
     user_posts = _InputTable(schemas.USER_POSTS)
+    user_pulls = _InputTable(schemas.USER_PULLS)
     linked_pages = _InputTable(schemas.LINKED_PAGES)
     embeddings = _InputTable(schemas.EMBEDDINGS)
     abbreviation_lines = _InputTable(schemas.ABBREVIATION_LINES)

@@ -40,7 +40,7 @@ class Dictionaries:
 
 def read_abbreviation_file(file: Location) -> DataFrame:
     """An acronym text file as ``(line_no, line)``."""
-    lines = with_line_order(read_lines(file, line_end=None))
+    lines = with_line_order(read_lines(file))
     line_no = F.row_number().over(Window.partitionBy("file_name").orderBy("place"))
     return lines.select(line_no.cast("bigint").alias("line_no"), "line")
 

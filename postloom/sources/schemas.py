@@ -14,6 +14,7 @@ USER_POSTS = (
     "user_name string, post_id string, descriptions string, created_utc timestamp, "
     "fetched_at timestamp"
 )
+USER_PULLS = "pull_id bigint, user_name string, fetched_at timestamp, status_code int, body string"
 LINKED_PAGES = "fetch_id bigint, url string, fetched_at timestamp, html string"
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 

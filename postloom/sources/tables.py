@@ -4,13 +4,17 @@ Each write becomes one numbered sub-folder, a *batch*, which appears completely
 Nothing is overwritten or deleted, so a DataFrame keeps showing the table as it was when read.
 A write may carry a *label*; a second write with that label is skipped, which makes retries safe.
 A table has one writer at a time.
+
+So that batches do not pile up, sixteen that hold equally many writes are merged into one. After n
+writes about 15 log16(n) batches are live at most, and each row has been rewritten log16(n) times.
 """
 
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +23,9 @@ from postloom.functions.constants import constant_rows
 from postloom.sources.files import Location
 
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
-_BATCH = re.compile(rf"batch=(?P<number>\d+)-(?P<mode>append|replace)-?(?P<label>{_LABEL.pattern})")
+_MODE = r"append|replace|merge(?P<n_merged>\d+)"
+_BATCH = re.compile(rf"batch=(?P<number>\d+)-(?P<mode>{_MODE})-?(?P<label>{_LABEL.pattern})")
+_PARTITION = "partition"
 
 
 class _Batches:
@@ -29,18 +35,23 @@ class _Batches:
 
     def batches(self) -> list[Location]:
         """The batches that make up the current content, oldest first."""
-        current: list[Location] = []
-        for batch in self._listing():
-            if batch["mode"] == "replace":
-                current.clear()
-            current.append(self.folder / batch.string)
-        return current
+        return [self.folder / name for name, _ in self._live()]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         _check_label(label)
         return any(batch["label"] == label for batch in self._listing())
 
+    def _live(self) -> list[tuple[str, int]]:
+        """The current batches' names, and the number of writes that each one holds."""
+        live: list[tuple[str, int]] = []
+        for batch in self._listing():
+            if batch["mode"] == "replace":
+                live.clear()
+            merged = [live.pop() for _ in range(int(batch["n_merged"] or 0))]
+            live.append((batch.string, sum(n_writes for _, n_writes in merged) or 1))
+        return live
+
     def _listing(self) -> list[re.Match]:
         return [batch for batch in map(_BATCH.fullmatch, self.folder.names()) if batch]
 
@@ -58,16 +69,25 @@ class _Batches:
     def _read(self, folders: Sequence[Location], schema: str) -> DataFrame:
         if not folders:
             return constant_rows(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
-        return _conform(rows, schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.path for folder in folders))
 
 
 class Table(_Batches):
-    """A table with a declared schema that is appended to or replaced as a whole."""
+    """A table with a declared schema that is appended to or replaced as a whole.
+
+    ``partition_by`` gives rows a whole number, such as their day. Merged batches have a folder for
+    each, so that ``read_near`` costs as much as the recent writes and the partitions it needs.
+    """
+
+    batches_per_merge = 16
 
-    def __init__(self, folder: Location, schema: str):
+    def __init__(self, folder: Location, schema: str, partition_by: Column | None = None):
         super().__init__(folder)
         self.schema = schema
+        self._partition = partition_by
+        if partition_by is not None:
+            self._partition = F.coalesce(partition_by.cast("long"), F.lit(0)).alias(_PARTITION)
 
     @property
     def columns(self) -> list[str]:
@@ -77,35 +97,73 @@ class Table(_Batches):
         """The current rows, or those of the given batches."""
         return self._read(self.batches() if batches is None else batches, self.schema)
 
-    def append(self, rows: DataFrame, label: str = "") -> Location:
-        """Add ``rows`` and return their batch."""
-        return self._add("append", label, lambda batch: self.write_files(rows, batch))
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least those current rows that belong to the same partition as one of ``rows``."""
+        return self.read(self._folders_near(rows))
+
+    def append(self, rows: DataFrame, label: str = "", partitioned: bool = False) -> Location:
+        """Add ``rows`` and return their batch. A bulk load can be ``partitioned`` at once."""
+        added = self._add("append", label, lambda batch: self.write_files(rows, batch, partitioned))
+        while due := self._due_for_merging():
+            merged = self._merged(due)
+            self._add(f"merge{len(due)}", "", lambda batch: self.write_files(merged, batch, True))
+        return added
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from this table, its content, and read them back."""
-        batch = self._add("replace", "", lambda batch: self.write_files(rows, batch))
+        batch = self._add("replace", "", lambda batch: self.write_files(rows, batch, True))
         return self._read([batch], self.schema)
 
-    def write_files(self, rows: DataFrame, batch: Location) -> None:
+    def write_files(self, rows: DataFrame, batch: Location, partitioned: bool) -> None:
         """Fill a batch that is not yet visible."""
-        _conform(rows, self.schema).write.parquet(batch.path)
+        rows = _conform(rows, self.schema)
+        if partitioned and self._partition is not None:
+            by_partition = rows.select("*", self._partition).hint("rebalance", _PARTITION)
+            by_partition.write.partitionBy(_PARTITION).parquet(batch.path)
+        else:
+            rows.write.parquet(batch.path)
+
+    def _due_for_merging(self) -> list[Location]:
+        names, sizes = zip(*self._live()[-self.batches_per_merge :])
+        is_due = sizes.count(sizes[-1]) == self.batches_per_merge
+        return [self.folder / name for name in names] if is_due else []
+
+    def _merged(self, batches: Sequence[Location]) -> DataFrame:
+        return self.read(batches).hint("rebalance")
+
+    def _folders_near(self, rows: DataFrame) -> list[Location]:
+        @cache
+        def touched() -> set[str]:
+            numbers = rows.select(self._partition).distinct().collect()
+            return {f"{_PARTITION}={number}" for (number,) in numbers}
+
+        folders = []
+        for batch in self.batches():
+            names = batch.names() if self._partition is not None else []
+            if any(name.startswith(f"{_PARTITION}=") for name in names):
+                folders += [batch / name for name in names if name in touched()]
+            else:
+                folders.append(batch)
+        return folders
 
 
 class _MergedTable(Table, ABC):
     """A table that is changed by appending, and whose rows of one key are merged when it is read.
 
-    A write costs only as much as its rows. Once the batches pile up, the table is compacted.
+    A write costs only as much as its rows. A partition must follow from the key alone.
     """
 
-    max_batches = 64
-
-    def __init__(self, folder: Location, schema: str, key: Sequence[str]):
-        super().__init__(folder, schema)
+    def __init__(
+        self, folder: Location, schema: str, key: Sequence[str], partition_by: Column | None = None
+    ):
+        super().__init__(folder, schema, partition_by)
         self.key = list(key)
 
     def current(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of those that match ``only`` in its key columns."""
-        batches = self.batches()
+        return self._merged(self.batches() if only is None else self._folders_near(only), only)
+
+    def _merged(self, batches: Sequence[Location], only: DataFrame | None = None) -> DataFrame:
         rows = self.read(batches)
         if len(batches) > 1:
             rows = rows.withColumn("_file", F.col("_metadata.file_path"))
@@ -115,12 +173,6 @@ class _MergedTable(Table, ABC):
             rows = self._merge(rows.groupBy(*self.key))
         return _conform(rows, self.schema)
 
-    def _change(self, rows: DataFrame, label: str) -> Location:
-        batch = self.append(rows, label)
-        if len(self.batches()) > self.max_batches:
-            self.replace(self.current())
-        return batch
-
     @abstractmethod
     def _merge(self, versions: GroupedData) -> DataFrame:
         """One row per key. ``_file`` sorts a key's rows from oldest to newest."""
@@ -131,7 +183,7 @@ class KeyedTable(_MergedTable):
 
     def upsert(self, rows: DataFrame, label: str = "") -> Location:
         """Insert or overwrite ``rows``, which have distinct keys, and return their batch."""
-        return self._change(rows, label)
+        return self.append(rows, label)
 
     def _merge(self, versions: GroupedData) -> DataFrame:
         values = F.struct(*(name for name in self.columns if name not in self.key))
@@ -141,14 +193,20 @@ class KeyedTable(_MergedTable):
 class TotalsTable(_MergedTable):
     """Running totals. ``totals`` says how some columns add up; the other columns are the key."""
 
-    def __init__(self, folder: Location, schema: str, totals: Mapping[str, Callable]):
+    def __init__(
+        self,
+        folder: Location,
+        schema: str,
+        totals: Mapping[str, Callable],
+        partition_by: Column | None = None,
+    ):
         key = [name for name in StructType.fromDDL(schema).names if name not in totals]
-        super().__init__(folder, schema, key)
+        super().__init__(folder, schema, key, partition_by)
         self._totals = totals
 
     def add(self, rows: DataFrame, label: str = "") -> Location:
         """Add ``rows``, which have distinct keys, to the totals and return their batch."""
-        return self._change(rows, label)
+        return self.append(rows, label)
 
     def _merge(self, versions: GroupedData) -> DataFrame:
         return versions.agg(*(total(name).alias(name) for name, total in self._totals.items()))

@@ -19,6 +19,8 @@ from postloom.sources.scratch import materialize
 from postloom.sources.tables import KeyedTable, TotalsTable
 from postloom.streaming.sinks import each_batch, each_update
 
+_N_USER_PARTITIONS = 256
+
 
 def arriving_keys(stream: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
     """A streaming aggregation by ``key`` in which ``is_new`` holds only in a key's first batch.
@@ -59,12 +61,11 @@ def count_terms_daily(
     """Count each term's uses per category and UTC day of creation."""
 
     def add(arrived: DataFrame, label: str) -> None:
-        uses = arrived.withColumn("term", F.explode("terms")).groupBy("category", "day", "term")
-        counts.add(uses.agg(F.count("*").alias("n_uses")), label)
+        uses = cleaner.clean(arrived).select("category", "day", F.explode("terms").alias("term"))
+        counts.add(uses.groupBy(*uses.columns).agg(F.count("*").alias("n_uses")), label)
 
-    cleaned = cleaner.clean(posts.where("category IS NOT NULL AND created_utc IS NOT NULL"))
-    documents = cleaned.select("category", utc_day(F.col("created_utc")).alias("day"), "terms")
-    return each_batch(documents, checkpoint, add)
+    dated = posts.select("category", utc_day(F.col("created_utc")).alias("day"), "descriptions")
+    return each_batch(dated.dropna(subset=["category", "day"]), checkpoint, add)
 
 
 def top_terms_per_day(counts: TotalsTable, n: int = 10) -> DataFrame:
@@ -84,6 +85,7 @@ class UserCategories:
             folder / "tallies",
             "user_name string, category string, n bigint, last_fetched_at timestamp",
             {"n": F.sum, "last_fetched_at": F.max},
+            partition_by=F.pmod(F.hash("user_name"), F.lit(_N_USER_PARTITIONS)),
         )
         self.profiles = KeyedTable(
             folder / "profiles",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postloom.operators import listings, marks
+from postloom.operators import answers, listings, marks
 from postloom.plans.ingest_corpus import CorpusStore, load_lines
 from postloom.plans.ingest_posts import PostStore, store_posts
 from postloom.sources.files import Location
@@ -71,7 +71,7 @@ def follow_marks(
             .select(*batch.columns)
         )
         added = (
-            marks.replay_runs(listings.parse_pulls(unseen), before)
+            marks.replay_runs(answers.parse_pulls(unseen), before)
             .groupBy("board")
             .agg(
                 F.count("*").alias("runs"),

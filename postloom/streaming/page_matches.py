@@ -1,8 +1,8 @@
 """Match arriving posts with arriving fetches of their articles.
 
 A stream-to-stream join would pair every post of a popular link with every fetch of it, in one
-task. Instead both streams are cut down to a few columns and logged, and each micro-batch redoes
-the matches for the links and days that it touched.
+task. Instead both streams are cut down to a few columns and logged by day, and each micro-batch
+redoes the matches for the links and days that it touched.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postloom.functions.times import utc_day
-from postloom.operators.joins import within_span
 from postloom.operators.pages import first_fetches, page_images
 from postloom.sources.files import Location
 from postloom.sources.scratch import materialize
@@ -25,6 +24,7 @@ class PageMatches:
         self._arrivals = Table(
             folder / "arrivals",
             "url string, day date, time timestamp, id bigint, fetch_id bigint, image_url string",
+            partition_by=F.unix_date("day"),
         )
         self.matches = KeyedTable(
             folder / "matches",
@@ -53,7 +53,7 @@ class PageMatches:
             .groupBy("url", F.expr("date_add(arrival_day, shift) AS day"))
             .agg(F.expr("bool_or(shift < 1) AS posts_affected"))
         )
-        nearby = within_span(self._arrivals.read(), touched, "day").join(touched, ["url", "day"])
+        nearby = self._arrivals.read_near(touched).join(touched, ["url", "day"])
         posts = nearby.where("id IS NOT NULL AND posts_affected").selectExpr(
             "id", "url AS source_url", "time AS created_utc"
         )

@@ -4,19 +4,23 @@ The data arrives in a few deliveries. The stream stops after each and resumes fr
 as it does when a scheduler starts it now and then.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postloom.functions.randomness import random_below
 from postloom.operators.joins import look_up
+from postloom.operators.ranking import number_first
 from postloom.sources.files import Location
 from postloom.sources.line_files import read_lines, write_line_files
-from postloom.sources.scratch import scratch_folder
+from postloom.sources.scratch import materialize, scratch_folder
 from postloom.streaming.sinks import start
 
 N_DELIVERIES = 3
 
+_MIN_STATE_PARTITIONS = 8
+_BYTES_PER_STATE_PARTITION = 1024**3
+
 
 class Feed:
     """Deliveries that wait in a scratch folder, and the ``stream`` that sees them arrive."""
@@ -52,12 +56,16 @@ class Feed:
         """``(file_name, line_no, line)`` arrives as whole text files, dealt out in turn."""
         spark = lines.sparkSession
         waiting, inbox = scratch_folder(spark) / "waiting", scratch_folder(spark)
-        # The window sees one row per file.
-        turn = F.row_number().over(Window.orderBy("file_name")) % N_DELIVERIES
-        turns = lines.select("file_name").distinct().withColumn("delivery", turn)
+        names = materialize(lines.select("file_name").distinct())
+        turns = number_first(names, [], ["file_name"], names.count(), "turn")
+        turns = turns.withColumn("delivery", F.col("turn") % N_DELIVERIES)
         write_line_files(look_up(lines, turns, ["file_name"]), waiting, folders_by=["delivery"])
         return cls(waiting, inbox, read_lines(inbox, streaming=True))
 
+    def n_bytes(self) -> int:
+        """The stored size of the deliveries that are still to come."""
+        return self._waiting.size()
+
     def deliver(self, number: int) -> bool:
         """Let one delivery arrive, all at once. Says whether it holds anything."""
         name = f"delivery={number}"
@@ -68,12 +76,14 @@ class Feed:
 
 
 def play(writer: DataStreamWriter, *feeds: Feed) -> None:
-    """Run the stream until it has consumed the feeds."""
+    """Run the stream until it has consumed the feeds, with state partitions to suit their size."""
+    n_bytes = sum(feed.n_bytes() for feed in feeds)
+    state_partitions = _MIN_STATE_PARTITIONS + n_bytes // _BYTES_PER_STATE_PARTITION
     for number in range(N_DELIVERIES):
         if any([feed.deliver(number) for feed in feeds]):
-            catch_up(writer)
+            catch_up(writer, state_partitions)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(writer: DataStreamWriter, state_partitions: int | None = None) -> None:
     """Resume the stream from its checkpoint, process all that has arrived, and stop."""
-    start(writer.trigger(availableNow=True)).awaitTermination()
+    start(writer.trigger(availableNow=True), state_partitions).awaitTermination()

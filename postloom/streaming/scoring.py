@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from postloom.functions.times import utc_day
 from postloom.models.classifier import CategoryClassifier
 from postloom.operators.cleaning import TextCleaner
-from postloom.operators.joins import within_span
 from postloom.operators.profiles import main_interests
 from postloom.operators.sampling import Pools
 from postloom.plans.classification import classify_posts
@@ -34,8 +34,11 @@ def label_posts(
     checkpoint: Location,
 ) -> DataStreamWriter:
     """Append every arriving row once, with the category that a batch job would give it."""
-    scored = classify_posts(user_posts, cleaner, classifier).select(*labelled.columns)
-    return each_batch(scored, checkpoint, labelled.append)
+
+    def append(batch: DataFrame, label: str) -> None:
+        labelled.append(classify_posts(batch, cleaner, classifier), label)
+
+    return each_batch(user_posts, checkpoint, append)
 
 
 class RequestAnswers:
@@ -52,6 +55,7 @@ class RequestAnswers:
             folder / "scored",
             "user_name string, fetched_at timestamp, post_id string, descriptions string, "
             "label_name string, topic int",
+            partition_by=F.unix_date(utc_day(F.col("fetched_at"))),
         )
         self.answers = KeyedTable(
             folder / "answers",
@@ -62,15 +66,15 @@ class RequestAnswers:
 
     def follow(self, user_posts: DataFrame, checkpoint: Location) -> DataStreamWriter:
         """Rows without a user or a post id are ignored."""
-        scored = self._profiler.score(user_posts.dropna(subset=["user_name", "post_id"]))
-        return each_batch(scored.select(*self._scored.columns), checkpoint, self._answer)
+        complete = user_posts.dropna(subset=["user_name", "post_id"])
+        return each_batch(complete, checkpoint, self._answer)
 
     def _answer(self, batch: DataFrame, label: str) -> None:
-        arrived = self._scored.read([self._scored.append(batch, label)])
+        arrived = self._scored.read([self._scored.append(self._profiler.score(batch), label)])
         grown = materialize(arrived.select(*_REQUEST).distinct())
         version = F.max(F.struct("descriptions", "label_name", "topic")).alias("version")
         posts = materialize(
-            within_span(self._scored.read(), grown, "fetched_at")
+            self._scored.read_near(grown)
             .groupBy(*_REQUEST, "post_id")
             .agg(version)
             # Spark moves this filter ahead of the grouping if the batch can be broadcast.

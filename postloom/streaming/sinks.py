@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postloom.session import changed_settings, default_settings
 from postloom.sources.files import Location
 from postloom.sources.scratch import materialize, scratch_scope
 
@@ -50,19 +51,13 @@ def each_update(aggregates: DataFrame, checkpoint: Location, handle: Handler) ->
     return each_batch(aggregates, checkpoint, handle_changes).outputMode("update")
 
 
-def start(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with its state on disk and one partition of it per core.
+def start(writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream with its state on disk, unless the session names another store.
 
-    A stream's first start fixes both for good. What the session sets itself takes precedence.
+    A stream's first start fixes the store and ``state_partitions`` for good, so choose those for
+    the state that it will have one day. The default is the session's number of shuffle partitions.
     """
     spark = SparkSession.active()
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with default_settings(spark, _STATE_ON_DISK), changed_settings(spark, partitions):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

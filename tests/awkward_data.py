@@ -131,6 +131,12 @@ class _Maker:
             )
             yield from [row] * self.sometimes(1, 2, 3)
 
+    def user_pulls(self):
+        yield from self.listing_pulls()
+        spelled = json.dumps({"data": {"id": "in a string"}})
+        children = [spelled, {"data": spelled}, {"data": {"id": "real", "title": "é" * 9000}}]
+        yield 10**7, "user0", at(0), 200, json.dumps({"data": {"children": children}})
+
     def corpus_lines(self):
         names = [
             "train.csv",
@@ -213,7 +219,7 @@ _FIXED = {
 }
 _GENERATED = (
     *("labelled_texts", "posts", "user_posts", "boards", "ingest_marks"),
-    *("listing_pulls", "corpus_lines", "linked_pages"),
+    *("listing_pulls", "corpus_lines", "linked_pages", "user_pulls"),
 )
 
 

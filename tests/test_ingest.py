@@ -1,15 +1,21 @@
 """Loading, reloading and restarting. The broken records here are made up for the tests."""
 
+import json
+from contextlib import suppress
+
 import pytest
 from pyspark.sql import functions as F
 
-from postloom.operators import listings, stores
+from postloom.operators import answers, listings, stores
 from postloom.plans import restart_drill, store_upkeep
+from postloom.plans.database_loads import DatabaseStores
 from postloom.plans.document_frequency import DocumentFrequencies
 from postloom.plans.ingest_corpus import CorpusStore, file_tallies, load_corpus_files
 from postloom.plans.ingest_posts import PostStore, load_new_posts
+from postloom.plans.ingest_submissions import SubmissionStore, load_user_pulls
 from postloom.sources import schemas
 from postloom.sources.database import DatabaseTable, embedded_database
+from postloom.sources.line_files import write_line_files
 from postloom.sources.tables import Table
 from tests.support import assert_same_rows, at, executed_plan, frame, settings, tuples
 
@@ -40,7 +46,7 @@ def test_plain_csv_files_are_loaded_once_and_bad_records_set_aside(spark, folder
         assert load_corpus_files(folder / "new files", store).count() == 200
     assert load_corpus_files(folder / "new files", store).count() == 0
     (landing / "test" / "a+b.csv").write_bytes(b'h\r\nSports,"a,\\"b"\r\nElevenChars,x\r\n')
-    added = load_corpus_files(folder / "new files", store, line_end="\r\n")
+    added = load_corpus_files(folder / "new files", store)
 
     assert_same_rows(added.drop("tag_id"), [("Sports", 'a,"b', "test/a+b.csv")])
     assert store.read("texts").select("tag_id").distinct().count() == 201
@@ -65,7 +71,16 @@ def test_every_unusable_pull_gets_its_reason():
         (200, None, "no_body"),
         (200, good[:-1], "malformed_body"),
         (200, good + " trailing", "malformed_body"),
+        (200, good + ',"x":1', "malformed_body"),
+        (200, good + ',"ended":true} junk', "malformed_body"),
+        (200, 'null,"body":' + good, "malformed_body"),
+        (200, f"{good},{good}", "malformed_body"),
+        (200, f'1],"parts":[1,{good}', "malformed_body"),
+        (200, good + ',{"seal":""}]}', "malformed_body"),
+        (200, "", "malformed_body"),
         (200, '{"data": {}}', "no_children"),
+        (200, f"[{good}]", "no_children"),
+        (200, "null", "no_children"),
     ]
     pulls = [(n, "b", at(0), status, body) for n, (status, body, _) in enumerate(cases)]
     intake = listings.take_in(frame(pulls * 2, schemas.LISTING_PULLS), frame([], schemas.BOARDS))
@@ -75,9 +90,22 @@ def test_every_unusable_pull_gets_its_reason():
     )
 
 
+def test_a_users_raw_pages_are_loaded_once_and_strings_are_no_posts(folder):
+    post = {"data": {"id": "a", "title": "é\n", "created_utc": at(1.5).timestamp()}}
+    body = json.dumps({"data": {"children": [post, json.dumps(post), None]}})
+    pulls = frame([(1, "u", at(9), 200, body), (2, "u", at(9), 200, "{")] * 2, schemas.USER_PULLS)
+    store = SubmissionStore(folder)
+
+    blanks = [(1, position, "u", None, None, None, at(9)) for position in (1, 2)]
+    real = 1, 0, "u", "a", "é\n", at(1), at(9)
+    assert_same_rows(load_user_pulls(pulls, store), [real, *blanks])
+    assert load_user_pulls(pulls, store).isEmpty()
+    assert_same_rows(store.read("quarantine"), [(2, "u", "malformed_body", "{")])
+
+
 def test_filters_on_sightings_do_not_parse_the_listing_again(awkward):
     plan = executed_plan(
-        listings.link_posts(listings.parse_pulls(awkward.listing_pulls), awkward.boards)
+        listings.link_posts(answers.parse_pulls(awkward.listing_pulls), awkward.boards)
     )
     assert not any("from_json" in line for line in plan.splitlines() if " Filter " in line)
 
@@ -162,6 +190,32 @@ def test_a_database_append_completes_an_earlier_one_and_keeps_every_value(spark,
         assert table.read(category="it's").isEmpty()
 
 
+def test_stopped_database_loads_end_with_every_row_once(spark, awkward, folder, monkeypatch):
+    append, stopped = DatabaseTable.append, set()
+
+    def stop_in_each_tables_first_append(table, rows):
+        if table.name not in stopped:
+            stopped.add(table.name)
+            append(table, rows.where(f"{table.key} % 2 = 0"))
+            raise InterruptedError
+        append(table, rows)
+
+    monkeypatch.setattr(DatabaseTable, "append", stop_in_each_tables_first_append)
+    write_line_files(awkward.corpus_lines, folder / "files")
+    with embedded_database(spark) as connection:
+        database = DatabaseStores(connection, folder / "home")
+        for _ in range(5):
+            assert len(database.marks.batches()) <= 1
+            with suppress(InterruptedError):
+                database.start_from(awkward.labelled_texts, awkward.posts, awkward.ingest_marks)
+                database.load_texts(folder / "files")
+                database.load_posts(awkward.listing_pulls, awkward.boards)
+        sizes = {(table.name, table.count()) for table in (database.texts, database.posts)}
+    expected = awkward.sql("append_loads_to_database")
+    assert sizes == {(row["store"], row["store_rows"]) for row in expected}
+    assert len(stopped) == 4 and len(database.marks.batches()) == 2
+
+
 def test_a_file_counts_once_in_the_document_frequencies(awkward, folder):
     saved = DocumentFrequencies(folder)
     saved.start_from(frame([(["a", "a"],), ([],)], "terms array<string>"))

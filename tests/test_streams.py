@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from postloom.operators.cleaning import TextCleaner
 from postloom.plans.classification import classify_posts
 from postloom.queries import streams
 from postloom.queries.classification import trained_classifier
@@ -41,13 +42,13 @@ def test_a_crash_right_after_any_write_changes_nothing(spark, awkward, name, mon
             raise InterruptedError
         return batch
 
-    def restarting(writer):
+    def restarting(*arguments):
         try:
-            catch_up(writer)
+            catch_up(*arguments)
         except StreamingQueryException as crash:
             assert "InterruptedError" in str(crash)
             crashes.append(crash)
-            restarting(writer)
+            restarting(*arguments)
 
     monkeypatch.setattr(_Batches, "_add", crash_after_each_tables_second_write)
     monkeypatch.setattr(replay, "catch_up", restarting)
@@ -73,3 +74,13 @@ def test_the_stream_labels_every_row_as_a_batch_would(data):
     streamed = data.result("stream_classify_user_posts")
     batch = classify_posts(data.user_posts, *trained_classifier(data))
     assert_same_rows(batch.select(*streamed.schema.names), streamed)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_daily_top_terms", "stream_classify_user_posts", "stream_recommendation_requests"],
+)
+def test_dictionaries_too_large_for_the_plan_give_the_same_rows(spark, awkward, name, monkeypatch):
+    inlined = awkward.result(name)
+    monkeypatch.setattr(TextCleaner.__init__, "__defaults__", (2,))
+    assert_same_rows(getattr(streams, name)(spark, awkward.folder), inlined)

@@ -69,7 +69,7 @@ def test_tables_of_a_set_change_together_or_not_at_all(spark, folder):
 
 def test_upserts_keep_the_newest_row_across_compactions(folder):
     table, expected = KeyedTable(folder, SCHEMA, ["key"]), {}
-    table.max_batches = 3
+    table.batches_per_merge = 3
     for number in range(7):
         changes = {"hot": number, f"k{number % 3}": None if number == 5 else -number}
         table.upsert(rows(*changes.items()), label=str(number))
@@ -83,7 +83,7 @@ def test_upserts_keep_the_newest_row_across_compactions(folder):
 
 def test_totals_add_up_across_compactions(folder):
     table = TotalsTable(folder, SCHEMA, {"value": F.sum})
-    table.max_batches = 2
+    table.batches_per_merge = 2
     for label in "abcbda":
         table.add(rows(("all", 1), (label, 10)), label)
     assert_same_rows(table.current(), [("all", 4), *((label, 10) for label in "abcd")])
