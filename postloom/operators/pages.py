@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postloom.functions.html import first_image_link
 from postloom.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_text
 from postloom.operators.execution import spread
-from postloom.operators.joins import look_up, next_event
+from postloom.operators.joins import MAX_BROADCAST_ROWS, look_up, next_event
 from postloom.sources.scratch import materialize
 
 
@@ -15,13 +15,18 @@ def page_images(pages: DataFrame) -> DataFrame:
     return spread(pages).withColumn("image_url", first_image_link(F.col("html"))).drop("html")
 
 
-def latest_images(pages: DataFrame) -> DataFrame:
+def latest_images(pages: DataFrame, linked_by: DataFrame | None = None) -> DataFrame:
     """``(source_url, image_url)`` for the articles whose latest successful fetch has an image.
 
     The result is written down, because it is joined to posts of which many can share one link.
+    Given stored posts ``linked_by``, other pages are not parsed, if a broadcast can pick them out.
     """
+    pages = spread(pages.where("html IS NOT NULL"))
+    if linked_by is not None and linked_by.count() <= MAX_BROADCAST_ROWS:
+        links = F.broadcast(linked_by.select(F.xxhash64("source_url").alias("link")))
+        pages = pages.join(links, F.xxhash64("url") == F.col("link"), "left_semi")
     return materialize(
-        page_images(pages.where("html IS NOT NULL"))
+        pages.withColumn("image_url", first_image_link(F.col("html")))
         .groupBy(F.col("url").alias("source_url"))
         .agg(F.expr("max_by(image_url, (fetched_at, fetch_id)) AS image_url"))
         .where("image_url IS NOT NULL")

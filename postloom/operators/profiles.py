@@ -68,6 +68,12 @@ def main_interests(posts: DataFrame, key: Sequence[str]) -> DataFrame:
     Ties go to the smallest. Besides ``n_posts``, ``category``, ``n_category``, ``topic`` and
     ``n_topic`` the result has ``posts_per_topic``, a map for the main category.
     """
+    counts = posts.groupBy(*key, "category", "topic").agg(F.count("*").alias("n"))
+    return interests_from_counts(counts, key)
+
+
+def interests_from_counts(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``main_interests`` of posts that are counted already, as ``(*key, category, topic, n)``."""
     topics = F.expr(
         """named_struct(
             'topic', min_by(topic, (-n, topic)),
@@ -76,13 +82,8 @@ def main_interests(posts: DataFrame, key: Sequence[str]) -> DataFrame:
             map_from_entries(collect_list((topic, n)) FILTER (WHERE topic IS NOT NULL))
         ) AS topics"""
     )
-    per_category = (
-        posts.groupBy(*key, "category", "topic")
-        .agg(F.count("*").alias("n"))
-        .repartition(*key)
-        .groupBy(*key, "category")
-        .agg(F.sum("n").alias("n"), topics)
-    )
+    by_category = counts.repartition(*key).groupBy(*key, "category")
+    per_category = by_category.agg(F.sum("n").alias("n"), topics)
     main_topics = F.expr("min_by(topics, (-n, category)) AS topics")
     return main_category(per_category, key, main_topics).select(
         *key, "n_posts", "category", F.col("n_top").alias("n_category"), "topics.*"

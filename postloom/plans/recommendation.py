@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from postloom.concurrency import run_together
 from postloom.models.classifier import CategoryClassifier
 from postloom.models.topics import TopicModels
+from postloom.operators.backtest import hit_rates, hold_out_newest
 from postloom.operators.cleaning import TextCleaner
+from postloom.operators.joins import look_up_skewed
 from postloom.operators.pages import latest_images, post_cards
 from postloom.operators.profiles import latest_submissions, main_interests, stored_submissions
 from postloom.operators.sampling import Pools
 from postloom.plans.classification import ClassifierTraining, classify_posts
 from postloom.plans.topic_modelling import SERVED_TOPIC_COUNTS, TopicTraining
 from postloom.sources.files import Location
-from postloom.sources.scratch import materialize
-from postloom.sources.tables import TableSet
+from postloom.sources.scratch import materialize, scratch_scope
+from postloom.sources.tables import TableSet, write_table
 
 POSTS_PER_USER = 5
 DRAW_SEED = 7
@@ -121,22 +123,43 @@ def recommend(
     user_posts: DataFrame, pages: DataFrame, models: ModelSet, seed: int = DRAW_SEED
 ) -> dict[str, DataFrame]:
     """The rows for ``served_tables``, for all users. Another ``seed`` gives a fresh draw."""
-    (profiles, drawn), images = run_together(
-        lambda: _profile_and_draw(user_posts, models, seed), lambda: latest_images(pages)
+    profiler = models.profiler
+    profiles, pools = run_together(
+        lambda: materialize(profiler.profiles(latest_submissions(user_posts))), lambda: models.pools
+    )
+    model_category = profiler.model_category(F.col("category")).alias("model_category")
+    wishes = profiles.select("user_name", "n_posts", model_category, "topic")
+    drawn = materialize(pools.draw(wishes, ["user_name"], POSTS_PER_USER, seed))
+
+    # A card is built once, however many users drew its post.
+    draws = drawn.groupBy("id").agg(F.count("*").alias("n_draws"))
+    chosen = materialize(models.posts.drop("category").join(draws, "id"))
+    cards = materialize(post_cards(chosen, latest_images(pages, chosen), "n_draws"))
+    recommendations = (
+        look_up_skewed(drawn, cards, ["id"], "n_draws")
+        .withColumnRenamed("model_category", "category")
+        # One row per topic of the loaded models.
+        .join(F.broadcast(profiler.topic_models.topic_words()), ["category", "topic"])
+        .select(*_DRAW_COLUMNS, *cards.drop("n_draws").columns)
     )
-    return {"profiles": profiles, "recommendations": post_cards(drawn, images, *_DRAW_COLUMNS)}
+    return {"profiles": profiles, "recommendations": recommendations}
 
 
 def recommend_for_user(
     user_name: str, user_posts: DataFrame, pages: DataFrame, models: ModelSet, seed: int = DRAW_SEED
 ) -> dict[str, DataFrame]:
-    """One user's share of ``recommend``. Only the pages of the few drawn posts are read."""
-    own_posts = user_posts.where(F.col("user_name") == user_name)
-    profiles, drawn = _profile_and_draw(own_posts, models, seed)
-    drawn = materialize(drawn)
-    links = [link for (link,) in drawn.select("source_url").take(POSTS_PER_USER)]
-    images = latest_images(pages.where(F.col("url").isin(links)))
-    return {"profiles": profiles, "recommendations": post_cards(drawn, images, *_DRAW_COLUMNS)}
+    """One user's share of ``recommend``. Only the pages of the few drawn posts are parsed."""
+    return recommend(user_posts.where(F.col("user_name") == user_name), pages, models, seed)
+
+
+def backtest(user_posts: DataFrame, profiler: Profiler, folder: Location) -> DataFrame:
+    """``hold_out_newest`` for all users. It and its ``hit_rates`` are written to ``folder``."""
+    dated = latest_submissions(user_posts).where("created_utc IS NOT NULL")
+    with scratch_scope():
+        scored = profiler.score(dated).withColumnRenamed("label_name", "category")
+        users = write_table(hold_out_newest(scored), folder / "users")
+    write_table(hit_rates(users), folder / "hit_rates")
+    return users
 
 
 def profiles_from_known_topics(user_posts: DataFrame, posts: DataFrame) -> DataFrame:
@@ -156,23 +179,3 @@ def recommend_from_known_topics(
     drawn = pools.draw(profiles.select("user_name", *pool), ["user_name"], POSTS_PER_USER, seed)
     content = posts.drop(*pool)
     return drawn.join(content, "id").select("user_name", "slot", *pool, "n_pool", *content.columns)
-
-
-def _profile_and_draw(
-    user_posts: DataFrame, models: ModelSet, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """The users' profiles, and the stored posts drawn for them with the ``_DRAW_COLUMNS``."""
-    profiler = models.profiler
-    profiles, pools = run_together(
-        lambda: materialize(profiler.profiles(latest_submissions(user_posts))), lambda: models.pools
-    )
-    model_category = profiler.model_category(F.col("category")).alias("model_category")
-    wishes = profiles.select("user_name", "n_posts", model_category, "topic")
-    drawn = (
-        pools.draw(wishes, ["user_name"], POSTS_PER_USER, seed)
-        .withColumnRenamed("model_category", "category")
-        .join(models.posts.drop("category"), "id")
-        # One row per topic of the loaded models.
-        .join(F.broadcast(profiler.topic_models.topic_words()), ["category", "topic"])
-    )
-    return profiles, drawn

@@ -1,14 +1,18 @@
 """The scheduled run: load what has arrived, retrain, and replace what is served."""
 
+import zlib
+
 from pyspark.sql import DataFrame
 
 from postloom.concurrency import run_together
 from postloom.operators.cleaning import TextCleaner
 from postloom.plans.ingest_corpus import CorpusStore, load_corpus_files
 from postloom.plans.ingest_posts import PostStore, load_new_posts
+from postloom.plans.ingest_submissions import SubmissionStore
 from postloom.plans.recommendation import ModelSet, recommend, served_tables
 from postloom.sources.dataset import Dataset
 from postloom.sources.files import Location
+from postloom.sources.scratch import scratch_scope
 
 
 def corpus_store(home: Location) -> CorpusStore:
@@ -21,12 +25,25 @@ def post_store(home: Location) -> PostStore:
     return PostStore.at(home / "forum")
 
 
+def submission_store(home: Location) -> SubmissionStore:
+    """The loaded pages of users' submissions of the installation in ``home``."""
+    return SubmissionStore(home / "submissions")
+
+
+def all_user_posts(data: Dataset, home: Location) -> DataFrame:
+    """The dataset's submissions together with those loaded from raw pages."""
+    loaded = submission_store(home).read("submissions")
+    return data.user_posts.union(loaded.select(data.user_posts.columns))
+
+
+@scratch_scope()
 def refresh(data: Dataset, corpus_files: Location, home: Location, run: str) -> DataFrame:
     """Do the run named ``run``, such as a date, and return the recommendations then served.
 
     ``home`` holds the stores, one folder per run, and the served tables. The first run starts the
     stores from the dataset's. Calling this again with the same name goes on after the last
     finished step. Until the very last step, readers keep seeing the results of the run before.
+    The name seeds the draw, so every run shows other posts and a resumed one the same.
     """
     served = served_tables(home / "served")
     if not served.has(run):
@@ -45,5 +62,6 @@ def refresh(data: Dataset, corpus_files: Location, home: Location, run: str) ->
         if not (run_folder / "loaded").exists():
             (run_folder / "loaded").publish(load)
         models = ModelSet(corpus.read("texts"), store.posts.read(), TextCleaner(data), run_folder)
-        served.replace(recommend(data.user_posts, data.linked_pages, models), label=run)
+        user_posts, seed = all_user_posts(data, home), zlib.crc32(run.encode())
+        served.replace(recommend(user_posts, data.linked_pages, models, seed), label=run)
     return served.read("recommendations")

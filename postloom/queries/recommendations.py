@@ -9,13 +9,14 @@ from postloom.plans.recommendation import (
     DRAW_SEED,
     POSTS_PER_USER,
     ModelSet,
+    backtest,
     recommend,
     served_tables,
 )
 from postloom.plans.refresh import refresh
 from postloom.sources.dataset import Dataset
 from postloom.sources.line_files import write_line_files
-from postloom.sources.scratch import scratch_folder
+from postloom.sources.scratch import scratch_folder, scratch_scope
 from postloom.sources.tables import write_table
 
 
@@ -23,10 +24,17 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five posts of each user's main topic, ready to show."""
     data = Dataset(spark, data_dir)
     served = served_tables(scratch_folder(spark) / "served")
-    served.replace(recommend(data.user_posts, data.linked_pages, model_set(data)))
+    with scratch_scope():
+        served.replace(recommend(data.user_posts, data.linked_pages, model_set(data)))
     return served.read("recommendations")
 
 
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, whether their earlier submissions, or the commonest topic, foretell the newest."""
+    data = Dataset(spark, data_dir)
+    return backtest(data.user_posts, model_set(data).profiler, scratch_folder(spark))
+
+
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations served after a whole scheduled run, from loading to publishing."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark)

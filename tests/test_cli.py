@@ -3,9 +3,11 @@ import json
 import pytest
 
 from postloom.cli import main
+from postloom.plans.recommendation import served_tables
 from postloom.plans.topic_modelling import CATEGORIES
 from postloom.queries.catalog import QUERIES
 from postloom.sources.database import embedded_database
+from postloom.sources.files import Location
 from tests.support import assert_same_rows
 
 
@@ -39,9 +41,17 @@ def test_copying_a_store_to_a_database_and_back(spark, run, awkward, tmp_path):
     with embedded_database(spark) as connection:
         (tmp_path / "database.json").write_text(json.dumps({"url": connection.url}))
         common = ("labelled_texts", "--connection", tmp_path / "database.json", "--table", "texts")
-        run("to-database", *common, "--tables", awkward.folder)
+        stores = ("--tables", awkward.folder, "--home", tmp_path / "home")
+        run("start-stores", *stores)
+        run("to-database", *common, *stores)
+        (tmp_path / "files").mkdir()
+        (tmp_path / "files" / "news.csv").write_text("category,description\nFresh,vote\n")
+        run("load-corpus", "--files", tmp_path / "files", *stores[2:])
+        run("to-database", *common, *stores)
         run("from-database", *common, "--output", tmp_path / "back")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "back")), awkward.labelled_texts.toArrow())
+    back = spark.read.parquet(str(tmp_path / "back"))
+    assert_same_rows(back.where("NOT category <=> 'Fresh'"), awkward.labelled_texts.toArrow())
+    assert_same_rows(back.where("category = 'Fresh'").drop("tag_id"), [("Fresh", "vote")])
 
 
 def test_training_then_classifying_and_recommending(spark, run, awkward, tmp_path):
@@ -53,8 +63,13 @@ def test_training_then_classifying_and_recommending(spark, run, awkward, tmp_pat
 
     topics = ("--topics", "World=2", "Sci/Tech=3")
     assert "Sci/Tech|    2|" in run("train-topics", *common, *topics)
-    shown = run("recommend", *common, *topics, "--output", tmp_path / "served", "--user", "user0")
-    assert shown.count("user0|") == 5
+    assert "baseline_hit_rate" in run("backtest", *common, *topics, "--output", tmp_path / "test")
+    serving = ("recommend", *common, *topics, "--output", tmp_path / "served")
+    run(*serving)
+    served = served_tables(Location(spark, str(tmp_path / "served")))
+    for_everyone = served.read("recommendations").toArrow()
+    assert run(*serving, "--user", "user0").count("user0|") == 5
+    assert_same_rows(served.read("recommendations"), for_everyone)
 
 
 def test_running_a_query_by_name(run, awkward):

@@ -1,4 +1,6 @@
 from collections import Counter
+from operator import itemgetter
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -9,7 +11,8 @@ from postloom.plans import recommendation, refresh
 from postloom.plans.topic_modelling import SERVED_TOPIC_COUNTS
 from postloom.queries.recommendations import model_set
 from postloom.sources.line_files import write_line_files
-from tests.support import assert_same_rows, grouped, records
+from postloom.sources.tables import TableSet
+from tests.support import assert_same_rows, grouped, records, tuples
 from tests.topic_checks import assert_valid_shares, cohesion
 
 
@@ -109,7 +112,8 @@ def test_a_request_is_answered_from_its_own_posts_across_batches(data):
             category,
             topic,
         )
-        assert len(set(answer["ids"]) & pools[model_of(category), topic]) == len(answer["ids"]) == 5
+        pool = pools[model_of(category), topic]
+        assert len(set(answer["ids"]) & pool) == len(answer["ids"]) == min(5, len(pool))
 
 
 def test_one_user_gets_the_same_posts_alone_and_missing_models_give_null(awkward, folder):
@@ -138,22 +142,34 @@ def test_a_stopped_refresh_keeps_serving_the_old_run_and_then_resumes(tiny, fold
         raise InterruptedError
 
     write_line_files(tiny.corpus_lines, folder / "files")
+    for name, end in {"unix": "\n", "windows": "\r\n", "old_mac": "\r"}.items():
+        Path(folder.path, "files", name).write_bytes(f'h{end}Odd,"a,b"{end}Odd,c{end}'.encode())
     served = recommendation.served_tables(folder / "home" / "served")
     monday = run("monday").toArrow()
+    unserved = []
+
+    def stop_before_serving(_tables, rows, label):
+        unserved.append(rows["recommendations"].toArrow())
+        raise InterruptedError
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(recommendation, "post_cards", stop)
+        patch.setattr(TableSet, "replace", stop_before_serving)
         run("tuesday")
     assert [batch.path.rsplit("-")[-1] for batch in served.batches()] == ["monday"]
 
     monkeypatch.setattr(TrainingSet, "fit", stop)
     monkeypatch.setattr(TopicCorpus, "fit", stop)
-    assert_same_rows(run("tuesday"), monday)
+    assert_same_rows(run("tuesday"), *unserved)
+    draws = [set(tuples(day.select(["user_name", "id"]))) for day in (monday, *unserved)]
+    assert len(draws[0] & draws[1]) < len(draws[0]) / 2
     assert [batch.path.rsplit("-")[-1] for batch in served.batches()] == ["tuesday"]
 
     n_records = sum(record["status"] == "good" for record in tiny.sql("corpus_records"))
     texts = refresh.corpus_store(folder / "home").read("texts")
     posts = refresh.post_store(folder / "home").posts.read()
-    assert texts.count() == len(tiny.table("labelled_texts")) + n_records
+    assert texts.count() == len(tiny.table("labelled_texts")) + n_records + 6
+    plain_files = texts.where("category = 'Odd'").select("descriptions")
+    assert_same_rows(plain_files, [("a,b",), ("c",)] * 3)
     assert posts.count() == len(tiny.table("posts")) + len(tiny.sql("ingest_new_posts"))
 
 
@@ -161,3 +177,20 @@ def test_profiles_mostly_agree_with_the_boards_that_users_post_to(supplied):
     predicted = {row["user_name"]: row["category"] for row in supplied.query("profile_users")}
     regulars = [row for row in supplied.sql("dominant_category_per_user") if row["n_top"] >= 5]
     assert mean(predicted[row["user_name"]] == row["category"] for row in regulars) > 0.65
+
+
+def test_the_backtest_holds_out_each_users_newest_submission(data):
+    submissions = data.sql("latest_user_posts")
+    times = {(row["user_name"], row["post_id"]): row["created_utc"] for row in submissions}
+    outcome = itemgetter("post_id", "label_name", "topic")
+    expected = []
+    for user, posts in grouped(data.query("predict_user_post_topics"), "user_name").items():
+        dated = [(times[user, post["post_id"]], *outcome(post)) for post in posts]
+        if len(dated := sorted(post for post in dated if post[0])) > 1:
+            *history, (_, *held) = dated
+            category = most_frequent(post[2] for post in history)
+            topic = most_frequent(post[3] for post in history if post[2] == category)
+            expected.append((user, len(history), category, topic, *held))
+    popular = most_frequent(row[2:4] for row in expected)
+    with_hits = [(*row, row[5:] == row[2:4], row[5:] == popular) for row in expected]
+    assert_same_rows(data.result("backtest_recommendations"), with_hits)
