@@ -1,6 +1,5 @@
 # The insults and their disguises in this file are made up for the tests.
 import math
-import os
 import zlib
 
 import pytest
@@ -74,8 +73,8 @@ def test_too_few_labels_teach_nothing(labels):
     assert [row["score"] for row in in_order(score_toxicity(table, lexicon))] == [0.0, 0.0]
 
 
-def test_held_out_sample_documents_are_told_apart(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_held_out_sample_documents_are_told_apart(spark, sample_folders):
+    folder = str(sample_folders / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows = in_order(toxicity_scores(spark, folder).join(labels, "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
