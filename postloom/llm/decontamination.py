@@ -172,33 +172,34 @@ def _index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
 def _with_template(texts: DataFrame) -> DataFrame:
     tokenized = evaluate_once(texts, "tokens", _tokens(F.col("text"))).drop("text")
-    return evaluate_once(tokenized, "template", F.transform("tokens", _canonical))
+    shaped = evaluate_once(tokenized, "template", F.transform("tokens", _canonical))
+    return shaped.withColumn("in_slot", F.transform("template", _is_slot))
 
 
-def _windows(texts: DataFrame, lengths: list[int], rules: LeakRules) -> DataFrame:
-    """One row for each window of these lengths, with its ``start``, ``length`` and join ``key``."""
+def _is_slot(canonical: Column) -> Column:
+    return canonical.startswith("<")
 
-    def key(length: int) -> Column:
-        shape, written = (
-            [F.get(column, F.col("start") + place) for place in range(length)]
-            for column in ("template", "tokens")
-        )
-        n_slots = reduce(operator.add, (token.startswith("<").cast("int") for token in shape))
-        by_template = F.when(n_slots <= length - rules.min_words, F.xxhash64(*shape))
-        return by_template.otherwise(F.xxhash64(*map(F.lower, written)))
 
-    *shorter, longest = lengths
-    keys = [F.when(F.col("length") == length, key(length)) for length in shorter]
+def _windows(texts: DataFrame, lengths: list[int], rules: LeakRules) -> DataFrame:
+    """One row for each window of these lengths, with its ``start``, ``length`` and join ``key``."""
+    shape, in_slot, written = map(_in_window, ("template", "in_slot", "tokens"))
+    # Whole slices keep the generated code small enough for the JVM to compile it.
+    says_enough = F.size(F.array_remove(in_slot, True)) >= rules.min_words
+    verbatim = F.xxhash64(F.lower(F.array_join(written, " ")))
     last_start = F.size("tokens") - F.col("length")
     return (
         texts.withColumn("length", F.explode(F.lit(lengths)))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .withColumn("key", F.coalesce(*keys, key(longest)))
+        .withColumn("key", F.when(says_enough, F.xxhash64(shape)).otherwise(verbatim))
     )
 
 
+def _in_window(column: str) -> Column:
+    return F.slice(column, F.col("start") + 1, "length")
+
+
 def _window_words() -> Column:
-    return F.transform(F.slice("tokens", F.col("start") + 1, "length"), lambda own: F.lower(own))
+    return F.transform(_in_window("tokens"), lambda token: F.lower(token))
 
 
 def _describe_hits(hits: DataFrame) -> DataFrame:
@@ -212,15 +213,14 @@ def _describe_hits(hits: DataFrame) -> DataFrame:
             given=given,
         ),
     )
-    kinds = F.slice("template", F.col("start") + 1, "length")
-    return hits.withColumns({"given": _window_words(), "kinds": kinds}).select(
+    return hits.withColumns({"given": _window_words(), "kinds": _in_window("template")}).select(
         "document",
         "item",
         "item_length",
         (F.col("start") - F.col("item_start")).alias("distance"),
         F.sequence("item_start", F.col("item_start") + F.col("length") - 1).alias("places"),
         (F.col("given") == F.col("asked")).alias("unchanged"),
-        F.filter(slots, lambda slot: slot["kind"].startswith("<")).alias("slots"),
+        F.filter(slots, lambda slot: _is_slot(slot["kind"])).alias("slots"),
     )
 
 
