@@ -121,8 +121,10 @@ def _canonical(token: Column) -> Column:
     units = [*UNIT_NAMES, *(name + "s" for name in UNIT_NAMES), *UNIT_SYMBOLS]
     numbers = [*ONES, *TENS, *OTHER_NUMBERS, *map("".join, product(TENS, " -", ONES))]
     is_capitalised = (word != token) & (F.upper(token) != token)
+    is_plain = (token >= "a") & (word == token) & ~token.isin(*numbers, *units)
     return (
-        F.when(F.ascii(token).between(ord("0"), ord("9")) | word.isin(numbers), NUMBER)
+        F.when(is_plain, token)
+        .when(F.ascii(token).between(ord("0"), ord("9")) | word.isin(numbers), NUMBER)
         .when(word.isin(units), UNIT)
         .when(is_capitalised & ~word.isin(SENTENCE_OPENERS), NAME)
         .otherwise(word)
