@@ -32,6 +32,7 @@ class Detector(NamedTuple):
     kind: str
     pattern: str
     min_length: int = 1
+    must_look_random: bool = False
 
 
 _NAMES = "password|passwd|secret|token|api_?key"
@@ -47,10 +48,12 @@ DETECTORS = (
     Detector("bearer", r"\b(?i:bearer) +(?P<value>[\w+/.=-]{20,})"),
     Detector("url", r"://[^\s/:@]+:(?P<value>[^\s/@]{6,})@"),
     Detector("private_key", r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*(?P<value>[\w+/=\s]{40,})"),
+    Detector("random", r"(?P<value>[\w+/-]{24,}={0,2})", must_look_random=True),
 )
 
 _PLACEHOLDER = re.compile("(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|x{6}")
 _MIN_BITS_PER_CHARACTER = 2.0
+_CHARACTER_CLASSES = "[a-z]+", "[A-Z]+", "[0-9]+"
 _CANDIDATES = """array<struct<start: int, detector: int, end: int, kind: string,
     value_start: int, value_end: int, value_hash: string, looks_live: boolean>>"""
 
@@ -167,12 +170,20 @@ def _candidates(texts: pa.Array) -> pa.Array:
 
 def _matches(text: str, number: int, detector: Detector) -> Iterator[tuple]:
     for match in re.finditer(detector.pattern, text, re.ASCII):
-        if len(value := match["value"]) >= detector.min_length:
+        value = match["value"]
+        is_plausible = not detector.must_look_random or _looks_random(value)
+        if is_plausible and len(value) >= detector.min_length:
             digest = hashlib.sha256(value.encode()).hexdigest()
             where = match.start(), number, match.end(), detector.kind, *match.span("value")
             yield *where, digest, _looks_live(value)
 
 
+def _looks_random(value: str) -> bool:
+    """Whether capitals, small letters and digits all occur, and alternate as in no name or path."""
+    n_runs = [len(re.findall(pattern, value)) for pattern in _CHARACTER_CLASSES]
+    return min(n_runs) > 0 and sum(n_runs) >= 0.45 * len(value)
+
+
 def _looks_live(value: str) -> bool:
     shares = (n / len(value) for n in Counter(value).values())
     entropy = -sum(share * math.log2(share) for share in shares)
