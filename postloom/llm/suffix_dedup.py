@@ -108,8 +108,8 @@ def _fetch_forks(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     own_bytes = _slice(F.col("text"), F.col("start"), F.col("end") - F.col("start"))
     return materialize(
-        texts.dropDuplicates(["document"])
-        .join(wanted, "document")
+        texts.join(wanted, "document")
+        .dropDuplicates(["document"])
         .select("document", "text", F.inline("wanted"))
         .select("core", "n_excerpts", "document", "start", own_bytes.alias("bytes"))
     )
