@@ -63,8 +63,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     ``matches`` lists the terms that counted, folded and in the text's order. A text without one,
     such as a null or empty text, scores 0. Nothing but the text enters a score.
     """
-    entries = dict(lexicon.terms) | dict.fromkeys(lexicon.exceptions)
-    found = per_batch(_match, _MATCHES, whole_text(), entries=entries)
+    found = per_batch(_match, _MATCHES, whole_text(), automaton=_automaton(lexicon))
 
     def verdict(own: Column) -> Column:
         density = own["density"]
@@ -168,15 +167,18 @@ def _fold(texts: pa.Array) -> pa.Array:
     return pa.array(map(Folder().fold, texts.to_pylist()), pa.string())
 
 
-def _match(texts: pa.Array, entries: dict[str, float | None]) -> pa.Array:
-    """``entries`` has the terms with their weights, and the exceptions without one."""
+def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
+    """Gives each folded entry between spaces with its weight, which an exception does not have."""
     folder, automaton = Folder(), ahocorasick.Automaton()
-    for entry, weight in entries.items():
+    for entry, weight in (dict(lexicon.terms) | dict.fromkeys(lexicon.exceptions)).items():
         if folded := folder.fold(entry):
             automaton.add_word(f" {folded} ", (folded, weight))
     automaton.make_automaton()
+    return automaton
 
-    densities, matches = [], []
+
+def _match(texts: pa.Array, automaton: ahocorasick.Automaton) -> pa.Array:
+    folder, densities, matches = Folder(), [], []
     for text in map(folder.fold, texts.to_pylist()):
         found = automaton.iter(f" {text} ") if len(automaton) else ()
         by_start = sorted((end - len(entry), -end, entry, weight) for end, (entry, weight) in found)
