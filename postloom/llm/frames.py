@@ -16,7 +16,7 @@ from postloom.sources.scratch import keep_only_result
 DOCUMENT = "document struct<doc_id: long, text_hash: long>"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 1024 * 1024
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -146,9 +146,9 @@ def map_groups(
 
 
 def _limit_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches to 4 MiB unless the session has a limit of its own.
+    """Keep Arrow batches to 1 MiB unless the session has a limit of its own.
 
-    The steps hold a few dozen bytes of arrays per byte of text. Spark reads the setting when a
+    The steps hold up to eighty bytes of arrays per byte of text. Spark reads the setting when a
     plan runs, which is up to the caller, so it has to stay.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
