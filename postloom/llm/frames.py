@@ -13,7 +13,8 @@ from postloom.operators.execution import evaluate_once
 from postloom.session import default_settings
 from postloom.sources.scratch import keep_only_result
 
-DOCUMENT = "document struct<doc_id: long, text_hash: long>"
+_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+DOCUMENT = f"document {_KEY_TYPE}"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 1024 * 1024
@@ -27,8 +28,8 @@ def whole_text(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """The column ``document``, by which results find their rows even if ids are null or repeat."""
-    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64("text")
-    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("document")
+    # With the very type that stored keys have, a join needs no cast and can reuse a partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(_KEY_TYPE).alias("document")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
