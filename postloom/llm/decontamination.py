@@ -23,7 +23,7 @@ from postloom.llm.frames import Annotated, document_key, in_steps, record, whole
 from postloom.operators.execution import evaluate_once
 from postloom.sources.scratch import materialize
 
-NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
+SLOTS = NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 
 # Numbers that are written as words.
 ONES = "one two three four five six seven eight nine".split()
@@ -158,41 +158,34 @@ def _index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     forms = items.select("item_id", F.posexplode(cases).alias("case", "text"))
     forms = forms.select(item.alias("item"), "text")
     lengths = range(min(rules.min_words, rules.window), rules.window + 1)
-    windows = _windows(_with_template(forms), list(lengths), rules)
-    return materialize(
-        windows.where(F.col("length") == F.least(F.size("tokens"), F.lit(rules.window)))
-        .select(
-            "key",
-            "item",
-            F.size("tokens").alias("item_length"),
-            F.col("start").alias("item_start"),
-            _window_words().alias("asked"),
-        )
-        .distinct()
+    windows = (
+        _windows(_with_template(forms), list(lengths), rules)
+        .withColumn("item_length", F.size("tokens"))
+        .where(F.col("length") == F.least("item_length", F.lit(rules.window)))
     )
+    columns = "key", "item", "item_length", "start AS item_start", "asked"
+    return materialize(_with_words(windows, "asked").selectExpr(*columns))
 
 
 def _with_template(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``tokens`` and by ``codes``, the hashes of its template's tokens."""
     tokenized = evaluate_once(texts, "tokens", _tokens(F.col("text"))).drop("text")
-    shaped = evaluate_once(tokenized, "template", F.transform("tokens", _canonical))
-    return shaped.withColumn("in_slot", F.transform("template", _is_slot))
-
-
-def _is_slot(canonical: Column) -> Column:
-    return canonical.startswith("<")
+    codes = F.transform("tokens", lambda token: F.xxhash64(_canonical(token)))
+    return evaluate_once(tokenized, "codes", codes)
 
 
 def _windows(texts: DataFrame, lengths: list[int], rules: LeakRules) -> DataFrame:
     """One row for each window of these lengths, with its ``start``, ``length`` and join ``key``."""
-    shape, in_slot, written = map(_in_window, ("template", "in_slot", "tokens"))
     # Whole slices keep the generated code small enough for the JVM to compile it.
-    says_enough = F.size(F.array_remove(in_slot, True)) >= rules.min_words
-    verbatim = F.xxhash64(F.lower(F.array_join(written, " ")))
+    slot_codes = (F.xxhash64(F.lit(slot)) for slot in SLOTS)
+    n_words = F.size(reduce(F.array_remove, slot_codes, _in_window("codes")))
+    verbatim = F.xxhash64(F.lower(F.array_join(_in_window("tokens"), " ")))
+    key = F.when(n_words >= rules.min_words, F.xxhash64(_in_window("codes"))).otherwise(verbatim)
     last_start = F.size("tokens") - F.col("length")
     return (
         texts.withColumn("length", F.explode(F.lit(lengths)))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .withColumn("key", F.when(says_enough, F.xxhash64(shape)).otherwise(verbatim))
+        .withColumn("key", key)
     )
 
 
@@ -200,29 +193,31 @@ def _in_window(column: str) -> Column:
     return F.slice(column, F.col("start") + 1, "length")
 
 
-def _window_words() -> Column:
-    return F.transform(_in_window("tokens"), lambda token: F.lower(token))
+def _with_words(windows: DataFrame, name: str) -> DataFrame:
+    """Cut ``tokens`` down to the window before any row is copied, and add them in lower case."""
+    own = evaluate_once(windows.drop("codes"), "tokens", _in_window("tokens"))
+    return own.withColumn(name, F.transform("tokens", lambda token: F.lower(token)))
 
 
 def _describe_hits(hits: DataFrame) -> DataFrame:
     """Per hit: its alignment, the item's ``places`` that it covers, and its slots' two values."""
-    slots = F.transform(
-        "given",
-        lambda given, place: record(
+    tokens = F.transform(
+        "tokens",
+        lambda token, place: record(
             place=F.col("item_start") + place,
-            kind=F.get("kinds", place),
+            kind=_canonical(token),
             asked=F.get("asked", place),
-            given=given,
+            given=F.get("given", place),
         ),
     )
-    return hits.withColumns({"given": _window_words(), "kinds": _in_window("template")}).select(
+    return _with_words(hits, "given").select(
         "document",
         "item",
         "item_length",
         (F.col("start") - F.col("item_start")).alias("distance"),
         F.sequence("item_start", F.col("item_start") + F.col("length") - 1).alias("places"),
         (F.col("given") == F.col("asked")).alias("unchanged"),
-        F.filter(slots, lambda slot: _is_slot(slot["kind"])).alias("slots"),
+        F.filter(tokens, lambda token: token["kind"].isin(*SLOTS)).alias("slots"),
     )
 
 
