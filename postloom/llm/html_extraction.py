@@ -77,7 +77,7 @@ def _stretches(lines: Column, window: int) -> Column:
                     start=foot,
                     end=foot + F.array_max(F.transform(own["length"], _place_after_text)),
                     peak=F.array_max(F.slice(sums, foot + 1, size)),
-                    weight=F.aggregate(own["length"], F.lit(0).cast("long"), lambda a, b: a + b),
+                    weight=_weight(own),
                     has_headline=F.array_contains(own["tag"], "h1"),
                     box=F.get(own, 0)["box"],
                     is_article=F.get(own, 0)["box"].startswith("article "),
@@ -89,6 +89,10 @@ def _stretches(lines: Column, window: int) -> Column:
     return let(F.transform(lines, window_sum), between_dives)
 
 
+def _weight(lines: Column) -> Column:
+    return F.aggregate(lines["length"], F.lit(0).cast("long"), lambda total, own: total + own)
+
+
 def _place_after_text(length: Column, place: Column) -> Column:
     return F.when(length > 0, place + 1)
 
@@ -108,6 +112,7 @@ def _article(lines: Column, stretches: Column, surge: int) -> Column:
             start=F.when(is_titled, above["start"]).otherwise(stretch["start"]),
             end=stretch["end"],
             box=stretch["box"],
+            is_article=stretch["is_article"],
         )
 
     def text_of(best: Column) -> Column:
@@ -121,7 +126,8 @@ def _article(lines: Column, stretches: Column, surge: int) -> Column:
             F.slice(lines, start + 1, end - start),
             lambda line: (line["length"] > 0) | line["tag"].isin("p", *sorted(HEADINGS)),
         )
-        return F.coalesce(F.array_join(prose["text"], "\n\n"), F.lit(""))
+        kept = let(prose, lambda own: F.when(best["is_article"], own).otherwise(_trimmed(own)))
+        return F.coalesce(F.array_join(kept["text"], "\n\n"), F.lit(""))
 
     heaviest = let(
         F.least(F.lit(surge), F.array_max(stretches["peak"])),
@@ -130,6 +136,15 @@ def _article(lines: Column, stretches: Column, surge: int) -> Column:
     return let(heaviest, text_of)
 
 
+def _trimmed(lines: Column) -> Column:
+    """The lines without the ``div``s at either end, such as notices, if they are not the rule."""
+    places = F.transform(lines, lambda line, place: F.when(line["tag"] != "div", place))
+    are_exceptions = 2 * F.size(F.array_compact(places)) >= F.size(lines)
+    has_paragraphs = F.array_contains(lines["tag"], "p")
+    inner = F.slice(lines, F.array_min(places) + 1, F.array_max(places) - F.array_min(places) + 1)
+    return F.when(are_exceptions & has_paragraphs, inner).otherwise(lines)
+
+
 def _strip_markup(pages: pa.Array, n_blank: int) -> pa.Array:
     text = pa.string()
     line = pa.struct({"text": text, "length": pa.int32(), "tag": text, "box": text})

@@ -38,7 +38,7 @@ FURNITURE_WORDS = set(
     masthead footer contentinfo copyright sidebar aside complementary widget related recommended
     cookie cookies consent gdpr notice alert banner popup modal dialog ad ads advert adverts
     advertisement advertising sponsor sponsored promo newsletter subscribe signup login search
-    share sharing social comment comments reply replies respond discussion""".split()
+    share sharing social byline meta tags comment comments reply replies discussion""".split()
 )
 
 _MARKUP = re.compile(
@@ -51,7 +51,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_A_ROLE = re.compile(
-    r"\b(?:has|with|no|tag|category)[-_]\S+|(?:article|entry|post|story)[-_]*header", re.I
+    r"""\b(?:has|with|no|tag|category)[-_]\S+  # states and subjects
+    | (?:article|entry|post|story)[-_]*header
+    | \b[a-z]*\d[a-z\d]+  # generated names""",
+    re.I | re.X,
 )
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _MAX_LINK_SHARE = 0.7
@@ -59,7 +62,10 @@ _MIN_WRAPPED_LENGTH = 200
 
 
 class Line(NamedTuple):
-    """A block's text; its length outside links, or 0 if it is mostly links; its tag; its box."""
+    """A block's text; its length outside links, or 0 if it is mostly links; its tag; its box.
+
+    A paragraph that has a ``div`` to itself takes that tag.
+    """
 
     text: str = ""
     length: int = 0
@@ -101,6 +107,7 @@ class _Stripper:
         self._open = [_Element(0, "", "", "", 0, False, False)]
         self._n_open: Counter[str] = Counter({"": 1})
         self._n_started = 0
+        self._parent_of_headline = -1
         self._pieces: list[str] = []
         self._n_linked = 0
         self._after_break = False
@@ -133,10 +140,14 @@ class _Stripper:
             if "href" not in values:
                 return
         parent, unwanted = self._open[-1], self._is_furniture(tag, values)
-        # Siblings with the same class are parts of one box, as when adverts divide an article.
+        # Siblings with the same class are parts of one box, as are the sections under a headline.
         self._n_started += 1
-        name = values.get("class") if tag != "article" else None
-        box = f"{tag} {parent.number} {name}" if name else f"{tag} {self._n_started}"
+        name = values.get("class", "")
+        is_chapter = tag == "section" and parent.number == self._parent_of_headline
+        is_part = is_chapter or (name and tag != "article")
+        box = f"{tag} {parent.number} {name}" if is_part else f"{tag} {self._n_started}"
+        if tag == "h1":
+            self._parent_of_headline = self._open[-2 if parent.tag == "header" else -1].number
         self._open.append(
             _Element(
                 number=self._n_started,
@@ -209,8 +220,10 @@ class _Stripper:
     def _close(self, element: _Element) -> None:
         if element.is_furniture:
             self._furniture.append((element, len(self._lines), self._n_open["main"] > 0))
-        holds_several = len(self._lines) - element.first_line > 1
-        is_layout = element.tag in LAYOUT and holds_several and not self._n_open["article"]
+        n_lines = len(self._lines) - element.first_line
+        if element.tag == "div" and n_lines == 1 and self._lines[-1].tag == "p":
+            self._lines[-1] = self._lines[-1]._replace(tag="div")
+        is_layout = element.tag in LAYOUT and n_lines > 1 and not self._n_open["article"]
         if is_layout or element.tag == "article":
             while self._unboxed and self._unboxed[-1] >= element.first_line:
                 number = self._unboxed.pop()

@@ -41,6 +41,10 @@ def test_the_article_is_found_in_many_layouts():
             <div class="x1">{second}</div><div class="x2">{ASIDE}</div></div>""",
         "headline apart": f"<div>{ASIDE}</div><div>{HEADLINE}<div>{BODY}</div></div>",
         "a div per block": f"{LINKS}<div>{''.join(f'<div>{b}</div>' for b in BLOCKS)}</div>Imprint",
+        "notices alongside": f"""<div><p>{prose(25, 14)}</div>{HEADLINE}{first}<p class="x7ad3f">
+            {BLOCKS[3]}{PARAGRAPHS[3]}<div><b>Reader</b> {prose(30, 15)}</div><div>Imprint</div>""",
+        "chapters": f"""<main>{HEADLINE}<section>{first}</section><section>{second}</section></main>
+            <section>{ASIDE}</section>""",
         "line breaks": f"{LINKS}<div>{'<br> <br/>'.join(BLOCKS)}</div>",
         "in a form": f'<body class="sidebar"><form><nav>{ASIDE}</nav>{HEADLINE}{BODY}</form>',
         "unclosed tags": f"<nav>{LINKS}<main><h1>{'<p><b>'.join(BLOCKS)}",
