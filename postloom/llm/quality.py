@@ -26,10 +26,10 @@ from postloom.llm.frames import Annotated, per_batch, record, whole_text
 PROSE_BANDS = (
     (64, 0.50, 1.30),
     (256, 0.46, 0.88),
-    (1024, 0.40, 0.72),
-    (4096, 0.32, 0.64),
-    (16384, 0.26, 0.58),
-    (65536, 0.22, 0.55),
+    (1024, 0.40, 0.70),
+    (4096, 0.32, 0.58),
+    (16384, 0.26, 0.55),
+    (65536, 0.22, 0.53),
 )
 
 _REPEAT_WINDOW = 3
