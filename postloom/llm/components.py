@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.llm.frames import store
 from postloom.operators.joins import look_up_skewed
-from postloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     about log n steps. Each step is stored, so a lost executor costs only the step under way.
     """
     ends = links.toDF("a", "b").where("a <> b")
-    links = materialize(
+    links = store(
         ends.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
     )
     while True:
@@ -29,13 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _least_around(arcs: DataFrame) -> DataFrame:
     least = F.min(F.least("node", "neighbour")).alias("least")
-    return materialize(arcs.groupBy("node").agg(least, F.count("*").alias("degree")))
+    return store(arcs.groupBy("node").agg(least, F.count("*").alias("degree")))
 
 
 def _large_star(upward: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on the least node around it."""
     moved = look_up_skewed(upward, nodes, ["node"], "degree")
-    return materialize(moved.selectExpr("least AS low", "neighbour AS high").distinct())
+    return store(moved.selectExpr("least AS low", "neighbour AS high").distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -43,4 +43,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     downward = links.selectExpr("high AS node", "low AS neighbour")
     moved = look_up_skewed(downward, _least_around(downward), ["node"], "degree")
     high = "IF(neighbour = least, node, neighbour) AS high"
-    return materialize(moved.selectExpr("least AS low", high).distinct())
+    return store(moved.selectExpr("least AS low", high).distinct())

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.arrays import let
-from postloom.llm.frames import Annotated, document_key, in_steps, record, whole_text
+from postloom.llm.frames import Annotated, document_key, in_steps, record, store, whole_text
 from postloom.operators.execution import evaluate_once
-from postloom.sources.scratch import materialize
 
 SLOTS = NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 
@@ -164,7 +163,7 @@ def _index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         .where(F.col("length") == F.least("item_length", F.lit(rules.window)))
     )
     columns = "key", "item", "item_length", "start AS item_start", "asked"
-    return materialize(_with_words(windows, "asked").selectExpr(*columns))
+    return store(_with_words(windows, "asked").selectExpr(*columns))
 
 
 def _with_template(texts: DataFrame) -> DataFrame:

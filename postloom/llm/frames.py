@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from postloom.operators.execution import evaluate_once
 from postloom.session import default_settings
-from postloom.sources.scratch import keep_only_result
+from postloom.sources.scratch import keep_only_result, materialize
 
 _KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 DOCUMENT = f"document {_KEY_TYPE}"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 1024 * 1024
+_INPUT_BYTES_PER_FILE = 128 * 1024 * 1024
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -84,6 +85,26 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Deal a small result out to one partition per core, or per 128 MiB of its input.
+
+    A session's shuffle partitions suit the texts. For tables of counts, links or spans they would
+    mean a great many tiny files. ``coalesce`` would not do: it keeps the sort buffers of all the
+    partitions that it merges.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = {int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size())}
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, sum(sizes) // _INPUT_BYTES_PER_FILE)
+    is_fewer = 2 * wanted <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(wanted) if is_fewer else rows
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a table that is much smaller than its input."""
+    return materialize(in_few_files(rows))
+
+
 def in_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Run a computation of several stored steps, and keep nothing on disk but its result.
 
@@ -91,7 +112,7 @@ def in_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame
     the largest step and not the sum of all.
     """
     with default_settings(spark, _FREE_SHUFFLES):
-        return keep_only_result(spark, compute)
+        return keep_only_result(spark, lambda: in_few_files(compute()))
 
 
 def per_batch(

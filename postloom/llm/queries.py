@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.llm.decontamination import find_leaks
-from postloom.llm.frames import whole_text
+from postloom.llm.frames import in_few_files, whole_text
 from postloom.llm.html_extraction import extract_main_text
 from postloom.llm.piece_lattice import PieceModel
 from postloom.llm.quality import assess_quality
@@ -108,7 +108,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents")
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return remove_repeated_passages(documents).select(
+    return in_few_files(remove_repeated_passages(documents)).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"), "spans"
     )
 
@@ -116,7 +116,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeated strings of 200 bytes, and the digest of the rest."""
     digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+    return in_few_files(remove_repeated_bytes(read_table(spark, data_dir, "documents"))).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", digest, "spans"
     )
 
@@ -133,7 +133,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over four-word shingles, and its group at a distance of four bits."""
-    return group_near_copies(read_table(spark, data_dir, "documents")).select(
+    return in_few_files(group_near_copies(read_table(spark, data_dir, "documents"))).select(
         "doc_id", "fingerprint", "component_id", "n_members"
     )
 

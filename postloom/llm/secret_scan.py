@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.llm.frames import Annotated, per_batch, record, unused_name, whole_text
+from postloom.llm.frames import Annotated, per_batch, record, store, unused_name, whole_text
 from postloom.operators.joins import look_up_skewed
 from postloom.sources.scratch import materialize
 
@@ -134,7 +134,7 @@ def _count_holders(candidates: DataFrame) -> DataFrame:
         F.sum("count").alias("n_candidates"), F.count("*").alias("n_repositories")
     )
     totals = (F.sum(name).alias(name) for name in ("n_candidates", "n_repositories"))
-    return materialize(by_owner.groupBy("value_hash").agg(*totals, F.count("*").alias("n_owners")))
+    return store(by_owner.groupBy("value_hash").agg(*totals, F.count("*").alias("n_owners")))
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

@@ -21,9 +21,16 @@ from pyspark.sql import functions as F
 
 from postloom.functions.constants import constant
 from postloom.llm.components import connected_components
-from postloom.llm.frames import Annotated, document_key, in_steps, map_groups, per_batch, whole_text
+from postloom.llm.frames import (
+    Annotated,
+    document_key,
+    in_steps,
+    map_groups,
+    per_batch,
+    store,
+    whole_text,
+)
 from postloom.operators.joins import look_up_skewed
-from postloom.sources.scratch import materialize
 
 SEED = 42
 
@@ -90,7 +97,7 @@ def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) ->
             "bits", F.xxhash64("bucket", "mask", block_value).alias("bucket")
         )
         varying = F.bit_or("bits").bitwiseXOR(F.bit_and("bits"))
-        crowded = materialize(
+        crowded = store(
             entries.groupBy("bucket")
             .agg(F.count("*").alias("size"), varying.alias("varying"))
             .where(F.col("size") > simhash.max_bucket)
@@ -98,7 +105,7 @@ def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) ->
         )
         if crowded.isEmpty():
             break
-        marked = materialize(look_up_skewed(entries, crowded, ["bucket"], "size", "left"))
+        marked = store(look_up_skewed(entries, crowded, ["bucket"], "size", "left"))
         settled.append(marked.where("size IS NULL").select("bits", "bucket"))
         pending = marked.where("size IS NOT NULL")
     buckets = reduce(DataFrame.union, settled, entries)
@@ -108,21 +115,21 @@ def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) ->
 def _memberships(documents: DataFrame, simhash: SimHash) -> DataFrame:
     def compute() -> DataFrame:
         bits = fingerprint(whole_text(), simhash.shingle_words).alias("bits")
-        members = materialize(
+        members = store(
             documents.select(document_key(), bits).groupBy("document", "bits").count()
         )
         seniority = F.struct(F.isnull("document.doc_id").alias("nameless"), "document")
-        classes = materialize(
+        classes = store(
             members.groupBy("bits").agg(F.min(seniority).alias("first"), F.sum("count").alias("n"))
         )
         roots = connected_components(link_fingerprints(classes, simhash)).toDF("bits", "root")
         classes = classes.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-        groups = materialize(
+        groups = store(
             classes.groupBy("root").agg(
                 F.min("first")["document"].alias("first"), F.sum("n").alias("n_members")
             )
         )
-        classes = materialize(look_up_skewed(classes.drop("first"), groups, ["root"], "n_members"))
+        classes = store(look_up_skewed(classes.drop("first"), groups, ["root"], "n_members"))
         return look_up_skewed(members, classes, ["bits"], "n").select(
             "document",
             F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),

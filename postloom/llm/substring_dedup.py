@@ -33,6 +33,7 @@ from postloom.llm.frames import (
     in_steps,
     map_batches,
     per_batch,
+    store,
     whole_text,
 )
 from postloom.llm.spans import SPANS, MergedSpans, cut, spans_per_document
@@ -126,7 +127,7 @@ def _find_hits(texts: DataFrame, layout: _Layout) -> DataFrame:
     probes = map_batches(texts, _pack_probes, _PROBES, layout=layout, n_cells=n_cells)
     hits = index.groupBy("cell").cogroup(probes.groupBy("cell")).applyInArrow(_probe, _HITS)
     own_hits = F.collect_set(F.struct("block", "place", "is_source")).alias("hits")
-    return materialize(hits.repartition("doc_id").groupBy("doc_id").agg(own_hits))
+    return store(hits.repartition("doc_id").groupBy("doc_id").agg(own_hits))
 
 
 def _extend(texts: DataFrame, hits: DataFrame, layout: _Layout) -> DataFrame:
@@ -134,7 +135,7 @@ def _extend(texts: DataFrame, hits: DataFrame, layout: _Layout) -> DataFrame:
     with_hits = texts.join(hits, "doc_id")
     extensions = materialize(map_batches(with_hits, _extend_hits, _EXTENSIONS, layout=layout))
     windows = extensions.where("head IS NOT NULL").withColumn("doc_id", F.col("document.doc_id"))
-    shared = materialize(
+    shared = store(
         windows.groupBy("head", "tail")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
         .where("first < last")

@@ -33,11 +33,12 @@ from postloom.llm.frames import (
     map_batches,
     map_groups,
     per_batch,
+    store,
 )
 from postloom.llm.prefix_free import Triggers, sort_suffixes
 from postloom.llm.spans import SPANS, MergedSpans, cut, spans_per_document
 from postloom.operators.joins import look_up_skewed
-from postloom.sources.scratch import keep_only_result, materialize
+from postloom.sources.scratch import materialize
 
 MIN_BYTES = 200
 MAX_EXCERPTS_PER_SORT = 16_384
@@ -64,9 +65,9 @@ def remove_repeated_bytes(
     texts = documents.select(document_key(), text.alias("text"))
 
     def find_repeats() -> DataFrame:
-        phrases = keep_only_result(spark, lambda: _phrases_with_shared_cores(texts, triggers))
+        phrases = in_steps(spark, lambda: _phrases_with_shared_cores(texts, triggers))
         settled, phrases = phrases.where("core IS NULL"), phrases.where("core IS NOT NULL")
-        dictionary = materialize(
+        dictionary = store(
             phrases.groupBy("core", "excerpt").agg(
                 F.count("*").alias("n"), F.min(F.struct(*_SPAN)).alias("first")
             )
@@ -92,7 +93,7 @@ def _phrases_with_shared_cores(texts: DataFrame, triggers: Triggers) -> DataFram
     schema = f"{_SPAN_TYPES}, core long, excerpt long"
     phrases = materialize(map_batches(texts, _parse, schema, triggers=triggers))
     unsettled = phrases.where("core IS NOT NULL")
-    shared = materialize(unsettled.groupBy("core").count().where("count > 1"))
+    shared = store(unsettled.groupBy("core").count().where("count > 1"))
     found = look_up_skewed(unsettled, shared, ["core"], "count").drop("count")
     return phrases.where("core IS NULL").unionByName(found)
 
@@ -101,7 +102,7 @@ def _fetch_forks(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One occurrence, with its ``bytes``, of each excerpt whose core has other excerpts too."""
     cores = dictionary.groupBy("core").agg(F.count("*").alias("n_excerpts"))
     forks = look_up_skewed(
-        dictionary, materialize(cores.where("n_excerpts > 1")), ["core"], "n_excerpts"
+        dictionary, store(cores.where("n_excerpts > 1")), ["core"], "n_excerpts"
     )
     wanted = forks.groupBy("first.document").agg(
         F.collect_list(F.struct("core", "n_excerpts", "first.start", "first.end")).alias("wanted")
@@ -126,7 +127,7 @@ def _count_suffixes(excerpts: DataFrame, min_bytes: int) -> DataFrame:
     suffixes = excerpts.withColumn(
         "position", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes))
     ).select("core", F.xxhash64(prefix).alias("prefix"), "document", start.alias("start"))
-    repeated = materialize(suffixes.groupBy("core", "prefix").count().where("count > 1"))
+    repeated = store(suffixes.groupBy("core", "prefix").count().where("count > 1"))
     found = look_up_skewed(suffixes, repeated, ["core", "prefix"], "count")
     return found.select("document", "start", (F.col("start") + min_bytes).alias("end"))
 
