@@ -5,12 +5,11 @@ a document's template are hash-joined with those of the benchmark. The hits of o
 distance form an *alignment*, and its slots are checked: what is one person or number in the item
 must be one in the document too. Text that merely has the same shape fails this check.
 
-Everything is a built-in expression. The benchmark is broadcast in blocks of bounded size, and only
-hits are ever shuffled.
+Everything is a built-in expression. The benchmark is broadcast one block of bounded size at a time,
+and only alignments are ever shuffled.
 """
 
 import math
-import operator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -139,12 +138,18 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
         n_blocks = max(1, math.ceil(sum(n_by_length.values()) / rules.windows_per_broadcast))
         texts = _with_template(documents.select(document_key(), whole_text().alias("text")))
         probes = _windows(texts, sorted(n_by_length) or [rules.window], rules)
-        block = F.pmod(F.xxhash64("item", "item_start"), F.lit(n_blocks))
-        hits = (
-            _describe_hits(probes.join(F.broadcast(index.where(block == number)), "key"))
-            for number in range(n_blocks)
+        block = F.pmod("item.hash", F.lit(n_blocks))
+        held = []
+        for number in range(n_blocks):
+            hits = probes.join(F.broadcast(index.where(block == number)), "key")
+            held.append(store(_held_items(_describe_hits(hits), rules)))
+        return (
+            reduce(DataFrame.union, held)
+            .groupBy("document", "item.item_id")
+            .agg(F.max(F.struct("coverage", "n_verbatim", "reparameterised")).alias("best_case"))
+            .groupBy("document")
+            .agg(F.array_sort(F.collect_list(F.struct("item_id", "best_case.*"))).alias("leaks"))
         )
-        return _judge(reduce(DataFrame.union, hits), rules)
 
     return in_steps(documents.sparkSession, compute)
 
@@ -220,13 +225,13 @@ def _describe_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def _judge(hits: DataFrame, rules: LeakRules) -> DataFrame:
+def _held_items(hits: DataFrame, rules: LeakRules) -> DataFrame:
+    """The pairs of ``document`` and ``item`` whose hits amount to a leak."""
+
     def union_of(lists: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(lists)))
 
-    # One shuffle serves all four aggregations. A document's hits are bounded by its length.
-    by_document = hits.repartition("document")
-    alignments = by_document.groupBy("document", "item", "item_length", "distance").agg(
+    alignments = hits.groupBy("document", "item", "item_length", "distance").agg(
         union_of(F.col("places")).alias("places"),
         union_of(F.when(F.col("unchanged"), F.col("places"))).alias("verbatim"),
         union_of(F.col("slots")).alias("slots"),
@@ -247,13 +252,7 @@ def _judge(hits: DataFrame, rules: LeakRules) -> DataFrame:
         )
     )
     holds = (F.col("coverage") >= rules.min_coverage) | (F.col("n_verbatim") >= rules.min_verbatim)
-    return (
-        by_item.where(holds)
-        .groupBy("document", "item.item_id")
-        .agg(F.max(F.struct("coverage", "n_verbatim", "reparameterised")).alias("best_case"))
-        .groupBy("document")
-        .agg(F.array_sort(F.collect_list(F.struct("item_id", "best_case.*"))).alias("leaks"))
-    )
+    return by_item.where(holds)
 
 
 def _consistency(slots: Column) -> Column:
