@@ -36,6 +36,7 @@ SEED = 42
 
 _SINGLE_BITS = [*(1 << bit for bit in range(63)), -(1 << 63)]
 _ROWS_PER_COMPARISON = 128
+_HASHES_PER_COUNT = 4_096
 
 
 @dataclass(frozen=True)
@@ -161,7 +162,10 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
             shifted = (words[place:] for place in range(min(shingle_words, len(words))))
             shingles = map(b" ".join, zip(*shifted))
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-            votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+            votes = np.zeros(64, np.int32)
+            for first in range(0, len(hashes), _HASHES_PER_COUNT):
+                bits = np.unpackbits(hashes[first : first + _HASHES_PER_COUNT].view(np.uint8))
+                votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
             majorities[row] = votes > len(hashes) // 2
     return pa.array(np.packbits(majorities).view(np.int64))
 
