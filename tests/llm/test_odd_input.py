@@ -16,8 +16,9 @@ from postloom.llm.simhash import drop_near_copies, group_near_copies
 from postloom.llm.substring_dedup import remove_repeated_passages
 from postloom.llm.suffix_dedup import remove_repeated_bytes
 from postloom.llm.toxicity import Lexicon, score_toxicity
+from postloom.streaming.replay import Feed, play
 from tests.llm.support import prose
-from tests.support import frame, grouped, records
+from tests.support import assert_same_rows, frame, grouped, records
 
 # The credential and the question are made up for the tests.
 QUESTION = prose(60, seed=1)
@@ -94,3 +95,12 @@ def test_filters_return_the_columns_that_they_were_given(name):
     assert sorted((row["doc_id"] for row in rows), key=lambda n: -1 if n is None else n) == kept_ids
     assert all(list(row) == given.columns for row in rows)
     assert all(row[own] == "mine" for row in rows for own in given.columns[4:])
+
+
+@pytest.mark.parametrize("name", ["quality", "pieces", "toxicity", "html"])
+def test_operators_on_single_rows_give_the_same_in_a_stream(name, folder):
+    operator, given = OPERATORS[name][0], table(ROWS[:-1]).select("doc_id", "text", "html")
+    feed, path = Feed.in_any_order(given), (folder / "results").path
+    writer = operator(feed.stream).writeStream.format("parquet").option("path", path)
+    play(writer.option("checkpointLocation", (folder / "checkpoint").path), feed)
+    assert_same_rows(given.sparkSession.read.parquet(path), operator(given).toArrow())
