@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postloom.llm.frames import in_steps
+from postloom.llm.frames import in_steps, store
 from postloom.operators.joins import broadcast_if_small
 from postloom.sources.files import Location
 from postloom.sources.scratch import materialize
@@ -21,6 +21,7 @@ MAX_SHARD_BYTES = 64 * 1024 * 1024
 
 _HASH_BITS = 60
 _BITS_PER_PASS = 12
+_TASKS_PER_SHARD = 3
 _RESULT = ["n_bytes", "shard", "depth", "shard_rows", "shard_bytes"]
 
 
@@ -56,9 +57,12 @@ class ShardedTable:
     ) -> None:
         """Create the folder from the result of ``assign_shards``, completely or not at all."""
         assigned, directory = _assign(rows, max_bytes, key, size)
+        # With several tasks per shard, few tasks get more than one to write.
+        n_full_shards = (directory.agg(F.sum("shard_bytes")).head()[0] or 0) // max_bytes + 1
+        by_shard = assigned.repartition(_TASKS_PER_SHARD * n_full_shards, "shard")
 
         def fill(target: Location) -> None:
-            assigned.repartition("shard").write.partitionBy("shard").parquet((target / "rows").path)
+            by_shard.write.partitionBy("shard").parquet((target / "rows").path)
             directory.drop("root").write.parquet((target / "directory").path)
             (target / "table.json").write_json({"key": key, "schema": assigned.schema.jsonValue()})
 
@@ -96,13 +100,15 @@ def _assign(
         _hash(F.col(key)).alias("hash"),
     )
     directory = _split_until_all_fit(records, max_bytes)
-    placed = _place(records, directory)
+    placed = _place(records, directory, F.lit(directory.count()))
     overflows = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
     if not directory.where(overflows).isEmpty():
         serial_hash = _hash(F.monotonically_increasing_id()).alias("hash")
         root = F.concat("shard", F.lit("-")).alias("root")
         crowd = materialize(placed.where(overflows).select("row", "n_bytes", root, serial_hash))
-        spread = _place(crowd, _split_until_all_fit(crowd, max_bytes))
+        below = _split_until_all_fit(crowd, max_bytes)
+        sizes = broadcast_if_small(below.groupBy("root").count())
+        spread = _place(crowd.join(sizes, "root"), below.join(sizes, "root"), F.col("count"))
         placed = placed.where(~overflows).union(spread)
     own = (F.col("row")[name].alias(name) for name in rows.drop(*_RESULT).columns)
     return placed.select(*own, *_RESULT), directory
@@ -134,7 +140,7 @@ def _split_until_all_fit(records: DataFrame, max_bytes: int) -> DataFrame:
         for reached in range(0, _HASH_BITS, _BITS_PER_PASS):
             finest = F.lit(reached + _BITS_PER_PASS)
             pending = pending.withColumn("prefix", _prefix(F.col("least"), finest))
-            buckets = materialize(
+            buckets = store(
                 pending.groupBy("root", "prefix")
                 .agg(*totals)
                 .withColumn("depth", F.explode(F.sequence(F.lit(reached), finest)))
@@ -146,7 +152,7 @@ def _split_until_all_fit(records: DataFrame, max_bytes: int) -> DataFrame:
             oversized = buckets.where(splits & (F.col("depth") == finest))
             if oversized.isEmpty():
                 break
-            pending = materialize(
+            pending = store(
                 pending.groupBy("root", "prefix", F.col("least").alias("hash"))
                 .agg(*totals)
                 .join(oversized, ["root", "prefix"], "left_semi")
@@ -159,22 +165,21 @@ def _split_until_all_fit(records: DataFrame, max_bytes: int) -> DataFrame:
     return in_steps(records.sparkSession, compute)
 
 
-def _place(records: DataFrame, directory: DataFrame) -> DataFrame:
-    """Look each record's shard up in the directory, by the first ``index_bits`` of its hash.
+def _place(records: DataFrame, directory: DataFrame, n_shards: Column) -> DataFrame:
+    """Look each record's shard up in the directory's *slot* for the first bits of its hash.
 
-    There are about as many slots as shards. A shallow shard fills several slots, and the rare deep
-    ones share a slot, so a few hashes with a long common prefix cannot inflate the directory.
+    ``n_shards``, on both sides, counts the shards below the row's root, and there are about as many
+    slots. A shallow shard fills several slots, and the rare deep ones share a slot, so a few hashes
+    with a long common prefix cannot inflate the directory.
     """
-    index_bits = F.ceil(F.log2(F.count("*"))).cast("int").alias("index_bits")
-    roots = broadcast_if_small(directory.groupBy("root").agg(index_bits))
+    index_bits = F.ceil(F.log2(n_shards)).cast("int")
     first_hash = F.expr(f"shiftleft(prefix, {_HASH_BITS} - depth)")
     last_hash = F.expr(f"shiftleft(prefix + 1, {_HASH_BITS} - depth) - 1")
-    own_slots = F.sequence(*(_prefix(end, F.col("index_bits")) for end in (first_hash, last_hash)))
-    slots = directory.join(roots, "root").withColumn("slot", F.explode(own_slots))
+    own_slots = F.sequence(_prefix(first_hash, index_bits), _prefix(last_hash, index_bits))
+    slots = broadcast_if_small(directory.withColumn("slot", F.explode(own_slots)))
     return (
-        records.join(roots, "root")
-        .withColumn("slot", _prefix(F.col("hash"), F.col("index_bits")))
-        .join(broadcast_if_small(slots.drop("index_bits")), ["root", "slot"])
+        records.withColumn("slot", _prefix(F.col("hash"), index_bits))
+        .join(slots, ["root", "slot"])
         .where(_prefix(F.col("hash"), F.col("depth")) == F.col("prefix"))
         .select("row", *_RESULT)
     )

@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from postloom.llm.queries import document_shards
 from postloom.llm.sharding import ShardedTable, assign_shards
 from tests.llm.support import documents, in_order
-from tests.support import assert_same_rows, frame, grouped, records, tuples
+from tests.support import assert_same_rows, executed_plan, frame, grouped, records, tuples
 
 
 def texts_of_many_sizes(n: int) -> list[str]:
@@ -70,6 +71,12 @@ def test_a_written_table_has_one_file_per_shard_and_finds_keys(folder):
         table.write(documents(texts))
 
 
+def test_rows_find_their_shards_by_a_hash_join_without_a_shuffle(supplied):
+    plan = executed_plan(assign_shards(supplied.posts, 10_000, "id", F.length("descriptions")))
+    assert "BroadcastHashJoin" in plan
+    assert "NestedLoop" not in plan and "ShuffleQueryStage" not in plan
+
+
 def test_an_empty_table_can_be_written_and_read(folder):
     table = ShardedTable(folder / "shards")
     table.write(documents([]))
