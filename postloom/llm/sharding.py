@@ -21,7 +21,6 @@ MAX_SHARD_BYTES = 64 * 1024 * 1024
 
 _HASH_BITS = 60
 _BITS_PER_PASS = 12
-_TASKS_PER_SHARD = 3
 _RESULT = ["n_bytes", "shard", "depth", "shard_rows", "shard_bytes"]
 
 
@@ -57,9 +56,9 @@ class ShardedTable:
     ) -> None:
         """Create the folder from the result of ``assign_shards``, completely or not at all."""
         assigned, directory = _assign(rows, max_bytes, key, size)
-        # With several tasks per shard, few tasks get more than one to write.
-        n_full_shards = (directory.agg(F.sum("shard_bytes")).head()[0] or 0) // max_bytes + 1
-        by_shard = assigned.repartition(_TASKS_PER_SHARD * n_full_shards, "shard")
+        n_full_shards = (directory.agg(F.sum("shard_bytes")).head()[0] or 0) // max_bytes
+        n_tasks = 2 << n_full_shards.bit_length()
+        by_shard = assigned.repartitionById(n_tasks, _task_of(F.col("shard"), n_tasks))
 
         def fill(target: Location) -> None:
             by_shard.write.partitionBy("shard").parquet((target / "rows").path)
@@ -185,6 +184,14 @@ def _place(records: DataFrame, directory: DataFrame, n_shards: Column) -> DataFr
     )
 
 
+def _task_of(shard: Column, n_tasks: int) -> Column:
+    """A task of its own for every shard but the rare deep ones: its bits, read backwards."""
+    backwards = F.concat(F.lit("0"), F.reverse(F.substr(shard, F.lit(2))))
+    number = F.when(shard.contains("-"), F.xxhash64(shard))
+    number = number.otherwise(F.conv(backwards, 2, 10).cast("long"))
+    return F.pmod(number, F.lit(n_tasks)).cast("int")
+
+
 def _hash(key: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS)
 
