@@ -1,37 +1,45 @@
 """Score texts for toxicity with a weighted lexicon, and learn that lexicon from labelled texts.
 
 A text is folded (see ``folding``), and one Aho-Corasick automaton finds all terms and exception
-phrases in it as whole words. Terms inside an exception do not count. The weights of the others are
-added up and divided by the square root of the text's length, so that a long text needs more of
-them, but an insult is not lost in it. Scoring is one pass without a shuffle, in batch or stream.
+phrases in it. Terms inside an exception do not count. The weights of the others are added up and
+divided by the square root of the text's length, so that a long text needs more of them, but an
+insult is not lost in it. Scoring is one pass without a shuffle, in batch or stream.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.functions.constants import lookup
-from postloom.llm.batches import as_structs
+from postloom.functions.arrays import let
+from postloom.llm.batches import as_lists, as_structs
 from postloom.llm.folding import Folder
-from postloom.llm.frames import Annotated, per_batch, record, whole_text
-from postloom.operators.execution import evaluate_once
+from postloom.llm.frames import Annotated, per_batch, record, store, whole_text
+from postloom.operators.joins import broadcast_if_small
 from postloom.sources.files import Location
 from postloom.sources.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 1_000_000
 MAX_ENTRIES = 50_000
+ANY_ENDING = "*"
 
 # Every text counts as this many words longer, so that a single word is no extreme.
 _PADDING_WORDS = 50
 # The log-likelihood ratio, against the overall share of toxic texts, that makes a word a term.
 _MIN_EVIDENCE = 6.0
-_MIN_CLEAN_USES = 3
+# However rare toxic texts are, fewer than this many make no term, and no exception either.
+_MIN_TEXTS = 3
+_STEM_LENGTHS = range(4, 9)
+_SHINGLE_WORDS = 5
+# Texts that have 80% of their shingles in common share one of these bands 98 times in 100.
+_N_BANDS, _HASHES_PER_BAND = 8, 4
 _STEPS_PER_DOUBLING = 16
 _MATCHES = "density double, matches array<string>"
 
@@ -40,7 +48,8 @@ _MATCHES = "density double, matches array<string>"
 class Lexicon:
     """Terms with weights, harmless phrases that contain terms, and the density that scores 0.5.
 
-    Entries may have several words and may be written plainly; they are folded like the texts.
+    Entries may have several words and may be written plainly; they are folded like the texts. They
+    match whole words, but one that ends in ``*`` is a *stem*, whose last word may go on.
     """
 
     terms: Mapping[str, float]
@@ -60,8 +69,9 @@ class Lexicon:
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on), ``density`` and ``matches``.
 
-    ``matches`` lists the terms that counted, folded and in the text's order. A text without one,
-    such as a null or empty text, scores 0. Nothing but the text enters a score.
+    ``matches`` lists the terms that counted, folded and in the text's order. Of several that begin
+    at one word, the heaviest counts, or on a tie the longest. A text without one, such as a null or
+    empty text, scores 0. Nothing but the text enters a score.
     """
     found = per_batch(_match, _MATCHES, whole_text(), automaton=_automaton(lexicon))
 
@@ -83,29 +93,47 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend ``known`` by what the documents with a row ``(doc_id, toxic)`` in ``labels`` show.
 
-    A word becomes a term if most texts with it are toxic, beyond chance, and weighs the more the
-    surer that is. A term with a neighbouring word becomes an exception if only clean texts, and
-    several, have that pair. The threshold is the one with the fewest errors on the examples.
+    A word or stem becomes a term if most texts with it are toxic, beyond chance, and weighs the
+    more the surer that is. A term with a neighbouring word becomes an exception if only clean
+    texts, and several, have that pair. The threshold is the one with the fewest errors on the
+    examples.
 
     At most ``max_examples`` labels are used, picked by a hash of their id, and the ``max_entries``
-    best-founded terms and exceptions are kept. Labels with a null id or value are ignored, equal
-    texts with equal labels count once, and without both classes ``known`` is returned as it is.
+    best-founded terms and exceptions are kept. Copies and near copies with equal labels count once,
+    or those of one toxic text would make terms of all its rare words. Labels with a null id or
+    value are ignored, and without both classes ``known`` is returned as it is.
     """
     usable = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     with scratch_scope():
-        folded = per_batch(_fold, "string", whole_text()).alias("text")
-        examples = materialize(labelled.select(folded, "toxic").distinct())
+        examples = _distinct_examples(labelled)
         sizes = dict(examples.groupBy("toxic").count().collect())
         if len(sizes) < 2:
             return known
-        terms = _telling_words(examples, sizes[True] / sum(sizes.values()), max_entries)
-        terms |= {Folder().fold(term): weight for term, weight in known.terms.items()}
+        terms = _telling_terms(examples, sizes[True] / sum(sizes.values()), max_entries)
+        terms |= {_fold_entry(term, Folder()): weight for term, weight in known.terms.items()}
         exceptions = (*known.exceptions, *_harmless_pairs(examples, terms, max_entries))
         return _calibrated(Lexicon(terms, exceptions, known.threshold), examples)
 
 
+def _distinct_examples(labelled: DataFrame) -> DataFrame:
+    """The folded ``(text, toxic)`` that come first in all their MinHash bands. No text is moved."""
+    sketch = per_batch(_fold_and_sketch, "text string, bands array<long>", whole_text())
+    folded = Annotated.compute(labelled, sketch).as_columns()
+    folded = materialize(folded.withColumn("row", F.monotonically_increasing_id()))
+    firsts = store(
+        folded.withColumn("rank", F.struct(F.xxhash64("text"), "row"))
+        .select("toxic", "rank", F.explode("bands").alias("band"))
+        .groupBy("toxic", "band")
+        .agg(F.min("rank")["row"].alias("row"))
+        .groupBy("row")
+        .count()
+        .where(F.col("count") == _N_BANDS)
+    )
+    return folded.join(broadcast_if_small(firsts), "row", "left_semi").select("text", "toxic")
+
+
 def _count_texts(examples: DataFrame, entries: Column) -> DataFrame:
     """Per entry, the numbers of toxic and of clean examples that have it."""
     toxic = F.col("toxic")
@@ -116,7 +144,7 @@ def _count_texts(examples: DataFrame, entries: Column) -> DataFrame:
     )
 
 
-def _telling_words(examples: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
+def _telling_terms(examples: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
 
     def surprise(n: Column, share: float) -> Column:
@@ -124,27 +152,56 @@ def _telling_words(examples: DataFrame, toxic_share: float, limit: int) -> dict[
 
     evidence = surprise(n_toxic, toxic_share) + surprise(n_clean, 1 - toxic_share)
     mostly_toxic = n_toxic >= max(0.5, toxic_share) * (n_toxic + n_clean)
-    return dict(
-        _count_texts(examples, F.split("text", " "))
-        .where(mostly_toxic & (evidence >= _MIN_EVIDENCE) & (F.col("entry") != ""))
-        .orderBy(evidence.desc(), "entry")
+    telling = (
+        _count_texts(examples, let(F.array_distinct(F.split("text", " ")), _with_stems))
+        .where(mostly_toxic & (n_toxic >= _MIN_TEXTS) & (evidence >= _MIN_EVIDENCE))
+        .where(F.col("entry") != "")
+        .orderBy(evidence.desc(), F.length(F.replace("entry", F.lit(ANY_ENDING))).desc(), "entry")
         .limit(limit)
-        .select("entry", F.log1p(n_toxic / (n_clean + 1)))
+        .select("entry", n_toxic - n_clean, F.log1p(n_toxic / (n_clean + 1)))
         .collect()
     )
+    return _pruned(telling)
+
 
+def _with_stems(words: Column) -> Column:
+    def stems(length: int) -> Column:
+        long_enough = F.filter(words, lambda word: F.length(word) >= length)
+        return F.transform(long_enough, lambda w: F.concat(w.substr(1, length), F.lit(ANY_ENDING)))
 
-def _harmless_pairs(examples: DataFrame, terms: Iterable[str], limit: int) -> list[str]:
-    is_term = lookup(dict.fromkeys(terms, True), "boolean")
+    return F.concat(words, *map(stems, _STEM_LENGTHS))
 
-    def pairs_around(word: Column, place: Column) -> Column:
-        before, after = F.get("words", place - 1), F.get("words", place + 1)
-        both = F.array(F.concat(before, F.lit(" "), word), F.concat(word, F.lit(" "), after))
-        return F.when(is_term(word), F.array_compact(both))
 
-    pairs = F.flatten(F.array_compact(F.transform("words", pairs_around)))
-    counts = _count_texts(evaluate_once(examples, "words", F.split("text", " ")), pairs)
-    harmless = counts.where((F.col("n_toxic") == 0) & (F.col("n_clean") >= _MIN_CLEAN_USES))
+def _pruned(entries: list[tuple[str, int, float]]) -> dict[str, float]:
+    """The weights that are needed of ``(entry, toxic texts minus clean ones, weight)``.
+
+    A stem has to get more examples right than any one narrower entry does, and an entry under a
+    heavier stem would never count.
+    """
+
+    def wider(entry: str) -> set[str]:
+        return {entry.removesuffix(ANY_ENDING)[:n] + ANY_ENDING for n in _STEM_LENGTHS} - {entry}
+
+    margins = {entry: margin for entry, margin, _ in entries}
+    too_wide = {
+        stem
+        for entry, margin in margins.items()
+        for stem in wider(entry)
+        if margins.get(stem, math.inf) <= margin
+    }
+    weights = {entry: weight for entry, _, weight in entries if entry not in too_wide}
+    return {
+        entry: weight
+        for entry, weight in weights.items()
+        if all(weights.get(stem, 0.0) <= weight for stem in wider(entry))
+    }
+
+
+def _harmless_pairs(examples: DataFrame, terms: Mapping[str, float], limit: int) -> list[str]:
+    automaton = _automaton(Lexicon(terms))
+    pairs = per_batch(_pairs_around_terms, "array<string>", F.col("text"), automaton=automaton)
+    counts = _count_texts(examples, pairs)
+    harmless = counts.where((F.col("n_toxic") == 0) & (F.col("n_clean") >= _MIN_TEXTS))
     return [row["entry"] for row in harmless.orderBy(F.desc("n_clean"), "entry").take(limit)]
 
 
@@ -163,34 +220,79 @@ def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     return replace(lexicon, threshold=float(np.mean(gap)))
 
 
-def _fold(texts: pa.Array) -> pa.Array:
-    return pa.array(map(Folder().fold, texts.to_pylist()), pa.string())
+def _fold_and_sketch(texts: pa.Array) -> pa.Array:
+    """Each text folded, and one hash per band of the MinHash signature of its shingles."""
+    shape = _N_BANDS, _HASHES_PER_BAND, 1
+    multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
+    folded, bands = list(map(Folder().fold, texts.to_pylist())), []
+    for text in folded:
+        words = text.encode().split(b" ")
+        shifted = (words[place:] for place in range(min(_SHINGLE_WORDS, len(words))))
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64)
+        bands += ((band * hashes).min(axis=1).sum() for band in multipliers)
+    bands = as_lists(np.array(bands, np.uint64).view(np.int64), np.full(len(folded), _N_BANDS))
+    return as_structs(text=pa.array(folded, pa.string()), bands=bands)
+
+
+def _fold_entry(entry: str, folder: Folder) -> str:
+    folded = folder.fold(entry)
+    return folded + ANY_ENDING if folded and entry.endswith(ANY_ENDING) else folded
 
 
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
-    """Gives each folded entry between spaces with its weight, which an exception does not have."""
+    """Gives a match's length, its folded entry, and its weight, which an exception lacks."""
     folder, automaton = Folder(), ahocorasick.Automaton()
     for entry, weight in (dict(lexicon.terms) | dict.fromkeys(lexicon.exceptions)).items():
-        if folded := folder.fold(entry):
-            automaton.add_word(f" {folded} ", (folded, weight))
+        if folded := _fold_entry(entry, folder):
+            pattern = f" {folded} ".removesuffix(f"{ANY_ENDING} ")
+            automaton.add_word(pattern, (len(pattern), folded, weight))
     automaton.make_automaton()
     return automaton
 
 
+class _Match(NamedTuple):
+    weight: float | None
+    end: int
+    start: int
+    entry: str
+
+
+def _counted(padded: str, automaton: ahocorasick.Automaton) -> list[_Match]:
+    """The terms that count in a folded text with a space at either end, in the text's order."""
+    found = automaton.iter(padded) if len(automaton) else ()
+    matches = (_Match(weight, last + 1, last + 1 - n, entry) for last, (n, entry, weight) in found)
+    by_start: dict[int, _Match] = {}
+    excused_until = 0
+    for match in sorted(matches, key=lambda own: (own.start, own.weight is not None)):
+        word_end = padded.index(" ", match.end - 1)
+        if match.weight is None:
+            excused_until = max(excused_until, word_end)
+        elif word_end > excused_until:
+            by_start[match.start] = max(match, by_start.get(match.start, match))
+    return list(by_start.values())
+
+
 def _match(texts: pa.Array, automaton: ahocorasick.Automaton) -> pa.Array:
-    folder, densities, matches = Folder(), [], []
-    for text in map(folder.fold, texts.to_pylist()):
-        found = automaton.iter(f" {text} ") if len(automaton) else ()
-        by_start = sorted((end - len(entry), -end, entry, weight) for end, (entry, weight) in found)
-        total, counted, excused_until = 0.0, [], 0
-        for _, negated_end, entry, weight in by_start:
-            if weight is None:
-                excused_until = max(excused_until, -negated_end)
-            elif -negated_end > excused_until:
-                total += weight
-                counted.append(entry)
+    densities, matches = [], []
+    for text in map(Folder().fold, texts.to_pylist()):
+        counted = _counted(f" {text} ", automaton)
+        total = sum(match.weight for match in counted)
         densities.append(max(total, 0.0) / math.sqrt(text.count(" ") + 1 + _PADDING_WORDS))
-        matches.append(counted)
+        matches.append([match.entry for match in counted])
     return as_structs(
         density=pa.array(densities, pa.float64()), matches=pa.array(matches, pa.list_(pa.string()))
     )
+
+
+def _pairs_around_terms(folded_texts: pa.Array, automaton: ahocorasick.Automaton) -> pa.Array:
+    """Per text, each counted term's words with the word before them, and with the word after."""
+    pairs: list[list[str]] = []
+    for padded in (f" {text} " for text in folded_texts.to_pylist()):
+        pairs.append([])
+        for match in _counted(padded, automaton):
+            end = padded.index(" ", match.end - 1)
+            before, after = padded.rfind(" ", 0, match.start), padded.find(" ", end + 1)
+            spans = (before, end), (match.start, after)
+            pairs[-1] += (padded[left + 1 : right] for left, right in spans if 0 <= left < right)
+    return pa.array(pairs, pa.list_(pa.string()))

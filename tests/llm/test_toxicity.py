@@ -66,6 +66,32 @@ def test_terms_and_exceptions_are_learned(folder):
     assert [row["predicted"] for row in rows] == [int(n < 30) for n in range(len(texts))]
 
 
+def learned_terms(toxic: list[str], clean: list[str]) -> set[str]:
+    texts = [*toxic, *clean, *(prose(40, n) for n in range(1000, 1300))]
+    labels = frame([(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    return set(learn_lexicon(documents(texts), labels).terms)
+
+
+def test_a_stem_matches_any_ending_and_a_word_counts_once():
+    lexicon = Lexicon({"Snark*": 1.0, "snarky": 3.0, "snarks": 1.0, "*": 9.0}, ("snarkhunt*",))
+    texts = ["sn4rking snark", "snarky snarks", "unsnark snar", "snarkhunters", ""]
+    rows = in_order(score_toxicity(documents(texts), lexicon))
+    assert [row["matches"] for row in rows] == [["snark*"] * 2, ["snarky", "snarks"], [], [], []]
+    assert rows[1]["density"] == pytest.approx(4 / math.sqrt(2 + 50))
+
+
+def test_a_stem_is_learned_only_where_it_says_more_than_one_word():
+    family = "wormy worms wormed worming wormer wormish wormest wormhead".split()
+    toxic = [f"{prose(20, n)} {word}" for n, word in enumerate([*family, *["chump"] * 12])]
+    assert learned_terms(toxic, clean=["chummy", "my chum"]) == {"worm*", "chump"}
+
+
+def test_near_copies_of_one_toxic_text_do_not_make_terms_of_its_words():
+    copies = [f"{prose(400, seed=1)} chump {n}" for n in range(150)]
+    others = [f"{prose(20, n)} chump" for n in range(2, 10)]
+    assert learned_terms(copies + others, clean=[]) == {"chump"}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (1, 0)]])
 def test_too_few_labels_teach_nothing(labels):
     table = documents(["one", None])
