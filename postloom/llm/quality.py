@@ -32,6 +32,11 @@ PROSE_BANDS = (
     (65536, 0.22, 0.53),
 )
 
+# Kana, Han and Hangul. Prose of thousands of different characters shrinks less, so the greatest
+# ratio rises with their share of the bytes, by this much from that share on.
+_LARGE_SCRIPTS = r"[\u3040-\u9FFF\uAC00-\uD7A3]+"
+_LARGE_SCRIPT_ALLOWANCE, _LARGE_SCRIPT_SHARE = 0.12, 0.6
+
 _REPEAT_WINDOW = 3
 
 
@@ -105,7 +110,9 @@ def _verdict(text: Column, counts: Column, sizes: Column, rules: QualityRules) -
     chars_per_byte = F.try_divide(F.length(text), n_bytes)
     chunk_low *= chars_per_byte
     n_low_chunks = let(chunk_low, lambda limit: F.size(F.filter(chunk_ratios, lambda r: r < limit)))
-    n_high_chunks = F.size(F.filter(chunk_ratios, lambda r: r > chunk_high))
+    allowance = _large_script_allowance(text)
+    chunk_high += allowance
+    n_high_chunks = let(chunk_high, lambda most: F.size(F.filter(chunk_ratios, lambda r: r > most)))
     max_odd_chunks = rules.max_odd_chunk_share * F.size(sizes["chunks"])
 
     too_short = n_words < rules.min_words
@@ -114,7 +121,7 @@ def _verdict(text: Column, counts: Column, sizes: Column, rules: QualityRules) -
         F.when(too_short, "too_short")
         .when(repeated_words, "repeated_words")
         .when(ratio < low * chars_per_byte, "repetitive")
-        .when(ratio > high, "incompressible")
+        .when(ratio > high + allowance, "incompressible")
         .when(n_low_chunks > max_odd_chunks, "repetitive_chunks")
         .when(n_high_chunks > max_odd_chunks, "incompressible_chunks")
     )
@@ -134,6 +141,12 @@ def _verdict(text: Column, counts: Column, sizes: Column, rules: QualityRules) -
     )
 
 
+def _large_script_allowance(text: Column) -> Column:
+    n_other_bytes = F.octet_length(F.regexp_replace(text, _LARGE_SCRIPTS, ""))
+    share = 1 - F.try_divide(n_other_bytes, F.octet_length(text))
+    return _LARGE_SCRIPT_ALLOWANCE * F.least(share / _LARGE_SCRIPT_SHARE, F.lit(1.0))
+
+
 def _count_words(texts: pa.Array) -> pa.Array:
     words = Words(texts)
     starts = np.flatnonzero(words.room >= _REPEAT_WINDOW)

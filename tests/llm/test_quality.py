@@ -85,6 +85,21 @@ def test_exactly_half_repeated_words_and_wide_characters_pass():
     assert (rows[0]["n_repeat_words"], rows[0]["base_failed"], rows[1]["kept"]) == (40, False, True)
 
 
+def test_prose_in_a_large_script_passes_and_noise_in_it_does_not():
+    # Both texts are made up: words of Han characters by Zipf's law, and characters at random.
+    rng, characters = random.Random(1), [chr(code) for code in range(0x4E00, 0xA000)]
+
+    def by_zipf(items: list[str], n: int) -> list[str]:
+        return rng.choices(items, [1 / (rank + 50) for rank in range(len(items))], k=n)
+
+    pairs = iter(by_zipf(rng.sample(characters, 2500), 10_000))
+    written = " ".join(by_zipf([first + next(pairs) for first in pairs], 600))
+    scrambled = " ".join("".join(rng.choices(characters, k=6)) for _ in range(400))
+    rows = in_order(assess_quality(documents([written, scrambled])))
+    assert rows[0]["ratio"] > apply(lambda n: QualityRules().band(n)[1], [4200], "long")[0]
+    assert [row["reason"] for row in rows] == [None, "incompressible"]
+
+
 def test_filtering_is_one_python_pass_without_a_shuffle():
     plan = executed_plan(keep_good_documents(documents([prose(60, seed=9)])))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
