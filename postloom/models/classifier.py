@@ -217,8 +217,9 @@ class TrainingSet:
 
 def class_sizes(labelled: DataFrame) -> dict[str, int]:
     """The number of rows per category, in the order of ``features.label_index``."""
-    index = collect_at_most(features.label_index(labelled), MAX_CLASSES, "classes").sort_by("label")
-    return dict(zip(index["category"].to_pylist(), index["n_rows"].to_pylist()))
+    sizes = collect_at_most(features.category_sizes(labelled), MAX_CLASSES, "classes")
+    sizes = sizes.sort_by([("n_rows", "descending"), ("category", "ascending")])
+    return dict(zip(sizes["category"].to_pylist(), sizes["n_rows"].to_pylist()))
 
 
 def training_examples(featured: DataFrame, sizes: dict[str, int]) -> DataFrame:

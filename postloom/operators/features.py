@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from postloom.functions.arrays import sparse_indices, sparse_values, tally
 from postloom.operators.execution import evaluate_once
 from postloom.operators.joins import look_up_skewed
-from postloom.sources.scratch import materialize
+from postloom.operators.ranking import number_first
+from postloom.sources.scratch import keep_in_plan, materialize
 
 N_BUCKETS = 2**18
 
@@ -20,13 +21,16 @@ N_BUCKETS = 2**18
 MIN_DOC_FREQ = 100
 
 
+def category_sizes(labelled: DataFrame) -> DataFrame:
+    """``(category, n_rows)`` for the categories that are not null."""
+    return labelled.dropna(subset="category").groupBy("category").agg(F.count("*").alias("n_rows"))
+
+
 def label_index(labelled: DataFrame) -> DataFrame:
     """``(category, n_rows, label)``: the classes numbered from 0 by size, ties by name."""
-    sizes = labelled.dropna(subset="category").groupBy("category").agg(F.count("*").alias("n_rows"))
-    by_size = sizes.agg(F.expr("sort_array(collect_list((-n_rows, category, n_rows))) AS classes"))
-    return by_size.select(F.posexplode("classes").alias("place", "class")).selectExpr(
-        "class.category", "class.n_rows", "CAST(place AS double) AS label"
-    )
+    sizes = keep_in_plan(category_sizes(labelled))
+    numbered = number_first(sizes, [], [F.desc("n_rows"), "category"], sizes.count(), "label")
+    return numbered.select("category", "n_rows", F.col("label").cast("double"))
 
 
 def hash_terms(documents: DataFrame, output: str) -> DataFrame:

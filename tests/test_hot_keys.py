@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from postloom.models.classifier import class_sizes
 from postloom.operators import features, ranking, vocabulary
 from postloom.operators.coherence import coherence
 from postloom.operators.execution import spread
@@ -60,6 +61,18 @@ def test_numbering_equals_a_window_over_the_whole_key(rows, n, either_numbering)
     assert_same_rows(number_first(rows, ["key"], ["place"], n, "n"), plain.toArrow())
 
 
+def test_any_number_of_classes_is_numbered_by_size_and_name(either_numbering):
+    rng = random.Random(0)
+    categories = ["".join(rng.choices("aZé\uff21😀", k=3)) for _ in range(500)]
+    sizes = Counter(categories)
+    ranked = sorted(sizes, key=lambda name: (-sizes[name], name))
+    labelled = frame([(name,) for name in [*categories, None]], "category string")
+    expected = [(name, sizes[name], float(label)) for label, name in enumerate(ranked)]
+    assert_same_rows(features.label_index(labelled), expected)
+    assert list(class_sizes(labelled)) == ranked
+    assert_same_rows(features.label_index(labelled.where("category IS NULL")), [])
+
+
 def test_top_rows_are_picked_before_the_shuffle(rows):
     plan = executed_plan(top_per_key(rows, ["key"], ["place"], 5, "rank"))
     assert "WindowGroupLimit" in plan.split("Exchange")[-1]
