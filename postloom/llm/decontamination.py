@@ -1,12 +1,13 @@
 """Find benchmark questions in a corpus, also where their numbers, names or units were changed.
 
 Texts become *templates*: lower-case words, with a typed placeholder in every *slot*. All windows of
-a document's template are hash-joined with those of the benchmark. The hits of one item at one
-distance form an *alignment*, and its slots are checked: what is one person or number in the item
-must be one in the document too. Text that merely has the same shape fails this check.
+a document's template are hash-joined with those of the benchmark. A hit *seeds* an *alignment* of
+the item with the document, along which the whole item is compared. Its slots are checked too: what
+is one person or number in the item must be one in the document. Text that merely has the same shape
+fails this check.
 
 Everything is a built-in expression. The benchmark is broadcast one block of bounded size at a time,
-and only alignments are ever shuffled.
+and only the documents with a seed are split into tokens a second time.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from postloom.functions.arrays import let
 from postloom.llm.frames import Annotated, document_key, in_steps, record, store, whole_text
 from postloom.operators.execution import evaluate_once
+from postloom.operators.joins import broadcast_if_small
 
 SLOTS = NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 
@@ -61,8 +63,10 @@ class LeakRules:
 
     It does if consistent alignments cover ``min_coverage`` of the item, or if one alignment has
     ``min_verbatim`` of its tokens unchanged. A window with fewer than ``min_words`` tokens outside
-    slots says too little as a template, and matches only unchanged. An item shorter than a window
-    is matched whole, and one shorter than ``min_words`` not at all.
+    slots says too little as a template: it matches only unchanged, and vouches only for unchanged
+    text. Along an alignment with any richer window, every run of ``min_words`` tokens that fit the
+    template is covered, however many are slots. An item shorter than a window is matched whole, and
+    one shorter than ``min_words`` not at all.
     """
 
     window: int = 8
@@ -133,16 +137,18 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     """``(document, leaks)`` of the contaminated documents."""
 
     def compute() -> DataFrame:
-        index = _index(benchmark, rules)
-        n_by_length = dict(index.groupBy(F.size("asked")).count().collect())
+        items = _items(benchmark)
+        index = _index(items, rules)
+        n_by_length = dict(index.groupBy("length").count().collect())
         n_blocks = max(1, math.ceil(sum(n_by_length.values()) / rules.windows_per_broadcast))
-        texts = _with_template(documents.select(document_key(), whole_text().alias("text")))
-        probes = _windows(texts, sorted(n_by_length) or [rules.window], rules)
+        texts = documents.select(document_key(), whole_text().alias("text"))
+        probes = _windows(_with_template(texts), sorted(n_by_length) or [rules.window], rules)
         block = F.pmod("item.hash", F.lit(n_blocks))
         held = []
         for number in range(n_blocks):
-            hits = probes.join(F.broadcast(index.where(block == number)), "key")
-            held.append(store(_held_items(_describe_hits(hits), rules)))
+            seeded = store(_seeded(probes, index.where(block == number)))
+            pairs = _excerpts(texts, seeded).join(F.broadcast(items.where(block == number)), "item")
+            held.append(store(_held_items(_compared(pairs, rules), rules)))
         return (
             reduce(DataFrame.union, held)
             .groupBy("document", "item.item_id")
@@ -154,21 +160,24 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     return in_steps(documents.sparkSession, compute)
 
 
-def _index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The windows of all items. Capitals mark names, so each item is indexed in three cases."""
+def _items(benchmark: DataFrame) -> DataFrame:
+    """``(item, tokens, codes)``. Capitals mark names, so each item is there in three cases."""
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
     cases = F.array_distinct(F.array("text", F.lower("text"), F.initcap("text")))
     item = record(item_id=F.col("item_id"), hash=F.xxhash64("text"), recased=F.col("case") > 0)
     forms = items.select("item_id", F.posexplode(cases).alias("case", "text"))
-    forms = forms.select(item.alias("item"), "text")
+    return store(_with_template(forms.select(item.alias("item"), "text")))
+
+
+def _index(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows of all items."""
     lengths = range(min(rules.min_words, rules.window), rules.window + 1)
-    windows = (
-        _windows(_with_template(forms), list(lengths), rules)
-        .withColumn("item_length", F.size("tokens"))
+    return store(
+        _windows(items, list(lengths), rules)
+        .withColumns({"item_length": F.size("tokens"), "word_rich": _is_word_rich(rules)})
         .where(F.col("length") == F.least("item_length", F.lit(rules.window)))
+        .selectExpr("key", "item", "item_length", "start AS item_start", "length", "word_rich")
     )
-    columns = "key", "item", "item_length", "start AS item_start", "asked"
-    return store(_with_words(windows, "asked").selectExpr(*columns))
 
 
 def _with_template(texts: DataFrame) -> DataFrame:
@@ -180,11 +189,8 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 def _windows(texts: DataFrame, lengths: list[int], rules: LeakRules) -> DataFrame:
     """One row for each window of these lengths, with its ``start``, ``length`` and join ``key``."""
-    # Whole slices keep the generated code small enough for the JVM to compile it.
-    slot_codes = (F.xxhash64(F.lit(slot)) for slot in SLOTS)
-    n_words = F.size(reduce(F.array_remove, slot_codes, _in_window("codes")))
     verbatim = F.xxhash64(F.lower(F.array_join(_in_window("tokens"), " ")))
-    key = F.when(n_words >= rules.min_words, F.xxhash64(_in_window("codes"))).otherwise(verbatim)
+    key = F.when(_is_word_rich(rules), F.xxhash64(_in_window("codes"))).otherwise(verbatim)
     last_start = F.size("tokens") - F.col("length")
     return (
         texts.withColumn("length", F.explode(F.lit(lengths)))
@@ -193,51 +199,97 @@ def _windows(texts: DataFrame, lengths: list[int], rules: LeakRules) -> DataFram
     )
 
 
+def _is_word_rich(rules: LeakRules) -> Column:
+    # Whole slices keep the generated code small enough for the JVM to compile it.
+    slot_codes = (F.xxhash64(F.lit(slot)) for slot in SLOTS)
+    return F.size(reduce(F.array_remove, slot_codes, _in_window("codes"))) >= rules.min_words
+
+
 def _in_window(column: str) -> Column:
     return F.slice(column, F.col("start") + 1, "length")
 
 
-def _with_words(windows: DataFrame, name: str) -> DataFrame:
-    """Cut ``tokens`` down to the window before any row is copied, and add them in lower case."""
-    own = evaluate_once(windows.drop("codes"), "tokens", _in_window("tokens"))
-    return own.withColumn(name, F.transform("tokens", lambda token: F.lower(token)))
+def _seeded(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """``(document, alignments)`` of the documents that share a window with an item."""
+    distance = (F.col("start") - F.col("item_start")).alias("distance")
+    alignment = F.struct("item", "item_length", "distance", "word_rich")
+    return (
+        probes.join(F.broadcast(index), "key")
+        .groupBy("document", "item", "item_length", distance)
+        .agg(F.bool_or("word_rich").alias("word_rich"))
+        .groupBy("document")
+        .agg(F.collect_list(alignment).alias("alignments"))
+    )
 
 
-def _describe_hits(hits: DataFrame) -> DataFrame:
-    """Per hit: its alignment, the item's ``places`` that it covers, and its slots' two values."""
-    tokens = F.transform(
-        "tokens",
-        lambda token, place: record(
-            place=F.col("item_start") + place,
-            kind=_canonical(token),
-            asked=F.get("asked", place),
-            given=F.get("given", place),
-        ),
+def _excerpts(texts: DataFrame, seeded: DataFrame) -> DataFrame:
+    """Per alignment, the ``excerpt`` of tokens that face the item's from its ``first`` place on."""
+    wanted = texts.join(broadcast_if_small(seeded.select("document")), "document", "left_semi")
+    aligned = (
+        evaluate_once(wanted.join(seeded, "document"), "tokens", _tokens(F.col("text")))
+        .select("document", "tokens", F.inline("alignments"))
+        .withColumn("first", F.greatest(-F.col("distance"), F.lit(0)))
     )
-    return _with_words(hits, "given").select(
+    first = F.col("first")
+    excerpt = F.slice("tokens", F.col("distance") + first + 1, F.col("item_length") - first)
+    # The tokens are cut down before any row is copied.
+    cut = evaluate_once(aligned, "excerpt", excerpt)
+    return cut.select("document", "item", "item_length", "word_rich", "first", "excerpt")
+
+
+def _compared(pairs: DataFrame, rules: LeakRules) -> DataFrame:
+    """Per alignment: the item's ``places`` that it covers, its ``verbatim`` ones, and its slots."""
+
+    def face(token: Column, place: Column) -> Column:
+        other = F.get("excerpt", place - F.col("first"))
+        return record(
+            kind=_canonical(token),
+            asked=F.lower(token),
+            given=F.lower(other),
+            fits=F.xxhash64(_canonical(other)) == F.get("codes", place),
+        )
+
+    def is_same(token: Column) -> Column:
+        return token["asked"].eqNullSafe(token["given"])
+
+    verbatim = _in_runs(F.transform("tokens", is_same), F.least("item_length", F.lit(rules.window)))
+    fitting = F.transform("tokens", lambda token: token["fits"] | is_same(token))
+    in_template = _in_runs(fitting, F.lit(min(rules.min_words, rules.window)))
+    places = F.when(F.col("word_rich"), in_template).otherwise(F.col("verbatim"))
+    faced = evaluate_once(pairs, "tokens", F.transform("tokens", face))
+    covered = F.transform("places", lambda place: F.get("tokens", place))
+    return evaluate_once(evaluate_once(faced, "verbatim", verbatim), "places", places).select(
         "document",
         "item",
         "item_length",
-        (F.col("start") - F.col("item_start")).alias("distance"),
-        F.sequence("item_start", F.col("item_start") + F.col("length") - 1).alias("places"),
-        (F.col("given") == F.col("asked")).alias("unchanged"),
-        F.filter(tokens, lambda token: token["kind"].isin(*SLOTS)).alias("slots"),
+        "places",
+        "verbatim",
+        F.forall(covered, is_same).alias("unchanged"),
+        F.filter(covered, lambda token: token["kind"].isin(*SLOTS)).alias("slots"),
     )
 
 
-def _held_items(hits: DataFrame, rules: LeakRules) -> DataFrame:
-    """The pairs of ``document`` and ``item`` whose hits amount to a leak."""
+def _in_runs(flags: Column, min_length: Column) -> Column:
+    """The places, from 0, that lie in a run of at least ``min_length`` true flags."""
+
+    def runs(gaps: Column) -> Column:
+        def before(gap: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(gaps, number - 1) + 1, F.lit(0))
+            return F.when((gap > start) & (gap - start >= min_length), F.sequence(start, gap - 1))
+
+        return F.flatten(F.array_compact(F.transform(gaps, before)))
+
+    closed = F.array_append(flags, False)
+    return let(F.array_compact(F.transform(closed, lambda flag, place: F.when(~flag, place))), runs)
+
+
+def _held_items(alignments: DataFrame, rules: LeakRules) -> DataFrame:
+    """The pairs of ``document`` and ``item`` whose alignments amount to a leak."""
 
     def union_of(lists: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(lists)))
 
-    alignments = hits.groupBy("document", "item", "item_length", "distance").agg(
-        union_of(F.col("places")).alias("places"),
-        union_of(F.when(F.col("unchanged"), F.col("places"))).alias("verbatim"),
-        union_of(F.col("slots")).alias("slots"),
-        F.bool_and("unchanged").alias("unchanged"),
-    )
-    # In another case an item's names are no slots, and could differ unseen between its windows.
+    # In another case an item's names are no slots, and could differ unseen between its runs.
     checkable = ~F.col("item.recased") | (F.size("places") == F.col("item_length"))
     passes = checkable & (_consistency(F.col("slots")) >= rules.min_consistency)
     consistent = F.col("consistent")

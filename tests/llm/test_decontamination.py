@@ -60,6 +60,30 @@ def test_short_and_mostly_numeric_items():
     assert found == [[(3, False)], [], [(4, True)], [], [], []]
 
 
+def test_questions_dense_with_values_are_found_with_other_values():
+    drive = "{} drives {} km in {} hours and {} {} in {} {}. What is his average speed?".format
+    buy = "{} buys {} kg for ${}, {} kg for ${} and {} kg for ${}. How much does he pay?".format
+    benchmark = items(drive("Tom", 120, 2, 90, "km", 3, "hours"), buy("Tom", 3, 5, 2, 4, 6, 9))
+    driven = drive("Ana", 150, 4, 60, "km", 5, "hours")
+    cases = {
+        driven: [(0, 1.0)],
+        f"{prose(40, seed=1)} {buy('Ana', 7, 8, 1, 2, 4, 12)} {prose(40, seed=2)}": [(1, 1.0)],
+        driven.removeprefix("Ana drives "): [(0, 16 / 18)],
+        driven.removesuffix(" speed?"): [(0, 17 / 18)],
+        driven.replace("and", "then"): [(0, 17 / 18)],
+        drive("Ana", 150, 4, 60, "kg", 5, "dollars"): [],
+        f"{prose(20, seed=3)} in 5 hours. What is his average speed?": [],
+    }
+    found = [row["leaks"] for row in in_order(find_leaks(documents(cases), benchmark))]
+    assert [[(n["item_id"], n["coverage"]) for n in leaks] for leaks in found] == [*cases.values()]
+    assert all(leak["reparameterised"] for leaks in found for leak in leaks)
+
+
+def test_shared_numbers_do_not_vouch_for_other_numbers():
+    series, other = (" ".join(map(str, [*range(8), *range(n, n + 8)])) for n in (20, 50))
+    assert leaked([series, other], items(series)) == [[(0, False)], []]
+
+
 def test_a_benchmark_in_several_broadcasts_gives_the_same_leaks():
     questions = [prose(30, seed) for seed in range(4)]
     texts = [f"{questions[0]} {questions[3]}", questions[2], prose(30, seed=9)]
