@@ -3,7 +3,7 @@
 Once markup is stripped (see ``page_lines``), the lengths of every few consecutive lines are added
 up. Over menus and the gaps between the parts of a page this sum *dives* to zero, and where prose
 begins it *surges*. A *stretch* runs from the foot of a rise to the next dive. The article is the
-heaviest stretch that surges, together with those that continue it in the same box.
+heaviest stretch that surges, together with those that continue it in its box or beside it.
 
 All of that is a column expression, and the work is one pass without a shuffle, in batch or stream.
 """
@@ -22,7 +22,10 @@ from postloom.llm.page_lines import HEADINGS, page_lines
 
 # Text under the page's headline counts this many times, so long comments lose to a short article.
 _HEADLINE_FACTOR = 4
-_LINES = "array<struct<text: string, length: int, tag: string, box: string>>"
+_LINES = """array<struct<
+    text: string, length: int, tag: string, box: string, family: array<int>, in_main: boolean>>"""
+# Side boxes open with a lesser heading, and comments with a bare name.
+_ARTICLE_OPENERS = "h1", "h2", "p", "blockquote", "pre", "li"
 
 
 @dataclass(frozen=True)
@@ -80,6 +83,10 @@ def _stretches(lines: Column, window: int) -> Column:
                     weight=_weight(own),
                     has_headline=F.array_contains(own["tag"], "h1"),
                     box=F.get(own, 0)["box"],
+                    family=F.get(own, 0)["family"],
+                    in_main=F.get(own, 0)["in_main"],
+                    opener=F.get(own, 0)["tag"],
+                    opener_length=F.get(own, 0)["length"],
                     is_article=F.get(own, 0)["box"].startswith("article "),
                 ),
             )
@@ -112,6 +119,8 @@ def _article(lines: Column, stretches: Column, surge: int) -> Column:
             start=F.when(is_titled, above["start"]).otherwise(stretch["start"]),
             end=stretch["end"],
             box=stretch["box"],
+            family=stretch["family"],
+            in_main=stretch["in_main"],
             is_article=stretch["is_article"],
         )
 
@@ -122,12 +131,21 @@ def _article(lines: Column, stretches: Column, surge: int) -> Column:
         )
         start = F.least(F.array_min(more["start"]), best["start"])
         end = F.greatest(F.array_max(more["end"]), best["end"])
-        prose = F.filter(
-            F.slice(lines, start + 1, end - start),
-            lambda line: (line["length"] > 0) | line["tag"].isin("p", *sorted(HEADINGS)),
-        )
-        kept = let(prose, lambda own: F.when(best["is_article"], own).otherwise(_trimmed(own)))
-        return F.coalesce(F.array_join(kept["text"], "\n\n"), F.lit(""))
+        return let(record(start=start, end=end), lambda core: text_around(core, best))
+
+    def text_around(core: Column, best: Column) -> Column:
+        def joined(beside: Column) -> Column:
+            start = F.least(F.array_min(beside["start"]), core["start"])
+            end = F.greatest(F.array_max(beside["end"]), core["end"])
+            prose = F.filter(
+                F.slice(lines, start + 1, end - start),
+                lambda line: (line["length"] > 0) | line["tag"].isin("p", *sorted(HEADINGS)),
+            )
+            is_whole = best["is_article"] | (F.size(beside) > 0)
+            kept = let(prose, lambda own: F.when(is_whole, own).otherwise(_trimmed(own)))
+            return F.coalesce(F.array_join(kept["text"], "\n\n"), F.lit(""))
+
+        return let(_continuations(stretches, core, best, surge), joined)
 
     heaviest = let(
         F.least(F.lit(surge), F.array_max(stretches["peak"])),
@@ -136,6 +154,39 @@ def _article(lines: Column, stretches: Column, surge: int) -> Column:
     return let(heaviest, text_of)
 
 
+def _continuations(stretches: Column, core: Column, best: Column, surge: int) -> Column:
+    """The surging stretches on either side of ``core``, up to the first that is no part of it.
+
+    A part shares the ``main`` or the parent element of the ``best`` stretch, and opens as prose
+    does. An ``article`` element says itself where it ends.
+    """
+
+    def is_part(own: Column) -> Column:
+        opens_prose = own["opener"].isin(*_ARTICLE_OPENERS)
+        is_unsigned = own["opener"].isin(*sorted(HEADINGS)) | (own["opener_length"] >= surge)
+        by_main = own["in_main"] & best["in_main"] & (opens_prose | is_unsigned)
+        by_parent = F.arrays_overlap(own["family"], best["family"]) & opens_prose
+        by_parent &= own["in_main"] == best["in_main"]
+        return (by_main | by_parent) & ~own["is_article"] & ~best["is_article"]
+
+    def within_reach(outside: Column) -> Column:
+        others = F.filter(outside, lambda own: ~is_part(own))["start"]
+        reach = record(
+            above=F.array_max(F.array_append(F.filter(others, lambda n: n < core["start"]), -1)),
+            below=F.array_min(F.filter(others, lambda n: n >= core["end"])),
+        )
+
+        def between(ends: Column, start: Column) -> Column:
+            return (start > ends["above"]) & F.coalesce(start < ends["below"], F.lit(True))
+
+        return let(reach, lambda ends: F.filter(outside, lambda own: between(ends, own["start"])))
+
+    def surges_outside(own: Column) -> Column:
+        return (own["peak"] >= surge) & ~own["start"].between(core["start"], core["end"] - 1)
+
+    return let(F.filter(stretches, surges_outside), within_reach)
+
+
 def _trimmed(lines: Column) -> Column:
     """The lines without the ``div``s at either end, such as notices, if they are not the rule."""
     places = F.transform(lines, lambda line, place: F.when(line["tag"] != "div", place))
@@ -147,5 +198,6 @@ def _trimmed(lines: Column) -> Column:
 
 def _strip_markup(pages: pa.Array, n_blank: int) -> pa.Array:
     text = pa.string()
-    line = pa.struct({"text": text, "length": pa.int32(), "tag": text, "box": text})
+    place = {"box": text, "family": pa.list_(pa.int32()), "in_main": pa.bool_()}
+    line = pa.struct({"text": text, "length": pa.int32(), "tag": text} | place)
     return pa.array([page_lines(page, n_blank) for page in pages.to_pylist()], pa.list_(line))

@@ -64,13 +64,16 @@ _MIN_WRAPPED_LENGTH = 200
 class Line(NamedTuple):
     """A block's text; its length outside links, or 0 if it is mostly links; its tag; its box.
 
-    A paragraph that has a ``div`` to itself takes that tag.
+    A paragraph that has a ``div`` to itself takes that tag. ``family`` has the numbers of its box's
+    element and of that one's parent.
     """
 
     text: str = ""
     length: int = 0
     tag: str = ""
     box: str | None = None
+    family: tuple[int, ...] = ()
+    in_main: bool = False
 
 
 def page_lines(page: str, n_blank: int) -> list[Line]:
@@ -112,7 +115,6 @@ class _Stripper:
         self._n_linked = 0
         self._after_break = False
         self._lines: list[Line] = []
-        self._in_main: list[bool] = []
         self._unboxed: list[int] = []
         self._furniture: list[tuple[_Element, int, bool]] = []
 
@@ -182,7 +184,7 @@ class _Stripper:
             for values in (
                 (line.length for line in self._lines),
                 (line.tag == "h1" for line in self._lines),
-                self._in_main,
+                (line.in_main for line in self._lines),
             )
         )
         depth_changes = [0] * (len(self._lines) + 1)
@@ -212,9 +214,9 @@ class _Stripper:
             text = " ".join(words)
             is_links = self._n_linked > _MAX_LINK_SHARE * (len(text) - len(words) + 1)
             self._unboxed.append(len(self._lines))
-            self._in_main.append(self._n_open["main"] > 0)
+            in_main = self._n_open["main"] > 0
             length = 0 if is_links else len(text) - self._n_linked
-            self._lines.append(Line(text, length, self._open[-1].block, ""))
+            self._lines.append(Line(text, length, self._open[-1].block, "", in_main=in_main))
         self._pieces, self._n_linked, self._after_break = [], 0, False
 
     def _close(self, element: _Element) -> None:
@@ -225,6 +227,7 @@ class _Stripper:
             self._lines[-1] = self._lines[-1]._replace(tag="div")
         is_layout = element.tag in LAYOUT and n_lines > 1 and not self._n_open["article"]
         if is_layout or element.tag == "article":
+            family = element.number, self._open[-1].number
             while self._unboxed and self._unboxed[-1] >= element.first_line:
                 number = self._unboxed.pop()
-                self._lines[number] = self._lines[number]._replace(box=element.box)
+                self._lines[number] = self._lines[number]._replace(box=element.box, family=family)

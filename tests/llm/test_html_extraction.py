@@ -52,6 +52,23 @@ def test_the_article_is_found_in_many_layouts():
     assert dict(zip(pages, extracted(list(pages.values())))) == dict.fromkeys(pages, ARTICLE)
 
 
+def test_an_article_split_over_divs_of_different_classes_is_kept_whole():
+    layouts = [
+        "<main>{intro}{body}</main><div><p>{other}<p>Imprint</div>",
+        "<main><div>{intro}</div><div><div>{body}</div></div><div>{comments}</div></main>",
+        "<div>{intro}{body}<div>{aside}</div><div><p>{other}<p>Imprint</div></div>",
+        '<div>{intro}<div class="promo"><p>{other}<p>Buy</div>{body}</div>',
+    ]
+    around, cases = {"other": prose(20, seed=20), "aside": ASIDE, "comments": COMMENTS}, {}
+    for n_words in (55, 200):
+        lead, first, second = prose(32, seed=21), prose(n_words, seed=22), prose(n_words, seed=23)
+        intro = f"<div class=intro>{HEADLINE}<p>{lead}</p></div>"
+        body = f"<div class=body><p>{first}</p><p>{second}</p></div>"
+        pages = (layout.format(intro=intro, body=body, **around) for layout in layouts)
+        cases |= dict.fromkeys(pages, "\n\n".join([BLOCKS[0], lead, first, second]))
+    assert extracted(list(cases)) == list(cases.values())
+
+
 def test_the_window_decides_how_many_lines_of_links_make_a_dive():
     page = f"{HEADLINE}{BODY}{LINKS}<p>Imprint</p>"
     assert extracted([page], window=5) == [ARTICLE]
