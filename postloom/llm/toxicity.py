@@ -23,6 +23,7 @@ from postloom.llm.batches import as_lists, as_structs
 from postloom.llm.folding import Folder
 from postloom.llm.frames import Annotated, per_batch, record, store, whole_text
 from postloom.operators.joins import broadcast_if_small
+from postloom.operators.validation import collect_at_most
 from postloom.sources.files import Location
 from postloom.sources.scratch import materialize, scratch_scope
 
@@ -98,10 +99,11 @@ def learn_lexicon(
     texts, and several, have that pair. The threshold is the one with the fewest errors on the
     examples.
 
-    At most ``max_examples`` labels are used, picked by a hash of their id, and the ``max_entries``
-    best-founded terms and exceptions are kept. Copies and near copies with equal labels count once,
-    or those of one toxic text would make terms of all its rare words. Labels with a null id or
-    value are ignored, and without both classes ``known`` is returned as it is.
+    At most ``max_examples`` labels are used, picked by a hash of their id. All terms and exceptions
+    that are needed are kept; more than ``max_entries`` of either raise ``ValueError``. Copies and
+    near copies with equal labels count once, or those of one toxic text would make terms of all its
+    rare words. Labels with a null id or value are ignored, and without both classes ``known`` is
+    returned as it is.
     """
     usable = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
@@ -152,16 +154,15 @@ def _telling_terms(examples: DataFrame, toxic_share: float, limit: int) -> dict[
 
     evidence = surprise(n_toxic, toxic_share) + surprise(n_clean, 1 - toxic_share)
     mostly_toxic = n_toxic >= max(0.5, toxic_share) * (n_toxic + n_clean)
-    telling = (
+    margin, weight = n_toxic - n_clean, F.log1p(n_toxic / (n_clean + 1))
+    telling = store(
         _count_texts(examples, let(F.array_distinct(F.split("text", " ")), _with_stems))
         .where(mostly_toxic & (n_toxic >= _MIN_TEXTS) & (evidence >= _MIN_EVIDENCE))
         .where(F.col("entry") != "")
-        .orderBy(evidence.desc(), F.length(F.replace("entry", F.lit(ANY_ENDING))).desc(), "entry")
-        .limit(limit)
-        .select("entry", n_toxic - n_clean, F.log1p(n_toxic / (n_clean + 1)))
-        .collect()
+        .select("entry", margin.alias("margin"), weight.alias("weight"))
     )
-    return _pruned(telling)
+    terms = collect_at_most(_pruned(telling), limit, "terms; raise max_entries").sort_by("entry")
+    return dict(zip(terms["entry"].to_pylist(), terms["weight"].to_pylist()))
 
 
 def _with_stems(words: Column) -> Column:
@@ -172,29 +173,23 @@ def _with_stems(words: Column) -> Column:
     return F.concat(words, *map(stems, _STEM_LENGTHS))
 
 
-def _pruned(entries: list[tuple[str, int, float]]) -> dict[str, float]:
-    """The weights that are needed of ``(entry, toxic texts minus clean ones, weight)``.
+def _pruned(entries: DataFrame) -> DataFrame:
+    """The needed rows of ``(entry, margin, weight)``. A margin is toxic texts minus clean ones.
 
     A stem has to get more examples right than any one narrower entry does, and an entry under a
     heavier stem would never count.
     """
-
-    def wider(entry: str) -> set[str]:
-        return {entry.removesuffix(ANY_ENDING)[:n] + ANY_ENDING for n in _STEM_LENGTHS} - {entry}
-
-    margins = {entry: margin for entry, margin, _ in entries}
-    too_wide = {
-        stem
-        for entry, margin in margins.items()
-        for stem in wider(entry)
-        if margins.get(stem, math.inf) <= margin
-    }
-    weights = {entry: weight for entry, _, weight in entries if entry not in too_wide}
-    return {
-        entry: weight
-        for entry, weight in weights.items()
-        if all(weights.get(stem, 0.0) <= weight for stem in wider(entry))
-    }
+    entry, stem = F.col("entry"), F.col("stem")
+    stems = entries.selectExpr("entry AS stem", "margin AS stem_margin", "weight AS stem_weight")
+    bare = F.rtrim(entry, F.lit(ANY_ENDING))
+    under_stems = (
+        entries.withColumn("stem", F.explode(_with_stems(F.array(bare))))
+        .where(stem.endswith(ANY_ENDING) & (stem != entry))
+        .join(stems, "stem")
+    )
+    too_wide = under_stems.where("stem_margin <= margin").select("stem")
+    outweighed = under_stems.where("stem_weight > weight").join(too_wide, "stem", "left_anti")
+    return entries.join(outweighed.select("entry").union(too_wide), "entry", "left_anti")
 
 
 def _harmless_pairs(examples: DataFrame, terms: Mapping[str, float], limit: int) -> list[str]:
@@ -202,7 +197,8 @@ def _harmless_pairs(examples: DataFrame, terms: Mapping[str, float], limit: int)
     pairs = per_batch(_pairs_around_terms, "array<string>", F.col("text"), automaton=automaton)
     counts = _count_texts(examples, pairs)
     harmless = counts.where((F.col("n_toxic") == 0) & (F.col("n_clean") >= _MIN_TEXTS))
-    return [row["entry"] for row in harmless.orderBy(F.desc("n_clean"), "entry").take(limit)]
+    found = collect_at_most(harmless.select("entry"), limit, "exceptions; raise max_entries")
+    return sorted(found["entry"].to_pylist())
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:

@@ -86,6 +86,18 @@ def test_a_stem_is_learned_only_where_it_says_more_than_one_word():
     assert learned_terms(toxic, clean=["chummy", "my chum"]) == {"worm*", "chump"}
 
 
+def test_the_bound_counts_only_needed_entries_and_never_cuts_them():
+    endings = ["chumpster"] * 30 + ["wormhead"] * 12 + ["my chumpster cap"] * 3
+    endings += ["our chumpster"] * 3 + [""] * 300
+    corpus = documents(f"{prose(20, n)} {ending}" for n, ending in enumerate(endings))
+    labels = frame([(n, int(n < 42)) for n in range(len(endings))], LABELS)
+    lexicon = learn_lexicon(corpus, labels, max_entries=3)
+    assert (lexicon.terms.keys(), len(lexicon.exceptions)) == ({"chumpster", "wormhead"}, 3)
+    for bound, what in [(1, "terms"), (2, "exceptions")]:
+        with pytest.raises(ValueError, match=f"more than {bound} {what}"):
+            learn_lexicon(corpus, labels, max_entries=bound)
+
+
 def test_near_copies_of_one_toxic_text_do_not_make_terms_of_its_words():
     copies = [f"{prose(400, seed=1)} chump {n}" for n in range(150)]
     others = [f"{prose(20, n)} chump" for n in range(2, 10)]
