@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.llm.decontamination import drop_contaminated
-from postloom.llm.quality import keep_good_documents
+from postloom.llm.quality import fit_rules, keep_good_documents
 from postloom.llm.queries import OWNED_BY_SOURCE, encode_and_check, load_piece_model, read_table
 from postloom.llm.secret_scan import redact_secrets
 from postloom.llm.simhash import drop_near_copies
@@ -18,8 +18,8 @@ from postloom.sources.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible."""
-    return keep_good_documents(docs)
+    """Drop the documents that are too short, incompressible, or repetitive for this corpus."""
+    return keep_good_documents(docs, fit_rules(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,10 +4,14 @@ Repeated lines, tables and templates shrink to almost nothing under zstandard, a
 data hardly shrinks at all. How far prose shrinks depends on its length, so the accepted *band* of
 ratios does too. Fixed chunks are tested as well, because a text that is half repetition and half
 noise has an ordinary ratio as a whole. The work is one pass without a shuffle, in batch or stream.
+
+The default bands are wide enough for any prose. ``fit_rules`` takes a pass of its own to raise the
+lower limits to just under the prose of one corpus.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.arrays import let
@@ -37,6 +41,17 @@ PROSE_BANDS = (
 _LARGE_SCRIPTS = r"[\u3040-\u9FFF\uAC00-\uD7A3]+"
 _LARGE_SCRIPT_ALLOWANCE, _LARGE_SCRIPT_SHARE = 0.12, 0.6
 
+# Accents bring Latin prose down to about so many characters a byte, and it shrinks no further.
+_LATIN_CHARS_PER_BYTE = 0.9
+
+# A fitted limit lies so many standard deviations under the median ratio, and at least so far.
+_FIT_DEVIATIONS, _MIN_FIT_MARGIN = 3.0, 0.035
+# One repeated phrase saves about so many bytes, which must not sink a short text.
+_MIN_FIT_BYTES = 48
+_QUARTILE_DEVIATIONS = 0.6745
+_MIN_FIT_LENGTHS = 20
+_RATIO_STEP = 0.001
+
 _REPEAT_WINDOW = 3
 
 
@@ -61,6 +76,43 @@ class QualityRules:
         return low, high
 
 
+def fit_rules(documents: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """``rules`` with the lower limits raised to just under the usual ratios of these documents.
+
+    Each doubling of the length gets its limit from the median and the lower quartile of all its
+    texts inside the band, so most of those should be prose. Texts of equal length share one vote,
+    or a heap of copies would pass for the norm. Scripts with several bytes per character have none.
+
+    A doubling with fewer than 20 votes follows its neighbours. If all have so few, ``rules`` is
+    returned as it is. No limit is ever lowered.
+    """
+    lifts = {}
+    for doubling, own in _headroom_histogram(documents, rules).groupby("doubling"):
+        if round(own["votes"].sum()) >= _MIN_FIT_LENGTHS:
+            quartile, median = _RATIO_STEP * np.quantile(
+                own["step"], [0.25, 0.5], weights=own["votes"], method="inverted_cdf"
+            )
+            deviation = (median - quartile) / _QUARTILE_DEVIATIONS
+            size = 2 ** int(doubling)
+            margin = max(_FIT_DEVIATIONS * deviation, _MIN_FIT_MARGIN, _MIN_FIT_BYTES / size)
+            lifts[size] = max(median - margin, 0.0)
+    if not lifts:
+        return rules
+    given_sizes, lows, highs = zip(*rules.bands)
+    sizes = sorted({*given_sizes, *lifts})
+
+    def at_sizes(known_sizes: Sequence[int], values: Sequence[float]) -> np.ndarray:
+        return np.interp(np.log(sizes), np.log(known_sizes), values)
+
+    given = at_sizes(given_sizes, lows)
+    raised = given + at_sizes(list(lifts), list(lifts.values()))
+    # Of shorter texts than were fitted, it is known only that they shrink no further.
+    shortest = sizes.index(min(lifts))
+    raised[:shortest] = np.maximum(given[:shortest], raised[shortest])
+    bands = zip(sizes, raised.tolist(), at_sizes(given_sizes, highs).tolist())
+    return replace(rules, bands=tuple(bands))
+
+
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each document's measures and its verdict.
 
@@ -86,6 +138,27 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
     return _assessed(documents, rules).rows_where(lambda verdict: verdict["kept"])
 
 
+def _headroom_histogram(documents: DataFrame, rules: QualityRules) -> pd.DataFrame:
+    """The ``votes`` per ``doubling`` of the length and ``step`` of the ratio above its limit."""
+    text, n_bytes = whole_text(), F.col("n_bytes")
+    size = per_batch(_whole_sizes, "int", text, level=rules.level)
+    measures = record(n_bytes=F.octet_length(text), n_chars=F.length(text), size=size)
+    ratio, (low, high) = F.try_divide("size", n_bytes), rules.band(n_bytes)
+    return (
+        Annotated.compute(documents.select("text"), measures)
+        .as_columns()
+        .where(ratio.between(low, high) & (F.col("n_chars") >= _LATIN_CHARS_PER_BYTE * n_bytes))
+        .groupBy("n_bytes", F.floor((ratio - low) / _RATIO_STEP).alias("step"))
+        .count()
+        .withColumn("votes", F.col("count") / F.sum("count").over(Window.partitionBy("n_bytes")))
+        .groupBy(F.round(F.log2(n_bytes)).alias("doubling"), "step")
+        # Decimals add up to the same in any order.
+        .agg(F.sum(F.col("votes").cast("decimal(13, 12)")).cast("double").alias("votes"))
+        .toArrow()
+        .to_pandas()
+    )
+
+
 def _assessed(documents: DataFrame, rules: QualityRules) -> Annotated:
     text = whole_text()
     counts = per_batch(_count_words, "n_words long, word_chars long, n_repeat_words long", text)
@@ -96,19 +169,21 @@ def _assessed(documents: DataFrame, rules: QualityRules) -> Annotated:
         chunk_bytes=rules.chunk_bytes,
         level=rules.level,
     )
-    measured = Annotated.compute(documents, record(counts=counts, sizes=sizes))
-    return measured.then(lambda found: _verdict(text, found["counts"], found["sizes"], rules))
+    measures = record(counts=counts, sizes=sizes, n_bytes=F.octet_length(text))
+    return Annotated.compute(documents, measures).then(lambda own: _verdict(text, own, rules))
 
 
-def _verdict(text: Column, counts: Column, sizes: Column, rules: QualityRules) -> Column:
-    n_words, n_bytes = counts["n_words"], F.octet_length(text)
+def _verdict(text: Column, measures: Column, rules: QualityRules) -> Column:
+    counts, sizes = measures["counts"], measures["sizes"]
+    n_words, n_bytes = counts["n_words"], measures["n_bytes"]
     ratio = F.try_divide(sizes["whole"], n_bytes)
     chunk_ratios = F.transform(sizes["chunks"], lambda size: size / rules.chunk_bytes)
     low, high = rules.band(n_bytes)
     chunk_low, chunk_high = rules.band(F.lit(rules.chunk_bytes))
     # Scripts with several bytes per character shrink further without being more repetitive.
     chars_per_byte = F.try_divide(F.length(text), n_bytes)
-    chunk_low *= chars_per_byte
+    script_factor = F.least(chars_per_byte / _LATIN_CHARS_PER_BYTE, F.lit(1.0))
+    chunk_low *= script_factor
     n_low_chunks = let(chunk_low, lambda limit: F.size(F.filter(chunk_ratios, lambda r: r < limit)))
     allowance = _large_script_allowance(text)
     chunk_high += allowance
@@ -120,7 +195,7 @@ def _verdict(text: Column, counts: Column, sizes: Column, rules: QualityRules) -
     reason = (
         F.when(too_short, "too_short")
         .when(repeated_words, "repeated_words")
-        .when(ratio < low * chars_per_byte, "repetitive")
+        .when(ratio < low * script_factor, "repetitive")
         .when(ratio > high + allowance, "incompressible")
         .when(n_low_chunks > max_odd_chunks, "repetitive_chunks")
         .when(n_high_chunks > max_odd_chunks, "incompressible_chunks")
@@ -164,6 +239,11 @@ def _count_words(texts: pa.Array) -> pa.Array:
     )
 
 
+def _whole_sizes(texts: pa.Array, level: int) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=level).compress
+    return pa.array([len(compress(own)) for own in texts.cast(pa.binary()).to_pylist()], pa.int32())
+
+
 def _compressed_sizes(texts: pa.Array, chunk_bytes: int, level: int) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=level).compress
     whole, chunks = [], []

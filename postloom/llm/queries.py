@@ -14,7 +14,7 @@ from postloom.llm.decontamination import find_leaks
 from postloom.llm.frames import in_few_files, whole_text
 from postloom.llm.html_extraction import extract_main_text
 from postloom.llm.piece_lattice import PieceModel
-from postloom.llm.quality import assess_quality
+from postloom.llm.quality import assess_quality, fit_rules
 from postloom.llm.secret_scan import BASE_DETECTORS, Ownership, scan_secrets
 from postloom.llm.segmentation import decode, encode
 from postloom.llm.sharding import ShardedTable
@@ -147,6 +147,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words and repeats, its compression ratio, and whether it stays."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return assess_quality(read_table(spark, data_dir, "documents")).select(
+    documents = read_table(spark, data_dir, "documents")
+    return assess_quality(documents, fit_rules(documents)).select(
         "doc_id", *counts, "base_failed", "kept", "reason", "ratio"
     )

@@ -5,7 +5,8 @@ from collections import Counter
 
 import zstandard
 
-from postloom.llm.quality import QualityRules, assess_quality, keep_good_documents
+from corpus_pipeline import filter_by_quality
+from postloom.llm.quality import QualityRules, assess_quality, fit_rules, keep_good_documents
 from postloom.llm.queries import quality_verdicts
 from tests.llm.support import documents, in_order, patchwork, prose, words
 from tests.support import apply, executed_plan, tuples
@@ -111,3 +112,30 @@ def test_good_sample_documents_stay(spark, supplied):
     assert [tuple(row[name] for name in COUNTS) for row in rows] == expected
     good = [rows[label["doc_id"]] for label in supplied.table("labels") if label["quality"]]
     assert all(row["kept"] != row["base_failed"] for row in good)
+
+
+def test_labelled_junk_goes_and_labelled_prose_stays(spark, sample_folders):
+    folder = str(sample_folders / "sf0.1")
+    corpus, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
+    verdicts = quality_verdicts(spark, folder)
+    lengths = corpus.selectExpr("doc_id", "octet_length(text) AS n_bytes")
+    rows = in_order(verdicts.where("NOT base_failed").join(labels, "doc_id").join(lengths, "doc_id"))
+    long_junk = [row["kept"] for row in rows if not row["quality"] and row["n_bytes"] >= 2048]
+    assert sum(long_junk) < 0.05 * len(long_junk)
+    assert all(row["kept"] for row in rows if row["quality"])
+    filtered = filter_by_quality(spark, corpus, folder).select("doc_id")
+    assert in_order(filtered) == in_order(verdicts.where("kept").select("doc_id"))
+
+
+def test_fitted_limits_are_not_swayed_by_copies():
+    # The junk is made up: words with symbols after them.
+    junk = " ".join(word + "#*$%"[n % 4] * 3 for n, word in enumerate(words(450, seed=1)))
+    good = [prose(500 + 5 * n, seed=n) for n in range(60)]
+    corpus = documents([junk, *good, *[f"{prose(600, seed=2)} {noise(6)}"] * 300])
+    rows = in_order(assess_quality(corpus, fit_rules(corpus)))
+    assert [row["reason"] for row in rows] == ["repetitive"] + [None] * 360
+
+
+def test_too_few_texts_leave_the_limits_as_they_are():
+    for texts in ([], [None, "", prose(500, seed=1)]):
+        assert fit_rules(documents(texts)) == QualityRules()
