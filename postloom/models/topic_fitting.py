@@ -4,6 +4,7 @@ The method is online variational Bayes (Hoffman, Blei and Bach, 2010). The docum
 once and stored in twenty random *mini-batches* of 5%. In each *step*, all tasks work out their
 share of one mini-batch's statistics from the same weights. Those are added up, as whole numbers,
 and the weights move once. So the model is the same for any number of tasks and any file layout.
+Only a small fit does that on the driver; any other keeps its weights in ``topic_shards``.
 
 MLlib's estimator takes the same kind of step, but it scans the corpus once per step and model, its
 result depends on the file layout, and it cannot go on from a saved model.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.randomness import random_below
-from postloom.models import variational
+from postloom.models import topic_shards, variational
 from postloom.models.topics import TopicModel
 from postloom.operators.vocabulary import MAX_VOCABULARY_SIZE, rank_terms, term_usage
 from postloom.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -31,7 +32,7 @@ ITERATIONS = 100
 SEED = 2
 MAX_TOPICS = 128
 
-# Models are fitted in groups of at most this many weights (128 MB), which bounds the broadcast.
+# Models are fitted in groups of at most this many weights (128 MB), which bounds the memory.
 MAX_WEIGHTS_PER_GROUP = MAX_TOPICS * MAX_VOCABULARY_SIZE
 
 _N_MINI_BATCHES = 20
@@ -50,6 +51,12 @@ _WARM_UP_STEPS = 20
 _LEAST_WORK_PER_TASK = 50_000
 _MOST_WORK_PER_TASK = 8_000_000
 
+# Up to this work and this many weights, a step is quickest by a broadcast and a collected sum.
+_MOST_WORK_ON_DRIVER = 100_000
+_MOST_WEIGHTS_ON_DRIVER = 250_000
+
+_MOST_WEIGHTS_PER_SHARD = 2**23
+
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
@@ -155,18 +162,45 @@ class TopicCorpus:
     ) -> list[TopicModel]:
         work = sum(model.k * self._n_tokens[model.category] for model in models) / _N_MINI_BATCHES
         cores = self._documents.sparkSession.sparkContext.defaultParallelism
-        mini_batches = _store_mini_batches(self._documents, models, _tasks_per_step(work, cores))
+        n_tasks = _tasks_per_step(work, cores)
+        mini_batches = _store_mini_batches(self._documents, models, n_tasks)
         learners = [
             variational.OnlineLearner(model.weights, prior, self.n_documents[model.category])
             for model, prior in zip(models, priors)
         ]
-        for step in range(iterations):
-            current = [(model.category, own.weights) for model, own in zip(models, learners)]
-            focus = step / warm_up if step < warm_up else 1.0
-            statistics = _sum_statistics(mini_batches[step % _N_MINI_BATCHES], current, focus, work)
-            for learner, totals in zip(learners, statistics):
-                learner.step(totals, (_LEARNING_OFFSET + step + 1) ** -_LEARNING_DECAY)
-        return [replace(model, weights=own.weights) for model, own in zip(models, learners)]
+        categories, steps = [model.category for model in models], _steps(iterations, warm_up)
+        n_weights = sum(model.weights.size for model in models)
+        if work <= _MOST_WORK_ON_DRIVER and n_weights <= _MOST_WEIGHTS_ON_DRIVER:
+            trained = _train_on_driver(learners, categories, mini_batches, steps)
+        else:
+            n_shards = max(n_tasks, math.ceil(n_weights / _MOST_WEIGHTS_PER_SHARD))
+            trained = topic_shards.train(learners, categories, mini_batches, steps, n_shards)
+        return [replace(model, weights=weights) for model, weights in zip(models, trained)]
+
+
+def _steps(iterations: int, warm_up: int) -> list[tuple[int, float, float]]:
+    """Each step's mini-batch, focus and learning rate."""
+    return [
+        (
+            step % _N_MINI_BATCHES,
+            step / warm_up if step < warm_up else 1.0,
+            (_LEARNING_OFFSET + step + 1) ** -_LEARNING_DECAY,
+        )
+        for step in range(iterations)
+    ]
+
+
+def _train_on_driver(
+    learners: list[variational.OnlineLearner],
+    categories: list[str],
+    mini_batches: list[DataFrame],
+    steps: list[tuple[int, float, float]],
+) -> list[np.ndarray]:
+    for number, focus, rate in steps:
+        current = [(category, own.weights) for category, own in zip(categories, learners)]
+        for learner, totals in zip(learners, _sum_statistics(mini_batches[number], current, focus)):
+            learner.step(totals, rate)
+    return [learner.weights for learner in learners]
 
 
 def _tasks_per_step(work: float, cores: int) -> int:
@@ -232,19 +266,16 @@ def _store_mini_batches(
 
 
 def _sum_statistics(
-    mini_batch: DataFrame, models: list[tuple[str, np.ndarray]], focus: float, work: float
+    mini_batch: DataFrame, models: list[tuple[str, np.ndarray]], focus: float
 ) -> list[np.ndarray]:
     """Per ``(category, weights)``, the mini-batch's statistics as ``variational.observe`` has them.
 
-    Tasks give the entries that they touched, at most one per unit of ``work``. Unless that is
-    little, Spark adds them up first, so that no more than the models' size is collected.
+    Tasks give the entries that they touched, at most one per unit of work.
     """
     ends = np.cumsum([weights.size + 1 for _, weights in models])
     shared = mini_batch.sparkSession.sparkContext.broadcast(models)
     task = _statistics_task(shared, ends, focus)
     entries = mini_batch.mapInArrow(task, "entry long, amount long")
-    if work > _MOST_WORK_PER_TASK:
-        entries = entries.groupBy("entry").agg(F.sum("amount").alias("amount"))
     collected, totals = entries.toArrow(), np.zeros(ends[-1], np.int64)
     shared.destroy()
     np.add.at(totals, collected["entry"].to_numpy(), collected["amount"].to_numpy())

@@ -62,11 +62,22 @@ def observe(
     """
     totals[-1] += len(lengths)
     if len(tokens):
-        affinities, lengths = _affinities(weights, tokens), lengths[lengths > 0]
-        parts = _responsibilities(affinities, _mixtures(affinities, lengths, focus), lengths)
-        amounts = np.rint(parts / _UNIT).astype(np.int64)
-        for topic_totals, topic_amounts in zip(totals[:-1].reshape(weights.shape), amounts):
-            np.add.at(topic_totals, tokens, topic_amounts)
+        by_term = totals[:-1].reshape(weights.shape)
+        _add_amounts(_affinities(weights, tokens), tokens, lengths, focus, by_term)
+
+
+def observe_terms(
+    weights: np.ndarray, totals: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, focus: float
+) -> np.ndarray:
+    """The same statistics, topics by terms, from the weights of only the terms that are in use.
+
+    The column ``totals`` holds each topic's sum over the whole vocabulary.
+    """
+    by_term = np.zeros(weights.shape, np.int64)
+    if len(tokens):
+        affinities = _term_affinities(weights, totals).take(tokens, axis=1)
+        _add_amounts(affinities, tokens, lengths, focus, by_term)
+    return by_term
 
 
 class OnlineLearner:
@@ -74,16 +85,16 @@ class OnlineLearner:
 
     def __init__(self, weights: np.ndarray, prior: float | np.ndarray, corpus_size: int):
         self.weights = weights.copy()
-        self._prior = prior
-        self._corpus_size = corpus_size
+        self.prior = prior
+        self.corpus_size = corpus_size
 
     def step(self, statistics: np.ndarray, rate: float) -> None:
         """Move towards the weights of a corpus that is all like the observed documents, if any."""
         if n_observed := statistics[-1]:
             counts = statistics[:-1].astype(np.float32).reshape(self.weights.shape)
-            counts *= _UNIT * rate * self._corpus_size / n_observed
+            counts *= _UNIT * rate * self.corpus_size / n_observed
             self.weights *= 1 - rate
-            self.weights += rate * self._prior
+            self.weights += rate * self.prior
             self.weights += counts
 
 
@@ -93,10 +104,23 @@ def exp_digamma(x: np.ndarray) -> np.ndarray:
     return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1))
 
 
+def _add_amounts(
+    affinities: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, focus: float, to: np.ndarray
+) -> None:
+    lengths = lengths[lengths > 0]
+    parts = _responsibilities(affinities, _mixtures(affinities, lengths, focus), lengths)
+    for topic_totals, topic_amounts in zip(to, np.rint(parts / _UNIT).astype(np.int64)):
+        np.add.at(topic_totals, tokens, topic_amounts)
+
+
 def _affinities(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Topics by tokens, scaled to at most 1 per token so that single precision suffices."""
     totals = weights.sum(axis=1, keepdims=True, dtype=np.float64)
-    affinities = exp_digamma(weights.take(tokens, axis=1).astype(np.float64)) / exp_digamma(totals)
+    return _term_affinities(weights.take(tokens, axis=1), totals)
+
+
+def _term_affinities(weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    affinities = exp_digamma(weights.astype(np.float64)) / exp_digamma(totals)
     return (affinities / affinities.max(axis=0)).astype(np.float32)
 
 

@@ -86,6 +86,36 @@ def test_any_number_of_tasks_gives_the_very_same_model(documents, monkeypatch):
     assert all(np.array_equal(again.weights, fitted[0].weights) for again in fitted)
 
 
+@pytest.mark.parametrize("n_shards", [1, 5])
+def test_sharded_weights_give_the_very_same_models(spark, documents, monkeypatch, n_shards):
+    few = frame([(-1, "y", ["p", "q", "p"]), (-2, "y", []), (-3, "y", None)], DOCUMENTS)
+    corpus = TopicCorpus(documents.union(few), ["x", "y"])
+    news = TopicCorpus(planted(spark, 2_000, "bd"), ["x"])
+
+    def fit_and_update() -> list[TopicModel]:
+        specs = [TopicSpec("x", 3), TopicSpec("y", 2), TopicSpec("x", 9)]
+        fitted = corpus.fit(specs, iterations=22)
+        return [*fitted, *news.update(fitted[:1], iterations=3)]
+
+    expected = fit_and_update()
+    monkeypatch.setattr(topic_fitting, "_MOST_WORK_ON_DRIVER", 0)
+    monkeypatch.setattr(topic_fitting, "_tasks_per_step", lambda work, cores: n_shards)
+    for found, wanted in zip(fit_and_update(), expected, strict=True):
+        assert np.array_equal(found.weights, wanted.weights)
+
+
+def test_the_steps_of_large_models_collect_no_statistics(spark, monkeypatch):
+    terms = "transform(sequence(0, 9), i -> concat('t', id * 10 + i)) AS terms"
+    corpus = TopicCorpus(spark.range(1_500).selectExpr("id", "'x' AS category", terms), ["x"])
+    monkeypatch.delattr(topic_fitting, "_sum_statistics")
+    (fitted,) = corpus.fit([TopicSpec("x", 20)], iterations=2)
+    (updated,) = corpus.update([fitted], iterations=2)
+    assert fitted.weights.shape == updated.weights.shape == (20, 15_000)
+    learned_share = 1 - (1 - 5**-0.51) * (1 - 6**-0.51)
+    added = updated.weights.sum() - fitted.weights.sum()
+    assert added == pytest.approx(15_000 * learned_share, rel=1e-3)
+
+
 def test_fitting_in_groups_changes_nothing(documents, monkeypatch):
     corpus, specs = TopicCorpus(documents, ["x"]), [TopicSpec("x", 3), TopicSpec("x", 2)]
     together = corpus.fit(specs, iterations=5)
