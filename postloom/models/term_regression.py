@@ -2,31 +2,32 @@
 
 It is for looking inside the model: what a penalty costs, and what each term stands for. The terms
 are numbered, and joined to the documents and the coefficients, as tables. Only the numbers that
-MLlib's optimizer needs, one per class and term, are ever held in one place.
+the optimizer needs, one per class and term, are ever held in one place.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from postloom.concurrency import map_together, run_together
+from postloom.concurrency import run_together
+from postloom.functions.arrays import sparse_indices
 from postloom.functions.constants import constant, constant_rows
 from postloom.models.classifier import (
     Penalty,
     class_sizes,
-    fits_at_once,
     logistic_regression,
+    penalties_at_once,
     tasks_per_fit,
     training_examples,
 )
+from postloom.models.joint_regression import fit_together
 from postloom.models.variational import as_lists
 from postloom.operators import features
 from postloom.operators.joins import look_up_skewed
@@ -61,15 +62,19 @@ class TermRegression:
         self._terms = materialize(numbered.withColumn("index", F.col("index").cast("int")))
         counts = features.term_counts(documents, "tag_id")
         self._entries = look_up_skewed(counts, self._terms, ["term"], "doc_freq").selectExpr(
-            "tag_id", "index", "tf * idf AS value"
+            "tag_id", "index", "tf", "tf * idf AS value"
         )
         self._examples = self._store_vectors(training_examples(documents, self.class_sizes))
 
     def losses(self, penalties: Sequence[Penalty]) -> DataFrame:
         """``(reg, l1_share, n_features, loss)``: the least mean log loss plus penalty."""
-        examples = self._examples.coalesce(tasks_per_fit(self.class_sizes))
-        at_once = fits_at_once(self._spark, self.class_sizes)
-        fits = map_together(partial(self._fit, examples), penalties, at_once)
+        indices = sparse_indices(F.col("features")).alias("indices")
+        examples = self._examples.select(F.col("label").cast("int"), indices, "counts")
+        sizes, fits = list(self.class_sizes.values()), []
+        at_once = penalties_at_once(len(sizes), self.n_terms)
+        for first in range(0, len(penalties), at_once):
+            group = penalties[first : first + at_once]
+            fits += fit_together(examples, range(self.n_terms), sizes, group, _MAX_ITERATIONS)
         return constant_rows(
             self._spark,
             [(*penalty, self.n_terms, fit.loss) for penalty, fit in zip(penalties, fits)],
@@ -78,7 +83,7 @@ class TermRegression:
 
     def coefficients(self, penalty: Penalty) -> DataFrame:
         """``(category, term, feature_sd, coefficient)``, per standard deviation of the feature."""
-        examples = self._examples.coalesce(tasks_per_fit(self.class_sizes, alone=True))
+        examples = self._examples.coalesce(tasks_per_fit(self.class_sizes))
         fit, n_documents = self._fit(examples, penalty), sum(self.class_sizes.values())
         by_term = {"index": np.arange(self.n_terms), "by_class": as_lists(fit.coefficients.T)}
         squares = F.expr(f"sum(value * value) - pow(sum(value), 2) / {n_documents}")
@@ -95,17 +100,17 @@ class TermRegression:
         return constant_rows(self._spark, intercepts, schema).union(terms)
 
     def _store_vectors(self, labels: DataFrame) -> DataFrame:
-        """``(label, features)``, stored in the layout of sparse ML vectors and read as such."""
-        in_order = F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries")
+        """``(label, features, counts)``; features are stored in the layout of sparse ML vectors."""
+        in_order = F.sort_array(F.collect_list(F.struct("index", "value", "tf"))).alias("entries")
         vector = f"""named_struct(
             'type', 0Y, 'size', {self.n_terms},
             'indices', coalesce(entries.index, array()), 'values', coalesce(entries.value, array())
         ) AS features"""
         path = (scratch_folder(self._spark) / "examples").path
         vectors = labels.join(self._entries.groupBy("tag_id").agg(in_order), "tag_id", "left")
-        vectors.selectExpr("label", vector).write.parquet(path)
+        vectors.selectExpr("label", vector, "entries.tf AS counts").write.parquet(path)
         schema = StructType().add("label", "double").add("features", VectorUDT())
-        return self._spark.read.schema(schema).parquet(path)
+        return self._spark.read.schema(schema.add("counts", ArrayType(IntegerType()))).parquet(path)
 
     def _fit(self, examples: DataFrame, penalty: Penalty) -> _Fit:
         shares = [n / sum(self.class_sizes.values()) for n in self.class_sizes.values()]

@@ -9,6 +9,7 @@ from pyspark.ml.feature import IDF, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 
 from postloom.models import cross_validation as cv
+from postloom.models import joint_regression
 from postloom.models.classifier import (
     TUNED_PENALTY,
     CategoryClassifier,
@@ -228,6 +229,32 @@ def test_a_fit_serves_higher_thresholds_only_while_they_keep_the_buckets_it_uses
     assert fitted == {(1, lasso), (1, ridge), (10, ridge), (30, lasso), (30, ridge)}
 
 
+def test_penalties_share_their_passes_and_score_like_single_fits(documents, monkeypatch):
+    folded = documents.selectExpr("*", "int(pmod(hash(tag_id), 2)) AS fold")
+    fits_per_pass, evaluate = [], joint_regression._evaluate
+
+    def noting(blocks, points, *arguments):
+        fits_per_pass.append(len(points))
+        return evaluate(blocks, points, *arguments)
+
+    monkeypatch.setattr(joint_regression, "_evaluate", noting)
+    scores = cv.CrossValidation(folded, n_folds=2).scores(30)
+    assert max(fits_per_pass) == len(cv.PENALTIES) and len(fits_per_pass) < sum(fits_per_pass) / 2
+
+    training = TrainingSet(folded.where("fold != 0"))
+    singles = [training.fit(30, penalty) for penalty in cv.PENALTIES]
+    expected = cv.score_each(singles, folded.where("fold = 0"))
+    assert [folds[0] for folds in scores.values()] == expected
+
+
+def test_folds_may_be_empty_or_hold_a_class_of_their_own():
+    rows = [("a", ["x"], 0), ("a", ["x", "x"], 1), ("b", ["y"], 1), ("c", [], 2)]
+    for kept, expected in [(rows, [(1, 1), (2, 1), (1, 0), (0, 0)]), (rows[:1], [(1, 0), (0, 0)])]:
+        folded = frame(kept, f"{DOCUMENTS}, fold int")
+        validation = cv.CrossValidation(folded, [TUNED_PENALTY], n_folds=len(expected))
+        assert validation.scores(min_doc_freq=1) == {TUNED_PENALTY: expected}
+
+
 def test_the_sweep_chooses_per_threshold_and_overall(supplied):
     rows = supplied.query("tune_classifier")
     assert len(grouped(rows, "min_doc_freq", "reg", "l1_share")) == len(rows) == 81
