@@ -18,7 +18,7 @@ from postloom.models.classifier import (
     logistic_regression,
     training_examples,
 )
-from postloom.models.term_regression import INTERCEPT
+from postloom.models.term_regression import INTERCEPT, TermRegression
 from postloom.operators.features import N_BUCKETS
 from postloom.operators.metrics import RATIOS
 from postloom.plans import classification, classifier_tuning
@@ -358,3 +358,20 @@ def test_losses_and_coefficients_reach_the_true_minimum(data):
     assert problem.loss(w, 0.1, 0) == pytest.approx(problem.least_loss(0.1, 0), rel=1e-5)
     deviations = [found[term, problem.classes[0]]["feature_sd"] for term in terms]
     assert deviations == [None, *map(pytest.approx, problem.deviations)]
+
+
+def test_more_rows_do_not_mean_more_gradients_than_cores(spark, documents, monkeypatch):
+    regression, cores = TermRegression(documents), spark.sparkContext.defaultParallelism
+    penalties = [TUNED_PENALTY, Penalty(0.1, 0.5)]
+    expected = regression.losses(penalties).toArrow()
+    tasks_used, evaluate = set(), joint_regression._evaluate
+
+    def noting(blocks, *arguments):
+        tasks_used.add(blocks.getNumPartitions())
+        return evaluate(blocks, *arguments)
+
+    monkeypatch.setattr(joint_regression, "_evaluate", noting)
+    monkeypatch.setattr(joint_regression, "_LEAST_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(regression, "_examples", regression._examples.repartition(3 * cores))
+    assert_same_rows(regression.losses(penalties), expected)
+    assert tasks_used == {cores}
