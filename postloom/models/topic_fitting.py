@@ -4,7 +4,8 @@ The method is online variational Bayes (Hoffman, Blei and Bach, 2010). The docum
 once and stored in twenty random *mini-batches* of 5%. In each *step*, all tasks work out their
 share of one mini-batch's statistics from the same weights. Those are added up, as whole numbers,
 and the weights move once. So the model is the same for any number of tasks and any file layout.
-Only a small fit does that on the driver; any other keeps its weights in ``topic_shards``.
+Only a small fit does that on the driver; any other keeps its weights in ``topic_shards``, or, in a
+search over many models, in ``topic_lanes``.
 
 MLlib's estimator takes the same kind of step, but it scans the corpus once per step and model, its
 result depends on the file layout, and it cannot go on from a saved model.
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.randomness import random_below
-from postloom.models import topic_shards, variational
-from postloom.models.topics import TopicModel
+from postloom.models import topic_lanes, topic_shards, variational
+from postloom.models.topics import N_TOP_TERMS, TopicModel, TopicSummary
 from postloom.operators.vocabulary import MAX_VOCABULARY_SIZE, rank_terms, term_usage
 from postloom.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -57,6 +58,11 @@ _MOST_WEIGHTS_ON_DRIVER = 250_000
 
 _MOST_WEIGHTS_PER_SHARD = 2**23
 
+# A lane's task holds up to about so many weights and tokens (64 MB each), of so many mini-batches.
+_MOST_WEIGHTS_PER_LANE = 2**24
+_MOST_TOKENS_PER_LANE = 2**24
+_MOST_STEPS_PER_LANE = 5
+
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
@@ -100,9 +106,8 @@ class TopicCorpus:
         self, specs: Sequence[TopicSpec], iterations: int = ITERATIONS
     ) -> Iterator[list[TopicModel]]:
         """Like ``fit``, handing over each group of models as soon as it is finished."""
-        starts = (self._random_start(spec) for spec in specs if spec.category in self._n_tokens)
-        for group in _bounded_groups(starts):
-            yield self._train(group, [1 / model.k for model in group], iterations, _WARM_UP_STEPS)
+        with_terms = [spec for spec in specs if spec.category in self._n_tokens]
+        return self._fitted_groups(with_terms, iterations)
 
     def update(
         self, models: Sequence[TopicModel], iterations: int = ITERATIONS
@@ -123,6 +128,10 @@ class TopicCorpus:
         }
         return [updated.get(model.category, model) for model in models]
 
+    def _fitted_groups(self, specs: list[TopicSpec], iterations: int) -> Iterator[list]:
+        for group in _bounded_groups(map(self._random_start, specs)):
+            yield self._train(group, [1 / model.k for model in group], iterations, _WARM_UP_STEPS)
+
     @cached_property
     def _own_blank_models(self) -> dict[str, TopicModel]:
         return self._blank_models([])
@@ -153,8 +162,8 @@ class TopicCorpus:
 
     def _random_start(self, spec: TopicSpec) -> TopicModel:
         blank = self._own_blank_models[spec.category]
-        weights = np.random.default_rng(spec.seed).gamma(100, 0.01, (spec.k, len(blank.vocabulary)))
-        return replace(blank, weights=weights.astype(np.float32))
+        weights = variational.random_weights(spec.k, len(blank.vocabulary), spec.seed)
+        return replace(blank, weights=weights)
 
     @scratch_scope()
     def _train(
@@ -178,6 +187,52 @@ class TopicCorpus:
         return [replace(model, weights=weights) for model, weights in zip(models, trained)]
 
 
+class TopicSearch(TopicCorpus):
+    """A corpus for comparing many models. Its fits are the same, but give only their summaries."""
+
+    def _fitted_groups(self, specs: list[TopicSpec], iterations: int) -> Iterator[list]:
+        """Each group's summaries as soon as it is finished, in no set order.
+
+        The models are spread over the cores. If they are too few for that, or a mini-batch is too
+        large for a task, its documents are spread instead, as in any other fit.
+        """
+        candidates = [self._candidate(spec) for spec in specs]
+        cores = self._documents.sparkSession.sparkContext.defaultParallelism
+        n_tokens = sum({own.category: own.n_tokens for own in candidates}.values())
+        if len(candidates) < cores or not (at_once := _steps_per_lane(n_tokens)):
+            for models in super()._fitted_groups(specs, iterations):
+                yield [model.summary() for model in models]
+            return
+        steps = _steps(iterations, _WARM_UP_STEPS)
+        jobs = [steps[first : first + at_once] for first in range(0, iterations, at_once)]
+        sizes = [own.k * own.n_terms for own in candidates]
+        n_groups = math.ceil(sum(sizes) / (cores * _MOST_WEIGHTS_PER_LANE))
+        for group in topic_lanes.deal(candidates, sizes, n_groups):
+            yield self._summarise(group, jobs, cores)
+
+    def _candidate(self, spec: TopicSpec) -> topic_lanes.Candidate:
+        blank = self._own_blank_models[spec.category]
+        sizes = len(blank.vocabulary), blank.n_documents, self._n_tokens[spec.category]
+        return topic_lanes.Candidate(spec.category, spec.k, spec.seed, *sizes)
+
+    @scratch_scope()
+    def _summarise(
+        self, group: list[topic_lanes.Candidate], jobs: list[list], n_lanes: int
+    ) -> list[TopicSummary]:
+        blanks = {own.category: self._own_blank_models[own.category] for own in group}
+        n_tokens = sum(self._n_tokens[category] for category in blanks)
+        n_tasks = _tasks_per_step(n_tokens / _N_MINI_BATCHES, n_lanes)
+        mini_batches = _store_mini_batches(self._documents, list(blanks.values()), n_tasks)
+        found = topic_lanes.heaviest_terms(group, mini_batches, jobs, n_lanes, N_TOP_TERMS)
+        return [blanks[own.category].summary(found[own]) for own in group]
+
+
+def _steps_per_lane(n_tokens: int) -> int:
+    """How many mini-batches a task has room for. Each pass over them is cut at the same places."""
+    room = min(_MOST_TOKENS_PER_LANE * _N_MINI_BATCHES // n_tokens, _MOST_STEPS_PER_LANE)
+    return max((n for n in range(1, room + 1) if _N_MINI_BATCHES % n == 0), default=0)
+
+
 def _steps(iterations: int, warm_up: int) -> list[tuple[int, float, float]]:
     """Each step's mini-batch, focus and learning rate."""
     return [

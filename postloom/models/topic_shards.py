@@ -56,10 +56,10 @@ def train(
         for first in range(0, len(steps), _STEPS_PER_JOB):
             states = [stored.partitionBy(n_shards)]
             for number, focus, rate in steps[first : first + _STEPS_PER_JOB]:
-                weights = _deliver(orders[number], states[-1], partial(_supply, categories))
-                counts = _deliver(weights, blocks[number], partial(_observe, categories, focus))
+                weights = deliver(orders[number], states[-1], partial(_supply, categories))
+                counts = deliver(weights, blocks[number], partial(_observe, categories, focus))
                 move = partial(_move, sizes, rate)
-                states.append(_deliver(counts, states[-1], move, stays=True).cache())
+                states.append(deliver(counts, states[-1], move, stays=True).cache())
             path = (folder / f"from_step_{first}").path
             states[-1].saveAsPickleFile(path, batchSize=1)
             for state in states:
@@ -80,7 +80,7 @@ def _placed(records: RDD, n_partitions: int) -> RDD:
     return records.partitionBy(n_partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _deliver(messages: RDD, receivers: RDD, answer: Callable, stays: bool = False) -> RDD:
+def deliver(messages: RDD, receivers: RDD, answer: Callable, stays: bool = False) -> RDD:
     """The records of ``answer(receiver, its own data, contents by sender)`` for every receiver.
 
     Only the messages are shuffled: a union of equally partitioned RDDs keeps their partitions.
@@ -136,7 +136,7 @@ def _order(n_shards: int, record: tuple) -> Iterator[tuple]:
 
 def _supply(categories: Sequence[str], shard: int, share: list, orders: dict) -> Iterator[tuple]:
     """A shard sends, per model, the ordered weights and its part of each topic's total."""
-    totals = [_exact_totals(weights) for weights, _ in share]
+    totals = [exact_totals(weights) for weights, _ in share]
     for block, columns in orders.items():
         supplied = {
             model: (weights.take(columns[category], axis=1), totals[model])
@@ -146,10 +146,10 @@ def _supply(categories: Sequence[str], shard: int, share: list, orders: dict) ->
         yield block, (shard, supplied)
 
 
-def _exact_totals(weights: np.ndarray) -> np.ndarray:
+def exact_totals(weights: np.ndarray) -> np.ndarray:
     """Each topic's sum of whole parts and of fractions. Kept apart, neither is ever rounded."""
-    whole = np.floor(weights)
-    return np.array([part.sum(axis=1, dtype=np.float64) for part in (whole, weights - whole)])
+    parts = ((whole := np.floor(topic), topic - whole) for topic in weights)
+    return np.array([[part.sum(dtype=np.float64) for part in own] for own in parts]).T
 
 
 def _observe(

@@ -22,6 +22,20 @@ N_TOP_TERMS = 10
 _SAVED_TERMS = "category string, term_index int, term string, n_uses bigint, weights array<float>"
 
 
+@dataclass(frozen=True)
+class TopicSummary:
+    """As much of a model as it takes to judge its topics."""
+
+    category: str
+    k: int
+    n_documents: int
+    term_lists: list[dict[str, float]]
+
+    def top_terms(self) -> list[dict[str, float]]:
+        """As ``TopicModel.top_terms`` has them."""
+        return self.term_lists
+
+
 @dataclass(frozen=True, eq=False)
 class TopicModel:
     """A latent Dirichlet allocation. ``weights`` holds pseudo-counts, topics by vocabulary terms.
@@ -54,12 +68,15 @@ class TopicModel:
 
     def top_terms(self, n: int = N_TOP_TERMS) -> list[dict[str, float]]:
         """Per topic, its ``n`` heaviest terms with their probabilities, heaviest first."""
-        lists = []
-        for topic in self.weights.astype(np.float64):
-            heaviest = np.argsort(-topic, kind="stable")[:n]
-            terms = self.vocabulary.take(heaviest).to_pylist()
-            lists.append(dict(zip(terms, (topic[heaviest] / topic.sum()).tolist())))
-        return lists
+        return self.summary(variational.heaviest(self.weights, n)).top_terms()
+
+    def summary(self, heaviest: list[tuple] | None = None) -> TopicSummary:
+        """Its own heaviest terms, or those of other weights over its vocabulary, spelled out."""
+        lists = [
+            dict(zip(self.vocabulary.take(positions).to_pylist(), shares.tolist()))
+            for positions, shares in heaviest or variational.heaviest(self.weights, N_TOP_TERMS)
+        ]
+        return TopicSummary(self.category, len(lists), self.n_documents, lists)
 
 
 class TopicModels:

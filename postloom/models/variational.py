@@ -6,7 +6,7 @@ vocabulary terms that holds pseudo-counts. Both Dirichlet priors are one over th
 """
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,11 @@ _RESOLUTION = 1e-6
 # Statistics are whole multiples of this part of a token, so the order of adding plays no role.
 _UNIT = 2.0**-24
 
+# A *tile* is the affinities of equally long documents: topics by places by documents. The largest
+# fits a core's cache, and one under the least size is not worth a round of its own.
+_TILE_SIZE = 100_000
+_LEAST_TILE_SIZE = 4_000
+
 
 def encode(terms: pa.Array, vocabulary: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """The vocabulary positions of all known terms, in order, and their number per document."""
@@ -43,6 +48,20 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def random_weights(k: int, n_terms: int, seed: int) -> np.ndarray:
+    """The weights that a fresh fit starts from."""
+    return np.random.default_rng(seed).gamma(100, 0.01, (k, n_terms)).astype(np.float32)
+
+
+def heaviest(weights: np.ndarray, n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per topic, the positions of its ``n`` heaviest terms and their probabilities, in order."""
+    found = []
+    for topic in weights.astype(np.float64):
+        positions = np.argsort(-topic, kind="stable")[:n].copy()
+        found.append((positions, topic[positions] / topic.sum()))
+    return found
+
+
 def topic_shares(weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Documents by topics. Rows sum to 1, or are all zero for documents without tokens."""
     shares = np.zeros((len(lengths), len(weights)), np.float32)
@@ -63,7 +82,10 @@ def observe(
     totals[-1] += len(lengths)
     if len(tokens):
         by_term = totals[:-1].reshape(weights.shape)
-        _add_amounts(_affinities(weights, tokens), tokens, lengths, focus, by_term)
+        terms, tokens = np.unique(tokens, return_inverse=True)
+        sums = weights.sum(axis=1, keepdims=True, dtype=np.float64)
+        in_use = weights.take(terms, axis=1)
+        by_term[:, terms] += observe_terms(in_use, sums, tokens, lengths, focus)
 
 
 def observe_terms(
@@ -73,10 +95,17 @@ def observe_terms(
 
     The column ``totals`` holds each topic's sum over the whole vocabulary.
     """
-    by_term = np.zeros(weights.shape, np.int64)
+    by_term, lengths = np.zeros(weights.shape, np.int64), lengths[lengths > 0]
     if len(tokens):
-        affinities = _term_affinities(weights, totals).take(tokens, axis=1)
-        _add_amounts(affinities, tokens, lengths, focus, by_term)
+        affinities = _term_affinities(weights, totals)
+        mixtures = _mixtures(affinities, lengths, focus, tokens)
+        everyone, starts = np.arange(len(lengths)), np.cumsum(lengths) - lengths
+        for documents, terms in _tiles(everyone, tokens, starts, lengths, len(weights)):
+            own = _columns(affinities, terms), mixtures.take(documents, axis=1)
+            parts = _responsibilities(*own, lengths[documents])
+            parts *= 1 / _UNIT
+            for topic_totals, amounts in zip(by_term, np.rint(parts, out=parts).astype(np.int64)):
+                np.add.at(topic_totals, terms.ravel(), amounts.ravel())
     return by_term
 
 
@@ -90,12 +119,19 @@ class OnlineLearner:
 
     def step(self, statistics: np.ndarray, rate: float) -> None:
         """Move towards the weights of a corpus that is all like the observed documents, if any."""
-        if n_observed := statistics[-1]:
-            counts = statistics[:-1].astype(np.float32).reshape(self.weights.shape)
-            counts *= _UNIT * rate * self.corpus_size / n_observed
+        self.step_terms(np.s_[:], statistics[:-1].reshape(self.weights.shape), statistics[-1], rate)
+
+    def step_terms(
+        self, terms: np.ndarray | slice, amounts: np.ndarray, n_observed: int, rate: float
+    ) -> None:
+        """The same, from the statistics of only the terms that are in use."""
+        if n_observed:
+            counts = amounts.astype(np.float32)
+            counts *= _UNIT * rate * self.corpus_size / np.int64(n_observed)
             self.weights *= 1 - rate
             self.weights += rate * self.prior
-            self.weights += counts
+            for topic, own in zip(self.weights, counts):
+                topic[terms] += own
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -104,15 +140,6 @@ def exp_digamma(x: np.ndarray) -> np.ndarray:
     return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1))
 
 
-def _add_amounts(
-    affinities: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, focus: float, to: np.ndarray
-) -> None:
-    lengths = lengths[lengths > 0]
-    parts = _responsibilities(affinities, _mixtures(affinities, lengths, focus), lengths)
-    for topic_totals, topic_amounts in zip(to, np.rint(parts / _UNIT).astype(np.int64)):
-        np.add.at(topic_totals, tokens, topic_amounts)
-
-
 def _affinities(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Topics by tokens, scaled to at most 1 per token so that single precision suffices."""
     totals = weights.sum(axis=1, keepdims=True, dtype=np.float64)
@@ -120,35 +147,101 @@ def _affinities(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 def _term_affinities(weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    affinities = exp_digamma(weights.astype(np.float64)) / exp_digamma(totals)
-    return (affinities / affinities.max(axis=0)).astype(np.float32)
+    result, scale = np.empty(weights.shape, np.float32, order="F"), exp_digamma(totals)
+    width = _TILE_SIZE // (8 * len(weights)) + 1
+    for first in range(0, weights.shape[1], width):
+        own = np.s_[:, first : first + width]
+        affinities = exp_digamma(weights[own].astype(np.float64)) / scale
+        result[own] = affinities / affinities.max(axis=0)
+    return result
+
+
+def _columns(affinities: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """``affinities[:, chosen]``, read column by column as they lie in memory."""
+    return np.ascontiguousarray(np.moveaxis(affinities.T.take(chosen, axis=0), -1, 0))
 
 
 def _responsibilities(
     affinities: np.ndarray, mixtures: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
-    """Topics by tokens: the part of each token that each topic explains."""
-    parts = np.repeat(exp_digamma(mixtures), lengths, axis=1)
-    parts *= affinities
+    """The part of each token that each topic explains, topics by tokens or as a tile."""
+    if affinities.ndim == 3:
+        parts = affinities * exp_digamma(mixtures)[:, None]
+    else:
+        parts = np.repeat(exp_digamma(mixtures), lengths, axis=1)
+        parts *= affinities
     parts /= parts.sum(axis=0) + np.finfo(np.float32).tiny
     return parts
 
 
-def _mixtures(affinities: np.ndarray, lengths: np.ndarray, focus: float = 1.0) -> np.ndarray:
-    """Topics by documents. A document stops once it settles, whatever else is in the batch."""
+def _mixtures(
+    affinities: np.ndarray,
+    lengths: np.ndarray,
+    focus: float = 1.0,
+    tokens: np.ndarray | None = None,
+) -> np.ndarray:
+    """Topics by documents. A document stops once it settles, whatever else is in the batch.
+
+    ``affinities`` has a column per token, or else the columns that ``tokens`` names.
+    """
     n_topics = len(affinities)
+    tokens = np.arange(affinities.shape[1]) if tokens is None else tokens
     prior = np.float32(n_topics**-focus)
     result = np.tile((prior + lengths / n_topics).astype(np.float32), (n_topics, 1))
-    moving, mixtures = np.arange(len(lengths)), result
-    while len(moving):
-        starts = np.cumsum(lengths) - lengths
-        for _ in range(_SWEEPS_PER_CHECK):
-            previous, parts = mixtures, _responsibilities(affinities, mixtures, lengths)
-            mixtures = prior + np.add.reduceat(parts, starts, axis=1)
-        result[:, moving] = mixtures
-        moved = np.abs(mixtures - previous).mean(axis=0)
-        unsettled = moved > np.maximum(_SETTLED, _RESOLUTION * lengths)
-        affinities = affinities.compress(np.repeat(unsettled, lengths), axis=1)
-        mixtures = mixtures.compress(unsettled, axis=1)
-        moving, lengths = moving[unsettled], lengths[unsettled]
+    moving, limits = np.ones(len(lengths), bool), np.maximum(_SETTLED, _RESOLUTION * lengths)
+    starts = np.cumsum(lengths) - lengths
+    while moving.any():
+        for documents, columns in _tiles(np.flatnonzero(moving), tokens, starts, lengths, n_topics):
+            own, mixtures = _columns(affinities, columns), result.take(documents, axis=1)
+            own_lengths = lengths[documents]
+            for _ in range(_SWEEPS_PER_CHECK):
+                previous, parts = mixtures, _responsibilities(own, mixtures, own_lengths)
+                mixtures = prior + _by_document(parts, own_lengths)
+            result[:, documents] = mixtures
+            moving[documents] = np.abs(mixtures - previous).mean(axis=0) > limits[documents]
     return result
+
+
+def _tiles(
+    documents: np.ndarray, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``documents`` in groups of one length, each with its tokens as places by documents.
+
+    Those of rare lengths come last and together, with their tokens in a single row.
+    """
+    counts = np.bincount(lengths[documents])
+    is_common = (counts > 1) & (counts * np.arange(len(counts)) * k >= _LEAST_TILE_SIZE)
+    in_tiles = is_common[lengths[documents]]
+    tiled, rest = documents[in_tiles], documents[~in_tiles]
+    in_order = tiled[np.argsort(lengths[tiled], kind="stable")]
+    for alike in np.split(in_order, np.cumsum(counts[is_common]))[:-1]:
+        places = np.arange(lengths[alike[0]])[:, None]
+        n_tiles = min(len(alike) * len(places) * k // _TILE_SIZE + 1, len(alike) // 2)
+        for own in np.array_split(alike, n_tiles):
+            yield own, tokens[starts[own] + places].astype(np.intp)
+    if len(rest):
+        ends = np.cumsum(lengths[rest])
+        shifts = starts[rest] + lengths[rest] - ends
+        yield rest, tokens[np.arange(ends[-1]) + shifts.repeat(lengths[rest])]
+
+
+def _by_document(parts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Topics by documents: the sums of ``_responsibilities``."""
+    if parts.ndim == 3:
+        return parts[:, 0] + _pairwise_sum(parts[:, 1:])
+    return np.add.reduceat(parts, np.cumsum(lengths) - lengths, axis=1)
+
+
+def _pairwise_sum(tile: np.ndarray) -> np.ndarray:
+    """The sum over the places in the order of ``reduceat``, so that tiles round like single rows."""
+    k, n_places, n_documents = tile.shape
+    if n_places < 8:
+        return tile.sum(axis=1)
+    if n_places > 128:
+        half = n_places // 16 * 8
+        return _pairwise_sum(tile[:, :half]) + _pairwise_sum(tile[:, half:])
+    whole = n_places // 8 * 8
+    sums = tile[:, :whole].reshape(k, -1, 8, n_documents).sum(axis=1) if whole > 8 else tile[:, :8]
+    for _ in range(3):
+        sums = sums[:, ::2] + sums[:, 1::2]
+    return sum((tile[:, place] for place in range(whole, n_places)), sums[:, 0])

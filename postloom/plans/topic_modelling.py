@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.constants import constant_rows
-from postloom.models.topic_fitting import SEED, TopicCorpus, TopicSpec
+from postloom.models.topic_fitting import SEED, TopicCorpus, TopicSearch, TopicSpec
 from postloom.models.topic_matching import pair_topics
-from postloom.models.topics import TopicModel, TopicModels
+from postloom.models.topics import TopicModel, TopicModels, TopicSummary
 from postloom.operators.cleaning import TextCleaner
 from postloom.operators.coherence import coherence
 from postloom.operators.stores import without_stored
@@ -173,13 +173,15 @@ def tune_topic_counts(
     specs = [TopicSpec(c, k) for c in categories for k in topic_counts if (c, k) not in finished]
     if specs:
         documents = materialize(post_documents(posts, cleaner, categories))
-        for models in TopicCorpus(documents, categories).fit_in_groups(specs):
+        for models in TopicSearch(documents, categories).fit_in_groups(specs):
             curves.append(_mean_coherence(models, documents))
     place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("coherence"), "k"))
     return curves.read().where(asked_for).withColumn("is_best", place == 1)
 
 
-def _topic_coherence(models: Sequence[TopicModel], documents: DataFrame) -> DataFrame:
+def _topic_coherence(
+    models: Sequence[TopicModel | TopicSummary], documents: DataFrame
+) -> DataFrame:
     """The three coherence measures for every topic of every model."""
     rows = [
         (model.category, model.k, model.n_documents, topic, list(terms))
@@ -190,7 +192,7 @@ def _topic_coherence(models: Sequence[TopicModel], documents: DataFrame) -> Data
     return coherence(documents, constant_rows(documents.sparkSession, rows, schema))
 
 
-def _mean_coherence(models: Sequence[TopicModel], documents: DataFrame) -> DataFrame:
+def _mean_coherence(models: Sequence[TopicSummary], documents: DataFrame) -> DataFrame:
     return (
         _topic_coherence(models, documents)
         .groupBy("category", "k", "n_docs")

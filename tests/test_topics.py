@@ -12,8 +12,8 @@ from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 
-from postloom.models import topic_fitting, variational
-from postloom.models.topic_fitting import TopicCorpus, TopicSpec
+from postloom.models import topic_fitting, topic_lanes, topic_shards, variational
+from postloom.models.topic_fitting import TopicCorpus, TopicSearch, TopicSpec
 from postloom.models.topic_matching import best_assignment
 from postloom.models.topics import TopicModel, TopicModels
 from postloom.plans import topic_modelling
@@ -124,6 +124,42 @@ def test_fitting_in_groups_changes_nothing(documents, monkeypatch):
         assert np.array_equal(alone.weights, expected.weights)
 
 
+@pytest.mark.parametrize("room", ["ample", "few weights", "few tokens"])
+def test_a_search_summarises_the_very_same_models(spark, documents, monkeypatch, room):
+    few = frame([(-1, "y", ["p", "q", "p"]), (-2, "y", []), (-3, "y", None)], DOCUMENTS)
+    arguments = documents.union(few), ["x", "y", "absent"]
+    specs = [TopicSpec("x", 3), TopicSpec("x", 9), TopicSpec("absent", 2)]
+    specs += [TopicSpec("y", 2, seed) for seed in range(spark.sparkContext.defaultParallelism)]
+    expected = [fitted.summary() for fitted in TopicCorpus(*arguments).fit(specs, iterations=12)]
+
+    monkeypatch.setattr(topic_lanes, "_JOBS_PER_CHECKPOINT", 2)
+    if room == "few tokens":
+        monkeypatch.setattr(topic_fitting, "_MOST_TOKENS_PER_LANE", 100)
+        monkeypatch.delattr(topic_lanes, "heaviest_terms")
+    else:
+        monkeypatch.delattr(topic_shards, "train")
+        monkeypatch.delattr(topic_fitting, "_sum_statistics")
+    if room == "few weights":
+        cores = spark.sparkContext.defaultParallelism
+        monkeypatch.setattr(topic_fitting, "_MOST_WEIGHTS_PER_LANE", 200 // cores + 4)
+    groups = list(TopicSearch(*arguments).fit_in_groups(specs, iterations=12))
+    assert len(groups) == (2 if room == "few weights" else 1)
+    assert sorted(sum(groups, []), key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("k", [1, 3, 20])
+def test_documents_in_tiles_give_the_statistics_of_documents_in_a_row(monkeypatch, k):
+    rng = np.random.default_rng(k)
+    lengths = rng.permutation([*range(35), 129, 130, 300] * 5)
+    weights = (1 / k + rng.gamma(0.3, 20, (k, 200))).astype(np.float32)
+    totals = weights.sum(axis=1, keepdims=True, dtype=np.float64)
+    arguments, found = (weights, totals, rng.integers(0, 200, lengths.sum()), lengths, 1.0), []
+    for least in (0, math.inf):
+        monkeypatch.setattr(variational, "_LEAST_TILE_SIZE", least + 1)
+        found.append(variational.observe_terms(*arguments))
+    assert np.array_equal(*found)
+
+
 def test_every_document_is_swept_until_it_settles():
     rng = np.random.default_rng(0)
     lengths = np.array([*rng.integers(1, 300, 50), 200_000])
