@@ -23,7 +23,7 @@ from postloom.operators.features import N_BUCKETS
 from postloom.operators.metrics import RATIOS
 from postloom.plans import classification, classifier_tuning
 from postloom.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, grouped, records
+from tests.support import assert_same_rows, frame, grouped, records, settings
 
 DOCUMENTS = "category string, terms array<string>"
 
@@ -247,6 +247,34 @@ def test_penalties_share_their_passes_and_score_like_single_fits(documents, monk
     assert [folds[0] for folds in scores.values()] == expected
 
 
+def test_all_folds_share_one_count_of_the_buckets(documents, monkeypatch):
+    folded = documents.withColumn("fold", (documents["tag_id"] % 3 + 3) % 3)
+    expected = [TrainingSet(folded.where(f"fold != {fold}")) for fold in range(4)]
+
+    monkeypatch.delattr("postloom.operators.features.hashed_frequency_table")
+    validation = cv.CrossValidation(folded, n_folds=3)
+    shared = [*validation._training_sets, validation.all_folds()]
+    for found, wanted in zip(shared, expected, strict=True):
+        assert found.feature_weights(2) == wanted.feature_weights(2)
+        assert found.class_sizes == wanted.class_sizes
+
+
+def test_the_tasks_of_a_pass_get_equal_shares_of_one_file(spark, documents, monkeypatch):
+    training, shares, evaluate = TrainingSet(documents.coalesce(1)), [], joint_regression._evaluate
+    (expected,) = training.fit_each(30, [TUNED_PENALTY], 1)
+
+    def noting(blocks, *arguments):
+        shares[:] = shares or blocks.glom().map(len).collect()
+        return evaluate(blocks, *arguments)
+
+    monkeypatch.setattr(joint_regression, "_evaluate", noting)
+    monkeypatch.setattr(joint_regression, "tasks_per_pass", lambda spark, n_rows: 3)
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4_000}):
+        (found,) = training.fit_each(30, [TUNED_PENALTY], 1)
+    assert len(shares) == 3 and max(shares) - min(shares) <= 1 <= min(shares)
+    assert found.loss == pytest.approx(expected.loss, rel=1e-9)
+
+
 def test_folds_may_be_empty_or_hold_a_class_of_their_own():
     rows = [("a", ["x"], 0), ("a", ["x", "x"], 1), ("b", ["y"], 1), ("c", [], 2)]
     for kept, expected in [(rows, [(1, 1), (2, 1), (1, 0), (0, 0)]), (rows[:1], [(1, 0), (0, 0)])]:
