@@ -1,12 +1,12 @@
 """The classifier over readable terms instead of hash buckets, fitted to convergence.
 
-It is for looking inside the model: what a penalty costs, and what each term stands for. The terms
-are numbered, and joined to the documents and the coefficients, as tables. Only the numbers that
-the optimizer needs, one per class and term, are ever held in one place.
+It is for looking inside the model: what a penalty costs, and what each term stands for. Every task
+of a fit holds a number per class and weighted term anyway, so those terms are broadcast too. Each
+document then becomes its vector where it lies, and none is shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from postloom.concurrency import run_together
-from postloom.functions.arrays import sparse_indices
+from postloom.functions.arrays import sparse_indices, sparse_values
 from postloom.functions.constants import constant, constant_rows
 from postloom.models.classifier import (
     Penalty,
@@ -28,9 +28,8 @@ from postloom.models.classifier import (
     training_examples,
 )
 from postloom.models.joint_regression import fit_together
-from postloom.models.variational import as_lists
+from postloom.models.variational import as_lists, encode
 from postloom.operators import features
-from postloom.operators.joins import look_up_skewed
 from postloom.operators.ranking import number_first
 from postloom.sources.scratch import materialize, scratch_folder
 
@@ -48,7 +47,7 @@ class _Fit:
 
 
 class TermRegression:
-    """Stored, labelled ``(tag_id, category, terms)`` with one TF-IDF feature per weighted term."""
+    """Stored, labelled ``(category, terms)`` with one TF-IDF feature per weighted term."""
 
     def __init__(self, documents: DataFrame, min_doc_freq: int = features.MIN_DOC_FREQ):
         self._spark = documents.sparkSession
@@ -60,21 +59,16 @@ class TermRegression:
         self.n_terms = weighted.count()
         numbered = number_first(weighted, [], ["term"], self.n_terms, "index")
         self._terms = materialize(numbered.withColumn("index", F.col("index").cast("int")))
-        counts = features.term_counts(documents, "tag_id")
-        self._entries = look_up_skewed(counts, self._terms, ["term"], "doc_freq").selectExpr(
-            "tag_id", "index", "tf", "tf * idf AS value"
-        )
-        self._examples = self._store_vectors(training_examples(documents, self.class_sizes))
+        self._encoded = self._encode(documents)
+        self._examples = self._encoded.selectExpr("int(label) AS label", "indices", "counts")
 
     def losses(self, penalties: Sequence[Penalty]) -> DataFrame:
         """``(reg, l1_share, n_features, loss)``: the least mean log loss plus penalty."""
-        indices = sparse_indices(F.col("features")).alias("indices")
-        examples = self._examples.select(F.col("label").cast("int"), indices, "counts")
         sizes, fits = list(self.class_sizes.values()), []
         at_once = penalties_at_once(len(sizes), self.n_terms)
         for first in range(0, len(penalties), at_once):
             group = penalties[first : first + at_once]
-            fits += fit_together(examples, range(self.n_terms), sizes, group, _MAX_ITERATIONS)
+            fits += fit_together(self._examples, range(self.n_terms), sizes, group, _MAX_ITERATIONS)
         return constant_rows(
             self._spark,
             [(*penalty, self.n_terms, fit.loss) for penalty, fit in zip(penalties, fits)],
@@ -83,14 +77,16 @@ class TermRegression:
 
     def coefficients(self, penalty: Penalty) -> DataFrame:
         """``(category, term, feature_sd, coefficient)``, per standard deviation of the feature."""
-        examples = self._examples.coalesce(tasks_per_fit(self.class_sizes))
+        examples = self._store_vectors().coalesce(tasks_per_fit(self.class_sizes))
+        pairs = F.arrays_zip(sparse_indices(F.col("features")), sparse_values(F.col("features")))
+        entries = examples.select(F.inline(pairs).alias("index", "value"))
         fit, n_documents = self._fit(examples, penalty), sum(self.class_sizes.values())
         by_term = {"index": np.arange(self.n_terms), "by_class": as_lists(fit.coefficients.T)}
         squares = F.expr(f"sum(value * value) - pow(sum(value), 2) / {n_documents}")
         deviation = F.sqrt(squares / (n_documents - 1)).alias("feature_sd")
         category = F.get(constant(list(self.class_sizes), "array<string>"), "label")
         terms = (
-            self._terms.join(self._entries.groupBy("index").agg(deviation), "index")
+            self._terms.join(entries.groupBy("index").agg(deviation), "index")
             .join(self._spark.createDataFrame(pa.table(by_term)), "index")
             .select("term", "feature_sd", F.posexplode("by_class").alias("label", "raw"))
             .select(category, "term", "feature_sd", F.expr("raw * feature_sd"))
@@ -99,18 +95,36 @@ class TermRegression:
         schema = "category string, term string, feature_sd double, coefficient double"
         return constant_rows(self._spark, intercepts, schema).union(terms)
 
-    def _store_vectors(self, labels: DataFrame) -> DataFrame:
-        """``(label, features, counts)``; features are stored in the layout of sparse ML vectors."""
-        in_order = F.sort_array(F.collect_list(F.struct("index", "value", "tf"))).alias("entries")
+    def _encode(self, documents: DataFrame) -> DataFrame:
+        """``(label, indices, counts, weights)`` of each document's weighted terms, by index."""
+        known = self._terms.select("index", "term", "idf").toArrow().sort_by("index")
+        positions = {term: index for index, term in enumerate(known["term"].to_pylist())}
+        shared = self._spark.sparkContext.broadcast((positions, known["idf"].to_numpy()))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, idf = shared.value
+            for batch in batches:
+                tokens, lengths = encode(batch["text"], vocabulary)
+                firsts = np.arange(len(batch) + 1) * len(idf)
+                cells, counts = np.unique(firsts[:-1].repeat(lengths) + tokens, return_counts=True)
+                offsets, indices = np.searchsorted(cells, firsts), cells % len(idf)
+                arrays = indices.astype(np.int32), counts.astype(np.int32), counts * idf[indices]
+                columns = [batch["label"], *(pa.ListArray.from_arrays(offsets, a) for a in arrays)]
+                yield pa.record_batch(columns, names=["label", "indices", "counts", "weights"])
+
+        texts = documents.selectExpr("category", "terms AS text")
+        schema = "label double, indices array<int>, counts array<int>, weights array<double>"
+        return training_examples(texts, self.class_sizes).mapInArrow(count, schema)
+
+    def _store_vectors(self) -> DataFrame:
+        """``(label, features)``; features are stored in the layout of sparse ML vectors."""
         vector = f"""named_struct(
-            'type', 0Y, 'size', {self.n_terms},
-            'indices', coalesce(entries.index, array()), 'values', coalesce(entries.value, array())
+            'type', 0Y, 'size', {self.n_terms}, 'indices', indices, 'values', weights
         ) AS features"""
         path = (scratch_folder(self._spark) / "examples").path
-        vectors = labels.join(self._entries.groupBy("tag_id").agg(in_order), "tag_id", "left")
-        vectors.selectExpr("label", vector, "entries.tf AS counts").write.parquet(path)
+        self._encoded.selectExpr("label", vector).write.parquet(path)
         schema = StructType().add("label", "double").add("features", VectorUDT())
-        return self._spark.read.schema(schema.add("counts", ArrayType(IntegerType()))).parquet(path)
+        return self._spark.read.schema(schema).parquet(path)
 
     def _fit(self, examples: DataFrame, penalty: Penalty) -> _Fit:
         shares = [n / sum(self.class_sizes.values()) for n in self.class_sizes.values()]

@@ -23,7 +23,7 @@ from postloom.operators.features import N_BUCKETS
 from postloom.operators.metrics import RATIOS
 from postloom.plans import classification, classifier_tuning
 from postloom.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, grouped, records, settings
+from tests.support import assert_same_rows, executed_plan, frame, grouped, records, settings
 
 DOCUMENTS = "category string, terms array<string>"
 
@@ -403,3 +403,11 @@ def test_more_rows_do_not_mean_more_gradients_than_cores(spark, documents, monke
     monkeypatch.setattr(regression, "_examples", regression._examples.repartition(3 * cores))
     assert_same_rows(regression.losses(penalties), expected)
     assert tasks_used == {cores}
+
+
+def test_documents_become_term_vectors_without_a_key_or_a_shuffle():
+    rows = [("a", ["y", "x", "y"]), ("a", ["x", "rare"]), ("a", None), ("b", ["y"]), ("b", [])]
+    examples = TermRegression(frame(rows, DOCUMENTS), min_doc_freq=2)._examples
+    expected = [(0, [0, 1], [1, 2]), (0, [0], [1]), (0, [], []), (1, [1], [1]), (1, [], [])]
+    assert_same_rows(examples, expected)
+    assert "Exchange" not in executed_plan(examples)
