@@ -269,7 +269,7 @@ def test_the_tasks_of_a_pass_get_equal_shares_of_one_file(spark, documents, monk
 
     monkeypatch.setattr(joint_regression, "_evaluate", noting)
     monkeypatch.setattr(joint_regression, "tasks_per_pass", lambda spark, n_rows: 3)
-    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4_000}):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 97}):
         (found,) = training.fit_each(30, [TUNED_PENALTY], 1)
     assert len(shares) == 3 and max(shares) - min(shares) <= 1 <= min(shares)
     assert found.loss == pytest.approx(expected.loss, rel=1e-9)
