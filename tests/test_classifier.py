@@ -23,7 +23,7 @@ from postloom.operators.features import N_BUCKETS
 from postloom.operators.metrics import RATIOS
 from postloom.plans import classification, classifier_tuning
 from postloom.sources.scratch import materialize
-from tests.support import assert_same_rows, executed_plan, frame, grouped, records, settings
+from tests.support import assert_same_rows, executed_plan, frame, grouped, records
 
 DOCUMENTS = "category string, terms array<string>"
 
@@ -259,7 +259,9 @@ def test_all_folds_share_one_count_of_the_buckets(documents, monkeypatch):
         assert found.class_sizes == wanted.class_sizes
 
 
-def test_the_tasks_of_a_pass_get_equal_shares_of_one_file(spark, documents, monkeypatch):
+def test_the_tasks_of_a_pass_get_equal_shares_of_one_file(spark, monkeypatch):
+    terms = "array(string(id % 6), string(id % 7)) AS terms"
+    documents = spark.range(60_000).selectExpr("string(id % 2) AS category", terms)
     training, shares, evaluate = TrainingSet(documents.coalesce(1)), [], joint_regression._evaluate
     (expected,) = training.fit_each(30, [TUNED_PENALTY], 1)
 
@@ -269,8 +271,7 @@ def test_the_tasks_of_a_pass_get_equal_shares_of_one_file(spark, documents, monk
 
     monkeypatch.setattr(joint_regression, "_evaluate", noting)
     monkeypatch.setattr(joint_regression, "tasks_per_pass", lambda spark, n_rows: 3)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 97}):
-        (found,) = training.fit_each(30, [TUNED_PENALTY], 1)
+    (found,) = training.fit_each(30, [TUNED_PENALTY], 1)
     assert len(shares) == 3 and max(shares) - min(shares) <= 1 <= min(shares)
     assert found.loss == pytest.approx(expected.loss, rel=1e-9)
 
