@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from postloom.functions.randomness import random_below
 from postloom.models import topic_lanes, topic_shards, variational
 from postloom.models.topics import N_TOP_TERMS, TopicModel, TopicSummary
+from postloom.operators.validation import collect_compressed
 from postloom.operators.vocabulary import MAX_VOCABULARY_SIZE, rank_terms, term_usage
 from postloom.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -146,7 +147,7 @@ class TopicCorpus:
             both = usage.unionByName(before).groupBy("category", "term")
             usage = both.agg(F.sum("n_uses").alias("n_uses"))
         usage = materialize(usage)
-        kept = rank_terms(usage, self._max_terms).toArrow().sort_by("term_index")
+        kept = collect_compressed(rank_terms(usage, self._max_terms)).sort_by("term_index")
         blanks = {}
         for category, n_terms in usage.groupBy("category").count().collect():
             own = kept.filter(pc.field("category") == category)

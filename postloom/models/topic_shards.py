@@ -67,8 +67,8 @@ def train(
             states[-1].cleanShuffleDependencies()
             stored = context.pickleFile(path)
         finished = [np.empty_like(learner.weights) for learner in learners]
-        for shard, (_, share) in stored.collect():
-            for whole, (own, _) in zip(finished, share):
+        for shard, share in stored.mapValues(_weights_only).collect():
+            for whole, own in zip(finished, share):
                 whole[:, shard::n_shards] = own
         return finished
     finally:
@@ -104,6 +104,11 @@ def _share(learners: Sequence[variational.OnlineLearner], shard: int, n_shards:
     return [(m.weights[own], m.prior[own] if np.ndim(m.prior) else m.prior) for m in learners]
 
 
+def _weights_only(own_data: tuple) -> list[np.ndarray]:
+    """A shard's weights without their priors, which in an update are just as large."""
+    return [weights for weights, _ in own_data[1]]
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per category: the distinct terms, the tokens as positions among them, and the lengths."""
     by_category = defaultdict(list)

@@ -15,6 +15,7 @@ from postloom.functions.arrays import argmax
 from postloom.functions.constants import constant_rows, lookup
 from postloom.models import variational
 from postloom.operators.execution import evaluate_once
+from postloom.operators.validation import collect_compressed
 from postloom.sources.files import Location
 
 N_TOP_TERMS = 10
@@ -141,7 +142,8 @@ class TopicModels:
         sizes, left_out = saved["n_documents"], saved.get("left_out", {})
         if not sizes:
             return cls(folder.spark, [])
-        terms = folder.spark.read.schema(_SAVED_TERMS).parquet((folder / "terms").path).toArrow()
+        stored = folder.spark.read.schema(_SAVED_TERMS).parquet((folder / "terms").path)
+        terms = collect_compressed(stored)
         models = (_from_rows(terms, name, n, left_out.get(name, 0)) for name, n in sizes.items())
         return cls(folder.spark, models)
 

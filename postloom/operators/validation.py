@@ -1,10 +1,11 @@
 """Checks on inputs, and on the size of whatever is brought back from the cluster."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from operator import or_
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,17 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
     if table.num_rows > limit:
         raise ValueError(f"there are more than {limit} {what}")
     return table
+
+
+def collect_compressed(rows: DataFrame) -> pa.Table:
+    """Like ``toArrow`` for many rows, of bounded number. The tasks compress them for the way."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = pa.BufferOutputStream()
+            pq.write_table(pa.table(batch), part, compression="zstd", use_dictionary=False)
+            yield pa.record_batch({"part": [part.getvalue().to_pybytes()]})
+
+    parts = rows.mapInArrow(compress, "part binary").toArrow()["part"]
+    tables = [pq.read_table(pa.BufferReader(part.as_buffer())) for part in parts]
+    return pa.concat_tables(tables) if tables else rows.limit(0).toArrow()

@@ -1,4 +1,5 @@
 import math
+import pickle
 from collections import Counter
 from datetime import timezone
 from functools import partial
@@ -8,6 +9,7 @@ from statistics import mean
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -33,6 +35,25 @@ def planted(spark, n: int, themes: str = "abc"):
     return materialize(spark.range(n).selectExpr("id", "'x' AS category", terms))
 
 
+def wordy(spark, n: int):
+    """Documents of ten terms each, no two of them alike."""
+    terms = "transform(sequence(0, 9), i -> concat('t\u00e9', id * 10 + i)) AS terms"
+    return spark.range(n).selectExpr("id", "'x' AS category", terms)
+
+
+def note_sizes(monkeypatch, owner: type, method: str) -> list[int]:
+    """A list that gets the number of bytes of each result of the method."""
+    sizes, original = [], getattr(owner, method)
+
+    def noting(self):
+        result = original(self)
+        sizes.append(result.nbytes if isinstance(result, pa.Table) else len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(owner, method, noting)
+    return sizes
+
+
 def themes_of(model: TopicModel) -> list[str]:
     return ["".join(sorted({term[0] for term in terms})) for terms in model.top_terms()]
 
@@ -116,6 +137,33 @@ def test_the_steps_of_large_models_collect_no_statistics(spark, monkeypatch):
     assert added == pytest.approx(15_000 * learned_share, rel=1e-3)
 
 
+def test_an_update_collects_its_weights_without_their_prior(spark, monkeypatch):
+    corpus = TopicCorpus(wordy(spark, 1_500), ["x"])
+    fitted = corpus.fit([TopicSpec("x", 20)], iterations=1)
+    collected = note_sizes(monkeypatch, RDD, "collect")
+    (updated,) = corpus.update(fitted, iterations=2)
+    assert sum(collected) == pytest.approx(updated.weights.nbytes, rel=0.01)
+
+
+def test_vocabularies_and_saved_models_are_collected_compressed(spark, folder, monkeypatch):
+    documents = wordy(spark, 1_500)
+    collected = note_sizes(monkeypatch, type(documents), "toArrow")
+    (fitted,) = TopicCorpus(documents, ["x"]).fit([TopicSpec("x", 3)], iterations=0)
+    assert fitted.vocabulary.to_pylist() == sorted(f"t\u00e9{n}" for n in range(15_000))
+    assert 0 < sum(collected) < fitted.vocabulary.nbytes
+
+    TopicModels(spark, [fitted]).save(folder / "models")
+    collected.clear()
+    loaded = TopicModels.load(folder / "models").by_category["x"]
+    assert 0 < sum(collected) < fitted.vocabulary.nbytes + fitted.weights.nbytes
+    assert loaded.usage() == fitted.usage() and np.array_equal(loaded.weights, fitted.weights)
+
+
+def test_an_update_without_any_term_leaves_the_model_as_it_is(model):
+    news = frame([(0, "x", []), (1, "x", None)], DOCUMENTS)
+    assert TopicCorpus(news, ["x"]).update([model]) == [model]
+
+
 def test_fitting_in_groups_changes_nothing(documents, monkeypatch):
     corpus, specs = TopicCorpus(documents, ["x"]), [TopicSpec("x", 3), TopicSpec("x", 2)]
     together = corpus.fit(specs, iterations=5)
