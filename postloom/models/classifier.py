@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import DenseMatrix, MatrixUDT, Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postloom.concurrency import run_together
 from postloom.functions.constants import constant, lookup
@@ -19,6 +20,7 @@ from postloom.models.joint_regression import LinearFit, count_correct, fit_toget
 from postloom.operators import features
 from postloom.operators.validation import collect_at_most
 from postloom.sources.files import Location
+from postloom.sources.scratch import scratch_folder, scratch_scope
 
 MAX_ITERATIONS = 100
 
@@ -34,6 +36,17 @@ _ROWS_PER_TASK = 8_000
 # Penalties share their passes while they have no more coefficients than this together (64 MB).
 _MAX_COEFFICIENTS_PER_PASS = 2**23
 
+# A regression as this version of MLlib saves it. Later versions read what earlier ones saved.
+_SAVED_BY_VERSION = "4.1.0"
+_SAVED_REGRESSION = (
+    StructType()
+    .add("numClasses", "integer")
+    .add("numFeatures", "integer")
+    .add("interceptVector", VectorUDT())
+    .add("coefficientMatrix", MatrixUDT())
+    .add("isMultinomial", "boolean")
+)
+
 
 class Penalty(NamedTuple):
     """An elastic-net penalty of strength ``reg``, of which ``l1_share`` is L1 and the rest L2."""
@@ -189,12 +202,20 @@ class TrainingSet:
     def fit(
         self, min_doc_freq: int = features.MIN_DOC_FREQ, penalty: Penalty = TUNED_PENALTY
     ) -> CategoryClassifier:
-        """Fit one classifier."""
+        """Fit one classifier.
+
+        Without compact vectors, MLlib's estimator would collect eight bytes per class and bucket in
+        every iteration, weighted or not. ``fit_each`` finds the same minimum from far fewer.
+        """
         weights, regression = self.feature_weights(min_doc_freq), None
         if weights.buckets and len(self.class_sizes) > 1 and not penalty.zeroes_everything:
-            examples = training_examples(weights.transform(self._documents), self.class_sizes)
-            examples = examples.coalesce(tasks_per_fit(self.class_sizes))
-            regression = logistic_regression(penalty).fit(examples)
+            if weights.compact:
+                examples = training_examples(weights.transform(self._documents), self.class_sizes)
+                examples = examples.coalesce(tasks_per_fit(self.class_sizes))
+                regression = logistic_regression(penalty).fit(examples)
+            else:
+                (fit,) = self.fit_each(min_doc_freq, [penalty], at_once=1)
+                regression = _full_width_model(self._documents.sparkSession, fit, weights, penalty)
         return CategoryClassifier(self.class_sizes, weights, min_doc_freq, penalty, regression)
 
     def fit_each(
@@ -251,3 +272,32 @@ def logistic_regression(penalty: Penalty) -> LogisticRegression:
         probabilityCol="_probabilities",
         predictionCol="_label",
     )
+
+
+@scratch_scope()
+def _full_width_model(
+    spark: SparkSession, fit: LinearFit, weights: FeatureWeights, penalty: Penalty
+) -> LogisticRegressionModel:
+    """``fit`` as MLlib's model of the weighted vectors. Only loading makes one from coefficients.
+
+    The matrix is dense, so that scoring a row takes a step per entry of the row, not of the matrix.
+    """
+    n_classes, n_features = len(fit.intercepts), features.N_BUCKETS
+    by_bucket = np.zeros((n_features, n_classes))
+    by_bucket[weights.buckets] = fit.coefficients / np.array(weights.idf)[:, None]
+    matrix = DenseMatrix(n_classes, n_features, by_bucket.ravel())
+    row = n_classes, n_features, Vectors.dense(fit.intercepts - fit.intercepts.mean()), matrix, True
+
+    folder, estimator = scratch_folder(spark), logistic_regression(penalty)
+    data = spark.createDataFrame([row], _SAVED_REGRESSION)
+    data.coalesce(1).write.parquet((folder / "data").path)
+    metadata = {
+        "class": "org.apache.spark.ml.classification.LogisticRegressionModel",
+        "timestamp": 0,
+        "sparkVersion": _SAVED_BY_VERSION,
+        "uid": estimator.uid,
+        "paramMap": {param.name: value for param, value in estimator.extractParamMap().items()},
+        "defaultParamMap": {},
+    }
+    (folder / "metadata" / "part-00000").write_json(metadata)
+    return LogisticRegressionModel.load(folder.path)

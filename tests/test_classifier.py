@@ -1,12 +1,15 @@
+import pickle
 from collections import Counter
 from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix
 
 from postloom.models import cross_validation as cv
 from postloom.models import joint_regression
@@ -71,6 +74,47 @@ def test_a_corpus_that_weights_most_buckets_is_fitted_at_full_width(spark):
     assert wide.predict(rows).where("label_name = category").count() == 40
 
 
+def test_a_full_width_fit_collects_two_bytes_per_class_and_weighted_bucket(spark, monkeypatch):
+    terms = "transform(sequence(1, 2000), n -> concat(id % 20, '_', n)) AS terms"
+    rows = spark.range(40, numPartitions=1).selectExpr("string(id % 4) AS category", terms)
+    collect, sizes = RDD.collect, []
+
+    def noting(rdd):
+        result = collect(rdd)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", noting)
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *_: pytest.fail("collects all buckets"))
+    wide = TrainingSet(rows).fit(min_doc_freq=2)
+    _, *gradients = sizes
+    assert max(gradients) == pytest.approx(2 * 4 * len(wide.weights.buckets), rel=0.01)
+    assert isinstance(wide.regression.coefficientMatrix, DenseMatrix)
+    assert wide.predict(rows).where("label_name = category").count() == 40
+
+
+@pytest.mark.parametrize("penalty", [TUNED_PENALTY, Penalty(0.1, 0.5)], ids=["L2", "mixed"])
+def test_a_full_width_fit_saves_the_model_that_mllib_finds(spark, folder, monkeypatch, penalty):
+    term = "string(pmod(hash(id, n), 12) + 4 * least(id % 4, 2))"
+    terms = f"slice(transform(sequence(1, 8), n -> {term}), 1, int(id % 9)) AS terms"
+    rows = spark.range(300, numPartitions=1)
+    rows = rows.selectExpr("id", "string(least(id % 4, 2)) AS category", terms)
+    training = TrainingSet(rows)
+    examples = training_examples(training.feature_weights(25).transform(rows), training.class_sizes)
+    exact = logistic_regression(penalty).setTol(1e-12).fit(examples).transform(examples)
+
+    monkeypatch.setattr("postloom.models.classifier._MAX_BUCKETS_TO_PICK", 0)
+    training.fit(25, penalty).save(folder / "model")
+    wide = CategoryClassifier.load(folder / "model")
+    assert wide.regression.numFeatures == N_BUCKETS
+    found, expected = (
+        np.array(scored.select(vector_to_array("_probabilities")).collect())
+        for scored in (wide.regression.transform(wide.weights.transform(rows)), exact)
+    )
+    assert np.ptp(expected, axis=0).min() > 0.1
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_saved_classifier_predicts_the_same(classifier, documents, folder):
     classifier.save(folder / "model")
     loaded = CategoryClassifier.load(folder / "model")
