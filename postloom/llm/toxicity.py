toxicity_scores: cut stems from the counted vocabulary

Symptom: Learning the lexicon took most of the query's JVM time, 225 CPU seconds a GB on 0.51 GB.
Evidence: One stage used 88 JVM seconds to cut five stems from each word of each example with interpreted array functions and to count them all.
Fix: Count the words first and cut stems once per distinct word; of a text's sorted words only the first with a stem counts for it, so the counts stay exact.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 491 -> 430 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 91 -> 75 MB; at 6 GB of input CPU 3042 -> 1738 s, shuffle 0.73 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 18.26 GB, longest task 68 -> 28 s, peak JVM execution memory of a task 223 -> 156 MB; with hot keys, at 0.6 GB of input CPU 311 -> 280 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -136,13 +136,30 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
     return folded.join(broadcast_if_small(firsts), "row", "left_semi").select("text", "toxic")
 
 
-def _count_texts(examples: DataFrame, entries: Column) -> DataFrame:
-    """Per entry, the numbers of toxic and of clean examples that have it."""
+def _count_texts(uses: DataFrame, *key: Column | str) -> DataFrame:
+    """Per key, the numbers of toxic and of clean examples, from one row per example and key."""
     toxic = F.col("toxic")
+    counts = F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean")
+    return uses.groupBy(*key).agg(*counts)
+
+
+def _count_words_and_stems(examples: DataFrame) -> DataFrame:
+    """Per ``entry``, a word or a stem, the numbers of toxic and of clean examples that have it.
+
+    Words are counted first, so that stems are cut from the vocabulary and not from every text.
+    Among a text's sorted words, those with one stem are neighbours, and the first counts for it.
+    """
+    word, previous = F.col("word"), F.col("previous")
+    words = F.sort_array(F.array_distinct(F.split("text", " ")))
+    neighbours = let(words, lambda own: F.arrays_zip(own, F.array_prepend(own, "")))
+    uses = examples.select("toxic", F.inline(neighbours).alias("word", "previous"))
+    new_lengths = (F.when(~previous.startswith(word.substr(1, n)), n) for n in _STEM_LENGTHS)
     return (
-        examples.select("toxic", F.explode(F.array_distinct(entries)).alias("entry"))
+        _count_texts(uses.where(word != ""), word, F.coalesce(*new_lengths).alias("shortest_new"))
+        .withColumn("entry", F.explode(_with_stems(word, F.col("shortest_new"))))
+        .where("entry IS NOT NULL")
         .groupBy("entry")
-        .agg(F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean"))
+        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
     )
 
 
@@ -156,21 +173,22 @@ def _telling_terms(examples: DataFrame, toxic_share: float, limit: int) -> dict[
     mostly_toxic = n_toxic >= max(0.5, toxic_share) * (n_toxic + n_clean)
     margin, weight = n_toxic - n_clean, F.log1p(n_toxic / (n_clean + 1))
     telling = store(
-        _count_texts(examples, let(F.array_distinct(F.split("text", " ")), _with_stems))
+        _count_words_and_stems(examples)
         .where(mostly_toxic & (n_toxic >= _MIN_TEXTS) & (evidence >= _MIN_EVIDENCE))
-        .where(F.col("entry") != "")
         .select("entry", margin.alias("margin"), weight.alias("weight"))
     )
     terms = collect_at_most(_pruned(telling), limit, "terms; raise max_entries").sort_by("entry")
     return dict(zip(terms["entry"].to_pylist(), terms["weight"].to_pylist()))
 
 
-def _with_stems(words: Column) -> Column:
-    def stems(length: int) -> Column:
-        long_enough = F.filter(words, lambda word: F.length(word) >= length)
-        return F.transform(long_enough, lambda w: F.concat(w.substr(1, length), F.lit(ANY_ENDING)))
+def _with_stems(word: Column, shortest: Column | int = 0) -> Column:
+    """The word and its stems from the length ``shortest`` on, with nulls for the other lengths."""
+
+    def stem(length: int) -> Column:
+        wanted = F.lit(length).between(shortest, F.length(word))
+        return F.when(wanted, F.concat(word.substr(1, length), F.lit(ANY_ENDING)))
 
-    return F.concat(words, *map(stems, _STEM_LENGTHS))
+    return F.array(word, *map(stem, _STEM_LENGTHS))
 
 
 def _pruned(entries: DataFrame) -> DataFrame:
@@ -183,7 +201,7 @@ def _pruned(entries: DataFrame) -> DataFrame:
     stems = entries.selectExpr("entry AS stem", "margin AS stem_margin", "weight AS stem_weight")
     bare = F.rtrim(entry, F.lit(ANY_ENDING))
     under_stems = (
-        entries.withColumn("stem", F.explode(_with_stems(F.array(bare))))
+        entries.withColumn("stem", F.explode(_with_stems(bare)))
         .where(stem.endswith(ANY_ENDING) & (stem != entry))
         .join(stems, "stem")
     )
@@ -195,7 +213,8 @@ def _pruned(entries: DataFrame) -> DataFrame:
 def _harmless_pairs(examples: DataFrame, terms: Mapping[str, float], limit: int) -> list[str]:
     automaton = _automaton(Lexicon(terms))
     pairs = per_batch(_pairs_around_terms, "array<string>", F.col("text"), automaton=automaton)
-    counts = _count_texts(examples, pairs)
+    uses = examples.select("toxic", F.explode(F.array_distinct(pairs)).alias("entry"))
+    counts = _count_texts(uses, "entry")
     harmless = counts.where((F.col("n_toxic") == 0) & (F.col("n_clean") >= _MIN_TEXTS))
     found = collect_at_most(harmless.select("entry"), limit, "exceptions; raise max_entries")
     return sorted(found["entry"].to_pylist())

@@ -1,17 +1,19 @@
 # The insults and their disguises in this file are made up for the tests.
 import math
 import zlib
+from collections import Counter
 
 import pytest
 
 from postloom.llm.folding import Folder
 from postloom.llm.queries import toxicity_scores
-from postloom.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from postloom.llm.toxicity import Lexicon, _count_words_and_stems, learn_lexicon, score_toxicity
 from tests.llm.support import documents, in_order, patchwork, prose
-from tests.support import frame
+from tests.support import executed_plan, frame, tuples
 
 LEXICON = Lexicon({"Dolt": 3.0, "rat": 2.0, "get lost": 4.0}, ("lab rat", "rat race"), 0.2)
 LABELS = "doc_id long, toxic int"
+EXAMPLES = "text string, toxic boolean"
 
 
 @pytest.mark.parametrize(
@@ -86,6 +88,34 @@ def test_a_stem_is_learned_only_where_it_says_more_than_one_word():
     assert learned_terms(toxic, clean=["chummy", "my chum"]) == {"worm*", "chump"}
 
 
+def test_a_text_counts_once_for_each_of_its_words_and_stems():
+    family = "wor worm wormy wormhead wormheads wormheaded work wörm wörms 𐐨𐐩𐐪𐐫 𐐨𐐩𐐪𐐫𐐬 a".split()
+    texts = ["", None, *patchwork(60, family, seed=3, joiner=" ")]
+    examples, uses = [(text, n % 3 == 0) for n, text in enumerate(texts)] * 2, Counter()
+    for text, toxic in examples:
+        own = (text or "").split()
+        stems = {f"{word[:n]}*" for word in own for n in range(4, 9) if len(word) >= n}
+        uses.update((entry, toxic) for entry in {*own, *stems})
+    expected = {(entry, uses[entry, True], uses[entry, False]) for entry, _ in uses}
+    assert sorted(tuples(_count_words_and_stems(frame(examples, EXAMPLES)))) == sorted(expected)
+
+
+def test_stems_are_cut_only_after_the_words_are_counted():
+    plan = executed_plan(_count_words_and_stems(frame([("wormy worms", True)], EXAMPLES)))
+    per_distinct_word, _, per_text = plan.rpartition("HashAggregate")
+    assert "concat(" in per_distinct_word and "concat(" not in per_text
+
+
+def test_odd_and_repeated_rows_do_not_change_the_terms():
+    rows = [(n, f"{prose(20, n)} chump" if n < 12 else prose(20, n)) for n in range(200)]
+    labels = [(n, int(n < 12)) for n in range(200)]
+    odd_rows = [(None, "chump"), (200, None), (201, ""), (202, "?!"), *rows[:20]]
+    odd_labels = [(None, 1), (5, None), (200, 1), (201, 1), (202, 0), *labels[10:30]]
+    corpus = frame(rows + odd_rows, "doc_id long, text string")
+    lexicon = learn_lexicon(corpus, frame(labels + odd_labels, LABELS))
+    assert lexicon.terms == pytest.approx({"chump": math.log1p(12)})
+
+
 def test_the_bound_counts_only_needed_entries_and_never_cuts_them():
     endings = ["chumpster"] * 30 + ["wormhead"] * 12 + ["my chumpster cap"] * 3
     endings += ["our chumpster"] * 3 + [""] * 300
