toxicity_scores: fold texts without Python work per character

Symptom: The Python workers used 244 CPU seconds a GB on 0.51 GB, most of it in the three stages that fold texts.
Evidence: Those stages took 66, 50 and 18 task seconds; a profile put the time in a dictionary lookup per character once a text has one accent, a callback per "!" and a string per word, not in the automaton.
Fix: Folding translates ASCII with bytes.translate and replaces the few other characters, passes over "!" and "|" before white space, and cuts only where spaces pile up; other scripts keep the lookup, and the folded text is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 491 -> 430 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 91 -> 75 MB; at 6 GB of input CPU 3042 -> 1738 s, shuffle 0.73 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 18.26 GB, longest task 68 -> 28 s, peak JVM execution memory of a task 223 -> 156 MB; with hot keys, at 0.6 GB of input CPU 311 -> 280 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -34,7 +34,18 @@ HOMOGLYPHS = {
 SUBSTITUTES = str.maketrans("01345789@$!|", "oieastbgasii")
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
-_SIGNS = re.compile(r"[0-9@$!|]+")
+_SIGNS = re.compile(
+    r"""
+    [0-9@$!|] (?<![0-9@$!|].)  # The first sign of a run. A search skips quickly to a leading set.
+    (?! (?<=[!|]) [!|]* \s )   # A run of only "!" and "|" before white space spells nothing.
+    [0-9@$!|]*
+    """,
+    re.VERBOSE,
+)
+_ASCII = bytes(range(128))
+
+# Past either limit, it is quicker to look up all of a text's characters one by one.
+_MAX_BYTES_PER_CHARACTER, _MAX_REPLACEMENTS = 1.25, 32
 
 
 class Folder(dict):
@@ -47,7 +58,27 @@ class Folder(dict):
         Since "1" stands for both, "l" becomes "i". Accents stay: they tell ordinary words apart.
         """
         spelled = _SIGNS.sub(_spell, unicodedata.normalize("NFKC", text))
-        return " ".join(spelled.translate(self).split())
+        # Cutting only where spaces pile up spares making a string of every word.
+        stretches = map(str.strip, self._translate(spelled).split("  "))
+        return " ".join(filter(None, stretches))
+
+    def _translate(self, text: str) -> str:
+        """``text.translate(self)``, which a single character beyond ASCII makes many times slower.
+
+        A mostly ASCII text is translated as UTF-8, and its few other characters are replaced after
+        that. Their order does not matter, since a folded character folds to itself.
+        """
+        encoded = text.encode(errors="replace")
+        if len(encoded) > _MAX_BYTES_PER_CHARACTER * len(text):
+            return text.translate(self)
+        others = set(encoded.translate(None, delete=_ASCII).decode())
+        changing = [character for character in others if self[ord(character)] != character]
+        if len(changing) > _MAX_REPLACEMENTS:
+            return text.translate(self)
+        folded = encoded.translate(_FOLDED_ASCII).decode()
+        for character in changing:
+            folded = folded.replace(character, self[ord(character)])
+        return folded
 
     def __missing__(self, code: int) -> str:
         character = chr(code)
@@ -60,6 +91,9 @@ class Folder(dict):
         return folded
 
 
+_FOLDED_ASCII = bytes.maketrans(_ASCII, _ASCII.decode().translate(Folder()).encode())
+
+
 def _spell(match: re.Match) -> str:
     """Read signs as letters where they touch one, but not as a word's punctuation or in numbers."""
     signs, text = match[0], match.string

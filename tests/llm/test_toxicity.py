@@ -1,11 +1,15 @@
 # The insults and their disguises in this file are made up for the tests.
 import math
+import random
+import re
+import sys
+import unicodedata
 import zlib
 from collections import Counter
 
 import pytest
 
-from postloom.llm.folding import Folder
+from postloom.llm.folding import Folder, _spell
 from postloom.llm.queries import toxicity_scores
 from postloom.llm.toxicity import Lexicon, _count_words_and_stems, learn_lexicon, score_toxicity
 from tests.llm.support import documents, in_order, patchwork, prose
@@ -27,6 +31,29 @@ def test_numbers_and_accents_stay():
     assert Folder().fold("Pay $455, 7007!\n  Café") == "pay 455 7007 café"
 
 
+def test_folding_equals_a_lookup_of_every_character():
+    # The texts are deliberately garbled.
+    rng, folder = random.Random(1), Folder()
+    pieces = [*"aL17$@!!||  \n\x1c.?éÉİß’оΡｄ中²\u200b\u0301\u2028\ud800", "Word", "so on", " " * 9]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(5000)]
+    texts.append(prose(200, seed=1) + "".join(map(chr, range(0x400, 0x440))))
+    for text in texts:
+        spelled = re.sub("[0-9@$!|]+", _spell, unicodedata.normalize("NFKC", text))
+        assert folder.fold(text) == " ".join(spelled.translate(folder).split())
+
+
+def test_a_folded_character_folds_to_itself():
+    folder = Folder()
+    folded = "".join(map(chr, range(sys.maxunicode + 1))).translate(folder)
+    assert folded.translate(folder) == folded
+
+
+def test_of_a_latin_text_only_the_characters_beyond_ascii_are_looked_up():
+    folder = Folder()
+    assert folder.fold("The CAFÉ’s open today") == "the café s open today"
+    assert set(map(chr, folder)) == {"É", "’"}
+
+
 def test_terms_count_as_whole_words_outside_exceptions():
     texts = ["you r4t, GET  lost!", "lab rat in the rat race", "lab rat, you rat", "pirate", None]
     rows = in_order(score_toxicity(documents(texts), LEXICON))
