@@ -38,7 +38,7 @@ PROSE_BANDS = (
 
 # Kana, Han and Hangul. Prose of thousands of different characters shrinks less, so the greatest
 # ratio rises with their share of the bytes, by this much from that share on.
-_LARGE_SCRIPTS = r"[\u3040-\u9FFF\uAC00-\uD7A3]+"
+_LARGE_SCRIPTS = r"[\x{3040}-\x{9FFF}\x{AC00}-\x{D7A3}]+"
 _LARGE_SCRIPT_ALLOWANCE, _LARGE_SCRIPT_SHARE = 0.12, 0.6
 
 # Accents bring Latin prose down to about so many characters a byte, and it shrinks no further.
@@ -53,6 +53,7 @@ _MIN_FIT_LENGTHS = 20
 _RATIO_STEP = 0.001
 
 _REPEAT_WINDOW = 3
+_SYMBOLS = b"#*$%&|<>"
 
 
 @dataclass(frozen=True)
@@ -141,11 +142,10 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
 def _headroom_histogram(documents: DataFrame, rules: QualityRules) -> pd.DataFrame:
     """The ``votes`` per ``doubling`` of the length and ``step`` of the ratio above its limit."""
     text, n_bytes = whole_text(), F.col("n_bytes")
-    size = per_batch(_whole_sizes, "int", text, level=rules.level)
-    measures = record(n_bytes=F.octet_length(text), n_chars=F.length(text), size=size)
+    sizes = per_batch(_whole_sizes, "n_bytes int, n_chars int, size int", text, level=rules.level)
     ratio, (low, high) = F.try_divide("size", n_bytes), rules.band(n_bytes)
     return (
-        Annotated.compute(documents.select("text"), measures)
+        Annotated.compute(documents.select("text"), sizes)
         .as_columns()
         .where(ratio.between(low, high) & (F.col("n_chars") >= _LATIN_CHARS_PER_BYTE * n_bytes))
         .groupBy("n_bytes", F.floor((ratio - low) / _RATIO_STEP).alias("step"))
@@ -169,23 +169,29 @@ def _assessed(documents: DataFrame, rules: QualityRules) -> Annotated:
         chunk_bytes=rules.chunk_bytes,
         level=rules.level,
     )
-    measures = record(counts=counts, sizes=sizes, n_bytes=F.octet_length(text))
-    return Annotated.compute(documents, measures).then(lambda own: _verdict(text, own, rules))
+    makeup = per_batch(
+        _count_characters_and_lines,
+        "n_bytes int, n_chars int, n_small_script_bytes int, n_symbols long, n_dup_lines long",
+        text,
+    )
+    measures = record(counts=counts, sizes=sizes, makeup=makeup)
+    return Annotated.compute(documents, measures).then(lambda own: _verdict(own, rules))
 
 
-def _verdict(text: Column, measures: Column, rules: QualityRules) -> Column:
-    counts, sizes = measures["counts"], measures["sizes"]
-    n_words, n_bytes = counts["n_words"], measures["n_bytes"]
+def _verdict(measures: Column, rules: QualityRules) -> Column:
+    """Judge by numbers alone. Spark evaluates an expression here anew for every mention of it."""
+    counts, sizes, makeup = measures["counts"], measures["sizes"], measures["makeup"]
+    n_words, n_bytes = counts["n_words"], makeup["n_bytes"]
     ratio = F.try_divide(sizes["whole"], n_bytes)
     chunk_ratios = F.transform(sizes["chunks"], lambda size: size / rules.chunk_bytes)
     low, high = rules.band(n_bytes)
     chunk_low, chunk_high = rules.band(F.lit(rules.chunk_bytes))
     # Scripts with several bytes per character shrink further without being more repetitive.
-    chars_per_byte = F.try_divide(F.length(text), n_bytes)
+    chars_per_byte = F.try_divide(makeup["n_chars"], n_bytes)
     script_factor = F.least(chars_per_byte / _LATIN_CHARS_PER_BYTE, F.lit(1.0))
     chunk_low *= script_factor
     n_low_chunks = let(chunk_low, lambda limit: F.size(F.filter(chunk_ratios, lambda r: r < limit)))
-    allowance = _large_script_allowance(text)
+    allowance = _large_script_allowance(makeup["n_small_script_bytes"], n_bytes)
     chunk_high += allowance
     n_high_chunks = let(chunk_high, lambda most: F.size(F.filter(chunk_ratios, lambda r: r > most)))
     max_odd_chunks = rules.max_odd_chunk_share * F.size(sizes["chunks"])
@@ -200,13 +206,11 @@ def _verdict(text: Column, measures: Column, rules: QualityRules) -> Column:
         .when(n_low_chunks > max_odd_chunks, "repetitive_chunks")
         .when(n_high_chunks > max_odd_chunks, "incompressible_chunks")
     )
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    n_dup_lines = let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own)))
     return record(
         n_words=n_words,
         word_chars=counts["word_chars"],
-        n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
-        n_dup_lines=n_dup_lines.cast("long"),
+        n_symbols=makeup["n_symbols"],
+        n_dup_lines=makeup["n_dup_lines"],
         n_repeat_words=counts["n_repeat_words"],
         base_failed=too_short | repeated_words,
         kept=reason.isNull(),
@@ -216,12 +220,27 @@ def _verdict(text: Column, measures: Column, rules: QualityRules) -> Column:
     )
 
 
-def _large_script_allowance(text: Column) -> Column:
-    n_other_bytes = F.octet_length(F.regexp_replace(text, _LARGE_SCRIPTS, ""))
-    share = 1 - F.try_divide(n_other_bytes, F.octet_length(text))
+def _large_script_allowance(n_small_script_bytes: Column, n_bytes: Column) -> Column:
+    share = 1 - F.try_divide(n_small_script_bytes, n_bytes)
     return _LARGE_SCRIPT_ALLOWANCE * F.least(share / _LARGE_SCRIPT_SHARE, F.lit(1.0))
 
 
+def _count_characters_and_lines(texts: pa.Array) -> pa.Array:
+    n_symbols, n_dup_lines = [], []
+    for text in texts.cast(pa.binary()).to_pylist():
+        lines = [line for line in text.split(b"\n") if line.strip()]
+        n_symbols.append(len(text) - len(text.translate(None, delete=_SYMBOLS)))
+        n_dup_lines.append(len(lines) - len(set(lines)))
+    in_small_scripts = pc.replace_substring_regex(texts, _LARGE_SCRIPTS, "")
+    return as_structs(
+        n_bytes=pc.binary_length(texts),
+        n_chars=pc.utf8_length(texts),
+        n_small_script_bytes=pc.binary_length(in_small_scripts),
+        n_symbols=pa.array(n_symbols, pa.int64()),
+        n_dup_lines=pa.array(n_dup_lines, pa.int64()),
+    )
+
+
 def _count_words(texts: pa.Array) -> pa.Array:
     words = Words(texts)
     starts = np.flatnonzero(words.room >= _REPEAT_WINDOW)
@@ -241,7 +260,8 @@ def _count_words(texts: pa.Array) -> pa.Array:
 
 def _whole_sizes(texts: pa.Array, level: int) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=level).compress
-    return pa.array([len(compress(own)) for own in texts.cast(pa.binary()).to_pylist()], pa.int32())
+    size = pa.array([len(compress(own)) for own in texts.cast(pa.binary()).to_pylist()], pa.int32())
+    return as_structs(n_bytes=pc.binary_length(texts), n_chars=pc.utf8_length(texts), size=size)
 
 
 def _compressed_sizes(texts: pa.Array, chunk_bytes: int, level: int) -> pa.Array:

@@ -9,7 +9,7 @@ from corpus_pipeline import filter_by_quality
 from postloom.llm.quality import QualityRules, assess_quality, fit_rules, keep_good_documents
 from postloom.llm.queries import quality_verdicts
 from tests.llm.support import documents, in_order, patchwork, prose, words
-from tests.support import apply, executed_plan, tuples
+from tests.support import apply, executed_plan, frame, tuples
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -106,6 +106,29 @@ def test_filtering_is_one_python_pass_without_a_shuffle():
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_the_text_is_read_only_in_the_python_pass():
+    plan = executed_plan(assess_quality(documents([prose(60, seed=9)])))
+    later_steps, _ = plan.split("ArrowEvalPython")
+    assert "makeValid" in plan and "makeValid" not in later_steps and "regexp" not in plan
+
+
+def test_broken_bytes_null_ids_and_repeated_rows_are_measured_like_any_other():
+    # The bytes are deliberately corrupted.
+    broken = b"a\xff #\x00\n\x1c\n\x1c\n\x0c\n\x0c\na\xfe #\x00\n" + "\x85\n\x85\n𠀀中".encode()
+    given = frame([(None, broken), (1, broken), (1, broken)], "doc_id long, raw binary")
+    result = assess_quality(given.selectExpr("doc_id", "CAST(raw AS string) AS text"))
+    text = broken.decode(errors="replace")
+    ratio = len(zstandard.ZstdCompressor(level=3).compress(text.encode())) / len(text.encode())
+    assert tuples(result.select(*COUNTS, "ratio")) == [(*plain_counts(text), ratio)] * 3
+
+
+def test_only_kana_han_and_hangul_raise_the_upper_limit():
+    inside, outside = [0x3040, 0x9FFF, 0xAC00, 0xD7A3], [0x303F, 0xA000, 0xABFF, 0xD7A4, 0x13040]
+    rules = QualityRules(min_words=1, bands=((64, 0.0, 0.0), (128, 0.0, 0.0)))
+    rows = in_order(assess_quality(documents(chr(code) * 200 for code in inside + outside), rules))
+    assert [row["reason"] for row in rows] == [None] * 4 + ["incompressible"] * 5
+
+
 def test_good_sample_documents_stay(spark, supplied):
     rows = in_order(quality_verdicts(spark, supplied.folder))
     expected = [plain_counts(document["text"]) for document in supplied.table("documents")]
