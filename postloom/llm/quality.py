quality_verdicts: find repeated word windows in one hash pass

Symptom: The Python workers used 131 of the query's 170 CPU seconds a GB on 0.51 GB.
Evidence: In a profile, counting words cost twice as much as compressing, and two fifths of it went into renumbering all three-word windows after each of their words.
Fix: Windows are renumbered only when their numbers would overflow, so an ordinary batch is hashed once instead of three times, with the same counts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 377 -> 241 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 2521 -> 1253 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 193 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -245,10 +245,13 @@ def _count_words(texts: pa.Array) -> pa.Array:
     words = Words(texts)
     starts = np.flatnonzero(words.room >= _REPEAT_WINDOW)
     # Windows get the same number only if they are of one text and agree in every word.
-    windows = words.rows[starts]
+    windows, n_codes = words.rows[starts], len(words.vocabulary)
     for place in range(_REPEAT_WINDOW):
-        windows, _ = pd.factorize(windows * len(words.vocabulary) + words.codes[starts + place])
-    repeats = starts[np.bincount(windows)[windows] > 1]
+        would_overflow = (int(windows.max(initial=0)) + 1) * n_codes > np.iinfo(windows.dtype).max
+        if would_overflow:
+            windows, _ = pd.factorize(windows)
+        windows = windows * n_codes + words.codes[starts + place]
+    repeats = starts[pd.Series(windows).duplicated(keep=False).to_numpy()]
     in_repeat = covered(repeats, repeats + _REPEAT_WINDOW, len(words.codes))
     lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
     return as_structs(

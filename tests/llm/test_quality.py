@@ -2,11 +2,20 @@ import base64
 import random
 import re
 from collections import Counter
+from unittest import mock
 
+import pandas as pd
+import pyarrow as pa
 import zstandard
 
 from corpus_pipeline import filter_by_quality
-from postloom.llm.quality import QualityRules, assess_quality, fit_rules, keep_good_documents
+from postloom.llm.quality import (
+    QualityRules,
+    _count_words,
+    assess_quality,
+    fit_rules,
+    keep_good_documents,
+)
 from postloom.llm.queries import quality_verdicts
 from tests.llm.support import documents, in_order, patchwork, prose, words
 from tests.support import apply, executed_plan, frame, tuples
@@ -46,6 +55,19 @@ def test_counts_equal_a_plain_count_on_odd_texts():
     assert (rows[0]["ratio"], rows[0]["reason"], rows[0]["kept"]) == (None, "too_short", False)
 
 
+def test_windows_are_renumbered_only_where_their_numbers_would_overflow():
+    def repeats_and_renumberings(texts: list[str]) -> tuple[list[int], int]:
+        with mock.patch.object(pd, "factorize", wraps=pd.factorize) as renumber:
+            counts = _count_words(pa.array(texts))
+        return counts.field("n_repeat_words").to_pylist(), renumber.call_count
+
+    assert repeats_and_renumberings(["a b c d a b c", "", "a b c"]) == ([6, 0, 0], 0)
+    assert repeats_and_renumberings(["", " "]) == ([0, 0], 0)
+    # With 2^17 different words, equal windows 2^13 texts apart agree in their last 64 bits.
+    texts = [" ".join(map(str, range(2**17))), *[""] * (2**13 - 1), "0 1 2 7 8 9 7 8 9"]
+    assert repeats_and_renumberings(texts) == ([0] * 2**13 + [6], 1)
+
+
 def test_each_kind_of_bad_text_has_its_reason():
     # The texts are deliberately degenerate.
     texts = {
