toxicity_scores: keep one row per word when counting for the lexicon

Symptom: Cutting stems from the vocabulary saved CPU but raised the shuffle from 184 to 218 MB on 0.51 GB.
Evidence: A word was counted under up to six keys, 5.5 million rows and 110 MB, so even the rarest had to be shuffled a second time to be added up.
Fix: Each word has one key, and what neighbouring words share is counted apart and subtracted from their stems; words in too few toxic texts then drop out before the second shuffle, with the same lexicon.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 491 -> 430 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 91 -> 75 MB; at 6 GB of input CPU 3042 -> 1738 s, shuffle 0.73 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 18.26 GB, longest task 68 -> 28 s, peak JVM execution memory of a task 223 -> 156 MB; with hot keys, at 0.6 GB of input CPU 311 -> 280 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -136,33 +136,54 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
     return folded.join(broadcast_if_small(firsts), "row", "left_semi").select("text", "toxic")
 
 
-def _count_texts(uses: DataFrame, *key: Column | str) -> DataFrame:
-    """Per key, the numbers of toxic and of clean examples, from one row per example and key."""
+def _count_texts(examples: DataFrame, entries: Column) -> DataFrame:
+    """Per entry, how often the toxic and the clean examples list it."""
     toxic = F.col("toxic")
-    counts = F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean")
-    return uses.groupBy(*key).agg(*counts)
+    return (
+        examples.select("toxic", F.explode(entries).alias("entry"))
+        .where("entry IS NOT NULL")
+        .groupBy("entry")
+        .agg(F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean"))
+    )
 
 
-def _count_words_and_stems(examples: DataFrame) -> DataFrame:
-    """Per ``entry``, a word or a stem, the numbers of toxic and of clean examples that have it.
+def _count_words_and_stems(examples: DataFrame, min_toxic: int = 0) -> DataFrame:
+    """Per word or stem that ``min_toxic`` toxic examples have, the toxic and clean ones with it.
 
     Words are counted first, so that stems are cut from the vocabulary and not from every text.
-    Among a text's sorted words, those with one stem are neighbours, and the first counts for it.
+    The sum over a stem's words counts a text too often if it has several of them. Sorted, these are
+    neighbours, so each pair of neighbours is subtracted again from the stems that it shares.
     """
-    word, previous = F.col("word"), F.col("previous")
+    word, previous, counted, entry = map(F.col, ("word", "previous", "counted", "entry"))
     words = F.sort_array(F.array_distinct(F.split("text", " ")))
-    neighbours = let(words, lambda own: F.arrays_zip(own, F.array_prepend(own, "")))
-    uses = examples.select("toxic", F.inline(neighbours).alias("word", "previous"))
-    new_lengths = (F.when(~previous.startswith(word.substr(1, n)), n) for n in _STEM_LENGTHS)
+    pairs = let(words, lambda own: F.arrays_zip(own, F.array_prepend(own, "")))
+    uses = examples.select("toxic", F.inline(pairs).alias("word", "previous")).where(word != "")
+    sign = F.when(counted.endswith(ANY_ENDING), -1).otherwise(1)
+    often_toxic = F.col("n_toxic") >= min_toxic
     return (
-        _count_texts(uses.where(word != ""), word, F.coalesce(*new_lengths).alias("shortest_new"))
-        .withColumn("entry", F.explode(_with_stems(word, F.col("shortest_new"))))
-        .where("entry IS NOT NULL")
+        _count_texts(uses, F.array(word, _longest_shared_stem(word, previous)))
+        .withColumnRenamed("entry", "counted")
+        .withColumn("entry", F.explode(_with_stems(F.rtrim(counted, F.lit(ANY_ENDING)))))
+        # A whole word's counts are final already, so the rare ones need not be shuffled again.
+        .where(entry.endswith(ANY_ENDING) | ((entry == counted) & often_toxic))
         .groupBy("entry")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+        .agg(*(F.sum(sign * F.col(count)).alias(count) for count in ("n_toxic", "n_clean")))
+        .where(often_toxic)
     )
 
 
+def _longest_shared_stem(word: Column, previous: Column) -> Column:
+    """The longest stem that a word shares with one that sorts before it, or null."""
+
+    def shared(length: int) -> Column:
+        start = word.substr(1, length)
+        return F.when(previous.startswith(start), start)
+
+    longest = F.coalesce(*map(shared, reversed(_STEM_LENGTHS)))
+    # Most pairs do not even share the shortest, which spares trying the others.
+    return F.when(shared(min(_STEM_LENGTHS)).isNotNull(), F.concat(longest, F.lit(ANY_ENDING)))
+
+
 def _telling_terms(examples: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
 
@@ -173,20 +194,19 @@ def _telling_terms(examples: DataFrame, toxic_share: float, limit: int) -> dict[
     mostly_toxic = n_toxic >= max(0.5, toxic_share) * (n_toxic + n_clean)
     margin, weight = n_toxic - n_clean, F.log1p(n_toxic / (n_clean + 1))
     telling = store(
-        _count_words_and_stems(examples)
-        .where(mostly_toxic & (n_toxic >= _MIN_TEXTS) & (evidence >= _MIN_EVIDENCE))
+        _count_words_and_stems(examples, min_toxic=_MIN_TEXTS)
+        .where(mostly_toxic & (evidence >= _MIN_EVIDENCE))
         .select("entry", margin.alias("margin"), weight.alias("weight"))
     )
     terms = collect_at_most(_pruned(telling), limit, "terms; raise max_entries").sort_by("entry")
     return dict(zip(terms["entry"].to_pylist(), terms["weight"].to_pylist()))
 
 
-def _with_stems(word: Column, shortest: Column | int = 0) -> Column:
-    """The word and its stems from the length ``shortest`` on, with nulls for the other lengths."""
+def _with_stems(word: Column) -> Column:
+    """The word and its stems, with nulls in place of those that it is too short for."""
 
     def stem(length: int) -> Column:
-        wanted = F.lit(length).between(shortest, F.length(word))
-        return F.when(wanted, F.concat(word.substr(1, length), F.lit(ANY_ENDING)))
+        return F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit(ANY_ENDING)))
 
     return F.array(word, *map(stem, _STEM_LENGTHS))
 
@@ -213,8 +233,7 @@ def _pruned(entries: DataFrame) -> DataFrame:
 def _harmless_pairs(examples: DataFrame, terms: Mapping[str, float], limit: int) -> list[str]:
     automaton = _automaton(Lexicon(terms))
     pairs = per_batch(_pairs_around_terms, "array<string>", F.col("text"), automaton=automaton)
-    uses = examples.select("toxic", F.explode(F.array_distinct(pairs)).alias("entry"))
-    counts = _count_texts(uses, "entry")
+    counts = _count_texts(examples, F.array_distinct(pairs))
     harmless = counts.where((F.col("n_toxic") == 0) & (F.col("n_clean") >= _MIN_TEXTS))
     found = collect_at_most(harmless.select("entry"), limit, "exceptions; raise max_entries")
     return sorted(found["entry"].to_pylist())

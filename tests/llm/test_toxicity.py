@@ -115,7 +115,8 @@ def test_a_stem_is_learned_only_where_it_says_more_than_one_word():
     assert learned_terms(toxic, clean=["chummy", "my chum"]) == {"worm*", "chump"}
 
 
-def test_a_text_counts_once_for_each_of_its_words_and_stems():
+@pytest.mark.parametrize("min_toxic", [0, 30])
+def test_a_text_counts_once_for_each_of_its_words_and_stems(min_toxic):
     family = "wor worm wormy wormhead wormheads wormheaded work wörm wörms 𐐨𐐩𐐪𐐫 𐐨𐐩𐐪𐐫𐐬 a".split()
     texts = ["", None, *patchwork(60, family, seed=3, joiner=" ")]
     examples, uses = [(text, n % 3 == 0) for n, text in enumerate(texts)] * 2, Counter()
@@ -124,13 +125,21 @@ def test_a_text_counts_once_for_each_of_its_words_and_stems():
         stems = {f"{word[:n]}*" for word in own for n in range(4, 9) if len(word) >= n}
         uses.update((entry, toxic) for entry in {*own, *stems})
     expected = {(entry, uses[entry, True], uses[entry, False]) for entry, _ in uses}
-    assert sorted(tuples(_count_words_and_stems(frame(examples, EXAMPLES)))) == sorted(expected)
+    counts = tuples(_count_words_and_stems(frame(examples, EXAMPLES), min_toxic))
+    assert counts and sorted(counts) == sorted(row for row in expected if row[1] >= min_toxic)
 
 
-def test_stems_are_cut_only_after_the_words_are_counted():
+def test_all_five_stems_are_cut_only_after_the_words_are_counted():
     plan = executed_plan(_count_words_and_stems(frame([("wormy worms", True)], EXAMPLES)))
     per_distinct_word, _, per_text = plan.rpartition("HashAggregate")
-    assert "concat(" in per_distinct_word and "concat(" not in per_text
+    assert (per_distinct_word.count("concat("), per_text.count("concat(")) == (5, 1)
+
+
+def test_rare_words_are_dropped_early_but_count_for_their_stems():
+    counts = _count_words_and_stems(frame([("worms", True), ("wormy", True)], EXAMPLES), 2)
+    _, between_shuffles, _ = executed_plan(counts).split("Exchange")
+    assert re.search(r"Filter .*n_toxic#\w+ >= 2", between_shuffles)
+    assert tuples(counts) == [("worm*", 2, 0)]
 
 
 def test_odd_and_repeated_rows_do_not_change_the_terms():
